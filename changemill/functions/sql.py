@@ -1,0 +1,42 @@
+"""Small pieces of Spark SQL that the operators assemble from declarations."""
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """Columns for ``select``, ``groupBy`` or ``agg``, each named after its keyword."""
+    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
+
+
+def literal(value: str) -> str:
+    """A string as a SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def text_array(values: Iterable[str]) -> str:
+    """An array of the given strings."""
+    return f"array({', '.join(map(literal, values))})"
+
+
+def one_of(expression: str, values: Iterable[str]) -> str:
+    """Whether the expression is exactly one of the given strings."""
+    return f"{expression} IN ({', '.join(map(literal, values))})"
+
+
+def struct(expressions: Iterable[str]) -> str:
+    """A struct. Structs compare field by field, with null equal to null and below all else."""
+    return f"struct({', '.join(expressions)})"
+
+
+def all_present(expressions: Iterable[str]) -> str:
+    """Whether none of the expressions is null."""
+    return "(" + " AND ".join(f"{expression} IS NOT NULL" for expression in expressions) + ")"
+
+
+def case(subject: str, branches: Mapping[str, str]) -> str:
+    """The expression filed under the subject's text, or null."""
+    arms = " ".join(f"WHEN {literal(value)} THEN {result}" for value, result in branches.items())
+    return f"CASE {subject} {arms} END"
