@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changemill.shop import SHOP_TABLES
 from changemill.sources.bronze import BRONZE_FIELDS, BronzeLog
+from changemill.sources.files import Folder
 from changemill.sources.merged import HistoryTable, KeyedTable, MergedTable
 from changemill.sources.records import (
     REBUILD_STATS_FIELDS,
@@ -17,7 +18,7 @@ from changemill.sources.records import (
     RecordFolder,
 )
 from changemill.sources.scratch import scratch_folder
-from changemill.sources.versioned import PlainTable
+from changemill.sources.versioned import PlainTable, VersionedTable
 from changemill.spec import TableSpec
 
 QUARANTINE_FIELDS = {"dq_failures": "string", "quarantined_at": "timestamp", "image_json": "string"}
@@ -79,6 +80,11 @@ class Lake:
         """The folder of a table that is kept up to date batch by batch."""
         return f"{self.root}/live/{name}"
 
+    def versioned_tables(self) -> list[VersionedTable]:
+        """Every table under the root that keeps versions."""
+        found = Folder(self.spark, self.root).matches("{unsound,silver/*,quarantine/*,live/*,dimensions/*/*}/versions")
+        return [VersionedTable(self.spark, path.removesuffix("/versions")) for path in found]
+
     def checkpoint(self, stream: str) -> str:
         """The checkpoint folder of a stream."""
         return f"{self.root}/checkpoints/{stream}"

@@ -43,7 +43,7 @@ def decode(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def _json_text(field: str) -> str:
     """A field as JSON text. A string keeps its quotes, so that it cannot pass for a row image."""
     value = f"_envelope.{field}"
-    surely_no_string = f"""{value} IS NULL OR startswith({value}, '{{') AND NOT contains({_TEXT}, '"{{')"""
+    surely_no_string = f"""{value} IS NULL OR startswith({value}, '{{') AND NOT contains({_TEXT}, '}}"')"""
     return f"IF({surely_no_string}, {value}, to_json({as_variant(_TEXT, field)}))"
 
 

@@ -23,7 +23,7 @@ def with_object(rows: DataFrame, name: str, text: str, shape: str) -> DataFrame:
 
 def as_variant(text: str, field: str) -> str:
     """One top-level field of a JSON object with its JSON type. It decodes the text anew: use it rarely."""
-    return f"from_json({text}, '{field} variant', {_OPTIONS}).{field}"
+    return f"try_variant_get(try_parse_json({text}), '$.{field}')"
 
 
 def typed_field(decoded: str, text: str, field: str, kind: str) -> str:

@@ -123,7 +123,8 @@ class BronzeLog:
         """The files that compaction has made unnecessary for ``read``, for the storage's clean-up job."""
         version = self._compactions.head()
         replaced = self._compactions.replaced(version)
-        return [path for root in self._roots(version) for path in self._list(root) if _file_id(path) in replaced]
+        roots = self._roots(version) if replaced else []
+        return [path for root in roots for path in self._list(root) if _file_id(path) in replaced]
 
     def _files(self, version: Version) -> DataFrame:
         values = {name: f"regexp_extract(folder, '{name}=([^/]*)')" for name in PARTITION_COLUMNS}

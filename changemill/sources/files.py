@@ -24,6 +24,10 @@ class Folder:
         found = self._fs.listStatus(self._at(name)) if self.exists(name) else []
         return {entry.getPath().getName(): entry.getModificationTime() for entry in found}
 
+    def matches(self, pattern: str) -> list[str]:
+        """The full paths that match a glob pattern."""
+        return [entry.getPath().toString() for entry in self._fs.globStatus(self._at(pattern)) or []]
+
     def size(self, name: str) -> int:
         """The bytes in and under an entry."""
         return self._fs.getContentSummary(self._at(name)).getLength()
