@@ -1 +1 @@
-"""Scalar building blocks. They take and return Spark SQL expressions as text, as quality rules do."""
+"""Column expressions for dates, money and text, all made of Spark's built-in functions."""

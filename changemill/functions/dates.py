@@ -2,7 +2,17 @@
 
 from datetime import date
 
-DAY_MS = 86_400_000
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from changemill.functions.columns import as_column, quotient
+
+MINUTE_MS = 60_000
+HOUR_MS = 60 * MINUTE_MS
+DAY_MS = 24 * HOUR_MS
+
+_LEADING_DATE = r"\A\d{4}-\d\d-\d\d"
+_ISO_INSTANT = _LEADING_DATE + r"T\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 
 
 def midnight_ms(day: date) -> int:
@@ -10,28 +20,28 @@ def midnight_ms(day: date) -> int:
     return (day - date(1970, 1, 1)).days * DAY_MS
 
 
-def from_epoch_ms(ms: str) -> str:
+def from_epoch_ms(ms: Column | str) -> Column:
     """The timestamp of epoch milliseconds."""
-    return f"timestamp_micros(try_multiply({ms}, 1000L))"
+    return F.timestamp_micros(F.try_multiply(ms, F.lit(1000)))
 
 
-def floor_ms(ms: str, width_ms: int) -> str:
+def floor_ms(ms: Column | str, width_ms: int) -> Column:
     """Epoch milliseconds at the start of the period of the given width that holds ``ms``."""
-    return f"({ms} - pmod({ms}, {width_ms}))"
+    return F.try_subtract(ms, F.pmod(ms, width_ms))
 
 
-def utc_date(ms: str) -> str:
+def utc_date(ms: Column | str) -> Column:
     """The day of epoch milliseconds; null outside the years 1 to 9999."""
-    in_calendar = f"{ms} >= {midnight_ms(date.min)} AND {ms} < {midnight_ms(date.max) + DAY_MS}"
-    return f"IF({in_calendar}, date_from_unix_date(CAST({floor_ms(ms, DAY_MS)} div {DAY_MS} AS INT)), NULL)"
+    in_calendar = as_column(ms).between(midnight_ms(date.min), midnight_ms(date.max) + DAY_MS - 1)
+    return F.when(in_calendar, F.date_from_unix_date(quotient(floor_ms(ms, DAY_MS), DAY_MS)))
 
 
-def written_date(text: str) -> str:
+def written_date(text: Column | str) -> Column:
     """The calendar date that a text starts with, whatever time and offset follow."""
-    return rf"try_cast(nullif(regexp_extract({text}, r'\A\d{{4}}-\d\d-\d\d', 0), '') AS DATE)"
+    return F.regexp_substr(text, F.lit(_LEADING_DATE)).try_cast("date")
 
 
-def instant(text: str) -> str:
+def instant(text: Column | str) -> Column:
     """The moment that an ISO 8601 text with seconds and an offset names."""
-    shape = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
-    return f"IF({text} RLIKE r'{shape}', try_cast({text} AS TIMESTAMP_LTZ), NULL)"
+    text = as_column(text)
+    return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp_ltz"))

@@ -1,27 +1,35 @@
 """Exact money. Amounts travel as doubles, whose sums depend on the order of the rows; decimals' don't."""
 
+from decimal import Decimal
 
-def money(amount: str) -> str:
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from changemill.functions.columns import as_column, quotient
+
+
+def money(amount: Column | str) -> Column:
     """An amount to the cent."""
-    return f"CAST({amount} AS DECIMAL(18, 2))"
+    return as_column(amount).cast("decimal(18, 2)")
 
 
-def line_amount(quantity: str = "quantity", unit_price: str = "unit_price") -> str:
+def line_amount() -> Column:
     """The exact value of an order line."""
-    return f"({quantity} * {money(unit_price)})"
+    return F.col("quantity") * money("unit_price")
 
 
-def total(amount: str) -> str:
+def total(amount: Column | str) -> Column:
     """The exact sum of an amount over a group, as a double."""
-    return f"double(sum(CAST({amount} AS DECIMAL(28, 2))))"
+    return F.sum(as_column(amount).cast("decimal(28, 2)")).cast("double")
 
 
-def rounded_ratio(numerator: str, denominator: str, places: int) -> str:
+def rounded_ratio(numerator: Column | str, denominator: Column | str, places: int) -> Column:
     """The quotient of two exact numbers, rounded half away from zero; null if the denominator is zero.
 
     Cutting the quotient off one place further out before rounding is exact. Decimal division would round
     once by itself, and could lift a value just under one half over it.
     """
     scale = 10 ** (places + 1)
-    cut_off = f"CAST({numerator} AS DECIMAL(30, 2)) * {scale} div nullif({denominator}, 0)"
-    return f"double(round(({cut_off}) * {1 / scale:.{places + 1}f}, {places}))"
+    denominator = as_column(denominator)
+    cut_off = quotient(as_column(numerator).cast("decimal(30, 2)") * scale, F.when(denominator != 0, denominator))
+    return F.round(cut_off * (Decimal(1) / scale), places).cast("double")

@@ -2,7 +2,10 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def tidy(text: str) -> str:
+
+def tidy(text: Column | str) -> Column:
     """The text without outer spaces and with A to Z lowered. Other letters and white space stay."""
-    return f"translate(trim({text}), '{ascii_uppercase}', '{ascii_lowercase}')"
+    return F.translate(F.trim(text), ascii_uppercase, ascii_lowercase)

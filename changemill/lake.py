@@ -42,6 +42,11 @@ class Lake:
         """The folder in which change files are delivered."""
         return f"{self.root}/landing"
 
+    @property
+    def incoming(self) -> str:
+        """The folder in which validated changes are written, to be moved on into their tables."""
+        return f"{self.root}/incoming"
+
     @property
     def dead_letters(self) -> str:
         """The folder of raw records that can never reach silver."""

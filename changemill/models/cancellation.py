@@ -2,58 +2,75 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changemill.functions.dates import written_date
-from changemill.functions.sql import named
 from changemill.operators.joins import lookup
-from changemill.session import held
+from changemill.sources.scratch import materialize
 
 # A customer's own rate weighs as much as the overall rate once it rests on this many orders.
 _PRIOR_ORDERS = 10
 
+_TRAITS = ("log_amount", "log_odds", "hour")
+_HOURS = 24
+
 
 def cancellation_risks(orders: DataFrame, cutoff: date) -> DataFrame:
     """For each order from the cutoff on: whether it was ``cancelled``, and the ``risk`` learned before.
 
-    The features are the order's amount, its hour, and how often its customer cancelled earlier orders.
+    The traits are the order's amount, its hour, and how often its customer cancelled earlier orders. They
+    are coarse enough for the training orders to be counted per combination, so the iterations of the fit
+    run over a table whose size doesn't depend on the number of orders.
     """
-    labelled = orders.select(
-        "id",
-        "customer_id",
-        *named(
-            cancelled="status = 'cancelled'",
-            is_past=f"{written_date('created_at')} < DATE '{cutoff}'",
-            amount="greatest(total_amount, 0)",
-            hour="substring(created_at, 12, 2)",
-        ),
+    labelled = orders.withColumns(
+        {"cancelled": F.col("status") == "cancelled", "is_past": written_date("created_at") < cutoff}
     )
     past, new = labelled.where("is_past"), labelled.where("NOT is_past")
-    seen, cancelled = past.selectExpr("count(*)", "count_if(cancelled)").first()
+    seen, cancelled = past.agg(F.count("*"), F.count_if("cancelled")).first()
     base_rate = (cancelled + 1) / (seen + 2)
     if cancelled in (0, seen):
-        return new.selectExpr("id", "cancelled", f"{base_rate}D AS risk")
-
-    records = past.groupBy("customer_id").agg(*named(placed="count(*)", lost="count_if(cancelled)"))
-    with held(_featured(past, records, base_rate).selectExpr("features", "double(cancelled) AS label")) as training:
-        model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(training)
-    scored = model.transform(_featured(new, records, base_rate))
-    return scored.select("id", "cancelled", vector_to_array(F.col("probability"))[1].alias("risk"))
-
-
-def _featured(orders: DataFrame, records: DataFrame, base_rate: float) -> DataFrame:
-    # A training order is left out of its customer's record, or the feature would give its label away.
-    others = "nvl(placed, 0) - int(is_past)"
-    others_lost = "nvl(lost, 0) - IF(is_past, int(cancelled), 0)"
-    rate = f"(({others_lost} + {_PRIOR_ORDERS * base_rate}D) / ({others} + {_PRIOR_ORDERS}))"
-    features = [
-        "log1p(amount)",
-        "double(amount = 0)",
-        f"ln({rate} / (1 - {rate}))",
-        *(f"double(hour = '{hour:02}')" for hour in range(24)),
-    ]
-    vector = array_to_vector(F.expr(f"array({', '.join(features)})"))
-    return lookup(orders, records, ["customer_id"]).withColumn("features", vector)
+        return new.select("id", "cancelled", F.lit(base_rate).alias("risk"))
+
+    records = past.groupBy("customer_id").agg(F.count("*").alias("placed"), F.count_if("cancelled").alias("lost"))
+    cells = _with_traits(past, records, base_rate).groupBy(*_TRAITS, F.col("cancelled").cast("double").alias("label"))
+    training = materialize(cells.count(), "cancellations").withColumn("features", _features())
+    model = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=25, tol=1e-4).fit(training)
+    return _with_traits(new, records, base_rate).select("id", "cancelled", _risk(model).alias("risk"))
+
+
+def _with_traits(orders: DataFrame, records: DataFrame, base_rate: float) -> DataFrame:
+    # A training order is left out of its customer's record, or the trait would give its label away.
+    others = F.zeroifnull("placed") - F.col("is_past").cast("int")
+    others_lost = F.zeroifnull("lost") - (F.col("is_past") & F.col("cancelled")).cast("int")
+    rate = (others_lost + _PRIOR_ORDERS * base_rate) / (others + _PRIOR_ORDERS)
+    return lookup(orders, records, ["customer_id"]).withColumns(
+        {
+            "log_amount": F.rint(10 * F.log1p(F.greatest("total_amount", F.lit(0)))) / 10,
+            "log_odds": F.rint(10 * F.log(rate / (1 - rate))) / 10,
+            "hour": F.substring("created_at", 12, 2).try_cast("int"),
+        }
+    )
+
+
+def _measures() -> list[Column]:
+    is_free = F.col("log_amount") == 0
+    return [F.col("log_amount"), F.col("log_odds"), is_free.cast("double")]
+
+
+def _features() -> Column:
+    """One indicator per hour of the day, then the measures."""
+    hours = F.sequence(F.lit(0), F.lit(_HOURS - 1))
+    indicators = F.transform(hours, lambda hour: hour.eqNullSafe(F.col("hour")).cast("double"))
+    return array_to_vector(F.concat(indicators, F.array(*_measures())))
+
+
+def _risk(model: LogisticRegressionModel) -> Column:
+    """The fitted model as a plain expression, so that scoring builds no vectors and ships no model."""
+    weights = model.coefficients.toArray()
+    log_odds = model.intercept + F.zeroifnull(F.get(F.lit(weights[:_HOURS]), "hour"))
+    for measure, weight in zip(_measures(), weights[_HOURS:].tolist(), strict=True):
+        log_odds += weight * measure
+    return 1 / (1 + F.exp(-log_odds))

@@ -3,9 +3,10 @@
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from changemill.functions.sql import named
+from changemill.functions.columns import sum_or_zero
 from changemill.reports.sales import dated_orders, sold_lines
 from changemill.sources.scratch import materialize
 
@@ -20,40 +21,39 @@ def demand_forecast(orders: DataFrame, items: DataFrame, products: DataFrame, cu
     A single category's days are too noisy to show a trend or a weekly pattern, so both are fitted to the
     daily totals of the whole shop, half a year of them.
     """
+    day = F.col("day")
     daily = materialize(
         sold_lines(dated_orders(orders), items, products)
         .where("category IS NOT NULL")
-        .groupBy("category", *named(day=f"datediff(order_date, DATE '{cutoff}')"))
-        .agg(*named(units="sum(quantity)")),
+        .groupBy("category", F.datediff("order_date", F.lit(cutoff)).alias("day"))
+        .agg(F.sum("quantity").alias("units")),
         "demand",
     )
     totals = np.zeros(_TREND_DAYS)
-    for day, units in daily.where(f"day BETWEEN -{_TREND_DAYS} AND -1").groupBy("day").sum("units").collect():
-        totals[day] = units
+    for days_back, units in daily.where(day.between(-_TREND_DAYS, -1)).groupBy("day").sum("units").collect():
+        totals[days_back] = units
     per_recent_unit = _extrapolate(totals, days) / max(totals[-_SHARE_DAYS:].sum(), 1)
 
-    def units(first: int, last: int) -> str:
-        return f"nvl(sum(units) FILTER (WHERE day BETWEEN {first} AND {last}), 0)"
+    def units_of_last(span: int) -> Column:
+        return sum_or_zero(F.when(day.between(-span, -1), F.col("units")))
 
-    ahead = ", ".join(f"struct({day} AS day, {units(day, day)} AS units, {x}D AS factor)" for day, x in enumerate(per_recent_unit))
+    coming_days = F.collect_list(F.when(day.between(0, days - 1), F.struct("day", "units")))
     return (
         daily.groupBy("category")
         .agg(
-            *named(
-                first_day="min(day)",
-                recent_units=units(-_SHARE_DAYS, -1),
-                baseline_units=f"{units(-_BASELINE_DAYS, -1)} / {_BASELINE_DAYS}",
-                ahead=f"array({ahead})",
-            )
+            F.min(day).alias("first_day"),
+            units_of_last(_SHARE_DAYS).alias("recent_units"),
+            (units_of_last(_BASELINE_DAYS) / _BASELINE_DAYS).alias("baseline_units"),
+            F.map_from_entries(coming_days).alias("actual"),
         )
         .where("first_day < 0")
-        .selectExpr("*", "inline(ahead)")
-        .selectExpr(
+        .select("*", F.posexplode(F.lit(per_recent_unit)).alias("day", "factor"))
+        .select(
             "category",
-            f"date_add(DATE '{cutoff}', day) AS forecast_date",
-            "units AS actual_units",
+            F.date_add(F.lit(cutoff), day).alias("forecast_date"),
+            F.zeroifnull(F.try_element_at("actual", day)).alias("actual_units"),
             "baseline_units",
-            "greatest(recent_units * factor, 0) AS forecast_units",
+            F.greatest(F.col("recent_units") * F.col("factor"), F.lit(0)).alias("forecast_units"),
         )
     )
 

@@ -9,57 +9,64 @@ best without scoring every product for every customer.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from changemill.functions.sql import named
 from changemill.operators.joins import lookup
-from changemill.operators.ordered import Ordering, with_running
+from changemill.operators.ordered import Ordering, running_sum, with_running
 from changemill.reports.sales import dated_orders, sold_lines
 from changemill.sources.scratch import materialize
 
 # A customer's taste is pulled toward the shop's by this many average purchases.
-_PRIOR_PURCHASES = 5
+PRIOR_PURCHASES = 5
 
 _RANKS_PER_ROW = 4_096
-_SHELVES = "stack(2, struct(false AS whole_shop, category), struct(true AS whole_shop, string(NULL) AS category))"
-_BEST_FIRST = Ordering(("shelf",), ("-buyers", "product_id"), "struct(-buyers, shiftright(product_id, 16))")
 
 
-def recommendations(orders: DataFrame, items: DataFrame, products: DataFrame, cutoff: date, wanted: int = 10) -> DataFrame:
+def recommendations(
+    orders: DataFrame, items: DataFrame, products: DataFrame, cutoff: date, wanted: int = 10
+) -> DataFrame:
     """Per customer who bought before the cutoff, the best products that others had bought and they had not."""
-    lines = sold_lines(dated_orders(orders).where(f"order_date < DATE '{cutoff}'"), items, products)
+    lines = sold_lines(dated_orders(orders).where(F.col("order_date") < cutoff), items, products)
     purchases = materialize(lines.select("customer_id", "product_id", "category").distinct(), "purchases")
-    popularity = purchases.groupBy("product_id", "category").agg(*named(buyers="count(*)"))
-    tastes = purchases.groupBy("customer_id", "category").agg(*named(bought_here="count(*)"))
+    popularity = purchases.groupBy("product_id", "category").agg(F.count("*").alias("buyers"))
+    tastes = purchases.groupBy("customer_id", "category").agg(F.count("*").alias("bought_here"))
 
     candidates = _candidates(popularity, tastes, wanted).join(purchases, ["customer_id", "product_id"], "left_anti")
     for counts, keys in (
         (tastes, ["customer_id", "category"]),
-        (tastes.groupBy("customer_id").agg(*named(bought="sum(bought_here)")), ["customer_id"]),
-        (popularity.groupBy("category").agg(*named(sold_here="sum(buyers)")), ["category"]),
+        (tastes.groupBy("customer_id").agg(F.sum("bought_here").alias("bought")), ["customer_id"]),
+        (popularity.groupBy("category").agg(F.sum("buyers").alias("sold_here")), ["category"]),
     ):
         candidates = lookup(candidates, counts, keys)
-    prior = _PRIOR_PURCHASES / max(purchases.count(), 1)
-    score = f"buyers * (nvl(bought_here, 0) / sold_here + {prior}D) / (bought + {_PRIOR_PURCHASES})"
+
+    liking = F.zeroifnull("bought_here") / F.col("sold_here") + PRIOR_PURCHASES / max(purchases.count(), 1)
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        candidates.selectExpr("customer_id", "product_id", f"{score} AS score")
-        .selectExpr("*", "row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS place")
-        .where(f"place <= {wanted}")
-        .select("customer_id", "place", "product_id", "score")
+        candidates.withColumn("score", F.col("buyers") * liking / (F.col("bought") + PRIOR_PURCHASES))
+        .select("customer_id", F.row_number().over(best_first).alias("place"), "product_id", "score")
+        .where(F.col("place") <= wanted)
     )
 
 
+def _both_shelves() -> Column:
+    """A row's two shelves. A shelf is a list of its one category, or an empty list for the whole shop."""
+    return F.explode(F.array(F.array("category"), F.array()))
+
+
 def _candidates(popularity: DataFrame, tastes: DataFrame, wanted: int) -> DataFrame:
-    ranked = with_running(popularity.selectExpr("*", f"{_SHELVES} AS shelf"), _BEST_FIRST, rank=("sum", "1"))
+    fewer_buyers = -F.col("buyers")
+    best_first = Ordering(["shelf"], [fewer_buyers, "product_id"], F.struct(fewer_buyers, F.shiftright("product_id", 16)))
+    ranked = with_running(popularity.withColumn("shelf", _both_shelves()), best_first, rank=running_sum(F.lit(1)))
     depths = (
-        tastes.selectExpr("*", f"{_SHELVES} AS shelf")
+        tastes.withColumn("shelf", _both_shelves())
         .groupBy("customer_id", "shelf")
-        .agg(*named(last_rank=f"sum(bought_here) + {wanted - 1}"))
+        .agg((F.sum("bought_here") + wanted - 1).alias("last_rank"))
     )
     # The ranks of a customer who has bought very much are spelled out by several tasks.
     asked = (
-        depths.selectExpr("*", f"explode(sequence(0, last_rank, {_RANKS_PER_ROW})) AS start")
+        depths.withColumn("start", F.explode(F.sequence(F.lit(0), "last_rank", F.lit(_RANKS_PER_ROW))))
         .repartition("customer_id", "start")
-        .selectExpr("*", f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, last_rank))) AS rank")
+        .withColumn("rank", F.explode(F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW - 1, "last_rank"))))
     )
     return lookup(asked, ranked, ["shelf", "rank"], "inner").select("customer_id", *popularity.columns).distinct()

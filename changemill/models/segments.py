@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changemill.functions.sql import named
+from changemill.functions.money import total
 from changemill.reports.sales import dated_orders
 from changemill.sources.scratch import materialize
 
@@ -14,20 +14,18 @@ _MEASURES = ("recency_days", "orders", "spend")
 
 def segmented_customers(orders: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Each customer's three measures and segment, from 1. Distances are taken between standardised logarithms."""
-    totals = materialize(
-        dated_orders(orders)
-        .groupBy("customer_id")
-        .agg(*named(last_day="unix_date(max(order_date))", orders="count(*)", spend="double(sum(amount))")),
-        "segments",
-    )
-    (latest,) = totals.selectExpr("max(last_day)").first()
-    customers = totals.selectExpr("customer_id", f"{latest or 0} - last_day AS recency_days", "orders", "spend")
+    last_day = F.unix_date(F.max("order_date")).alias("last_day")
+    per_customer = dated_orders(orders).groupBy("customer_id")
+    totals = materialize(per_customer.agg(last_day, F.count("*").alias("orders"), total("amount").alias("spend")), "rfm")
+    (latest,) = totals.agg(F.max("last_day")).first()
+    recency = ((latest or 0) - F.col("last_day")).alias("recency_days")
+    customers = totals.select("customer_id", recency, "orders", "spend")
     if latest is None:
-        return customers.selectExpr("*", "1 AS segment")
+        return customers.withColumn("segment", F.lit(1))
 
-    logs = [f"log1p(greatest({measure}, 0))" for measure in _MEASURES]
-    spreads = customers.selectExpr(*(f"struct(avg({log}), stddev_pop({log}))" for log in logs)).first()
-    axes = [f"({log} - {mean}D) / {spread}D" if spread else "0D" for log, (mean, spread) in zip(logs, spreads)]
-    points = customers.withColumn("features", array_to_vector(F.expr(f"array({', '.join(axes)})")))
+    logs = [F.log1p(F.greatest(measure, F.lit(0))) for measure in _MEASURES]
+    spreads = customers.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    axes = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, spreads, strict=True)]
+    points = customers.withColumn("features", array_to_vector(F.array(*axes)))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
-    return model.transform(points).selectExpr(*customers.columns, "prediction + 1 AS segment")
+    return model.transform(points).select(*customers.columns, (F.col("prediction") + 1).alias("segment"))

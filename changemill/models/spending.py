@@ -3,9 +3,10 @@
 import math
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from changemill.functions.sql import named
+from changemill.functions.columns import sum_or_zero
 from changemill.reports.sales import dated_orders
 from changemill.sources.scratch import materialize
 
@@ -27,37 +28,42 @@ def predicted_spending(orders: DataFrame, cutoff: date, days: int) -> DataFrame:
     customers = materialize(
         dated_orders(orders)
         .groupBy("customer_id")
-        .agg(*named(now=_history(cutoff, days), earlier=_history(rehearsal, days)))
+        .agg(_history(cutoff, days).alias("now"), _history(rehearsal, days).alias("earlier"))
         .where("now.orders > 0"),
         "spending",
     )
-    mean_order = "greatest(nvl(double(sum(now.spent)) / sum(now.orders), 0), 0)"
-    (usual,) = customers.selectExpr(mean_order).first()
+    now, earlier = F.col("now"), F.col("earlier")
+    (usual_order,) = customers.agg(F.greatest(F.sum(now["spent"]) / F.sum(now["orders"]), F.lit(0.0))).first()
     rehearsed = customers.where("earlier.orders > 0")
-    actual, expected = rehearsed.selectExpr("double(sum(earlier.next))", f"sum({_expected('earlier', usual, days)})").first()
+    actual, expected = rehearsed.agg(F.sum(earlier["next"]), F.sum(_expected(earlier, usual_order, days))).first()
     scale = actual / expected if expected and actual > 0 else 1.0
-    return customers.selectExpr(
+    return customers.select(
         "customer_id",
-        "double(now.spent) AS past_value",
-        "double(now.next) AS actual_value",
-        f"{scale}D * {_expected('now', usual, days)} AS predicted_value",
+        now["spent"].alias("past_value"),
+        now["next"].alias("actual_value"),
+        (scale * _expected(now, usual_order, days)).alias("predicted_value"),
     )
 
 
-def _history(day: date, days: int) -> str:
+def _faded(age_days: Column) -> Column:
+    return F.pow(0.5, age_days / _HALF_LIFE_DAYS)
+
+
+def _history(day: date, days: int) -> Column:
     """What was known of a customer on a day, and what they spent in the days from then."""
-    age = f"datediff(DATE '{day}', order_date)"
-    before = f"FILTER (WHERE {age} > 0)"
-    return f"""struct(
-        count(*) {before} AS orders,
-        sum(amount) {before} AS spent,
-        sum(pow(0.5D, {age} / {_HALF_LIFE_DAYS})) {before} AS recent_orders,
-        max({age}) AS tenure,
-        nvl(sum(amount) FILTER (WHERE -{age} BETWEEN 0 AND {days - 1}), 0) AS next)"""
-
-
-def _expected(history: str, usual_order: float, days: int) -> str:
-    recent_days = f"(1 - pow(0.5D, {history}.tenure / {_HALF_LIFE_DAYS})) * {_HALF_LIFE_DAYS / math.log(2)}D"
-    pace = f"{history}.recent_orders / ({recent_days} + {_PRIOR_DAYS})"
-    spent = f"greatest(double({history}.spent), 0) + {_PRIOR_ORDERS * usual_order}D"
-    return f"{days} * {pace} * ({spent}) / ({history}.orders + {_PRIOR_ORDERS})"
+    age, amount = F.datediff(F.lit(day), "order_date"), F.col("amount")
+    is_past, is_next = age > 0, age.between(1 - days, 0)
+    return F.struct(
+        F.count_if(is_past).alias("orders"),
+        F.sum(F.when(is_past, amount)).cast("double").alias("spent"),
+        F.sum(F.when(is_past, _faded(age))).alias("recent_orders"),
+        F.max(age).alias("tenure"),
+        sum_or_zero(F.when(is_next, amount)).cast("double").alias("next"),
+    )
+
+
+def _expected(history: Column, usual_order: float, days: int) -> Column:
+    recent_days = (1 - _faded(history["tenure"])) * (_HALF_LIFE_DAYS / math.log(2))
+    pace = history["recent_orders"] / (recent_days + _PRIOR_DAYS)
+    spent = F.greatest(history["spent"], F.lit(0)) + _PRIOR_ORDERS * usual_order
+    return days * pace * spent / (history["orders"] + _PRIOR_ORDERS)

@@ -3,17 +3,15 @@
 The pairs in a basket grow with the square of its size, so they are avoided where the result allows it:
 
 * PageRank flows from items to baskets and back, and needs no pairs at all.
-* An item's largest *big* basket is never paired up for that item. What it contributes follows from its size
-  and from looking up candidates in it, as in prefix filtering (Chaudhuri et al., ICDE 2006). One basket may
-  thus hold any share of the rows.
+* An item's largest *big* basket is *held back*: it is never paired up for that item. What it contributes
+  follows from its size and from looking up candidates in it, as in prefix filtering (Chaudhuri et al.,
+  ICDE 2006). One basket may thus hold any share of the rows.
 * The remaining big baskets are cut into tiles that different tasks work on.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from changemill.functions.sql import named
 from changemill.operators.joins import lookup, stack
 from changemill.sources.scratch import Relay, materialize
 
@@ -31,20 +29,19 @@ def memberships(lines: DataFrame) -> DataFrame:
 def frequent_pairs(members: DataFrame, tile: int = TILE) -> DataFrame:
     """``item`` < ``other`` that share at least two baskets, with that number as ``together``."""
     repeated = members.groupBy("item").count().where("count > 1").drop("count")
-    pairing = _Pairing.of(lookup(members, repeated, ["item"], "left_semi"), members, tile)
+    pairing = _Pairing(lookup(members, repeated, ["item"], "left_semi"), _sizes(members), tile)
     counted = (
         pairing.meet(pairing.open_rows)
         .where("item < other")
         .groupBy("item", "other", "held", "other_held")
-        .agg(*named(together="count(*)"))
+        .agg(F.count("*").alias("together"))
     )
     # Of two items' held baskets only the smaller can hold both: the larger would be held by both.
-    holds_smaller = "held <=> least(held, other_held)"
-    candidates = counted.where("together > 1 OR least(held, other_held) IS NOT NULL").selectExpr(
-        "*", "least(held, other_held).basket AS basket", f"IF({holds_smaller}, other, item) AS guest"
-    )
+    smaller = F.least("held", "other_held")
+    guest = F.when(smaller.eqNullSafe(F.col("held")), F.col("other")).otherwise(F.col("item"))
+    candidates = counted.where((F.col("together") > 1) | smaller.isNotNull())
     return (
-        pairing.with_presence(candidates)
+        pairing.with_presence(candidates.withColumns({"basket": smaller["basket"], "guest": guest}))
         .selectExpr("item", "other", "together + int(present) AS together")
         .where("together > 1")
     )
@@ -52,11 +49,11 @@ def frequent_pairs(members: DataFrame, tile: int = TILE) -> DataFrame:
 
 def partner_counts(members: DataFrame, tile: int = TILE) -> DataFrame:
     """Per item, ``partners``: the number of other items with which it shares a basket."""
-    pairing = _Pairing.of(members, members, tile)
+    pairing = _Pairing(members, _sizes(members), tile)
     met = pairing.meet(pairing.rows).where("item <> other").selectExpr("item", "other AS guest", "held.basket")
     outside_held = pairing.with_presence(met.distinct()).where("NOT present").selectExpr("item", "1L AS partners")
     inside_held = pairing.rows.where("basket = held.basket").selectExpr("item", "held.size - 1 AS partners")
-    return stack([outside_held, inside_held]).groupBy("item").agg(*named(partners="sum(partners)"))
+    return stack([outside_held, inside_held]).groupBy("item").agg(F.sum("partners").alias("partners"))
 
 
 def basket_pagerank(members: DataFrame, steps: int, damping: float) -> DataFrame:
@@ -65,58 +62,47 @@ def basket_pagerank(members: DataFrame, steps: int, damping: float) -> DataFrame
     An item puts its score, divided by its total edge weight, into each of its baskets and takes out each
     basket's sum. One more hub per item, with a negative weight, cancels what it got back from itself.
     """
-    sizes = members.groupBy("basket").agg(*named(size="count(*)")).where("size > 1")
-    shared = lookup(members, sizes, ["basket"], "inner")
-    items = shared.groupBy("item").agg(*named(strength="sum(size - 1)", baskets="count(*)"))
-    spokes = materialize(
-        stack(
-            [
-                lookup(shared, items, ["item"], "inner").selectExpr("basket", "item", "strength", "1L AS weight"),
-                items.selectExpr("item AS own", "item", "strength", "-baskets AS weight"),
-            ]
-        ),
-        "spokes",
-    )
+    shared = lookup(members, _sizes(members).where("size > 1"), ["basket"], "inner")
+    items = shared.groupBy("item").agg(F.sum(F.col("size") - 1).alias("strength"), F.count("*").alias("baskets"))
+    to_baskets = lookup(shared, items, ["item"], "inner").selectExpr("basket", "item", "strength", "1L AS weight")
+    to_own_hub = items.selectExpr("item AS own", "item", "strength", "-baskets AS weight")
+    spokes, hub = materialize(stack([to_baskets, to_own_hub]), "spokes"), ["basket", "own"]
+
     nodes = spokes.where("own IS NOT NULL")
-    share = 1 / max(nodes.count(), 1)
-    scores, relay, hub = nodes.selectExpr("item", f"{share}D AS score"), Relay("pagerank"), ["basket", "own"]
+    even_share = 1 / max(nodes.count(), 1)
+    pool = F.sum(F.col("score") / F.col("strength")).alias("pool")
+    new_score = ((1 - damping) * even_share + damping * F.sum(F.col("weight") * F.col("pool"))).alias("score")
+    scores, relay = nodes.select("item", F.lit(even_share).alias("score")), Relay("pagerank")
     for step in range(1, steps + 1):
-        pooled = lookup(spokes, scores, ["item"], "inner").groupBy(*hub).agg(*named(pool="sum(score / strength)"))
-        scores = (
-            lookup(spokes, pooled, hub, "inner")
-            .groupBy("item")
-            .agg(*named(score=f"{(1 - damping) * share}D + {damping}D * sum(weight * pool)"))
-        )
+        pooled = lookup(spokes, scores, ["item"], "inner").groupBy(*hub).agg(pool)
+        scores = lookup(spokes, pooled, hub, "inner").groupBy("item").agg(new_score)
         if step % _STEPS_PER_WRITE == 0:
             scores = relay.advance(scores)
     return scores
 
 
-@dataclass(frozen=True)
+def _sizes(members: DataFrame) -> DataFrame:
+    return members.groupBy("basket").agg(F.count("*").alias("size"))
+
+
 class _Pairing:
     """Memberships with each item's ``held`` basket, and into how many tiles each side of a basket is cut."""
 
-    rows: DataFrame
-    big_members: DataFrame
-
-    @classmethod
-    def of(cls, members: DataFrame, all_members: DataFrame, tile: int) -> "_Pairing":
-        big = all_members.groupBy("basket").agg(*named(size="count(*)")).where(f"size > {tile}")
+    def __init__(self, members: DataFrame, sizes: DataFrame, tile: int) -> None:
+        big = sizes.where(F.col("size") > tile)
         if big.isEmpty():
+            # Catalyst removes the joins with a side that it knows to be empty.
             big = big.limit(0)
-        big_members = lookup(members, big, ["basket"], "inner")
-        held = big_members.groupBy("item").agg(*named(held="max(struct(size, basket))"))
+        self._big_members = lookup(members, big, ["basket"], "inner")
+        held = self._big_members.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("held"))
+        is_open = F.expr("NOT basket <=> held.basket")
         tiles = (
-            lookup(big_members, held, ["item"], "inner")
+            lookup(self._big_members, held, ["item"], "inner")
             .groupBy("basket")
-            .agg(*named(tiles=f"ceil(count(*) / {tile})", open_tiles=f"ceil(count_if(basket <> held.basket) / {tile})"))
+            .agg(F.ceil(F.count("*") / tile).alias("tiles"), F.ceil(F.count_if(is_open) / tile).alias("open_tiles"))
         )
-        rows = lookup(lookup(members, held, ["item"]), tiles, ["basket"]).fillna(1, ["tiles", "open_tiles"])
-        return cls(rows, big_members)
-
-    @property
-    def open_rows(self) -> DataFrame:
-        return self.rows.where("NOT basket <=> held.basket")
+        self.rows = lookup(lookup(members, held, ["item"]), tiles, ["basket"]).fillna(1, ["tiles", "open_tiles"])
+        self.open_rows = self.rows.where(is_open)
 
     def meet(self, others: DataFrame) -> DataFrame:
         """Each open row beside each of the ``others`` of its basket, tile by tile."""
@@ -130,9 +116,9 @@ class _Pairing:
             "explode(sequence(0, open_tiles - 1)) AS row",
             "pmod(hash(item), tiles) AS col",
         )
-        return left.join(right, ["basket", "row", "col"])
+        return left.join(right.hint("merge"), ["basket", "row", "col"])
 
     def with_presence(self, questions: DataFrame) -> DataFrame:
         """Add ``present``: whether the item ``guest`` is in the big ``basket``."""
-        answers = self.big_members.selectExpr("basket", "item AS guest", "true AS present")
+        answers = self._big_members.selectExpr("basket", "item AS guest", "true AS present")
         return lookup(questions, answers, ["basket", "guest"]).fillna(False, ["present"])

@@ -2,48 +2,61 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from changemill.functions.sql import all_present, one_of
+from changemill.functions.columns import all_present
 from changemill.operators.payload import typed_field, with_object
 from changemill.spec import CHANGE_HEADER, OPS, POSITION, TableSpec, ddl, shared_keys, stacked_fields
 
-# A delete has no after image; its before image says which row went.
-IMAGE_JSON = "IF(op = 'd', before_json, after_json)"
 
+def image_json() -> Column:
+    """The row image that counts. A delete has no after image; its before image says which row went."""
+    return F.expr("IF(op = 'd', before_json, after_json)")
 
-def is_sound(specs: Sequence[TableSpec]) -> str:
+
+def is_from(specs: Sequence[TableSpec]) -> Column:
+    """Whether a row's ``source_table`` is one of the given tables."""
+    return F.col("source_table").isin([spec.name for spec in specs])
+
+
+def is_sound(specs: Sequence[TableSpec]) -> Column:
     """Whether a bronze row names a declared table, a known operation and a position in the log."""
-    declared = one_of("source_table", (spec.name for spec in specs))
-    return f"({declared} AND {one_of('op', OPS)} AND {all_present(POSITION)})"
+    return is_from(specs) & F.col("op").isin(*OPS) & all_present(POSITION)
 
 
-def flatten(bronze: DataFrame, specs: Sequence[TableSpec], keep: Sequence[str] = ()) -> DataFrame:
+def flatten(bronze: DataFrame, specs: Sequence[TableSpec], keep: Sequence[Column | str] = ()) -> DataFrame:
     """One typed change per bronze row of the given tables, in one pass; nothing is validated.
 
     The columns are ``source_table``, ``op``, ``ts_ms``, ``lsn``, the declared fields of all the tables, and
-    the expressions in ``keep``. A field is null if it is missing, wrongly typed or belongs to another table.
+    ``keep``, which may use the bronze columns and ``image_json``. A field is null if it is missing, wrongly
+    typed or belongs to another table.
     """
-    fields = stacked_fields(specs)
+    return _typed(bronze.where(is_from(specs)), specs, keep)
 
-    def column(name: str) -> str:
-        value = typed_field("_image", IMAGE_JSON, name, fields[name])
-        owners = [spec.name for spec in specs if name in spec.fields]
-        if len(owners) < len(specs):
-            value = f"IF({one_of('source_table', owners)}, {value}, NULL)"
-        return f"{value} AS {name}"
 
-    rows = bronze.where(one_of("source_table", (spec.name for spec in specs)))
-    return with_object(rows, "_image", IMAGE_JSON, f"struct<{ddl(fields)}>").selectExpr(
-        "source_table", *CHANGE_HEADER, *map(column, fields), *keep
-    )
-
-
-def sound_changes(bronze: DataFrame, specs: Sequence[TableSpec], keep: Sequence[str] = ()) -> DataFrame:
+def sound_changes(bronze: DataFrame, specs: Sequence[TableSpec], keep: Sequence[Column | str] = ()) -> DataFrame:
     """The typed changes of the sound rows."""
-    return flatten(bronze.where(is_sound(specs)), specs, keep)
+    return _typed(bronze.where(is_sound(specs)), specs, keep)
 
 
-def keyed_changes(bronze: DataFrame, specs: Sequence[TableSpec], keep: Sequence[str] = ()) -> DataFrame:
+def keyed_changes(bronze: DataFrame, specs: Sequence[TableSpec], keep: Sequence[Column | str] = ()) -> DataFrame:
     """The typed changes of the sound rows that say which source row they concern."""
     return sound_changes(bronze, specs, keep).where(all_present(shared_keys(specs)))
+
+
+def change_keys(bronze: DataFrame, specs: Sequence[TableSpec], keep: Sequence[Column | str] = ()) -> DataFrame:
+    """``keyed_changes`` with no field decoded but the key."""
+    return keyed_changes(bronze, [spec.only_keys() for spec in specs], keep)
+
+
+def _typed(bronze: DataFrame, specs: Sequence[TableSpec], keep: Sequence[Column | str]) -> DataFrame:
+    fields = stacked_fields(specs)
+
+    def column(name: str) -> Column:
+        value = typed_field("_image", "image_json", name, fields[name])
+        owners = [spec for spec in specs if name in spec.fields]
+        return (value if len(owners) == len(specs) else F.when(is_from(owners), value)).alias(name)
+
+    rows = with_object(bronze.withColumn("image_json", image_json()), "_image", "image_json", f"struct<{ddl(fields)}>")
+    return rows.select("source_table", *CHANGE_HEADER, *map(column, fields), *keep)

@@ -2,70 +2,81 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changemill.functions.columns import all_present, first_match, is_delete, per_table
 from changemill.functions.dates import utc_date
-from changemill.functions.sql import all_present, case, literal, named, one_of, struct
-from changemill.operators.changes import IMAGE_JSON
+from changemill.operators.changes import image_json, is_from
 from changemill.operators.ordered import commit_order, with_previous
-from changemill.operators.payload import as_variant, with_object
-from changemill.spec import OPS, POSITION, TableSpec, ddl
+from changemill.operators.payload import with_object
+from changemill.spec import CHANGE_HEADER, OPS, POSITION, TableSpec, ddl, stacked_fields
 
 ADDRESS = ("topic", "kafka_partition", "kafka_offset")
 RECORD_FIELDS = {"topic": "string", "kafka_partition": "int", "kafka_offset": "bigint", "kafka_ts": "timestamp"}
 
-_SHAPE = "struct<op string, ts_ms bigint, before string, after string, source struct<table string, lsn bigint>>"
-_TEXT = "CAST(msg_value AS STRING)"
+_HEADER = "op string, ts_ms bigint, source struct<table string, lsn bigint>"
 
 
-def decode(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def decode(records: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
     """Turn records with an envelope in ``msg_value``, as text or bytes, into bronze rows.
 
     Every record gives one row, with nulls where it cannot be decoded. Row images stay JSON text, so a
     change of the source's schema never stops the ingest. The record's address and arrival time pass
-    through if it has them, and so do the expressions in ``keep``.
+    through if it has them, and so do the columns in ``keep``.
     """
-    metadata = [name for name in RECORD_FIELDS if name in records.columns]
-    return with_object(records, "_envelope", _TEXT, _SHAPE).selectExpr(
-        *metadata,
-        "_envelope.op AS op",
-        "_envelope.ts_ms AS ts_ms",
-        "_envelope.source.table AS source_table",
-        "_envelope.source.lsn AS lsn",
-        f"{_json_text('before')} AS before_json",
-        f"{_json_text('after')} AS after_json",
-        f"{utc_date('_envelope.ts_ms')} AS ingest_date",
+    return with_envelope(records, f"{_HEADER}, before string, after string").select(
+        *(name for name in RECORD_FIELDS if name in records.columns),
+        *_header_columns(),
+        _json_text("before").alias("before_json"),
+        _json_text("after").alias("after_json"),
+        utc_date("_envelope.ts_ms").alias("ingest_date"),
         *keep,
     )
 
 
-def _json_text(field: str) -> str:
-    """A field as JSON text. A string keeps its quotes, so that it cannot pass for a row image."""
-    value = f"_envelope.{field}"
-    surely_no_string = f"""{value} IS NULL OR startswith({value}, '{{') AND NOT contains({_TEXT}, '}}"')"""
-    return f"IF({surely_no_string}, {value}, to_json({as_variant(_TEXT, field)}))"
+def decode_headers(records: DataFrame) -> DataFrame:
+    """Only ``op``, ``ts_ms``, ``source_table`` and ``lsn`` of ``decode``; skipping the images saves much time."""
+    return with_envelope(records, _HEADER).select(*_header_columns())
+
+
+def with_envelope(records: DataFrame, fields: str) -> DataFrame:
+    """Add ``_envelope``, a struct of the given fields of ``msg_value``; null unless that is a JSON object."""
+    as_text = records.withColumn("_text", F.col("msg_value").cast("string"))
+    return with_object(as_text, "_envelope", "_text", f"struct<{fields}>")
+
+
+def _header_columns() -> list[Column | str]:
+    source = F.col("_envelope.source")
+    return ["_envelope.op", "_envelope.ts_ms", source["table"].alias("source_table"), source["lsn"].alias("lsn")]
+
+
+def _json_text(field: str) -> Column:
+    """An envelope's field as JSON text. A string gets its quotes back, so that it cannot pass for a row image."""
+    value = F.col(f"_envelope.{field}")
+    may_be_string = value.isNotNull() & (~value.startswith("{") | F.col("_text").contains('"{'))
+    with_quotes = F.to_json(F.try_variant_get(F.try_parse_json("_text"), f"$.{field}", "variant"))
+    return F.coalesce(F.when(may_be_string, with_quotes), value)
 
 
 def dead_letters(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """The records that can never reach silver, once per address, with the first reason that applies."""
-    key_fields = {key: spec.fields[key] for spec in specs for key in spec.keys}
-    has_key = {spec.name: all_present(f"_key.{key}" for key in spec.keys) for spec in specs}
     needs = {
-        "tombstone": "msg_value IS NOT NULL",
-        "not_json_object": "_is_object",
-        "unknown_table": one_of("source_table", has_key),
-        "unknown_op": one_of("op", OPS),
+        "tombstone": F.isnotnull("msg_value"),
+        "not_json_object": F.col("_is_object"),
+        "unknown_table": is_from(specs),
+        "unknown_op": F.col("op").isin(*OPS),
         "no_position": all_present(POSITION),
-        "no_key": case("source_table", has_key),
+        "no_key": per_table({spec.name: all_present(f"_key.{key}" for key in spec.keys) for spec in specs}),
     }
-    first_unmet = " ".join(f"WHEN ({need}) IS NOT TRUE THEN '{reason}'" for reason, need in needs.items())
-    decoded = decode(records, keep=["msg_value", "_envelope IS NOT NULL AS _is_object"])
+    reason = first_match((~need.eqNullSafe(True), name) for name, need in needs.items())
+    key_fields = stacked_fields(spec.only_keys() for spec in specs)
+    decoded = decode(records, keep=["msg_value", F.isnotnull("_envelope").alias("_is_object")])
     return (
-        with_object(decoded, "_key", IMAGE_JSON, f"struct<{ddl(key_fields)}>")
-        .select(*ADDRESS, *named(reason=f"CASE {first_unmet} END"), "msg_value")
+        with_object(decoded.withColumn("image_json", image_json()), "_key", "image_json", f"struct<{ddl(key_fields)}>")
+        .select(*ADDRESS, reason.alias("reason"), "msg_value")
         .where("reason IS NOT NULL")
-        .dropDuplicates(ADDRESS)
+        .distinct()
     )
 
 
@@ -75,18 +86,19 @@ def encode(changes: DataFrame, spec: TableSpec, origin: Mapping[str, str]) -> Da
     An update's ``before`` is the image that its key's preceding change left. ``origin`` holds the constant
     fields of the ``source`` block.
     """
-    imaged = changes.select(*spec.change_fields).distinct().withColumn("_image", F.expr(struct(spec.fields)))
-    source = [f"{literal(value)} AS `{name}`" for name, value in {**origin, "table": spec.name}.items()]
-    envelope = struct(
-        [
-            f"CASE WHEN op = 'd' THEN _image WHEN op = 'u' AND {all_present(spec.keys)} THEN _former END AS before",
-            "IF(op = 'd', NULL, _image) AS after",
-            f"{struct([*source, *POSITION])} AS source",
-            "op",
-            "ts_ms",
-        ]
+    ordering = commit_order(changes, spec.keys, tie_breaks=["_image"])
+    distinct = ordering.gather(changes.select(*spec.change_fields)).distinct()
+    imaged = distinct.select(*spec.keys, *CHANGE_HEADER, F.struct(*spec.fields).alias("_image"))
+
+    is_keyed_update = (F.col("op") == "u") & all_present(spec.keys)
+    constants = (F.lit(value).alias(name) for name, value in {**origin, "table": spec.name}.items())
+    envelope = F.struct(
+        F.when(is_delete(), F.col("_image")).when(is_keyed_update, F.col("_former")).alias("before"),
+        F.when(~is_delete(), F.col("_image")).alias("after"),
+        F.struct(*constants, *POSITION).alias("source"),
+        "op",
+        "ts_ms",
     )
-    ordering = commit_order(spec.keys).then("_image")
-    return with_previous(imaged, ordering, _former="_image").selectExpr(
-        f"to_json({envelope}, map('ignoreNullFields', 'false')) AS msg_value"
+    return with_previous(imaged, ordering, _former="_image").select(
+        F.to_json(envelope, {"ignoreNullFields": "false"}).alias("msg_value")
     )

@@ -1,8 +1,8 @@
 """Connected components by alternating star steps (Kiveris et al., SoCC 2014)."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from changemill.functions.sql import named
 from changemill.operators.joins import lookup
 from changemill.sources.scratch import Relay
 
@@ -14,7 +14,7 @@ def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
     takes minima and looks them up: the edges never multiply, and a hub's neighbours never meet in one task.
     """
     relay = Relay("components")
-    links = edges.selectExpr(f"greatest({left}, {right}) AS node", f"least({left}, {right}) AS root")
+    links = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
     links = relay.advance(links.where("node <> root").distinct())
     while not _all_stars(links):
         links = relay.advance(_small_star(_large_star(links)))
@@ -22,7 +22,7 @@ def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def _least_neighbour(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(*named(least="min(root)"))
+    return links.groupBy("node").agg(F.min("root").alias("least"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -38,6 +38,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _all_stars(links: DataFrame) -> bool:
+    """Whether every node that hangs on a root has no other link."""
     ends = links.selectExpr("stack(2, node, true, root, false) AS (node, hangs)")
-    tangled = ends.groupBy("node").agg(*named(tangled="bool_or(hangs) AND count(*) > 1")).where("tangled")
-    return tangled.isEmpty()
+    is_tangled = F.bool_or("hangs") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_tangled.alias("tangled")).where("tangled").isEmpty()

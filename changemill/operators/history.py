@@ -5,45 +5,45 @@ Versions come in two forms. A *dimension* is what readers see: the fields, ``eff
 change and ``_closed_at``, which keeps changes within one millisecond apart.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changemill.functions.columns import is_delete, position
 from changemill.functions.dates import from_epoch_ms
-from changemill.functions.sql import named, struct
 from changemill.operators.joins import lookup, stack
-from changemill.operators.ordered import commit_order, run_starts
+from changemill.operators.ordered import Ordering, commit_order, run_starts
 from changemill.operators.state import latest_per_key
 from changemill.spec import POSITION, TableSpec
 
 VERSION_FIELDS = {"effective_from": "timestamp", "effective_to": "timestamp", "is_current": "boolean"}
 SPAN_FIELDS = {"_closed_at": "struct<ts_ms bigint, lsn bigint>"}
 
-_AT = struct(POSITION)
 
-
-def version_spans(changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """The spans of a full history of keyed changes.
+def version_spans(changes: DataFrame, spec: TableSpec, ordering: Ordering | None = None) -> DataFrame:
+    """The spans of a full history of keyed changes, however often each is repeated.
 
     A change that leaves the tracked fields as they are opens no version. A delete closes the open one, so
-    an identical row that is created afterwards opens a new one.
+    an identical row that is created afterwards opens a new one. A caller that already has the changes'
+    ``commit_order`` can pass it on.
     """
-    return _runs(changes, spec).where("op <> 'd'").selectExpr(*spec.change_fields, "_next_run AS _closed_at")
+    runs = _runs(changes, spec, ordering or commit_order(changes, spec.keys))
+    return runs.where("op <> 'd'").select(*spec.change_fields, F.col("_next_run").alias("_closed_at"))
 
 
-def as_dimension(spans: DataFrame, spec: TableSpec, *keep: str) -> DataFrame:
-    """Spans as a dimension, followed by the expressions in ``keep``."""
-    return spans.selectExpr(
+def as_dimension(spans: DataFrame, spec: TableSpec, *keep: Column | str) -> DataFrame:
+    """Spans as a dimension, followed by the columns in ``keep``."""
+    return spans.select(
         *spec.fields,
-        f"{from_epoch_ms('ts_ms')} AS effective_from",
-        f"{from_epoch_ms('_closed_at.ts_ms')} AS effective_to",
-        "_closed_at IS NULL AS is_current",
+        from_epoch_ms("ts_ms").alias("effective_from"),
+        from_epoch_ms("_closed_at.ts_ms").alias("effective_to"),
+        F.isnull("_closed_at").alias("is_current"),
         *keep,
     )
 
 
 def build_dimension(changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """The dimension of a full history of keyed changes, however often each is repeated."""
-    return as_dimension(version_spans(changes.select(*spec.change_fields).distinct(), spec), spec)
+    """The dimension of a full history of keyed changes."""
+    return as_dimension(version_spans(changes, spec), spec)
 
 
 def revise_spans(spans: DataFrame, journal: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
@@ -53,49 +53,51 @@ def revise_spans(spans: DataFrame, journal: DataFrame, changes: DataFrame, spec:
     changes that come in order that needs nothing of the journal. A late change does need it: an update that
     changed nothing at the time may now open a version.
     """
-    since = changes.groupBy(*spec.keys).agg(*named(_since=f"min({_AT})"))
+    since = changes.groupBy(*spec.keys).agg(F.min(position()).alias("_since"))
     marked = lookup(spans, since, spec.keys)
-    settled = "_since IS NULL OR (_closed_at < _since) IS TRUE"
-    in_force = marked.where(f"NOT ({settled}) AND {_AT} < _since")
+    settled = F.expr("_since IS NULL OR (_closed_at < _since) IS TRUE")
+    is_earlier = position() < F.col("_since")
+
+    in_force = marked.where(~settled & is_earlier)
     recent = journal.where(F.col("ts_ms") >= changes.agg(F.min("ts_ms")).scalar())
-    overtaken = lookup(recent, since, spec.keys, "inner").where(f"{_AT} >= _since")
-    replayed = stack(rows.select(*spec.change_fields) for rows in (in_force, overtaken, changes))
-    return marked.where(settled).drop("_since").unionByName(version_spans(replayed, spec))
+    overtaken = lookup(recent, since, spec.keys, "inner").where(~is_earlier)
+    ordering = commit_order(stack([recent, changes]), spec.keys)
+    replayed = version_spans(stack([in_force, overtaken, changes]), spec, ordering)
+    return marked.where(settled).drop("_since").unionByName(replayed)
 
 
-def merge_last_changes(dimension: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """A dimension after each key's last change; versions in between are skipped.
+def merge_last_changes(dimension: DataFrame | None, changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """A dimension after each key's last change; versions in between are skipped. ``None`` is an empty one.
 
     It closes the key's current rows that differ from it, or all of them if it is a delete, and opens a
     version unless it is a delete or a current row remains.
     """
     last = latest_per_key(changes.select(*spec.change_fields), spec.keys)
-    only_runs = last.selectExpr("*", f"CAST(NULL AS {SPAN_FIELDS['_closed_at']}) AS _next_run", "true AS _first_run")
-    return _continue_with(dimension, only_runs, spec)
+    never = F.lit(None).cast(SPAN_FIELDS["_closed_at"])
+    if dimension is None:
+        return as_dimension(last.where("op <> 'd'").withColumn("_closed_at", never), spec)
+    return _continue_with(dimension, last.withColumns({"_next_run": never, "_first_run": F.lit(True)}), spec)
 
 
-def extend_dimension(dimension: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
+def extend_dimension(dimension: DataFrame, changes: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     """A dimension after all of the changes in turn, so that the size of a batch doesn't alter history.
 
-    The changes must be newer than their key's versions; ``with_lateness`` finds those that are not.
+    A change that is no newer than the last moment on record for its key cannot be placed. Those are
+    returned second, once each.
     """
-    return _continue_with(dimension, _runs(changes, spec), spec)
+    last_moment = F.unix_millis(F.max(F.greatest("effective_from", "effective_to")))
+    timed = lookup(changes, dimension.groupBy(*spec.keys).agg(last_moment.alias("_horizon_ms")), spec.keys)
+    is_late = F.expr("(ts_ms <= _horizon_ms) IS TRUE")
+    runs = _runs(timed.where(~is_late), spec, commit_order(changes, spec.keys))
+    return _continue_with(dimension, runs, spec), timed.where(is_late).select(*spec.change_fields).distinct()
 
 
-def with_lateness(changes: DataFrame, dimension: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add ``_late``: whether a change is no newer than the last moment on record for its key."""
-    horizons = dimension.groupBy(*spec.keys).agg(*named(_horizon="max(greatest(effective_from, effective_to))"))
-    return lookup(changes, horizons, spec.keys).selectExpr(
-        *changes.columns, "(ts_ms <= unix_millis(_horizon)) IS TRUE AS _late"
-    )
-
+def _tracked_state(spec: TableSpec) -> Column:
+    return F.when(~is_delete(), F.struct(*spec.tracked))
 
-def _tracked_state(spec: TableSpec) -> str:
-    return f"IF(op = 'd', NULL, {struct(spec.tracked)})"
 
-
-def _runs(changes: DataFrame, spec: TableSpec) -> DataFrame:
-    return run_starts(changes.select(*spec.change_fields), commit_order(spec.keys), _tracked_state(spec), POSITION)
+def _runs(changes: DataFrame, spec: TableSpec, ordering: Ordering) -> DataFrame:
+    return run_starts(changes.select(*spec.change_fields), ordering, _tracked_state(spec), POSITION)
 
 
 def _continue_with(dimension: DataFrame, runs: DataFrame, spec: TableSpec) -> DataFrame:
@@ -103,23 +105,26 @@ def _continue_with(dimension: DataFrame, runs: DataFrame, spec: TableSpec) -> Da
 
     A key's first run prolongs the current rows that equal it, and ends the others.
     """
-    tracked = struct(spec.tracked)
+    tracked = F.struct(*spec.tracked)
     firsts = runs.where("_first_run").select(
-        *spec.keys, *named(_state=_tracked_state(spec), _from_ms="ts_ms", _until_ms="_next_run.ts_ms")
+        *spec.keys,
+        _tracked_state(spec).alias("_state"),
+        F.col("ts_ms").alias("_from_ms"),
+        F.col("_next_run.ts_ms").alias("_until_ms"),
     )
+    ends_ms = F.when(tracked.eqNullSafe(F.col("_state")), F.col("_until_ms")).otherwise(F.col("_from_ms"))
     stored = (
         lookup(dimension, firsts, spec.keys)
-        .selectExpr("*", f"IF(is_current, IF(_state <=> {tracked}, _until_ms, _from_ms), NULL) AS _close_ms")
-        .selectExpr(
+        .withColumn("_closed_ms", F.when(F.col("is_current"), ends_ms))
+        .select(
             *spec.fields,
             "effective_from",
-            f"coalesce({from_epoch_ms('_close_ms')}, effective_to) AS effective_to",
-            "is_current AND _close_ms IS NULL AS is_current",
+            F.coalesce(from_epoch_ms("_closed_ms"), "effective_to").alias("effective_to"),
+            F.expr("is_current AND _closed_ms IS NULL").alias("is_current"),
         )
     )
-    prolonged = dimension.where("is_current").select(*spec.keys, *named(_state=tracked)).distinct()
-    candidates = runs.where("op <> 'd'").select("*", *named(_state=tracked, _closed_at="_next_run"))
-    opened = lookup(candidates, prolonged.selectExpr("*", "true AS _is_open"), [*spec.keys, "_state"]).where(
-        "NOT _first_run OR _is_open IS NULL"
-    )
+
+    open_states = dimension.where("is_current").select(*spec.keys, tracked.alias("_state"), "is_current").distinct()
+    candidates = runs.where("op <> 'd'").withColumns({"_state": tracked, "_closed_at": F.col("_next_run")})
+    opened = lookup(candidates, open_states, [*spec.keys, "_state"]).where("NOT _first_run OR is_current IS NULL")
     return stored.unionByName(as_dimension(opened, spec))

@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from changemill.functions.sql import named
-
-_KEY_BLOCK = 1 << 22
+_KEY_BLOCK_BITS = 22
 _MAX_KEY_RANGES = 100
 
 
@@ -22,8 +20,9 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     get a shuffle of their own and a hot key is split. Spark still broadcasts a side that it finds small.
     """
     aliases = {key: f"_other_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
-    return rows.join(other.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+    renamed = other.toDF(*(aliases.get(name, name) for name in other.columns))
+    same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    return rows.join(renamed, same_key, how).drop(*aliases.values())
 
 
 def rows_with_keys(stored: DataFrame, touched: DataFrame, key: str) -> DataFrame:
@@ -34,14 +33,13 @@ def rows_with_keys(stored: DataFrame, touched: DataFrame, key: str) -> DataFrame
     """
     keys = touched.select(key)
     if isinstance(keys.schema[key].dataType, IntegralType):
-        ranges = (
-            keys.groupBy(F.expr(f"{key} div {_KEY_BLOCK}"))
-            .agg(*named(low=f"min({key})", high=f"max({key})"))
-            .take(_MAX_KEY_RANGES + 1)
-        )
+        blocks = keys.groupBy(F.shiftright(key, _KEY_BLOCK_BITS))
+        ranges = blocks.agg(F.min(key).alias("low"), F.max(key).alias("high")).take(_MAX_KEY_RANGES + 1)
         if len(ranges) <= _MAX_KEY_RANGES:
-            tests = [f"{key} IS NULL" if r.low is None else f"{key} BETWEEN {r.low} AND {r.high}" for r in ranges]
-            stored = stored.where(" OR ".join(tests) or "false")
+            column, in_range = F.col(key), F.lit(False)
+            for block in ranges:
+                in_range |= column.isNull() if block.low is None else column.between(block.low, block.high)
+            stored = stored.where(in_range)
     return lookup(stored, keys.distinct(), [key], "left_semi")
 
 

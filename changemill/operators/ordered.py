@@ -1,154 +1,199 @@
-"""Window functions for keys whose rows do not fit into one task.
+"""Window functions that also work for keys whose rows do not fit into one task.
 
-``PARTITION BY key`` sorts all rows of a key in one task. Here a key's rows are cut into *slices* along their
-order, ten minutes of the log for instance. A first window runs inside each slice. A second one runs over
-the whole key, but sees at most three rows per slice, so its size depends on the time span and not on the
-volume. The results equal those of the plain window functions.
+``PARTITION BY key`` sorts all rows of a key in one task, which is right for nearly all keys. The rows of a
+*crowded* key are cut into *slices* along their order instead, a minute of the log for instance. A first
+window runs inside each slice. A second one runs over the whole key, but sees at most three rows per slice,
+so its size depends on the time span and not on the volume. The results are the same either way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from changemill.functions.sql import named, struct
+from changemill.functions.columns import quotient
+from changemill.functions.dates import MINUTE_MS
 from changemill.spec import POSITION
 
-SLICE_MS = 600_000
+# A key with about this many rows is crowded.
+CROWDED_ROWS = 100_000
 
+# How often such a key shows up in the probe that looks for it, and how many of them are told apart.
+_PROBE_HITS = 100
+_MAX_LISTED_KEYS = 1_000
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, eq=False)
 class Ordering:
     """Rows grouped by ``keys`` and sorted by ``order``, which must tell a key's rows apart.
 
-    ``slice`` is an expression that never decreases along the order.
+    ``slice`` never decreases along the order. It is null on all rows of a key that stays whole, and None if
+    every key does.
     """
 
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    slice: str
-
-    def then(self, *tie_breaks: str) -> Ordering:
-        """This ordering with further sort columns."""
-        return replace(self, order=(*self.order, *tie_breaks))
+    keys: Sequence[str]
+    order: Sequence[Column | str]
+    slice: Column | None
 
     @property
-    def within_slice(self) -> str:
-        """The window over one slice of a key."""
-        return f"PARTITION BY {', '.join(self.keys)}, _slice ORDER BY {', '.join(self.order)}"
+    def whole_key(self) -> WindowSpec:
+        """The window over a whole key."""
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
 
     @property
-    def within_key(self) -> str:
-        """The window over a whole key, for the few rows that stand for its slices."""
-        return f"PARTITION BY {', '.join(self.keys)} ORDER BY {', '.join(self.order)}"
+    def one_slice(self) -> WindowSpec:
+        """The window over one slice of a key, for rows that have it as ``_slice``."""
+        return Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Unless a key is crowded, partition by key, so that an aggregation shares the windows' shuffle."""
+        return rows.repartition(*self.keys) if self.slice is None else rows
+
+    def thin_out(self, rows: DataFrame) -> DataFrame:
+        """Merge the repeated rows of crowded keys; the copies of a row would all fall into one slice."""
+        if self.slice is None:
+            return rows
+        return rows.where(self.slice.isNull()).union(rows.where(self.slice.isNotNull()).distinct())
 
-def commit_order(keys: Sequence[str], slice_ms: int = SLICE_MS) -> Ordering:
-    """Each key's changes in the order in which the source committed them."""
-    return Ordering(tuple(keys), POSITION, f"ts_ms div {slice_ms}")
 
+def if_crowded(rows: DataFrame, keys: Sequence[str], cut: Column, limit: int = CROWDED_ROWS) -> Column | None:
+    """A ``slice`` that is ``cut`` for the keys with about ``limit`` rows or more.
 
-def time_order(keys: Sequence[str], timestamp: str, slice_ms: int = SLICE_MS) -> Ordering:
-    """Each key's rows by a timestamp column."""
-    return Ordering(tuple(keys), (timestamp,), f"unix_millis({timestamp}) div {slice_ms}")
+    They are found by counting a random probe of the key columns. That only chooses the plan: every row is
+    processed, and a key on either side of the limit gets the same result.
+    """
+    fingerprint = F.xxhash64(*keys)
+    hits = min(_PROBE_HITS, limit)
+    counts = rows.sample(fraction=hits / limit, seed=0).groupBy(fingerprint).count()
+    crowded = [key for key, _ in counts.where(F.col("count") >= hits).take(_MAX_LISTED_KEYS + 1)]
+    if len(crowded) > _MAX_LISTED_KEYS:
+        return cut
+    return F.when(fingerprint.isin(crowded), cut) if crowded else None
+
+
+def commit_order(
+    changes: DataFrame, keys: Sequence[str], tie_breaks: Sequence[Column | str] = (), limit: int = CROWDED_ROWS
+) -> Ordering:
+    """Each key's changes in the order in which the source committed them."""
+    return Ordering(keys, [*POSITION, *tie_breaks], if_crowded(changes, keys, quotient("ts_ms", MINUTE_MS), limit))
 
 
-def with_previous(rows: DataFrame, ordering: Ordering, **values: str) -> DataFrame:
-    """``lag``: add the given expressions as they were on the key's preceding row."""
-    return _with_neighbour(rows, ordering, "lag", "_first", values)
+def with_previous(rows: DataFrame, ordering: Ordering, **columns: str) -> DataFrame:
+    """``lag``: add the given columns, under new names, as they were on the key's preceding row."""
+    return _with_neighbour(rows, ordering, F.lag, columns)
 
 
-def with_next(rows: DataFrame, ordering: Ordering, **values: str) -> DataFrame:
-    """``lead``: add the given expressions as they are on the key's following row."""
-    return _with_neighbour(rows, ordering, "lead", "_last", values)
+def with_next(rows: DataFrame, ordering: Ordering, **columns: str) -> DataFrame:
+    """``lead``: add the given columns, under new names, as they are on the key's following row."""
+    return _with_neighbour(rows, ordering, F.lead, columns)
 
 
 def _with_neighbour(
-    rows: DataFrame, ordering: Ordering, function: str, looks_outside: str, values: dict[str, str]
+    rows: DataFrame, ordering: Ordering, shift: Callable[[str], Column], columns: dict[str, str]
 ) -> DataFrame:
-    inside, across = ordering.within_slice, ordering.within_key
-    local = _sliced(rows, ordering).selectExpr(
-        "*",
-        *(f"{function}({value}) OVER ({inside}) AS {name}" for name, value in values.items()),
-        f"lag(false, 1, true) OVER ({inside}) AS _first",
-        f"lead(false, 1, true) OVER ({inside}) AS _last",
+    def shifted(window: WindowSpec) -> dict[str, Column]:
+        return {name: shift(source).over(window) for name, source in columns.items()}
+
+    if ordering.slice is None:
+        return rows.withColumns(shifted(ordering.whole_key))
+
+    inside = ordering.one_slice
+    local = rows.withColumn("_slice", ordering.slice).withColumns(
+        {
+            **shifted(inside),
+            "_looks_outside": shift("_slice").over(inside).isNull(),
+            "_is_end": F.lag("_slice").over(inside).isNull() | F.lead("_slice").over(inside).isNull(),
+        }
     )
-    edges = local.where("_first OR _last").withColumns(
+    on_edge = F.expr("_slice IS NOT NULL AND _is_end")
+    edges = local.where(on_edge).withColumns(
         {
-            name: F.expr(f"IF({looks_outside}, {function}({value}) OVER ({across}), {name})")
-            for name, value in values.items()
+            name: F.when(F.col("_looks_outside"), outside).otherwise(F.col(name))
+            for name, outside in shifted(ordering.whole_key).items()
         }
     )
-    return local.where("NOT (_first OR _last)").unionByName(edges).drop("_slice", "_first", "_last")
+    return local.where(~on_edge).unionByName(edges).select(*rows.columns, *columns)
 
 
-def run_starts(rows: DataFrame, ordering: Ordering, state: str, carry: Sequence[str]) -> DataFrame:
+def run_starts(rows: DataFrame, ordering: Ordering, state: Column, carry: Sequence[str]) -> DataFrame:
     """The first row of every run of consecutive rows with equal ``state``; null equals null.
 
     Adds ``_next_run``, a struct of the ``carry`` columns at the start of the key's following run (null for
-    the last), and ``_first_run``, which is true for the key's first.
+    the last), and ``_first_run``, which is true for the key's first. Rows may be repeated.
     """
-    inside, across, carried = ordering.within_slice, ordering.within_key, struct(carry)
-    local = (
-        _sliced(rows, ordering, f"struct({state} AS value) AS _state")
-        .selectExpr("*", f"lag(_state) OVER ({inside}) <=> _state AS _continues")
-        .where("NOT _continues")
-        .selectExpr(
-            "*",
-            f"lead({carried}) OVER ({inside}) AS _next_run",
-            "false AS _first_run",
-            f"row_number() OVER ({inside}) AS _place",
-        )
-    )
+    wanted = [*rows.columns, "_next_run", F.expr("_place = 1").alias("_first_run")]
+    next_run = F.lead(F.struct(*carry))
+
+    def repeats_state(window: WindowSpec) -> Column:
+        return F.lag("_state").over(window).eqNullSafe(F.col("_state"))
+
+    def runs(part: DataFrame, window: WindowSpec) -> DataFrame:
+        stated = part.withColumn("_state", F.struct(state.alias("value")))
+        starts = stated.withColumn("_continues", repeats_state(window)).where("NOT _continues")
+        return starts.withColumns({"_next_run": next_run.over(window), "_place": F.row_number().over(window)})
+
+    across = ordering.whole_key
+    if ordering.slice is None:
+        return runs(rows, across).select(*wanted)
+
+    local = runs(ordering.thin_out(rows).withColumn("_slice", ordering.slice), ordering.one_slice)
     # A slice's first run may continue the previous slice's last; then its second run is what ends that one.
-    on_edge = "_place <= 2 OR _next_run IS NULL"
+    on_edge = F.expr("_slice IS NOT NULL AND (_place <= 2 OR _next_run IS NULL)")
     edges = (
         local.where(on_edge)
-        .withColumn("_continues", F.expr(f"_place = 1 AND lag(_state) OVER ({across}) <=> _state"))
+        .withColumn("_continues", (F.col("_place") == 1) & repeats_state(across))
         .where("NOT _continues")
-        .withColumns(
-            {
-                "_next_run": F.expr(f"coalesce(_next_run, lead({carried}) OVER ({across}))"),
-                "_first_run": F.expr(f"row_number() OVER ({across}) = 1"),
-            }
-        )
+        .withColumn("_next_run", F.coalesce("_next_run", next_run.over(across)))
+        .withColumn("_place", F.row_number().over(across))
     )
-    return local.where(f"NOT ({on_edge})").unionByName(edges).drop("_slice", "_state", "_continues", "_place")
+    return local.where(~on_edge).unionByName(edges).select(*wanted)
 
 
-_COMBINE = {"sum": "coalesce({0}, 0) + coalesce({1}, 0)", "max": "greatest({0}, {1})"}
+class Running(NamedTuple):
+    """An aggregate of a value, and how two partial results of it make one."""
 
+    value: Column | str
+    aggregate: Callable[[Column | str], Column]
+    combine: Callable[[Column, Column], Column]
 
-def with_running(rows: DataFrame, ordering: Ordering, **totals: tuple[str, str]) -> DataFrame:
-    """Add aggregates over the key's *earlier* rows, each as ``name=("sum" or "max", expression)``.
 
-    Over no rows, a sum is 0 and a maximum null. Rows with a null key see only their own slice.
-    """
-    sliced = _sliced(rows, ordering)
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    earlier_slices = f"PARTITION BY {', '.join(ordering.keys)} ORDER BY _slice {earlier}"
-    of_slice = {name: f"{function}({value})" for name, (function, value) in totals.items()}
-    carried = (
-        sliced.groupBy(*ordering.keys, "_slice")
-        .agg(*named(**of_slice))
-        .selectExpr(
-            *ordering.keys,
-            "_slice",
-            *(f"{function}({name}) OVER ({earlier_slices}) AS _in{name}" for name, (function, _) in totals.items()),
+def running_sum(value: Column | str) -> Running:
+    """The sum of a value; 0 over no rows."""
+    return Running(value, F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
+
+
+def running_max(value: Column | str) -> Running:
+    """The maximum of a value; null over no rows."""
+    return Running(value, F.max, F.greatest)
+
+
+def with_running(rows: DataFrame, ordering: Ordering, **totals: Running) -> DataFrame:
+    """Add aggregates over the key's *earlier* rows. A sliced key that is null sees only its own slice."""
+
+    def earlier(window: WindowSpec) -> WindowSpec:
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    if ordering.slice is None:
+        so_far = earlier(ordering.whole_key)
+        return rows.withColumns(
+            {name: x.combine(x.aggregate(x.value).over(so_far), F.lit(None)) for name, x in totals.items()}
         )
-        .where(" OR ".join(f"_in{name} IS NOT NULL" for name in totals))
-    )
-    local = sliced.selectExpr(
-        "*", *(f"{call} OVER ({ordering.within_slice} {earlier}) AS {name}" for name, call in of_slice.items())
+
+    part = [*ordering.keys, "_slice"]
+    sliced = rows.withColumn("_slice", ordering.slice)
+    earlier_slices = earlier(Window.partitionBy(*ordering.keys).orderBy("_slice"))
+    carried = (
+        sliced.where("_slice IS NOT NULL")
+        .groupBy(*part)
+        .agg(*(x.aggregate(x.value).alias(name) for name, x in totals.items()))
+        .select(*part, *(x.aggregate(name).over(earlier_slices).alias(f"_in_{name}") for name, x in totals.items()))
     )
-    return local.join(carried, [*ordering.keys, "_slice"], "left").selectExpr(
-        *rows.columns,
-        *(f"{_COMBINE[function].format(name, '_in' + name)} AS {name}" for name, (function, _) in totals.items()),
+    in_slice = earlier(ordering.one_slice)
+    local = sliced.withColumns({name: x.aggregate(x.value).over(in_slice) for name, x in totals.items()})
+    return local.join(carried, part, "left").select(
+        *rows.columns, *(x.combine(F.col(name), F.col(f"_in_{name}")).alias(name) for name, x in totals.items())
     )
-
-
-def _sliced(rows: DataFrame, ordering: Ordering, *extra: str) -> DataFrame:
-    return rows.selectExpr("*", f"{ordering.slice} AS _slice", *extra)

@@ -1,39 +1,34 @@
 """Strict decoding of JSON objects that are held in a text column."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '2147483647')"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
-# How `from_json` spells an object, array, boolean or number that it was asked to read as a string.
-_COERCED = r"\A([\[{]|(true|false|-?\d[\d.]*(E-?\d+)?)\z)"
+# `from_json` turns objects, arrays, booleans and numbers into strings. The three tests grow dearer and rarer:
+# the value ends like one of those, it looks like one, and decoding the text again confirms it.
+_ONLY_IF_STRING = r"""
+    IF(contains('}}]e0123456789', right({value}, 1))
+       AND {value} RLIKE r'\A([\[{{]|(true|false|-?\d[\d.]*(E-?\d+)?)\z)'
+       AND schema_of_variant(try_variant_get(try_parse_json({text}), '$.{field}')) <> 'STRING',
+       NULL, {value})
+"""
 
 
 def with_object(rows: DataFrame, name: str, text: str, shape: str) -> DataFrame:
-    """Add ``text`` decoded as ``shape``, a struct or map type; null unless it is exactly one JSON object.
+    """Add the column ``text`` decoded as ``shape``, a struct or map type; null unless it is one JSON object.
 
     ``from_json`` ignores whatever follows the first value, so the text is decoded as the first element of
     an array that has to end as expected. The result passes through a generator because Catalyst would
     otherwise copy the decoding into every filter on one of its fields.
     """
-    decoded = f"from_json(concat('[', {text}, ',null]'), 'array<{shape}>', {_OPTIONS})"
-    whole = f"IF(size({name}) = 2 AND {name}[1] IS NULL, {name}[0], NULL)"
-    return rows.selectExpr("*", f"explode(array({decoded})) AS {name}").withColumn(name, F.expr(whole))
+    padded = F.concat(F.lit("["), text, F.lit(",null]"))
+    decoded = rows.withColumn(name, F.explode(F.array(F.from_json(padded, f"array<{shape}>", _STRICT_JSON))))
+    values = F.col(name)
+    return decoded.withColumn(name, F.when((F.size(values) == 2) & F.isnull(F.get(values, 1)), F.get(values, 0)))
 
 
-def as_variant(text: str, field: str) -> str:
-    """One top-level field of a JSON object with its JSON type. It decodes the text anew: use it rarely."""
-    return f"try_variant_get(try_parse_json({text}), '$.{field}')"
-
-
-def typed_field(decoded: str, text: str, field: str, kind: str) -> str:
-    """A field of the object decoded from ``text``; null if the JSON value is of another type.
-
-    ``from_json`` does that by itself except for strings, into which it turns anything. The few strings that
-    look like another type are checked against the text.
-    """
+def typed_field(decoded: str, text: str, field: str, kind: str) -> Column:
+    """A field of the column that ``with_object`` made of ``text``; null if the JSON value has another type."""
     value = f"{decoded}.{field}"
-    if kind != "string":
-        return value
-    coerced = f"{value} RLIKE r'{_COERCED}' AND schema_of_variant({as_variant(text, field)}) <> 'STRING'"
-    return f"IF({coerced}, NULL, {value})"
+    return F.expr(_ONLY_IF_STRING.format(value=value, text=text, field=field) if kind == "string" else value)

@@ -2,45 +2,54 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changemill.functions.sql import all_present, case
+from changemill.functions.columns import all_present, per_table
 from changemill.spec import TableSpec
 
 
-def is_valid(spec: TableSpec) -> str:
+def _passes(*rules: str) -> Column:
+    all_hold = " AND ".join(f"({rule})" for rule in rules) or "true"
+    return F.expr(f"(op = 'd' OR {all_hold}) IS TRUE")
+
+
+def is_valid(spec: TableSpec) -> Column:
     """Whether a change passes all rules of its table; never null."""
-    passes = " AND ".join(f"({rule}) IS TRUE" for rule in spec.rules.values()) or "true"
-    return f"(op <=> 'd' OR {passes})"
+    return _passes(*spec.rules.values())
 
 
-def failures(spec: TableSpec) -> str:
-    """The names of the rules that a change breaks, in declared order."""
-    verdicts = [f"IF(op <=> 'd' OR ({rule}), '', '{name}')" for name, rule in spec.rules.items()]
-    return f"array_remove(array({', '.join(verdicts)}), '')" if verdicts else "CAST(array() AS array<string>)"
+def broken_rules(spec: TableSpec) -> Column:
+    """The names of the rules that a change breaks, in declared order and joined by commas; '' for none."""
+    return F.concat_ws(",", *(F.when(~_passes(rule), name) for name, rule in spec.rules.items()))
 
 
-def stacked_is_valid(specs: Sequence[TableSpec]) -> str:
+def stacked_is_valid(specs: Sequence[TableSpec]) -> Column:
     """``is_valid`` for changes of several tables that ``source_table`` tells apart."""
-    return case("source_table", {spec.name: is_valid(spec) for spec in specs})
+    return per_table({spec.name: is_valid(spec) for spec in specs})
 
 
-def stacked_failures(specs: Sequence[TableSpec]) -> str:
-    """``failures`` for changes of several tables that ``source_table`` tells apart."""
-    return case("source_table", {spec.name: failures(spec) for spec in specs})
+def stacked_broken_rules(specs: Sequence[TableSpec]) -> Column:
+    """``broken_rules`` for changes of several tables that ``source_table`` tells apart."""
+    return per_table({spec.name: broken_rules(spec) for spec in specs})
 
 
 def with_failures(changes: DataFrame, spec: TableSpec) -> DataFrame:
     """Add ``dq_failures``, the array of broken rules."""
-    return changes.withColumn("dq_failures", F.expr(failures(spec)))
+    return changes.withColumn("dq_failures", F.array_remove(F.split(broken_rules(spec), ","), ""))
+
+
+def quarantine_columns(spec: TableSpec) -> dict[str, Column]:
+    """What the quarantine notes beside a rejected change."""
+    return {"dq_failures": broken_rules(spec), "quarantined_at": F.current_timestamp()}
 
 
-def split_by_failures(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Part the result of ``with_failures`` into the valid changes, without that column, and the others."""
-    return checked.where("size(dq_failures) = 0").drop("dq_failures"), checked.where("size(dq_failures) > 0")
+def split_by_validity(changes: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """The valid changes as they are, and the others with the quarantine's columns."""
+    valid = is_valid(spec)
+    return changes.where(valid), changes.where(~valid).withColumns(quarantine_columns(spec))
 
 
 def applicable(changes: DataFrame, spec: TableSpec) -> DataFrame:
     """The changes that have an effect on silver: valid ones with a key."""
-    return changes.where(f"{all_present(spec.keys)} AND {is_valid(spec)}")
+    return changes.where(all_present(spec.keys) & is_valid(spec))

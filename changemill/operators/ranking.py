@@ -1,42 +1,38 @@
 """Exact order statistics of groups that are too large to sort in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from changemill.functions.sql import named
 from changemill.operators.joins import lookup
 
 _BANDS_PER_E_FOLD = 256
 
 
-def values_at(rows: DataFrame, keys: Sequence[str], value: str, **positions: str) -> DataFrame:
-    """Per group, the non-null numbers at given ascending positions, counted from 1.
+def values_at(rows: DataFrame, keys: Sequence[str], value: str, **places: Callable[[Column], Column]) -> DataFrame:
+    """Per group, the non-null numbers at given ascending places, counted from 1.
 
-    A position is an expression of ``n``, the count of the group's values; ``(n + 1) div 2`` is the lower
-    median. Values are counted in bands of equal relative width, of which there are a few thousand. Those
-    counts tell which band holds each position, and only the distinct values of these bands are sorted.
+    A place is a function of the number of the group's values. Values are counted in bands of equal relative
+    width, of which there are a few thousand. Those counts tell which band holds each place, and only the
+    distinct values of these bands are sorted.
     """
-    group = ", ".join(keys)
-    histogram = (
-        rows.where(f"{value} IS NOT NULL")
-        .groupBy(*keys, *named(_value=value))
-        .agg(*named(_rows="count(*)"))
-        .selectExpr("*", f"int(signum(_value) * log1p(abs(double(_value))) * {_BANDS_PER_E_FOLD}) AS _band")
-    )
+    band = F.signum(value) * F.log1p(F.abs(F.col(value).cast("double"))) * _BANDS_PER_E_FOLD
+    histogram = rows.where(F.isnotnull(value)).groupBy(*keys, value).count().withColumn("_band", band.cast("int"))
+
+    group, size, below = Window.partitionBy(*keys), F.col("_size"), F.col("_below")
+    wanted = {name: place(F.col("_total")) for name, place in places.items()}
     wanted_bands = (
         histogram.groupBy(*keys, "_band")
-        .agg(*named(_size="sum(_rows)"))
-        .selectExpr(
-            "*",
-            f"sum(_size) OVER (PARTITION BY {group} ORDER BY _band) - _size AS _below",
-            f"sum(_size) OVER (PARTITION BY {group}) AS n",
-        )
-        .where(" OR ".join(f"({position}) - _below BETWEEN 1 AND _size" for position in positions.values()))
+        .agg(F.sum("count").alias("_size"))
+        .withColumns({"_below": F.sum(size).over(group.orderBy("_band")) - size, "_total": F.sum(size).over(group)})
+        .where(F.exists(F.array(*wanted.values()), lambda place: (place - below).between(1, size)))
     )
+
+    in_band = Window.partitionBy(*keys, "_band").orderBy(value)
     return (
         lookup(histogram, wanted_bands, [*keys, "_band"], "inner")
-        .selectExpr("*", f"_below + sum(_rows) OVER (PARTITION BY {group}, _band ORDER BY _value) AS _reached")
+        .withColumn("_reached", below + F.sum("count").over(in_band))
         .groupBy(*keys)
-        .agg(*named(**{name: f"min(IF(_reached >= {at}, _value, NULL))" for name, at in positions.items()}))
+        .agg(*(F.min(F.when(F.col("_reached") >= place, F.col(value))).alias(name) for name, place in wanted.items()))
     )

@@ -1,10 +1,11 @@
 """Current state: one row per key, decided by its last change."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from changemill.functions.sql import all_present, named, struct
+from changemill.functions.columns import all_present
 from changemill.operators.joins import lookup
 from changemill.spec import POSITION, TableSpec
 
@@ -14,26 +15,28 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] =
 
     It is an aggregation, so every task sends on one row per key however many it read.
     """
-    return _pick_per_key(rows, keys, order, "max_by")
+    return _pick_per_key(rows, keys, order, F.max_by)
 
 
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = POSITION) -> DataFrame:
     """Each key's whole row that is least by ``order``."""
-    return _pick_per_key(rows, keys, order, "min_by")
+    return _pick_per_key(rows, keys, order, F.min_by)
 
 
-def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], function: str) -> DataFrame:
-    others = struct(name for name in rows.columns if name not in keys)
+def _pick_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column, Column], Column]
+) -> DataFrame:
+    others = [name for name in rows.columns if name not in keys]
     return (
         rows.groupBy(*keys)
-        .agg(*named(_picked=f"{function}({others}, {struct(order)})"))
-        .selectExpr(*(name if name in keys else f"_picked.{name}" for name in rows.columns))
+        .agg(pick(F.struct(*others), F.struct(*order)).alias("_picked"))
+        .select(*(name if name in keys else f"_picked.{name}" for name in rows.columns))
     )
 
 
 def as_changes(rows: DataFrame, order: Sequence[str] = POSITION) -> DataFrame:
     """Plain rows as snapshot reads without a position, which any real change supersedes."""
-    return rows.selectExpr("'r' AS op", *(f"CAST(NULL AS BIGINT) AS {name}" for name in order), "*")
+    return rows.withColumns({"op": F.lit("r"), **dict.fromkeys(order, F.lit(None).cast("bigint"))})
 
 
 def apply_changes(current: DataFrame | None, changes: DataFrame, spec: TableSpec) -> DataFrame:
@@ -56,25 +59,26 @@ def compare_states(old: DataFrame, new: DataFrame, spec: TableSpec) -> DataFrame
 
     The effect is 'inserted', 'deleted', 'updated' or 'unchanged'.
     """
-    image = struct(name for name in spec.fields if name not in spec.keys)
-    effect = """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted'
-                     WHEN old = new THEN 'unchanged' ELSE 'updated' END"""
+    image = F.struct(*_value_fields(spec))
+    effect = (
+        F.when(F.isnull("old"), "inserted")
+        .when(F.isnull("new"), "deleted")
+        .when(F.col("old") == F.col("new"), "unchanged")
+        .otherwise("updated")
+    )
     return (
-        old.select(*spec.keys, *named(old=image))
-        .join(new.select(*spec.keys, *named(new=image)), list(spec.keys), "full")
-        .select("*", *named(effect=effect))
+        old.select(*spec.keys, image.alias("old"))
+        .join(new.select(*spec.keys, image.alias("new")), list(spec.keys), "full")
+        .withColumn("effect", effect)
     )
 
 
 def net_changes(old: DataFrame, new: DataFrame, spec: TableSpec) -> DataFrame:
     """The smallest change feed from one state to another, with ``old_*`` and ``new_*`` fields."""
-    values = [name for name in spec.fields if name not in spec.keys]
-    return (
-        compare_states(old, new, spec)
-        .where("effect <> 'unchanged'")
-        .selectExpr(
-            *spec.keys,
-            "CASE effect WHEN 'inserted' THEN 'c' WHEN 'deleted' THEN 'd' ELSE 'u' END AS op",
-            *(f"{side}.{name} AS {side}_{name}" for side in ("old", "new") for name in values),
-        )
-    )
+    op = F.when(F.isnull("old"), "c").when(F.isnull("new"), "d").otherwise("u")
+    both_sides = [F.col(side)[name].alias(f"{side}_{name}") for side in ("old", "new") for name in _value_fields(spec)]
+    return compare_states(old, new, spec).where("effect <> 'unchanged'").select(*spec.keys, op.alias("op"), *both_sides)
+
+
+def _value_fields(spec: TableSpec) -> list[str]:
+    return [name for name in spec.fields if name not in spec.keys]

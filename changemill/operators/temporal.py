@@ -1,22 +1,23 @@
 """Looking up what held at a point in time, without pairing a key's questions with all of its history."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changemill.functions.columns import position
 from changemill.functions.dates import midnight_ms
-from changemill.functions.sql import named, struct
 from changemill.operators.joins import lookup, stack
-from changemill.operators.ordered import commit_order, with_running
+from changemill.operators.ordered import Ordering, running_max, with_running
 from changemill.spec import POSITION, TableSpec
 
 # A key with up to this many versions has them searched as one array.
 SHORT_HISTORY = 128
 
 # Microseconds beyond every timestamp that Spark can hold in the years 1 to 9999.
-_END_OF_TIME = 1 << 60
+END_OF_TIME = 1 << 60
 
 
 def state_as_of(changes: DataFrame, spec: TableSpec, days: Sequence[date]) -> DataFrame:
@@ -24,33 +25,40 @@ def state_as_of(changes: DataFrame, spec: TableSpec, days: Sequence[date]) -> Da
 
     All days are answered by one aggregation per key.
     """
-    moments = [
-        f"struct(DATE '{day}' AS as_of, max_by({struct(spec.change_fields)}, {struct(POSITION)}) "
-        f"FILTER (WHERE ts_ms < {midnight_ms(day)}) AS last)"
-        for day in days
-    ]
+
+    def last_before(day: date) -> Column:
+        counted_at = F.when(F.col("ts_ms") < midnight_ms(day), position())
+        return F.struct(F.lit(day).alias("as_of"), F.max_by(F.struct(*spec.change_fields), counted_at).alias("last"))
+
     return (
-        changes.where(f"ts_ms < {midnight_ms(max(days))}")
+        changes.where(F.col("ts_ms") < midnight_ms(max(days)))
         .groupBy(*spec.keys)
-        .agg(*named(_moments=f"array({', '.join(moments)})"))
-        .selectExpr("inline(_moments)")
+        .agg(F.array(*map(last_before, days)).alias("_moments"))
+        .select(F.inline("_moments"))
         .where("last.op <> 'd'")
         .select("as_of", *(f"last.{name}" for name in (*spec.fields, "ts_ms")))
     )
 
 
 def with_last_change(
-    rows: DataFrame, changes: DataFrame, keys: Sequence[str], name: str, values: Sequence[str]
+    rows: DataFrame, changes: DataFrame, ordering: Ordering, name: str, values: Sequence[str]
 ) -> DataFrame:
-    """An as-of join in commit order: add the key's last change at or before each row's position.
+    """An as-of join: add the key's last change at or before each row's position.
 
-    The new column is a struct of that change's position and ``values``, or null. Both sides are sorted into
-    one sequence per key, so the work grows with their sum and not with their product.
+    ``ordering`` is the ``commit_order`` of both sides together. The new column is a struct of that change's
+    position and ``values``, or null. Both sides are sorted into one sequence per key, so the work grows with
+    their sum and not with their product.
     """
-    facts = changes.select(*keys, *POSITION, *named(_change=struct([*POSITION, *values]))).distinct()
-    ordering = commit_order(keys).then("_change IS NULL")
-    merged = with_running(stack([rows, facts]), ordering, **{name: ("max", "_change")})
-    return merged.where("_change IS NULL").drop("_change")
+    facts = changes.select(*ordering.keys, *POSITION, F.struct(*POSITION, *values).alias("_change"))
+    both = stack([rows, ordering.thin_out(facts)])
+    changes_first = replace(ordering, order=[*ordering.order, F.isnull("_change")])
+    return with_running(both, changes_first, **{name: running_max("_change")}).where("_change IS NULL").drop("_change")
+
+
+def validity_span() -> list[Column]:
+    """A version's time in force as ``_from`` and ``_to`` (excluded) in epoch microseconds."""
+    end = F.coalesce(F.unix_micros("effective_to"), F.lit(END_OF_TIME))
+    return [F.unix_micros("effective_from").alias("_from"), end.alias("_to")]
 
 
 def with_version_in_force(
@@ -66,29 +74,24 @@ def with_version_in_force(
     Versions may overlap; of several in force at the row's ``moment`` the greatest struct wins. Keys with a
     short history, normally all, take one join. The others go through an interval index.
     """
-    spans = dimension.select(
-        *keys,
-        *named(
-            _from="unix_micros(effective_from)",
-            _to=f"coalesce(unix_micros(effective_to), {_END_OF_TIME})",
-            version=struct(["effective_from", *values]),
-        ),
-    ).where("_from < _to")
-    asking = rows.withColumn("_at", F.expr(f"unix_micros({moment})"))
-    crowded = spans.groupBy(*keys).count().where(f"count > {short_history}").drop("count")
-    if crowded.isEmpty():
+    version = F.struct("effective_from", *values).alias("version")
+    spans = dimension.select(*keys, *validity_span(), version).where("_from < _to")
+    asking = rows.withColumn("_at", F.unix_micros(moment))
+    long_lived = spans.groupBy(*keys).count().where(F.col("count") > short_history).drop("count")
+    if long_lived.isEmpty():
         return _search_arrays(asking, spans, keys).drop("_at")
     return stack(
-        search(lookup(asking, crowded, keys, side), lookup(spans, crowded, keys, side), keys)
+        search(lookup(asking, long_lived, keys, side), lookup(spans, long_lived, keys, side), keys)
         for search, side in ((_search_arrays, "left_anti"), (_search_index, "left_semi"))
     ).drop("_at")
 
 
 def _search_arrays(asking: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    best_first = "sort_array(collect_list(struct(version, _from, _to)), false)"
-    return lookup(asking, spans.groupBy(*keys).agg(*named(_spans=best_first)), keys).selectExpr(
-        *asking.columns, "get(filter(_spans, s -> s._from <= _at AND _at < s._to), 0).version AS version"
-    )
+    best_first = F.sort_array(F.collect_list(F.struct("version", "_from", "_to")), asc=False)
+    at = F.col("_at")
+    in_force = F.filter("_spans", lambda span: (span["_from"] <= at) & (at < span["_to"]))
+    histories = spans.groupBy(*keys).agg(best_first.alias("_spans"))
+    return lookup(asking, histories, keys).select(*asking.columns, F.get(in_force, 0)["version"].alias("version"))
 
 
 def _search_index(asking: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -97,20 +100,24 @@ def _search_index(asking: DataFrame, spans: DataFrame, keys: Sequence[str]) -> D
     A span is the union of the widest cells that fit into it, at most 30 of each width. Each cell keeps its
     best version, and a moment looks into the one cell of each width that holds it.
     """
-    widths = "explode(sequence(0, 60, 4)) AS _bits"
+    cell = [*keys, "_bits", "_cell"]
+    each_width = "explode(sequence(0, 60, 4)) AS _bits"
+    near_the_ends = "explode(array_union(sequence(_low, _low + 14), sequence(_high - 15, _high - 1))) AS _cell"
+    fits = F.expr("_low <= _cell AND _cell < _high")
+    wider_cell_fits = F.expr("_low <= (_cell & -16) AND (_cell | 15) < _high")
     best_of_cell = (
-        spans.selectExpr("*", widths)
+        spans.selectExpr("*", each_width)
         .selectExpr("*", "-shiftright(-_from, _bits) AS _low", "shiftright(_to, _bits) AS _high")
         .where("_low < _high")
-        .selectExpr("*", "explode(array_union(sequence(_low, _low + 14), sequence(_high - 15, _high - 1))) AS _cell")
-        .where("_low <= _cell AND _cell < _high AND NOT (_low <= (_cell & -16) AND (_cell | 15) < _high)")
-        .groupBy(*keys, "_bits", "_cell")
-        .agg(*named(version="max(version)"))
+        .selectExpr("*", near_the_ends)
+        .where(fits & ~wider_cell_fits)
+        .groupBy(*cell)
+        .agg(F.max("version").alias("version"))
     )
-    probes = asking.select(*keys, "_at").distinct().selectExpr("*", widths)
+    probes = asking.select(*keys, "_at").distinct().selectExpr("*", each_width)
     answers = (
-        lookup(probes.selectExpr("*", "shiftright(_at, _bits) AS _cell"), best_of_cell, [*keys, "_bits", "_cell"])
+        lookup(probes.selectExpr("*", "shiftright(_at, _bits) AS _cell"), best_of_cell, cell, "inner")
         .groupBy(*keys, "_at")
-        .agg(*named(version="max(version)"))
+        .agg(F.max("version").alias("version"))
     )
     return lookup(asking, answers, [*keys, "_at"])

@@ -4,15 +4,16 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from changemill.functions.columns import position
 from changemill.functions.dates import midnight_ms
-from changemill.functions.sql import struct, text_array
 from changemill.lake import Lake
-from changemill.operators.changes import keyed_changes
+from changemill.operators.changes import is_from, keyed_changes
 from changemill.operators.envelope import ADDRESS, dead_letters, decode
 from changemill.operators.quality import stacked_is_valid
 from changemill.operators.state import latest_per_key
-from changemill.sources.bronze import BRONZE_FIELDS, PARTITION_COLUMNS, BronzeLog
+from changemill.sources.bronze import BRONZE_FIELDS, BronzeLog
 from changemill.sources.files import Folder
 from changemill.sources.landing import read_landing
 from changemill.spec import POSITION, TableSpec, shared_keys
@@ -37,12 +38,11 @@ def folded(bronze: DataFrame, specs: Sequence[TableSpec], keep_from: date) -> Da
     Of the older changes, a table with history needs all. A current-state table needs each key's last, and
     that also if it is a delete, which keeps a late change from reviving the row.
     """
-    with_history = text_array(spec.name for spec in specs if spec.tracked)
-    stands_alone = f"ts_ms >= {midnight_ms(keep_from)} OR array_contains({with_history}, source_table)"
+    stands_alone = (F.col("ts_ms") >= midnight_ms(keep_from)) | is_from([spec for spec in specs if spec.tracked])
     changes = (
-        keyed_changes(bronze, specs, keep=[f"{struct(BRONZE_FIELDS)} AS record"])
+        keyed_changes(bronze, specs, keep=[F.struct(*BRONZE_FIELDS).alias("record")])
         .where(stacked_is_valid(specs))
-        .selectExpr("source_table", *shared_keys(specs), f"IF({stands_alone}, {struct(POSITION)}, NULL) AS at", "record")
+        .select("source_table", *shared_keys(specs), F.when(stands_alone, position()).alias("at"), "record")
     )
     order = [f"record.{name}" for name in (*POSITION, *ADDRESS)]
     return latest_per_key(changes, changes.columns[:-1], order).select("record.*")
@@ -53,5 +53,5 @@ def write_folded_copy(bronze: DataFrame, specs: Sequence[TableSpec], keep_from:
     if Folder(bronze.sparkSession, path).exists():
         raise FileExistsError(f"the folded copy needs a new folder, but {path} exists")
     copy = BronzeLog(bronze.sparkSession, path)
-    copy.append(folded(bronze, specs, keep_from).hint("rebalance", *PARTITION_COLUMNS))
+    copy.append(folded(bronze, specs, keep_from))
     return copy

@@ -9,15 +9,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from changemill.lake import Lake
-from changemill.operators.history import VERSION_FIELDS, extend_dimension, merge_last_changes, with_lateness
-from changemill.plans.intake import validated
+from changemill.operators.history import VERSION_FIELDS, extend_dimension, merge_last_changes
+from changemill.operators.quality import applicable
+from changemill.plans.intake import quarantine_invalid
 from changemill.session import side_by_side
 from changemill.sources.versioned import Mark, PlainTable
 from changemill.spec import TableSpec
 
 
 class ImportedDimension:
-    """A stored dimension, and the changes that were too late for it and wait for a rebuild."""
+    """A stored dimension, and the changes that were too late for it and wait for a rebuild.
+
+    The dimension is written last, so a batch that is run again after a failure sets the same changes aside.
+    """
 
     def __init__(self, lake: Lake, spec: TableSpec) -> None:
         self.lake = lake
@@ -29,24 +33,17 @@ class ImportedDimension:
     def merge_last(self, changes: DataFrame, mark: Mark | None = None) -> None:
         """Apply each key's last valid change, and quarantine the invalid ones."""
         seen = self.versions.head().number
-        with validated(changes, self.spec) as intake:
-            merged = merge_last_changes(self.versions.read(seen), intake.accepted, self.spec)
-            writes = [
-                partial(self.lake.quarantine(self.spec).append, intake.rejected, mark),
-                partial(self.versions.update, merged, based_on=seen),
-            ]
-            side_by_side(self.lake.spark, writes)
+        quarantine_invalid(self.lake, self.spec, changes, mark)
+        merged = merge_last_changes(self.versions.read(seen), applicable(changes, self.spec), self.spec)
+        self.versions.update(merged, based_on=seen)
 
     def extend(self, changes: DataFrame, mark: Mark | None = None) -> None:
         """Apply every valid change that is newer than its key's versions, and set the others aside."""
         seen = self.versions.head().number
-        stored = self.versions.read(seen)
-        with validated(changes, self.spec) as intake:
-            timed = with_lateness(intake.accepted.distinct(), stored, self.spec)
-            extended = extend_dimension(stored, timed.where("NOT _late"), self.spec)
-            writes = [
-                partial(self.lake.quarantine(self.spec).append, intake.rejected, mark),
-                partial(self.late_changes.append, timed.where("_late"), mark),
-                partial(self.versions.update, extended, based_on=seen),
-            ]
-            side_by_side(self.lake.spark, writes)
+        extended, late = extend_dimension(self.versions.read(seen), applicable(changes, self.spec), self.spec)
+        set_aside = [
+            partial(quarantine_invalid, self.lake, self.spec, changes, mark),
+            partial(self.late_changes.append, late, mark),
+        ]
+        side_by_side(self.lake.spark, set_aside)
+        self.versions.update(extended, based_on=seen)

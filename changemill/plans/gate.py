@@ -4,18 +4,17 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from changemill.functions.columns import all_present, per_table
 from changemill.functions.money import rounded_ratio
-from changemill.functions.sql import all_present, named, text_array
 from changemill.lake import Lake
 from changemill.logs import log_event
 from changemill.spec import TableSpec
 
 THRESHOLD_PCT = 5.0
 
-QUARANTINE_PCT = rounded_ratio("100BD * quarantined", "greatest(events, 1)", places=3)
-
 
 @dataclass(frozen=True)
 class Verdict:
@@ -33,30 +32,39 @@ class Verdict:
         return self.status == "PASS"
 
 
-def within_threshold(threshold_pct: float) -> str:
-    """Whether ``quarantined`` is at most the given percentage of ``events``, without any rounding."""
-    return f"100BD * quarantined <= {Decimal(str(threshold_pct)):f}BD * greatest(events, 1)"
+def _percentage() -> tuple[Column, Column]:
+    """The percentage of ``events`` that were ``quarantined``, as an exact numerator and denominator."""
+    return F.col("quarantined") * Decimal(100), F.greatest("events", F.lit(1))
+
+
+def quarantine_pct() -> Column:
+    """The percentage of ``events`` that were ``quarantined``, to three decimals."""
+    return rounded_ratio(*_percentage(), places=3)
+
+
+def gate_status(threshold_pct: float) -> Column:
+    """PASS if ``quarantined`` is at most the given percentage of ``events``, without any rounding; else FAIL."""
+    numerator, denominator = _percentage()
+    return F.when(numerator <= denominator * Decimal(str(threshold_pct)), "PASS").otherwise("FAIL")
 
 
 def verdicts(stats: DataFrame, specs: Sequence[TableSpec], threshold_pct: float = THRESHOLD_PCT) -> DataFrame:
     """One verdict per run. Of equally bad tables the first declared is named, or else the first by name."""
-    declared_place = f"nullif(array_position({text_array(spec.name for spec in specs)}, source_table), 0)"
-    worst_first = f"struct(-quarantined / greatest(events, 1), nvl({declared_place}, {len(specs) + 1}), source_table)"
-    usable = f"FILTER (WHERE {all_present(['source_table', 'events', 'quarantined'])})"
+    status = gate_status(threshold_pct)
+    share = F.col("quarantined") / F.greatest("events", F.lit(1))
+    declared_place = per_table({spec.name: F.lit(place) for place, spec in enumerate(specs)}).otherwise(len(specs))
+    worst_first = F.struct(status, -share, declared_place, "source_table")
+    is_usable = all_present(["source_table", "events", "quarantined"])
+    finding = F.struct("source_table", quarantine_pct().alias("pct"), status.alias("status"))
     return (
         stats.groupBy("run_id")
-        .agg(
-            *named(
-                worst=f"min_by(struct(source_table, {QUARANTINE_PCT} AS pct), {worst_first}) {usable}",
-                passed=f"bool_and({within_threshold(threshold_pct)}) {usable}",
-            )
-        )
-        .selectExpr(
+        .agg(F.min_by(finding, F.when(is_usable, worst_first)).alias("worst"))
+        .select(
             "run_id",
-            "worst.source_table AS worst_table",
-            "worst.pct AS quarantine_pct",
-            f"double({threshold_pct}) AS threshold_pct",
-            "CASE passed WHEN true THEN 'PASS' WHEN false THEN 'FAIL' ELSE 'ERROR' END AS status",
+            F.col("worst.source_table").alias("worst_table"),
+            F.col("worst.pct").alias("quarantine_pct"),
+            F.lit(float(threshold_pct)).alias("threshold_pct"),
+            F.coalesce("worst.status", F.lit("ERROR")).alias("status"),
         )
     )
 
@@ -65,8 +73,8 @@ def check_run(lake: Lake, run_id: int | None = None, threshold_pct: float = THRE
     """Judge one rebuild, by default the latest, from the lake's stored statistics."""
     stats = lake.rebuild_stats.read()
     if run_id is not None:
-        stats = stats.where(f"run_id = {run_id:d}")
-    found = verdicts(stats, lake.tables, threshold_pct).orderBy("run_id", ascending=False).first()
+        stats = stats.where(F.col("run_id") == run_id)
+    found = verdicts(stats, lake.tables, threshold_pct).orderBy(F.desc("run_id")).first()
     verdict = Verdict(*found) if found else Verdict(run_id, None, None, float(threshold_pct), "ERROR")
     log_event("gate_decided", **asdict(verdict))
     return verdict

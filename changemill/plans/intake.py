@@ -1,21 +1,26 @@
-"""The step that all ways into silver share: validate typed changes and count them."""
+"""The step that all ways into silver share: validate typed changes, part them and count them."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from changemill.functions.sql import all_present
-from changemill.operators.changes import IMAGE_JSON, sound_changes
-from changemill.operators.quality import split_by_failures, with_failures
-from changemill.session import held
+from changemill.functions.columns import all_present
+from changemill.lake import Lake
+from changemill.operators.changes import is_sound, sound_changes
+from changemill.operators.quality import is_valid, quarantine_columns, split_by_validity
+from changemill.sources.files import Folder
+from changemill.sources.schemas import conform, no_rows
+from changemill.sources.versioned import Mark, Written
 from changemill.spec import TableSpec
 
 
 @dataclass(frozen=True)
 class Intake:
-    """A batch of one table's changes after validation.
+    """A batch of one table's changes, validated and written but not yet committed.
 
     Attributes:
         accepted: The valid changes that have a key.
@@ -24,32 +29,58 @@ class Intake:
         quarantined: The number of invalid ones.
     """
 
-    accepted: DataFrame
-    rejected: DataFrame
+    accepted: Written | DataFrame
+    rejected: Written | DataFrame
     events: int
     quarantined: int
 
 
 def changes_of(bronze: DataFrame, spec: TableSpec) -> DataFrame:
     """One table's sound changes, each with the text of its row image for the quarantine."""
-    return sound_changes(bronze, [spec], keep=[f"{IMAGE_JSON} AS image_json"])
+    return sound_changes(bronze, [spec], keep=["image_json"])
+
+
+def unsound_rows(lake: Lake, bronze: DataFrame) -> DataFrame:
+    """The bronze rows that belong to none of the lake's tables."""
+    return bronze.where(~is_sound(lake.tables).eqNullSafe(True))
 
 
 @contextmanager
-def validated(changes: DataFrame, spec: TableSpec) -> Iterator[Intake]:
-    """Validate changes once and hold the outcome, in memory or on disk, while it is written."""
-    image = "image_json" if "image_json" in changes.columns else "string(NULL)"
-    checked = with_failures(changes, spec).selectExpr(
-        *spec.change_fields, "dq_failures", f"IF(size(dq_failures) > 0, {image}, NULL) AS image_json"
+def take_in(lake: Lake, spec: TableSpec, changes: DataFrame) -> Iterator[Intake]:
+    """Write the accepted and the rejected changes and count them, all in one pass without a shuffle.
+
+    Decoding JSON is the dearest step on the way to silver. Once its outcome is on shared storage, neither a
+    second reader nor a lost executor makes it run again. What no table has moved in by the end is removed.
+    """
+    valid, counts = F.col("_valid"), Observation()
+    notes = {**quarantine_columns(spec), "image_json": F.col("image_json")}
+    parted = (
+        _with_image(changes)
+        .withColumn("_valid", is_valid(spec))
+        .observe(counts, F.count("*").alias("events"), F.count_if(~valid).alias("quarantined"))
+        .where(~valid | all_present(spec.keys))
+        .withColumns({name: F.when(~valid, note) for name, note in notes.items()})
     )
-    with held(checked):
-        events, quarantined = checked.selectExpr("count(*)", "count_if(size(dq_failures) > 0)").first()
-        valid, invalid = split_by_failures(checked)
-        rejected = invalid.selectExpr(
-            *spec.change_fields,
-            "array_join(dq_failures, ',') AS dq_failures",
-            "current_timestamp() AS quarantined_at",
-            "image_json",
-        )
-        accepted = valid.where(all_present(spec.keys)).drop("image_json")
-        yield Intake(accepted, rejected.hint("rebalance"), events, quarantined)
+    fields = lake.quarantine(spec).fields
+    incoming, batch = Folder(lake.spark, lake.incoming), uuid.uuid4().hex
+
+    def part(folder: str) -> Written | DataFrame:
+        return Written(f"{incoming.path}/{folder}") if incoming.exists(folder) else no_rows(lake.spark, fields)
+
+    try:
+        conform(parted, {**fields, "_valid": "boolean"}).write.partitionBy("_valid").parquet(f"{incoming.path}/{batch}")
+        yield Intake(part(f"{batch}/_valid=true"), part(f"{batch}/_valid=false"), **counts.get)
+    finally:
+        incoming.discard(batch)
+
+
+def quarantine_invalid(lake: Lake, spec: TableSpec, changes: DataFrame, mark: Mark | None = None) -> DataFrame:
+    """Add the invalid changes to the table's quarantine, once per ``mark``, and return the valid ones."""
+    valid, rejected = split_by_validity(changes, spec)
+    lake.quarantine(spec).append(_with_image(rejected), mark)
+    return valid
+
+
+def _with_image(changes: DataFrame) -> DataFrame:
+    """Changes that were typed elsewhere have no image text."""
+    return changes if "image_json" in changes.columns else changes.withColumn("image_json", F.lit(None))

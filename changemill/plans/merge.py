@@ -7,17 +7,17 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changemill.functions.sql import all_present, literal, named, struct
+from changemill.functions.columns import all_present, is_delete, position
 from changemill.lake import Lake
 from changemill.logs import log_event
 from changemill.operators.changes import is_sound
 from changemill.operators.joins import lookup
-from changemill.operators.quality import applicable, failures, is_valid
-from changemill.plans.intake import changes_of, validated
-from changemill.plans.rebuild import unsound_rows
+from changemill.operators.quality import applicable, broken_rules, is_valid
+from changemill.operators.state import latest_per_key
+from changemill.plans.intake import changes_of, take_in, unsound_rows
 from changemill.session import held, side_by_side
 from changemill.sources.merged import KeyedTable
 from changemill.sources.versioned import Mark
@@ -43,14 +43,12 @@ def merge_changes(lake: Lake, spec: TableSpec, changes: DataFrame, mark: Mark |
     Merging again never changes silver. With the same ``mark`` it doesn't add to the quarantine either.
     """
     silver = lake.silver(spec)
-    before = silver.head().number
-    with validated(changes, spec) as intake:
-        writes = []
+    with take_in(lake, spec, changes) as intake:
         if intake.quarantined:
-            writes.append(partial(lake.quarantine(spec).append, intake.rejected, mark))
+            lake.quarantine(spec).append(intake.rejected, mark)
+        before = silver.head().number
         if intake.events > intake.quarantined:
-            writes.append(partial(silver.merge, intake.accepted))
-        side_by_side(lake.spark, writes)
+            silver.merge(intake.accepted)
     batch_id = mark.progress if mark else None
     log_event(
         "table_merged", source_table=spec.name, batch_id=batch_id, events=intake.events, quarantined=intake.quarantined
@@ -61,8 +59,8 @@ def merge_changes(lake: Lake, spec: TableSpec, changes: DataFrame, mark: Mark |
 def merge_bronze(lake: Lake, bronze: DataFrame, mark: Mark | None = None) -> list[Merge]:
     """Merge a batch of bronze rows into the tables that it concerns, and set its unsound rows aside."""
     with held(bronze):
-        destination = f"IF({is_sound(lake.tables)}, source_table, NULL)"
-        present = {name for (name,) in bronze.selectExpr(destination).distinct().collect()}
+        destination = F.when(is_sound(lake.tables), F.col("source_table"))
+        present = {name for (name,) in bronze.select(destination).distinct().collect()}
 
         def merge(spec: TableSpec) -> Merge:
             return merge_changes(lake, spec, changes_of(bronze, spec), mark)
@@ -72,10 +70,15 @@ def merge_bronze(lake: Lake, bronze: DataFrame, mark: Mark | None = None) -> lis
         return side_by_side(lake.spark, merges + set_aside)[: len(merges)]
 
 
+def settle_silver(lake: Lake) -> None:
+    """Write every silver table's pending changes into its rows, so that the next readers need not apply them."""
+    side_by_side(lake.spark, [lake.silver(spec).settle for spec in lake.tables])
+
+
 def backfill(lake: Lake, spec: TableSpec, first_day: date, last_day: date, bronze: DataFrame | None = None) -> Merge:
     """Merge the days that the stream missed. Only their folders are read, and newer data stays."""
     bronze = lake.bronze.read() if bronze is None else bronze
-    days = bronze.where(f"ingest_date BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
+    days = bronze.where(F.col("ingest_date").between(first_day, last_day))
     return merge_changes(lake, spec, changes_of(days, spec), Mark(f"backfill {first_day} {last_day}", 0))
 
 
@@ -85,53 +88,62 @@ def merge_report(lake: Lake, merge: Merge) -> DataFrame:
     changes = table.changes_between(merge.before, merge.after)
     if changes is None:
         raise ValueError(f"{spec.name} was rebuilt during the merge")
-    image, at = struct(spec.fields), struct(POSITION)
-    stored = table.last_changes(merge.before).select(*spec.keys, *named(_row=f"IF(op = 'd', NULL, {image})", _at=at))
-    effect = f"""CASE WHEN op = 'd' AND _row IS NULL THEN 'missed_deletes'
-                      WHEN {at} <= _at THEN 'unchanged'
-                      WHEN op = 'd' THEN 'deleted'
-                      WHEN _row IS NULL THEN 'inserted'
-                      WHEN _row = {image} THEN 'unchanged'
-                      ELSE 'updated' END"""
+    image, was_absent = F.struct(*spec.fields), F.isnull("_row")
+    stored = table.last_changes(merge.before).select(
+        *spec.keys, F.when(~is_delete(), image).alias("_row"), position().alias("_at")
+    )
+    effect = (
+        F.when(F.isnull("op"), "untouched")
+        .when(is_delete() & was_absent, "missed_deletes")
+        .when(position() <= F.col("_at"), "unchanged")
+        .when(is_delete(), "deleted")
+        .when(was_absent, "inserted")
+        .when(image == F.col("_row"), "unchanged")
+        .otherwise("updated")
+    )
     return (
-        changes.join(stored, list(spec.keys), "left")
-        .select(*named(effect=effect))
-        .unionByName(table.read(merge.after).selectExpr("'silver_rows' AS effect"))
-        .selectExpr(
-            f"{literal(spec.name)} AS source_table",
-            f"{merge.events}L AS events",
-            f"{merge.quarantined}L AS quarantined",
-            *(f"count_if(effect = '{name}') AS {name}" for name in (*EFFECTS, "silver_rows")),
+        latest_per_key(changes, spec.keys)
+        .join(stored, list(spec.keys), "full")
+        .withColumn("effect", effect)
+        .agg(F.count("_row").alias("earlier"), *(F.count_if(F.col("effect") == name).alias(name) for name in EFFECTS))
+        .select(
+            F.lit(spec.name).alias("source_table"),
+            F.lit(merge.events).cast("bigint").alias("events"),
+            F.lit(merge.quarantined).cast("bigint").alias("quarantined"),
+            *EFFECTS,
+            F.expr("earlier + inserted - deleted").alias("silver_rows"),
         )
     )
 
 
-def replay_quarantine(lake: Lake, spec: TableSpec, repairs: Mapping[str, str]) -> DataFrame:
+def replay_quarantine(lake: Lake, spec: TableSpec, repairs: Mapping[str, Column]) -> DataFrame:
     """Repair a table's quarantined changes, merge those that are now valid and keep the rest in quarantine.
 
-    ``repairs`` gives a SQL expression per field. Repaired changes keep their position, so they never
-    overwrite newer data. Returns the distinct repaired changes with the rules that they still break.
-    A rebuild starts from bronze again, so run the same replay after it.
+    ``repairs`` gives an expression per field. Repaired changes keep their position, so they never overwrite
+    newer data. Returns the distinct repaired changes with the rules that they still break. A rebuild starts
+    from bronze again, so run the same replay after it.
     """
-    quarantine = lake.quarantine(spec)
+    quarantine, still_invalid = lake.quarantine(spec), ~is_valid(spec)
     seen = quarantine.head().number
-    repaired = (
-        quarantine.read(seen)
-        .select(*spec.change_fields, *named(_held=struct(quarantine.fields)))
-        .withColumns({name: F.expr(repair) for name, repair in repairs.items()})
-    )
+    as_stored = quarantine.read(seen).withColumn("_stored", F.struct(*quarantine.fields))
+    repaired = as_stored.withColumns(dict(repairs))
     lake.silver(spec).merge(applicable(repaired, spec))
-    quarantine.publish(repaired.where(f"NOT {is_valid(spec)}").select("_held.*"), keep_after=seen)
-    still_broken = f"nullif(array_join({failures(spec)}, ','), '')"
-    return repaired.drop("_held").distinct().select("*", *named(dq_failures=still_broken))
+    quarantine.publish(repaired.where(still_invalid).select("_stored.*"), keep_after=seen)
+    distinct = repaired.select(*spec.change_fields).distinct()
+    return distinct.withColumn("dq_failures", F.when(still_invalid, broken_rules(spec)))
 
 
 def with_replay_outcome(lake: Lake, spec: TableSpec, replayed: DataFrame) -> DataFrame:
     """Add to the result of ``replay_quarantine`` whether each change now determines its current-state row."""
-    winners = _current_state(lake, spec).last_changes().select(*spec.keys, *named(_winner=struct(POSITION)))
-    outcome = f"""CASE WHEN dq_failures IS NOT NULL OR NOT {all_present(spec.keys)} THEN 'still_invalid'
-                       WHEN _winner = {struct(POSITION)} THEN 'applied' ELSE 'superseded' END"""
-    return lookup(replayed, winners, spec.keys).select(*replayed.columns, *named(outcome=outcome))
+    last = _current_state(lake, spec).last_changes().select(*spec.keys, *POSITION)
+    winners = lookup(last, replayed.select(*spec.keys).distinct(), spec.keys, "left_semi")
+    outcome = (
+        F.when(F.isnotnull("dq_failures") | ~all_present(spec.keys), "still_invalid")
+        .when(position() == F.col("_winner"), "applied")
+        .otherwise("superseded")
+    )
+    contested = lookup(replayed, winners.select(*spec.keys, position().alias("_winner")), spec.keys)
+    return contested.select(*replayed.columns, outcome.alias("outcome"))
 
 
 def _current_state(lake: Lake, spec: TableSpec) -> KeyedTable:

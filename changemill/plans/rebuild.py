@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 
 from changemill.lake import Lake
 from changemill.logs import log_event
-from changemill.operators.changes import is_sound
-from changemill.plans.intake import changes_of, validated
+from changemill.plans.intake import changes_of, take_in, unsound_rows
 from changemill.session import side_by_side
 from changemill.spec import TableSpec
 
@@ -60,7 +59,7 @@ def rebuild_silver(lake: Lake, bronze: DataFrame | None = None) -> Rebuild:
     bronze = lake.bronze.read() if bronze is None else bronze
 
     jobs = [partial(_rebuild, lake, spec, bronze, seen) for spec, seen in zip(lake.tables, heads)]
-    set_aside = partial(lake.unsound.publish, unsound_rows(lake, bronze), keep_after=unsound_head)
+    set_aside = partial(lake.unsound.publish, unsound_rows(lake, bronze).hint("rebalance"), keep_after=unsound_head)
     *stats, _ = side_by_side(lake.spark, [*jobs, set_aside])
 
     run = Rebuild(
@@ -85,21 +84,11 @@ def rebuild_table(lake: Lake, spec: TableSpec, bronze: DataFrame | None = None)
     return _rebuild(lake, spec, lake.bronze.read() if bronze is None else bronze, seen)
 
 
-def unsound_rows(lake: Lake, bronze: DataFrame) -> DataFrame:
-    """The bronze rows that belong to none of the lake's tables, gathered for writing."""
-    return bronze.where(f"{is_sound(lake.tables)} IS NOT TRUE").hint("rebalance")
-
-
 def _rebuild(lake: Lake, spec: TableSpec, bronze: DataFrame, seen: _Heads) -> TableStats:
     began = time.monotonic()
-    silver = lake.silver(spec)
-    with validated(changes_of(bronze, spec), spec) as intake:
-        writes = [
-            partial(silver.rebuild, intake.accepted, keep_after=seen.silver),
-            partial(lake.quarantine(spec).publish, intake.rejected, keep_after=seen.quarantine),
-        ]
-        version, _ = side_by_side(lake.spark, writes)
-    rows = silver.read(version.number).count()
+    with take_in(lake, spec, changes_of(bronze, spec)) as intake:
+        rows = lake.silver(spec).rebuild(intake.accepted, keep_after=seen.silver)
+        lake.quarantine(spec).publish(intake.rejected, keep_after=seen.quarantine)
     stats = TableStats(intake.events, intake.quarantined, rows, round(time.monotonic() - began, 3))
     log_event("table_rebuilt", source_table=spec.name, **asdict(stats))
     return stats

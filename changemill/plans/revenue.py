@@ -1,10 +1,11 @@
 """The live daily revenue mart, which follows the silver orders without being built anew."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from changemill.functions.columns import sum_or_zero
 from changemill.functions.dates import written_date
 from changemill.functions.money import money, rounded_ratio
-from changemill.functions.sql import named
 from changemill.lake import Lake
 from changemill.operators.joins import rows_with_keys, stack
 from changemill.shop import ORDERS
@@ -12,7 +13,6 @@ from changemill.sources.versioned import Mark, PlainTable
 
 _GROUP = ("order_date", "status")
 _FIELDS = {"order_date": "date", "status": "string", "orders": "bigint", "amount": "decimal(28, 2)"}
-_FIGURES = ("orders", "double(amount) AS revenue", f"{rounded_ratio('amount', 'orders', 2)} AS avg_order_value")
 _FOLLOWS = "silver orders"
 
 
@@ -30,7 +30,7 @@ class LiveRevenue:
 
     def read(self) -> DataFrame:
         """The mart, in the columns of ``gold_daily_revenue``."""
-        return self.table.read().selectExpr(*_GROUP, *_FIGURES)
+        return self.table.read().select(*_GROUP, *_figures())
 
     def refresh(self) -> int:
         """Catch up with the silver orders, and return the mart's version."""
@@ -38,31 +38,45 @@ class LiveRevenue:
         reflected, newest = head.marks.get(_FOLLOWS, 0), self.orders.head().number
         if reflected == newest:
             return head.number
-        added = self.orders.read(newest).selectExpr("*", "1L AS sign")
+        added = self.orders.read(newest).withColumn("sign", F.lit(1))
         touched = self.orders.changes_between(reflected, newest) if reflected else None
         if touched is None:
             parts = _contributions(added)
         else:
-            removed = self.orders.read(reflected).selectExpr("*", "-1L AS sign")
+            removed = self.orders.read(reflected).withColumn("sign", F.lit(-1))
             difference = rows_with_keys(added.unionByName(removed), touched, "id")
             parts = stack([self.table.read(head.number), _contributions(difference)])
-        groups = parts.groupBy(*_GROUP).agg(*named(orders="sum(orders)", amount="sum(amount)")).where("orders > 0")
-        return self.table.update(groups, based_on=head.number, mark=Mark(_FOLLOWS, newest)).number
+        groups = parts.groupBy(*_GROUP).agg(F.sum("orders").alias("orders"), F.sum("amount").alias("amount"))
+        return self.table.update(groups.where("orders > 0"), based_on=head.number, mark=Mark(_FOLLOWS, newest)).number
 
     def restatement(self, old: int, new: int) -> DataFrame:
         """The groups of two versions of the mart, with the newer figures and how they moved."""
-        both = stack(
-            [
-                self.table.read(old).selectExpr(*_GROUP, "orders AS old_orders", "amount AS old_amount"),
-                self.table.read(new),
-            ]
+        earlier = self.table.read(old).withColumnsRenamed({"orders": "old_orders", "amount": "old_amount"})
+        return (
+            stack([earlier, self.table.read(new)])
+            .groupBy(*_GROUP)
+            .agg(*(sum_or_zero(name).alias(name) for name in ("orders", "amount", "old_orders", "old_amount")))
+            .select(
+                *_GROUP,
+                *_figures(),
+                (F.col("orders") - F.col("old_orders")).alias("orders_delta"),
+                (F.col("amount") - F.col("old_amount")).cast("double").alias("revenue_delta"),
+            )
         )
-        sums = {name: f"nvl(sum({name}), 0)" for name in ("orders", "amount", "old_orders", "old_amount")}
-        moved = ("orders - old_orders AS orders_delta", "double(amount - old_amount) AS revenue_delta")
-        return both.groupBy(*_GROUP).agg(*named(**sums)).selectExpr(*_GROUP, *_FIGURES, *moved)
 
 
 def _contributions(signed_orders: DataFrame) -> DataFrame:
     return signed_orders.select(
-        "status", *named(order_date=written_date("created_at"), orders="sign", amount=money("sign * total_amount"))
+        written_date("created_at").alias("order_date"),
+        "status",
+        F.col("sign").alias("orders"),
+        money(F.col("sign") * F.col("total_amount")).alias("amount"),
     )
+
+
+def _figures() -> list[Column]:
+    return [
+        F.col("orders"),
+        F.col("amount").cast("double").alias("revenue"),
+        rounded_ratio("amount", "orders", places=2).alias("avg_order_value"),
+    ]

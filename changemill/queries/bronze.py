@@ -3,10 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from changemill.functions.sql import named
 from changemill.lake import Lake
-from changemill.operators.changes import flatten, keyed_changes
+from changemill.operators.changes import change_keys, flatten
 from changemill.operators.envelope import decode, encode
 from changemill.operators.payload import with_object
 from changemill.plans.bronze import load_landing, store_dead_letters, write_folded_copy
@@ -39,14 +39,17 @@ def bronze_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.temporary(spark)
     write_landing(read_table(spark, data_dir, "cdc_records"), lake.landing)
     load_landing(lake)
-    counts = named(
-        bronze_rows="count(*)",
-        with_before="count(before_json)",
-        with_after="count(after_json)",
-        min_lsn="min(lsn)",
-        max_lsn="max(lsn)",
+    return (
+        lake.bronze.read(verbatim=True)
+        .groupBy("source_table", "ingest_date", "op")
+        .agg(
+            F.count("*").alias("bronze_rows"),
+            F.count("before_json").alias("with_before"),
+            F.count("after_json").alias("with_after"),
+            F.min("lsn").alias("min_lsn"),
+            F.max("lsn").alias("max_lsn"),
+        )
     )
-    return lake.bronze.read(verbatim=True).groupBy("source_table", "ingest_date", "op").agg(*counts)
 
 
 def flatten_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,4 +87,4 @@ def bronze_history_fold(spark: SparkSession, data_dir: str, keep_from: date = da
     """The changes in a shorter copy of the log, from which a rebuild gives the same silver tables."""
     bronze = read_table(spark, data_dir, "bronze_log")
     copy = write_folded_copy(bronze, SHOP_TABLES, keep_from, scratch_folder(spark, "folded"))
-    return keyed_changes(copy.read(), SHOP_TABLES).select("source_table", "id", "ts_ms", "lsn", "op")
+    return change_keys(copy.read(), SHOP_TABLES).select("source_table", "id", "ts_ms", "lsn", "op")

@@ -1,13 +1,12 @@
 """Gold marts, and the routes that end in them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from changemill.functions.sql import literal
 from changemill.lake import Lake
-from changemill.operators.joins import stack
 from changemill.plans.chains import run_batch_route, run_nightly
 from changemill.plans.gold import build_marts, store_mart
-from changemill.plans.merge import merge_changes
+from changemill.plans.merge import merge_changes, settle_silver
 from changemill.plans.revenue import LiveRevenue
 from changemill.queries.bronze import ingest_records
 from changemill.queries.summaries import layer_counts, mart_totals
@@ -59,8 +58,7 @@ def nightly_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly chain over the bronze log, and return its counts per table and mart with the verdict."""
     lake = Lake.temporary(spark)
     night = run_nightly(lake, read_table(spark, data_dir, "bronze_log"))
-    counts = layer_counts(lake, night.rebuild, night.marts)
-    return counts.selectExpr("*", f"{literal(night.verdict.status)} AS gate_status")
+    return layer_counts(lake, night.rebuild, night.marts).withColumn("gate_status", F.lit(night.verdict.status))
 
 
 def landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +66,7 @@ def landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.temporary(spark)
     write_landing(read_table(spark, data_dir, "cdc_records"), lake.landing)
     route = run_batch_route(lake)
-    bronze = spark.sql(f"SELECT 'bronze' AS layer, 'bronze' AS table_name, {route.summary['bronze_rows']}L AS row_count")
-    return stack([layer_counts(lake, route.rebuild, route.marts), bronze])
+    return layer_counts(lake, route.rebuild, route.marts, route.summary["bronze_rows"])
 
 
 def stream_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +74,7 @@ def stream_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.temporary(spark)
     ingest_records(lake, data_dir)
     run_monitored(lake, start_silver_upsert, lake.bronze.stream(RUN_TO_END), RUN_TO_END)
+    settle_silver(lake)
     silver = {spec.name: lake.silver(spec).read() for spec in lake.tables}
     return build_marts(lake, silver)["gold_customer_ltv"]
 

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changemill.functions.text import tidy
 from changemill.lake import Lake
-from changemill.operators.joins import stack
 from changemill.operators.quality import with_failures
 from changemill.plans.gate import THRESHOLD_PCT, verdicts
-from changemill.plans.intake import validated
+from changemill.plans.intake import quarantine_invalid
 from changemill.plans.merge import merge_changes, replay_quarantine, with_replay_outcome
 from changemill.reports.integrity import orphans, unreconciled_orders
 from changemill.reports.rules import daily_rule_failures, stale_keys
@@ -24,10 +23,9 @@ def quality_gate(spark: SparkSession, data_dir: str, threshold_pct: float = THRE
 
 def orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarantine of the order changes, with every rule that each of them breaks."""
-    quarantine = Lake.temporary(spark).quarantine(ORDERS)
-    with validated(read_table(spark, data_dir, "order_changes"), ORDERS) as intake:
-        quarantine.append(intake.rejected, Mark(data_dir, 0))
-    return quarantine.read().drop("image_json")
+    lake = Lake.temporary(spark)
+    quarantine_invalid(lake, ORDERS, read_table(spark, data_dir, "order_changes"), Mark(data_dir, 0))
+    return lake.quarantine(ORDERS).read().drop("image_json")
 
 
 def customers_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +37,7 @@ def customers_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many changes each rule of each table rejects per day."""
     changes = read_tables(spark, data_dir, "customer_changes", "product_changes", "order_changes", "order_item_changes")
-    return stack(map(daily_rule_failures, changes, SHOP_TABLES))
+    return daily_rule_failures(changes, SHOP_TABLES)
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changemill.functions.sql import named
 from changemill.lake import Lake
 from changemill.operators.changes import sound_changes
-from changemill.operators.envelope import decode
-from changemill.operators.quality import stacked_failures
+from changemill.operators.envelope import decode, decode_headers
+from changemill.operators.quality import stacked_broken_rules
 from changemill.plans.revenue import LiveRevenue
+from changemill.reports.streams import stream_totals
 from changemill.settings import RUN_TO_END
 from changemill.sources.datasets import read_table, stream_table
 from changemill.streaming.enrichment import stamped_orders, start_order_enrichment
@@ -37,7 +37,7 @@ def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creates, updates, deletes and snapshot reads per table, in hours that start every quarter of an hour."""
     lake = Lake.temporary(spark)
-    run_monitored(lake, start_change_rates, decode(stream_table(spark, data_dir, "cdc_records")), RUN_TO_END)
+    run_monitored(lake, start_change_rates, decode_headers(stream_table(spark, data_dir, "cdc_records")), RUN_TO_END)
     return change_rates(lake).read()
 
 
@@ -91,7 +91,7 @@ def stream_metrics_capture(spark: SparkSession, data_dir: str, batches: int = 2)
     lake = Lake.temporary(spark)
 
     def validate(batch: DataFrame, _batch_id: int) -> None:
-        checked = sound_changes(batch, lake.tables).select("*", *named(dq_failures=stacked_failures(lake.tables)))
+        checked = sound_changes(batch, lake.tables).withColumn("dq_failures", stacked_broken_rules(lake.tables))
         checked.write.format("noop").mode("append").save()
 
     writers = {
@@ -101,13 +101,4 @@ def stream_metrics_capture(spark: SparkSession, data_dir: str, batches: int = 2)
     with StreamMonitor(lake):
         for query in [launch(writer, lake, name, RUN_TO_END) for name, writer in writers.items()]:
             query.awaitTermination()
-    totals = named(
-        input_rows="nvl(sum(input_rows), 0)",
-        starts="count_if(log_event = 'query_started')",
-        terminations="count_if(log_event = 'query_terminated')",
-        failures="count(error_text)",
-        batches="count(batch_id)",
-        trigger_ms="nvl(sum(trigger_ms), 0)",
-        add_batch_ms="nvl(sum(add_batch_ms), 0)",
-    )
-    return lake.stream_progress.read().groupBy("query_name").agg(*totals)
+    return stream_totals(lake.stream_progress.read())

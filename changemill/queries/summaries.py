@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from changemill.functions.money import total
-from changemill.functions.sql import literal
 from changemill.lake import Lake
 from changemill.operators.history import VERSION_FIELDS
 from changemill.operators.joins import stack
@@ -22,29 +23,44 @@ MONEY_COLUMN = {
     "gold_top_products": "gross_revenue",
 }
 
+_LAYER_COUNTS = pa.schema(
+    {
+        "layer": pa.string(),
+        "table_name": pa.string(),
+        "events": pa.int64(),
+        "quarantined": pa.int64(),
+        "row_count": pa.int64(),
+        "total": pa.float64(),
+    }
+)
+
 
 def all_silver_rows(lake: Lake) -> DataFrame:
     """The rows of the shop's stored silver tables, stacked, with null in the other tables' fields."""
-    tables = (lake.silver(spec).read().selectExpr(f"{literal(spec.name)} AS source_table", "*") for spec in lake.tables)
+    tables = (lake.silver(spec).read().withColumn("source_table", F.lit(spec.name)) for spec in lake.tables)
     return stack(tables).select("source_table", *SHOP_COLUMNS, *VERSION_FIELDS)
 
 
 def mart_totals(marts: Mapping[str, DataFrame]) -> DataFrame:
     """Each of the shop's marts with its number of rows and the money in them."""
     return stack(
-        mart.selectExpr(f"{literal(name)} AS mart", "count(*) AS mart_rows", f"{total(MONEY_COLUMN[name])} AS total")
+        mart.agg(F.lit(name).alias("mart"), F.count("*").alias("mart_rows"), total(MONEY_COLUMN[name]).alias("total"))
         for name, mart in marts.items()
     )
 
 
-def layer_counts(lake: Lake, rebuild: Rebuild, marts: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per silver table and mart of a run. Marts that were not built have no figures."""
-    figures = [f"({literal(name)}, {x.events}L, {x.quarantined}L, {x.silver_rows}L)" for name, x in rebuild.tables.items()]
-    silver = lake.spark.sql(
-        f"SELECT 'silver' AS layer, * FROM VALUES {', '.join(figures)} AS t(table_name, events, quarantined, row_count)"
-    )
+def layer_counts(
+    lake: Lake, rebuild: Rebuild, marts: Mapping[str, DataFrame], bronze_rows: int | None = None
+) -> DataFrame:
+    """One row per table and mart of a run. Marts that were not built have no figures."""
+    known = [
+        dict(layer="silver", table_name=name, events=x.events, quarantined=x.quarantined, row_count=x.silver_rows)
+        for name, x in rebuild.tables.items()
+    ]
+    known += [dict(layer="gold", table_name=name) for name in MONEY_COLUMN if name not in marts]
+    if bronze_rows is not None:
+        known.append(dict(layer="bronze", table_name="bronze", row_count=bronze_rows))
+    parts = [lake.spark.createDataFrame(pa.Table.from_pylist(known, _LAYER_COUNTS))]
     if marts:
-        gold = mart_totals(marts)
-    else:
-        gold = lake.spark.sql("VALUES " + ", ".join(f"({literal(name)}, NULL, double(NULL))" for name in MONEY_COLUMN))
-    return stack([silver, gold.toDF("table_name", "row_count", "total").selectExpr("'gold' AS layer", "*")])
+        parts.append(mart_totals(marts).toDF("table_name", "row_count", "total").withColumn("layer", F.lit("gold")))
+    return stack(parts)

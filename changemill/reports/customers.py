@@ -3,12 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from changemill.functions.dates import midnight_ms
-from changemill.functions.sql import named
 from changemill.functions.text import tidy
 from changemill.operators.graph import component_roots
 from changemill.operators.joins import lookup
+from changemill.operators.temporal import validity_span
 
 
 def tier_moves(customers: DataFrame, first_month: date, months: int) -> DataFrame:
@@ -18,24 +19,23 @@ def tier_moves(customers: DataFrame, first_month: date, months: int) -> DataFram
     finds the tiers at all month starts.
     """
     starts = [_months_after(first_month, step) for step in range(months + 1)]
+    label = F.coalesce("tier", F.lit("(none)")).alias("label")
+    version, since, until = F.struct("effective_from", "tier", label), F.col("_from"), F.col("_to")
+    moments = [midnight_ms(day) * 1000 for day in starts]
+    in_force = [F.max(F.when((since <= moment) & (moment < until), version)) for moment in moments]
 
-    def tier_at(day: date) -> str:
-        moment = f"timestamp_millis({midnight_ms(day)})"
-        in_force = f"effective_from <= {moment} AND (effective_to IS NULL OR effective_to > {moment})"
-        version = f"max(struct(effective_from, tier, nvl(tier, '(none)') AS label)) FILTER (WHERE {in_force})"
-        return f"nvl(({version}).label, '(absent)')"
-
-    steps = [
-        f"struct(DATE '{day}' AS month_start, tiers[{step}] AS from_tier, tiers[{step + 1}] AS to_tier)"
-        for step, day in enumerate(starts[:-1])
-    ]
+    step, absent = F.col("step"), F.lit("(absent)")
     return (
-        customers.groupBy("id")
-        .agg(*named(tiers=f"array({', '.join(map(tier_at, starts))})"))
-        .selectExpr(f"inline(array({', '.join(steps)}))")
-        .where("from_tier <> '(absent)' OR to_tier <> '(absent)'")
-        .groupBy("month_start", "from_tier", "to_tier")
-        .agg(*named(customers="count(*)"))
+        customers.select("id", "effective_from", "tier", *validity_span())
+        .groupBy("id")
+        .agg(F.array(*in_force)["label"].alias("tiers"))
+        .select("tiers", F.posexplode(F.lit(starts[:-1])).alias("step", "month_start"))
+        .select("month_start", F.get("tiers", step).alias("before"), F.get("tiers", step + 1).alias("after"))
+        .where("before IS NOT NULL OR after IS NOT NULL")
+        .groupBy(
+            "month_start", F.coalesce("before", absent).alias("from_tier"), F.coalesce("after", absent).alias("to_tier")
+        )
+        .agg(F.count("*").alias("customers"))
     )
 
 
@@ -45,12 +45,14 @@ def identity_groups(customers: DataFrame) -> DataFrame:
     Accounts are linked to the least id that used an address, never to each other, so a placeholder address
     that countless accounts share costs one link for each of them.
     """
-    uses = customers.select("id", *named(email=tidy("email"))).where("email <> ''")
-    first_users = uses.groupBy("email").agg(*named(first_id="min(id)", last_id="max(id)")).where("first_id < last_id")
-    roots = component_roots(lookup(uses, first_users, ["email"], "inner"), "id", "first_id").toDF("id", "root")
-    grouped = lookup(customers.select("id").distinct(), roots, ["id"]).selectExpr("id", "nvl(root, id) AS group_id")
-    others = roots.groupBy(*named(group_id="root")).agg(*named(others="count(*)"))
-    return lookup(grouped, others, ["group_id"]).selectExpr("id", "group_id", "nvl(others, 0) + 1 AS group_size")
+    uses = customers.select("id", tidy("email").alias("email")).where("email <> ''")
+    shared = uses.groupBy("email").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    links = lookup(uses, shared.where("first_id < last_id"), ["email"], "inner")
+    roots = component_roots(links, "id", "first_id").toDF("id", "root")
+    others = roots.groupBy(F.col("root").alias("group_id")).agg(F.count("*").alias("others"))
+    accounts = lookup(customers.select("id").distinct(), roots, ["id"]).withColumn("group_id", F.coalesce("root", "id"))
+    size = F.zeroifnull("others") + 1
+    return lookup(accounts, others, ["group_id"]).select("id", "group_id", size.alias("group_size"))
 
 
 def _months_after(day: date, months: int) -> date:

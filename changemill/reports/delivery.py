@@ -3,26 +3,33 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from changemill.functions.sql import named, struct
+from changemill.functions.columns import is_delete, position
+from changemill.functions.dates import HOUR_MS
 from changemill.operators.changes import keyed_changes
 from changemill.operators.envelope import ADDRESS
-from changemill.operators.ordered import Ordering, with_previous, with_running
+from changemill.operators.ordered import Ordering, running_max, with_previous, with_running
 from changemill.operators.quality import stacked_is_valid
 from changemill.spec import POSITION, TableSpec, shared_keys, stacked_fields
 
-_HOUR_MS = 3_600_000
-_BY_OFFSET = Ordering(("topic", "kafka_partition"), ("kafka_offset",), "shiftright(kafka_offset, 15)")
+_PARTITION = ("topic", "kafka_partition")
+_SLICE_BITS = 15
+
+
+def _by_offset() -> Ordering:
+    """Topic partitions are few and long, so every one of them is cut into slices."""
+    return Ordering(_PARTITION, ["kafka_offset"], F.shiftright("kafka_offset", _SLICE_BITS))
 
 
 def missing_offsets(records: DataFrame) -> DataFrame:
     """The ranges of offsets that never arrived, with the arrival times of the records on either side."""
-    present = records.groupBy(*ADDRESS).agg(*named(kafka_ts="min(kafka_ts)"))
+    present = records.groupBy(*ADDRESS).agg(F.min("kafka_ts").alias("kafka_ts"))
     return (
-        with_previous(present, _BY_OFFSET, before_offset="kafka_offset", before_ts="kafka_ts")
+        with_previous(present, _by_offset(), before_offset="kafka_offset", before_ts="kafka_ts")
         .where("kafka_offset - before_offset > 1")
         .selectExpr(
-            *_BY_OFFSET.keys,
+            *_PARTITION,
             "before_offset + 1 AS first_missing",
             "kafka_offset - 1 AS last_missing",
             "kafka_offset - before_offset - 1 AS missing_records",
@@ -34,19 +41,17 @@ def missing_offsets(records: DataFrame) -> DataFrame:
 
 def late_arrivals(bronze: DataFrame) -> DataFrame:
     """Per topic partition, the records that were read again, and those behind the newest event before them."""
-    records = bronze.groupBy(*ADDRESS).agg(*named(ts_ms="max(ts_ms)", copies="count(*)"))
+    records = bronze.groupBy(*ADDRESS).agg(F.max("ts_ms").alias("ts_ms"), F.count("*").alias("copies"))
+    late_ms = F.greatest(F.col("newest_ms") - F.col("ts_ms"), F.lit(0))
     return (
-        with_running(records, _BY_OFFSET, newest_ms=("max", "ts_ms"))
-        .selectExpr("*", "greatest(newest_ms - ts_ms, 0) AS late_ms")
-        .groupBy(*_BY_OFFSET.keys)
+        with_running(records, _by_offset(), newest_ms=running_max("ts_ms"))
+        .groupBy(*_PARTITION)
         .agg(
-            *named(
-                records="count(*)",
-                replayed="sum(copies - 1)",
-                late_records="count_if(late_ms > 0)",
-                late_over_hour=f"count_if(late_ms > {_HOUR_MS})",
-                max_late_ms="max(late_ms)",
-            )
+            F.count("*").alias("records"),
+            F.sum(F.col("copies") - 1).alias("replayed"),
+            F.count_if(late_ms > 0).alias("late_records"),
+            F.count_if(late_ms > HOUR_MS).alias("late_over_hour"),
+            F.max(late_ms).alias("max_late_ms"),
         )
     )
 
@@ -54,17 +59,15 @@ def late_arrivals(bronze: DataFrame) -> DataFrame:
 def arrival_order_drift(bronze: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """The rows that a merge in order of arrival would revive, lose or leave outdated."""
     row = ["source_table", *shared_keys(specs)]
-    outcome = f"struct(ts_ms, lsn, IF(op = 'd', NULL, {struct(stacked_fields(specs))}) AS image)"
-    drift = "CASE WHEN committed.image IS NULL THEN 'revived' WHEN arrived.image IS NULL THEN 'lost' ELSE 'outdated' END"
+    outcome = F.struct(*POSITION, F.when(~is_delete(), F.struct(*stacked_fields(specs))).alias("image"))
+    committed, arrived = F.col("committed.image"), F.col("arrived.image")
+    drift = F.when(committed.isNull(), "revived").when(arrived.isNull(), "lost").otherwise("outdated")
+    positions = [F.col(side)[name].alias(f"{side}_{name}") for side in ("committed", "arrived") for name in POSITION]
     return (
-        keyed_changes(bronze, specs, keep=[f"{struct(['kafka_ts', *ADDRESS])} AS arrival"])
+        keyed_changes(bronze, specs, keep=[F.struct("kafka_ts", *ADDRESS).alias("arrival")])
         .where(stacked_is_valid(specs))
         .groupBy(*row)
-        .agg(*named(committed=f"max_by({outcome}, {struct(POSITION)})", arrived=f"max_by({outcome}, arrival)"))
-        .where("NOT committed.image <=> arrived.image")
-        .selectExpr(
-            *row,
-            f"{drift} AS drift",
-            *(f"{side}.{name} AS {side}_{name}" for side in ("committed", "arrived") for name in POSITION),
-        )
+        .agg(F.max_by(outcome, position()).alias("committed"), F.max_by(outcome, "arrival").alias("arrived"))
+        .where(~committed.eqNullSafe(arrived))
+        .select(*row, drift.alias("drift"), *positions)
     )

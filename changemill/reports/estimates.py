@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from changemill.functions.dates import utc_date
-from changemill.functions.sql import named
-from changemill.operators.changes import keyed_changes
-from changemill.operators.payload import with_object
+from changemill.functions.money import total
+from changemill.operators.changes import change_keys
+from changemill.operators.envelope import with_envelope
 from changemill.reports.sales import dated_orders, kept_orders
 from changemill.sources.scratch import materialize
 from changemill.spec import TableSpec, shared_keys
@@ -24,76 +25,78 @@ _TRACKED_KEYS = 4_096
 
 def changed_keys(bronze: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """Changes and estimated distinct rows per table and day, and under a null day for the whole log."""
-    sketch = f"hll_sketch_agg(xxhash64({', '.join(shared_keys(specs))}), {_REGISTER_BITS})"
+    sketch = F.hll_sketch_agg(F.xxhash64(*shared_keys(specs)), _REGISTER_BITS)
+    day_and_whole_log = F.array_distinct(F.array("day", F.lit(None)))
     return (
-        keyed_changes(bronze, specs)
-        .groupBy("source_table", *named(day=utc_date("ts_ms")))
-        .agg(*named(events="count(*)", ids=sketch))
-        .selectExpr("*", "explode(array_distinct(array(day, NULL))) AS change_date")
+        change_keys(bronze, specs)
+        .groupBy("source_table", utc_date("ts_ms").alias("day"))
+        .agg(F.count("*").alias("events"), sketch.alias("ids"))
+        .withColumn("change_date", F.explode(day_and_whole_log))
         .groupBy("source_table", "change_date")
-        .agg(*named(events="sum(events)", changed_ids="hll_sketch_estimate(hll_union_agg(ids))"))
+        .agg(F.sum("events").alias("events"), _distinct_in(F.col("ids")).alias("changed_ids"))
     )
 
 
 def daily_buyer_sketches(orders: DataFrame) -> DataFrame:
     """Per day, the number of orders and a sketch of their buyers, of at most 16 KB."""
-    sketch = f"hll_sketch_agg(customer_id, {_REGISTER_BITS})"
-    return dated_orders(orders).groupBy("order_date").agg(*named(orders="count(*)", buyers=sketch))
+    sketch = F.hll_sketch_agg("customer_id", _REGISTER_BITS)
+    return dated_orders(orders).groupBy("order_date").agg(F.count("*").alias("orders"), sketch.alias("buyers"))
 
 
 def rolling_buyers(sketches: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """Estimated distinct buyers over the spans of days that end with each day, from the daily sketches alone."""
-    buyers = {
-        f"buyers_{days}d": f"hll_sketch_estimate(hll_union_agg(buyers) FILTER (WHERE age < {days}))" for days in spans
-    }
+    age = F.col("age")
+    buyers = [_distinct_in(F.when(age < days, F.col("buyers"))).alias(f"buyers_{days}d") for days in spans]
     return (
-        sketches.selectExpr("*", f"explode(sequence(0, {max(spans) - 1})) AS age")
-        .groupBy(*named(order_date="date_add(order_date, age)"))
-        .agg(*named(orders="sum(orders) FILTER (WHERE age = 0)", **buyers))
+        sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
+        .groupBy(F.date_add("order_date", age).alias("order_date"))
+        .agg(F.sum(F.when(age == 0, F.col("orders"))).alias("orders"), *buyers)
         .where("orders IS NOT NULL")
     )
 
 
 def delivery_lag(records: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Percentiles of the time from a change's commit to its record's arrival, per topic and day of arrival."""
-    quantiles = ", ".join(str(percent / 100) for percent in percents)
+    arrival_ms = F.unix_millis("kafka_ts")
+    lag_ms = arrival_ms - F.col("_envelope.source.ts_ms")
+    percentiles = F.percentile_approx(lag_ms, [percent / 100 for percent in percents], _PERCENTILE_ACCURACY)
     return (
-        with_object(records, "envelope", "string(msg_value)", "struct<source struct<ts_ms bigint>>")
-        .selectExpr("*", "unix_millis(kafka_ts) AS arrival_ms", "envelope.source.ts_ms AS commit_ms")
-        .where("commit_ms IS NOT NULL")
-        .groupBy("topic", *named(arrival_date=utc_date("arrival_ms")))
+        with_envelope(records, "source struct<ts_ms bigint>")
+        .where(lag_ms.isNotNull())
+        .groupBy("topic", utc_date(arrival_ms).alias("arrival_date"))
         .agg(
-            *named(
-                records="count(*)",
-                max_lag_ms="max(arrival_ms - commit_ms)",
-                lags=f"percentile_approx(arrival_ms - commit_ms, array({quantiles}), {_PERCENTILE_ACCURACY})",
-            )
+            F.count("*").alias("records"),
+            F.max(lag_ms).alias("max_lag_ms"),
+            *(percentiles[place].alias(f"p{percent}_lag_ms") for place, percent in enumerate(percents)),
         )
-        .selectExpr("* EXCEPT (lags)", *(f"lags[{i}] AS p{percent}_lag_ms" for i, percent in enumerate(percents)))
     )
 
 
 def hot_keys(records: DataFrame, share: float = 0.01) -> DataFrame:
     """Every key with at least the given share of its topic's records, and none with less than half of it."""
     reported = int(2 / share)
-    frequent = f"approx_top_k(string(msg_key), {reported}, {max(_TRACKED_KEYS, 20 * reported)})"
+    tracked = max(_TRACKED_KEYS, 20 * reported)
+    frequent = F.call_function("approx_top_k", F.col("msg_key").cast("string"), F.lit(reported), F.lit(tracked))
     return (
         records.where("msg_key IS NOT NULL")
         .groupBy("topic")
-        .agg(*named(topic_records="count(*)", frequent=frequent))
-        .selectExpr("topic", "topic_records", "inline(frequent) AS (msg_key, estimated_records)")
-        .where(f"estimated_records >= {0.75 * share} * topic_records")
+        .agg(F.count("*").alias("topic_records"), frequent.alias("frequent"))
+        .select("topic", "topic_records", F.inline("frequent").alias("msg_key", "estimated_records"))
+        .where(F.col("estimated_records") >= 0.75 * share * F.col("topic_records"))
         .select("topic", "msg_key", "topic_records", "estimated_records")
     )
 
 
 def value_deciles(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each current customer's exact lifetime value, and its decile by nine estimated cut points."""
-    current = customers.where("is_current").selectExpr("id AS customer_id").distinct()
-    spending = kept_orders(orders).groupBy("customer_id").agg(*named(lifetime_value="double(sum(amount))"))
+    current = customers.where("is_current").select(F.col("id").alias("customer_id")).distinct()
+    spending = kept_orders(orders).groupBy("customer_id").agg(total("amount").alias("lifetime_value"))
     values = materialize(spending.join(current, "customer_id"), "values")
-    tenths = ", ".join(str(tenth / 10) for tenth in range(1, 10))
-    cuts = values.selectExpr(f"percentile_approx(lifetime_value, array({tenths}), {_PERCENTILE_ACCURACY})").scalar()
-    return values.withColumn("cuts", cuts).selectExpr(
-        *values.columns, "1 + size(filter(cuts, cut -> lifetime_value < cut)) AS value_decile"
-    )
+    tenths = [tenth / 10 for tenth in range(1, 10)]
+    cuts = values.agg(F.percentile_approx("lifetime_value", tenths, _PERCENTILE_ACCURACY)).scalar()
+    cuts_above = F.size(F.filter("cuts", lambda cut: F.col("lifetime_value") < cut))
+    return values.withColumn("cuts", cuts).select(*values.columns, (cuts_above + 1).alias("value_decile"))
+
+
+def _distinct_in(sketches: Column) -> Column:
+    return F.hll_sketch_estimate(F.hll_union_agg(sketches))

@@ -2,30 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from changemill.functions.columns import quotient, sum_or_zero
+from changemill.functions.dates import MINUTE_MS
 from changemill.functions.money import line_amount, money, total
-from changemill.functions.sql import literal, named
 from changemill.operators.joins import stack
-from changemill.operators.ordered import SLICE_MS, Ordering, with_next, with_running
-
-_NO_END = 2**63 - 1
+from changemill.operators.ordered import CROWDED_ROWS, Ordering, if_crowded, running_max, with_next, with_running
+from changemill.operators.temporal import validity_span
 
 
 def orphans(customers: DataFrame, products: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per relation and missing parent: the rows that point to it, and the money in them."""
 
-    def missing(relation: str, children: DataFrame, pointer: str, amount: str, parents: DataFrame) -> DataFrame:
+    def missing(relation: str, children: DataFrame, pointer: str, amount: Column, parents: DataFrame) -> DataFrame:
         return (
-            children.groupBy(*named(parent_id=pointer))
-            .agg(*named(child_rows="count(*)", first_child_id="min(id)", amount=total(amount)))
-            .join(parents.selectExpr("id AS parent_id").distinct(), "parent_id", "left_anti")
-            .selectExpr(f"{literal(relation)} AS relation", "*")
+            children.groupBy(F.col(pointer).alias("parent_id"))
+            .agg(F.count("*").alias("child_rows"), F.min("id").alias("first_child_id"), total(amount).alias("amount"))
+            .join(parents.select(F.col("id").alias("parent_id")), "parent_id", "left_anti")
+            .select(F.lit(relation).alias("relation"), "*")
         )
 
+    current = customers.where("is_current").select("id").distinct()
     return stack(
         [
-            missing("order_customer", orders, "customer_id", "total_amount", customers.where("is_current")),
+            missing("order_customer", orders, "customer_id", money("total_amount"), current),
             missing("item_order", items, "order_id", line_amount(), orders),
             missing("item_product", items, "product_id", line_amount(), products),
         ]
@@ -37,54 +39,51 @@ def unreconciled_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
     lines = (
         items.where("order_id IS NOT NULL")
         .groupBy("order_id")
-        .agg(*named(line_count="count(*)", lines_total=f"sum({line_amount()})"))
+        .agg(F.count("*").alias("line_count"), F.sum(line_amount()).alias("lines_total"))
+    )
+    lines_total = F.zeroifnull("lines_total")
+    difference = money("total_amount") - lines_total
+    finding = (
+        F.when(F.isnull("line_count"), "no_lines").when(F.isnull("id"), "no_order").when(difference != 0, "mismatch")
     )
-    finding = """CASE WHEN line_count IS NULL THEN 'no_lines' WHEN has_order IS NULL THEN 'no_order'
-                      WHEN difference <> 0 THEN 'mismatch' END"""
     return (
-        orders.selectExpr("id AS order_id", "total_amount", "true AS has_order")
-        .join(lines, "order_id", "full")
-        .selectExpr("*", f"{money('total_amount')} - nvl(lines_total, 0) AS difference")
-        .selectExpr(
-            "order_id",
-            f"{finding} AS finding",
+        orders.join(lines, F.col("id") == F.col("order_id"), "full")
+        .select(
+            F.coalesce("id", "order_id").alias("order_id"),
+            finding.alias("finding"),
             "total_amount",
-            "nvl(line_count, 0) AS line_count",
-            "double(nvl(lines_total, 0)) AS lines_total",
-            "double(difference) AS difference",
+            F.zeroifnull("line_count").alias("line_count"),
+            lines_total.cast("double").alias("lines_total"),
+            difference.cast("double").alias("difference"),
         )
         .where("finding IS NOT NULL")
     )
 
 
-def history_faults(dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+def history_faults(dimension: DataFrame, keys: Sequence[str], crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     """The keys of a type 2 dimension whose versions overlap, run backwards or are flagged wrongly.
 
     Overlaps are found in one sweep by start: a version overlaps another if an earlier one reaches past its
     start, or if the next one starts before its end.
     """
+    minute = quotient("_from", MINUTE_MS * 1000)
+    by_start = Ordering(keys, ["_from", "_to"], if_crowded(dimension, keys, minute, crowded_rows))
     spans = (
-        dimension.groupBy(
-            *keys, *named(start="unix_micros(effective_from)", end=f"nvl(unix_micros(effective_to), {_NO_END})")
-        )
-        .agg(*named(copies="count(*)"))
-        .where("start < end")
+        by_start.gather(dimension.select(*keys, *validity_span()).where("_from < _to"))
+        .groupBy(*keys, "_from", "_to")
+        .agg(F.count("*").alias("copies"))
     )
-    by_start = Ordering(tuple(keys), ("start", "end"), f"start div {SLICE_MS * 1000}")
-    overlaps = (
-        with_next(with_running(spans, by_start, reach=("max", "end")), by_start, next_start="start")
-        .where("copies > 1 OR reach > start OR next_start < end")
-        .selectExpr(*keys, "copies AS overlapping")
-    )
-    tallies = {
-        "versions": "1",
-        "current_rows": "int(is_current)",
-        "inverted": "int(effective_to < effective_from)",
-        "flag_errors": "int(is_current <> (effective_to IS NULL))",
-    }
+    swept = with_next(with_running(spans, by_start, reach=running_max("_to")), by_start, next_start="_from")
+    overlaps = swept.where("copies > 1 OR reach > _from OR next_start < _to")
     return (
-        stack([dimension.select(*keys, *named(**tallies)), overlaps])
+        stack([dimension, overlaps.select(*keys, F.col("copies").alias("_overlapping"))])
         .groupBy(*keys)
-        .agg(*named(**{name: f"nvl(sum({name}), 0)" for name in (*tallies, "overlapping")}))
+        .agg(
+            F.count_if(F.isnull("_overlapping")).alias("versions"),
+            F.count_if("is_current").alias("current_rows"),
+            F.count_if(F.col("effective_to") < F.col("effective_from")).alias("inverted"),
+            F.count_if(F.col("is_current") != F.isnull("effective_to")).alias("flag_errors"),
+            sum_or_zero("_overlapping").alias("overlapping"),
+        )
         .where("current_rows > 1 OR inverted + flag_errors + overlapping > 0")
     )

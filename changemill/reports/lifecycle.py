@@ -4,11 +4,12 @@ from datetime import date, timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from changemill.functions.columns import is_delete, position, quotient, sum_or_zero
 from changemill.functions.dates import DAY_MS, midnight_ms
 from changemill.functions.money import money
-from changemill.functions.sql import named, one_of, struct, text_array
 from changemill.operators.joins import stack
 from changemill.operators.ordered import commit_order, run_starts
 from changemill.operators.quality import applicable
@@ -24,27 +25,26 @@ OUTCOMES = tuple(state for state in STATES if state not in OPEN_STATUSES)
 
 def milestones(order_changes: DataFrame) -> DataFrame:
     """One row per live order with the time at which it first reached each status."""
-    reached = {f"{status}_ms": f"min(ts_ms) FILTER (WHERE state = '{status}')" for status in ORDER_STATUSES}
+    state, ts_ms = F.col("state"), F.col("ts_ms")
+    reached = {f"{status}_ms": F.min(F.when(state == status, ts_ms)) for status in ORDER_STATUSES}
     return (
         _states(order_changes)
         .distinct()
         .groupBy("id")
-        .agg(*named(status=f"max_by(state, {struct(POSITION)})", **reached, changes="count(*)"))
-        .where("status <> 'deleted'")
-        .selectExpr(
-            "id",
-            "status",
-            *reached,
-            "paid_ms - placed_ms AS pay_wait_ms",
-            "delivered_ms - placed_ms AS delivery_ms",
-            "changes",
+        .agg(
+            F.max_by(state, position()).alias("status"),
+            *(first_time.alias(name) for name, first_time in reached.items()),
+            (reached["paid_ms"] - reached["placed_ms"]).alias("pay_wait_ms"),
+            (reached["delivered_ms"] - reached["placed_ms"]).alias("delivery_ms"),
+            F.count("*").alias("changes"),
         )
+        .where("status <> 'deleted'")
     )
 
 
 def moves(order_changes: DataFrame) -> DataFrame:
     """One row per move of an order from one state to another, with how long it had been in the first."""
-    stays = run_starts(_states(order_changes).distinct(), commit_order(["id"]), "state", ["state", "ts_ms"])
+    stays = run_starts(_states(order_changes), commit_order(order_changes, ["id"]), F.col("state"), ["state", "ts_ms"])
     return stays.where("_next_run IS NOT NULL").selectExpr(
         "id", "state AS from_state", "_next_run.state AS to_state", "_next_run.ts_ms - ts_ms AS wait_ms"
     )
@@ -54,14 +54,18 @@ def transitions(order_changes: DataFrame) -> DataFrame:
     """Per pair of states: the moves, the orders that made them, and their mean, exact median and longest wait."""
     pair = ["from_state", "to_state"]
     observed = materialize(moves(order_changes), "moves")
-    middle = values_at(observed, pair, "wait_ms", lower="(n + 1) div 2", upper="n div 2 + 1")
+    middle = values_at(observed, pair, "wait_ms", low=lambda n: quotient(n + 1, 2), high=lambda n: quotient(n, 2) + 1)
+    median = (F.col("low") + F.col("high")) / 2
     return (
         observed.groupBy(*pair)
-        .agg(*named(moves="count(*)", orders="count(DISTINCT id)", mean_wait_ms="avg(wait_ms)", longest="max(wait_ms)"))
-        .join(middle, pair)
-        .selectExpr(
-            *pair, "moves", "orders", "mean_wait_ms", "(lower + upper) / 2 AS median_wait_ms", "longest AS max_wait_ms"
+        .agg(
+            F.count("*").alias("moves"),
+            F.count_distinct("id").alias("orders"),
+            F.avg("wait_ms").alias("mean_wait_ms"),
+            F.max("wait_ms").alias("max_wait_ms"),
         )
+        .join(middle, pair)
+        .select(*pair, "moves", "orders", "mean_wait_ms", median.alias("median_wait_ms"), "max_wait_ms")
     )
 
 
@@ -71,7 +75,7 @@ def outcome_odds(order_changes: DataFrame, steps: int = 100) -> DataFrame:
     Spark counts the moves. The chain itself has seven states, whatever the size of the data.
     """
     counts = np.zeros((len(STATES), len(STATES)), dtype=np.int64)
-    out_of_open = moves(order_changes).where(one_of("from_state", OPEN_STATUSES))
+    out_of_open = moves(order_changes).where(F.col("from_state").isin(*OPEN_STATUSES))
     for start, end, number in out_of_open.groupBy("from_state", "to_state").count().collect():
         counts[STATES.index(start), STATES.index(end)] = number
     leaving = counts.sum(axis=1)
@@ -96,36 +100,35 @@ def backlog(order_changes: DataFrame, first_day: date, last_day: date) -> DataFr
     An order adds to a status on the day it enters it and takes that back on the day it leaves, so the work
     doesn't grow with how long orders stay open. Both windows see at most one row per day of the range.
     """
-    days = (last_day - first_day).days + 1
-    daily = (
-        _states(order_changes, f"{money('total_amount')} AS amount")
-        .where(f"ts_ms < {midnight_ms(last_day + timedelta(days=1))}")
-        .selectExpr("*", f"greatest(ts_ms - {midnight_ms(first_day)}, 0) div {DAY_MS} AS day")
+    day = quotient(F.greatest(F.col("ts_ms") - midnight_ms(first_day), F.lit(0)), DAY_MS)
+    daily = _states(order_changes, "total_amount", day.alias("day")).where(
+        F.col("ts_ms") < midnight_ms(last_day + timedelta(days=1))
     )
+    next_day = F.lead("day").over(Window.partitionBy("id").orderBy("day"))
     steps = (
         latest_per_key(daily, ["id", "day"])
-        .selectExpr("*", "lead(day) OVER (PARTITION BY id ORDER BY day) AS next_day")
-        .where(one_of("state", OPEN_STATUSES))
+        .withColumn("next_day", next_day)
+        .where(F.col("state").isin(*OPEN_STATUSES))
+        .withColumn("amount", money("total_amount"))
         .selectExpr("state AS status", "stack(2, day, 1, amount, next_day, -1, -amount) AS (day, orders, amount)")
         .where("day IS NOT NULL")
     )
-    calendar = order_changes.sparkSession.range(0, days, numPartitions=1).selectExpr(
-        "id AS day", f"explode({text_array(OPEN_STATUSES)}) AS status", "0 AS orders", "0 AS amount"
-    )
-    so_far = "OVER (PARTITION BY status ORDER BY day)"
+    days = order_changes.sparkSession.range((last_day - first_day).days + 1, numPartitions=1).toDF("day")
+    calendar = days.withColumn("status", F.explode(F.lit(list(OPEN_STATUSES))))
+    so_far = Window.partitionBy("status").orderBy("day")
     return (
         stack([steps, calendar])
         .groupBy("day", "status")
-        .agg(*named(orders="sum(orders)", amount="sum(amount)"))
-        .selectExpr(
-            f"date_add(DATE '{first_day}', int(day)) AS backlog_date",
+        .agg(sum_or_zero("orders").alias("orders"), sum_or_zero("amount").alias("amount"))
+        .select(
+            F.date_add(F.lit(first_day), F.col("day").cast("int")).alias("backlog_date"),
             "status",
-            f"sum(orders) {so_far} AS open_orders",
-            f"double(sum(amount) {so_far}) AS open_amount",
+            F.sum("orders").over(so_far).alias("open_orders"),
+            F.sum("amount").over(so_far).cast("double").alias("open_amount"),
         )
     )
 
 
-def _states(order_changes: DataFrame, *keep: str) -> DataFrame:
-    state = "IF(op = 'd', 'deleted', status) AS state"
-    return applicable(order_changes, ORDERS).selectExpr("id", *POSITION, state, *keep)
+def _states(order_changes: DataFrame, *keep: Column | str) -> DataFrame:
+    state = F.when(is_delete(), "deleted").otherwise(F.col("status"))
+    return applicable(order_changes, ORDERS).select("id", *POSITION, state.alias("state"), *keep)

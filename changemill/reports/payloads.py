@@ -2,12 +2,13 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from changemill.functions.columns import all_present, first_match, is_delete, per_table, sum_or_zero
 from changemill.functions.money import money
-from changemill.functions.sql import all_present, case, named, one_of, text_array
-from changemill.operators.changes import is_sound
-from changemill.operators.ordered import commit_order, with_previous
+from changemill.operators.changes import change_keys, is_sound
+from changemill.operators.ordered import CROWDED_ROWS, commit_order, with_previous
 from changemill.operators.payload import typed_field, with_object
 from changemill.operators.state import earliest_per_key
 from changemill.spec import CHANGE_HEADER, POSITION, TableSpec, ddl, shared_keys, stacked_fields
@@ -15,59 +16,69 @@ from changemill.spec import CHANGE_HEADER, POSITION, TableSpec, ddl, shared_keys
 # Fields that the source touches on every write, and that therefore say nothing about a change.
 BOOKKEEPING = ("updated_at",)
 
+# Keys are hidden in JSON, so the search for crowded ones decodes only one row in this many.
+_PROBE_STRIDE = 1_000
+
 
 def schema_drift(bronze: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """Per table and field of the after images, declared or not: how often, with which JSON types, and when."""
-    # An entry without a name stands for the row itself. Of a name that an object repeats, the last counts.
-    entries = """array_append(
-        IF(size(array_distinct(map_keys(fields))) = size(fields), map_entries(fields),
-           filter(map_entries(fields), (e, i) -> NOT array_contains(slice(map_keys(fields), i + 2, size(fields)), e.key))),
-        NULL)"""
-    is_number = "kind IN ('BIGINT', 'DOUBLE') OR startswith(kind, 'DECIMAL')"
-    declared = case("source_table", {spec.name: one_of("field_name", spec.fields) for spec in specs})
+    field = ["source_table", "field_name"]
+    kind, present = F.col("kind"), F.col("present")
+    kinds = {
+        "null_values": kind == "VOID",
+        "number_values": kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"),
+        "string_values": kind == "STRING",
+        "other_values": kind.isin("BOOLEAN", "ARRAY", "OBJECT"),
+    }
+    declared = per_table({spec.name: F.col("field_name").isin(*spec.fields) for spec in specs})
+    # An entry without a name stands for the row itself, so the same pass counts each table's rows.
+    entries = F.array_append(_last_entries(F.col("fields")), F.lit(None))
+    all_rows = F.max(present).over(Window.partitionBy("source_table"))
     return (
         with_object(bronze.where(is_sound(specs)), "fields", "after_json", "map<string, variant>")
-        .where("fields IS NOT NULL")
-        .selectExpr("source_table", "ts_ms", f"inline({entries}) AS (field_name, value)")
-        .groupBy("source_table", "field_name", *named(kind="substring_index(schema_of_variant(value), '<', 1)"))
-        .agg(*named(rows="count(*)", first_ts_ms="min(ts_ms)", last_ts_ms="max(ts_ms)"))
-        .groupBy("source_table", "field_name")
+        .select("source_table", "ts_ms", F.inline(entries).alias("field_name", "value"))
+        .groupBy(*field, F.substring_index(F.schema_of_variant("value"), "<", 1).alias("kind"))
+        .agg(F.count("*").alias("present"), F.min("ts_ms").alias("first_ts_ms"), F.max("ts_ms").alias("last_ts_ms"))
+        .groupBy(*field)
         .agg(
-            *named(
-                present="sum(rows)",
-                null_values="sum(IF(kind = 'VOID', rows, 0))",
-                number_values=f"sum(IF({is_number}, rows, 0))",
-                string_values="sum(IF(kind = 'STRING', rows, 0))",
-                first_ts_ms="min(first_ts_ms)",
-                last_ts_ms="max(last_ts_ms)",
-            )
-        )
-        .selectExpr(
-            "source_table",
-            "field_name",
-            f"{declared} AS declared",
-            "present",
-            "max(present) OVER (PARTITION BY source_table) - present AS absent",
-            "null_values",
-            "number_values",
-            "string_values",
-            "present - null_values - number_values - string_values AS other_values",
-            "first_ts_ms",
-            "last_ts_ms",
+            F.sum(present).alias("present"),
+            *(sum_or_zero(F.when(is_kind, present)).alias(name) for name, is_kind in kinds.items()),
+            F.min("first_ts_ms").alias("first_ts_ms"),
+            F.max("last_ts_ms").alias("last_ts_ms"),
         )
+        .withColumns({"declared": declared, "absent": all_rows - present})
         .where("field_name IS NOT NULL")
+        .select(*field, "declared", "present", "absent", *kinds, "first_ts_ms", "last_ts_ms")
     )
 
 
+def _last_entries(fields: Column) -> Column:
+    """The entries of a decoded JSON object. Of a name that it repeats, the last counts."""
+    names, entries = F.map_keys(fields), F.map_entries(fields)
+    is_last = F.filter(entries, lambda entry, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), entry["key"]))
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(is_last)
+
+
 def field_edits(bronze: DataFrame, specs: Sequence[TableSpec], ignore: Collection[str] = BOOKKEEPING) -> DataFrame:
     """An audit trail: one row per update and field that it changed, with the old and the new value as text."""
-    change = ["source_table", *shared_keys(specs), *POSITION]
+    fields = _compared_fields(specs, ignore)
+    is_field = {name: F.col("field_name") == name for name in fields}
+
+    def as_text(image: str) -> Column:
+        values = {name: F.col(f"{image}.{name}") for name in fields}
+        return first_match(
+            (is_field[name], (money(value) if fields[name] == "double" else value).cast("string"))
+            for name, value in values.items()
+        )
+
+    edited = F.array_remove(F.split(_differing("old", "new", specs, ignore), ","), "")
     return (
         _both_images(bronze.where("op = 'u'"), specs, ignore)
-        .where("old <> new")
-        .selectExpr(*change, f"inline(arrays_zip({_names(specs, ignore)}, old, new)) AS (field_name, old_value, new_value)")
-        .where("NOT old_value <=> new_value")
-        .dropDuplicates([*change, "field_name"])
+        .where("old IS NOT NULL AND new IS NOT NULL")
+        .withColumn("field_name", F.explode(edited))
+        .withColumns({"old_value": as_text("old"), "new_value": as_text("new")})
+        .select("source_table", *shared_keys(specs), *POSITION, "field_name", "old_value", "new_value")
+        .distinct()
     )
 
 
@@ -77,45 +88,41 @@ def broken_chains(bronze: DataFrame, specs: Sequence[TableSpec], ignore: Collect
     A change that was sent again under a later time counts at its first.
     """
     row = ["source_table", *shared_keys(specs)]
-    changes = earliest_per_key(_both_images(bronze, specs, ignore), [*row, "lsn"], ["ts_ms"])
-    differing = f"array_join(filter({_names(specs, ignore)}, (name, i) -> NOT old[i] <=> left_behind[i]), ',')"
+    probe = change_keys(bronze.sample(fraction=1 / _PROBE_STRIDE, seed=0), specs)
+    ordering = commit_order(probe, row, limit=CROWDED_ROWS // _PROBE_STRIDE)
+    changes = earliest_per_key(ordering.gather(_both_images(bronze, specs, ignore)), [*row, "lsn"], ["ts_ms"])
+    differing = _differing("old", "left_behind", specs, ignore)
     return (
-        with_previous(changes, commit_order(row), previous_op="op", previous_lsn="lsn", left_behind="new")
+        with_previous(changes, ordering, previous_op="op", previous_lsn="lsn", left_behind="new")
         .where("op IN ('u', 'd') AND old IS NOT NULL AND previous_op <> 'd' AND NOT old <=> left_behind")
-        .select(*row, "lsn", "op", "ts_ms", "previous_lsn", *named(differing=differing))
+        .select(*row, "lsn", "op", "ts_ms", "previous_lsn", differing.alias("differing"))
         .where("differing <> ''")
     )
 
 
-def _compared(spec: TableSpec, ignore: Collection[str]) -> list[str]:
-    return [name for name in spec.fields if name not in ignore]
+def _compared_fields(specs: Sequence[TableSpec], ignore: Collection[str]) -> dict[str, str]:
+    return {name: kind for name, kind in stacked_fields(specs).items() if name not in ignore}
 
 
-def _names(specs: Sequence[TableSpec], ignore: Collection[str]) -> str:
-    return case("source_table", {spec.name: text_array(_compared(spec, ignore)) for spec in specs})
+def _differing(left: str, right: str, specs: Sequence[TableSpec], ignore: Collection[str]) -> Column:
+    """The names of the fields of the row's table in which two images differ, joined by commas."""
+    names = {
+        name: F.when(F.expr(f"NOT {left}.{name} <=> {right}.{name}"), name) for name in _compared_fields(specs, ignore)
+    }
+    return per_table(
+        {spec.name: F.concat_ws(",", *(names[name] for name in spec.fields if name in names)) for spec in specs}
+    )
 
 
 def _both_images(bronze: DataFrame, specs: Sequence[TableSpec], ignore: Collection[str]) -> DataFrame:
-    """Sound, keyed changes with their images as the arrays ``old`` and ``new``; null without a JSON object.
-
-    Equal typed values have equal text there, so all tables can be compared in one pass.
-    """
-    fields, keys = stacked_fields(specs), shared_keys(specs)
-
-    def as_text(side: str, name: str) -> str:
-        value = typed_field(side, f"{side}_json", name, fields[name])
-        return f"string({money(value) if fields[name] == 'double' else value})"
-
-    def image(side: str) -> str:
-        arrays = {x.name: f"array({', '.join(as_text(side, name) for name in _compared(x, ignore))})" for x in specs}
-        return f"IF({side} IS NULL, NULL, {case('source_table', arrays)})"
-
-    rows = bronze.where(is_sound(specs))
-    for side in ("before", "after"):
-        rows = with_object(rows, side, f"{side}_json", f"struct<{ddl(fields)}>")
-    return rows.selectExpr(
-        "source_table",
-        *(f"IF(op = 'd', before.{key}, after.{key}) AS {key}" for key in keys),
-        *CHANGE_HEADER,
-        f"inline(array(struct({image('before')} AS old, {image('after')} AS new)))",
-    ).where(all_present(keys))
+    """Sound, keyed changes with their images as the structs ``old`` and ``new``; null without a JSON object."""
+    fields, keys = _compared_fields(specs, ignore), shared_keys(specs)
+    rows, images = bronze.where(is_sound(specs)), []
+    for image, text in (("old", "before_json"), ("new", "after_json")):
+        rows = with_object(rows, f"_{image}", text, f"struct<{ddl(fields)}>")
+        typed = F.struct(*(typed_field(f"_{image}", text, name, kind).alias(name) for name, kind in fields.items()))
+        images.append(F.when(F.isnotnull(f"_{image}"), typed).alias(image))
+    key = [F.when(is_delete(), F.col("_old")[name]).otherwise(F.col("_new")[name]).alias(name) for name in keys]
+    # As in `with_object`, the generator keeps later filters from building the images a second time.
+    both = F.inline(F.array(F.struct(*images)))
+    return rows.select("source_table", *key, *CHANGE_HEADER, both).where(all_present(keys))

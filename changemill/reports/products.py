@@ -3,18 +3,18 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from changemill.functions.columns import is_delete
 from changemill.functions.money import money
-from changemill.functions.sql import named, struct
 from changemill.operators.baskets import basket_pagerank, frequent_pairs, memberships, partner_counts
 from changemill.operators.history import VERSION_FIELDS, as_dimension, version_spans
 from changemill.operators.joins import lookup
-from changemill.operators.ordered import commit_order, with_running
+from changemill.operators.ordered import commit_order, running_max, running_sum, with_running
 from changemill.operators.quality import applicable
 from changemill.operators.state import earliest_per_key
 from changemill.operators.temporal import with_last_change
 from changemill.shop import ORDER_ITEMS, PRODUCTS
-from changemill.sources.scratch import materialize
 from changemill.spec import POSITION
 
 PRICED_PRODUCTS = replace(PRODUCTS, tracked=("price", "category"))
@@ -22,12 +22,18 @@ PRICED_PRODUCTS = replace(PRODUCTS, tracked=("price", "category"))
 
 def price_history(product_changes: DataFrame) -> DataFrame:
     """Each product's numbered versions of price and category, with the price before."""
-    changes = applicable(product_changes, PRICED_PRODUCTS).distinct()
-    spans = materialize(version_spans(changes, PRICED_PRODUCTS), "prices")
-    last_price = ("max", struct([*POSITION, "price"]))
-    numbered = with_running(spans, commit_order(PRICED_PRODUCTS.keys), earlier=("sum", "1"), previous=last_price)
-    return as_dimension(numbered, PRICED_PRODUCTS, "earlier + 1 AS version_no", "previous.price AS previous_price").select(
-        "id", "version_no", "name", "category", "price", "previous_price", *VERSION_FIELDS
+    ordering = commit_order(product_changes, PRODUCTS.keys)
+    spans = version_spans(applicable(product_changes, PRODUCTS), PRICED_PRODUCTS, ordering)
+    last_price = running_max(F.struct(*POSITION, "price"))
+    counted = with_running(spans, ordering, earlier=running_sum(F.lit(1)), previous=last_price)
+    return as_dimension(counted, PRODUCTS, "earlier", "previous").select(
+        "id",
+        (F.col("earlier") + 1).alias("version_no"),
+        "name",
+        "category",
+        "price",
+        F.col("previous.price").alias("previous_price"),
+        *VERSION_FIELDS,
     )
 
 
@@ -36,17 +42,19 @@ def prices_at_sale(item_changes: DataFrame, product_changes: DataFrame) -> DataF
     created = applicable(item_changes, ORDER_ITEMS).where("op = 'c'")
     lines = earliest_per_key(created.select("id", *POSITION, "product_id", "quantity", "unit_price"), ["id"])
     prices = applicable(product_changes, PRODUCTS).select(
-        *POSITION, *named(product_id="id", price="IF(op = 'd', NULL, price)")
+        F.col("id").alias("product_id"), *POSITION, F.when(~is_delete(), F.col("price")).alias("price")
     )
-    return with_last_change(lines, prices, ["product_id"], "listed", ["price"]).selectExpr(
-        "id AS item_id",
+    ordering = commit_order(created.select("product_id").union(prices.select("product_id")), ["product_id"])
+    list_price = F.col("listed.price")
+    return with_last_change(lines, prices, ordering, "listed", ["price"]).select(
+        F.col("id").alias("item_id"),
         "product_id",
         "ts_ms",
         "quantity",
         "unit_price",
-        "listed.price AS list_price",
-        "IF(listed.price IS NULL, NULL, listed.ts_ms) AS priced_ts_ms",
-        f"double(quantity * ({money('listed.price')} - {money('unit_price')})) AS discount",
+        list_price.alias("list_price"),
+        F.when(list_price.isNotNull(), F.col("listed.ts_ms")).alias("priced_ts_ms"),
+        (F.col("quantity") * (money(list_price) - money("unit_price"))).cast("double").alias("discount"),
     )
 
 
@@ -57,11 +65,10 @@ def bought_together(items: DataFrame) -> DataFrame:
     pairs = frequent_pairs(members).toDF("product_a", "product_b", "together")
     for side in "ab":
         pairs = lookup(pairs, support.toDF(f"product_{side}", f"baskets_{side}"), [f"product_{side}"], "inner")
-    all_baskets = members.selectExpr("count(DISTINCT basket)").scalar()
-    return pairs.withColumn("all_baskets", all_baskets).selectExpr(
-        *pairs.columns,
-        "together / baskets_a AS confidence",
-        "double(together) * all_baskets / (double(baskets_a) * baskets_b) AS lift",
+    all_baskets = members.agg(F.count_distinct("basket")).scalar()
+    together, with_a = F.col("together").cast("double"), F.col("baskets_a").cast("double")
+    return pairs.withColumns(
+        {"confidence": together / with_a, "lift": together * all_baskets / (with_a * F.col("baskets_b"))}
     )
 
 

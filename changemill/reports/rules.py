@@ -3,55 +3,65 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from changemill.functions.columns import per_table, position, sum_or_zero
 from changemill.functions.dates import utc_date
-from changemill.functions.sql import literal, named, struct, text_array
 from changemill.operators.changes import keyed_changes
-from changemill.operators.joins import lookup
-from changemill.operators.quality import failures, stacked_failures
-from changemill.sources.scratch import materialize
+from changemill.operators.joins import lookup, stack
+from changemill.operators.quality import broken_rules, stacked_broken_rules
 from changemill.spec import POSITION, TableSpec, shared_keys
 
 
-def daily_rule_failures(changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """Per day and rule of one table: the changes checked, those that broke it, and those that broke only it."""
-    broken = "array_contains(broken, rule_name)"
+def daily_rule_failures(changes: Sequence[DataFrame], specs: Sequence[TableSpec]) -> DataFrame:
+    """Per table, day and rule: the changes checked, those that broke it, and those that broke only it."""
+    checked = stack(
+        rows.where("NOT op <=> 'd'").select(
+            F.lit(spec.name).alias("source_table"), "ts_ms", broken_rules(spec).alias("broken")
+        )
+        for rows, spec in zip(changes, specs, strict=True)
+    )
+    rules_of_table = per_table({spec.name: F.lit(list(spec.rules)).cast("array<string>") for spec in specs})
+    rule, count = F.col("rule_name"), F.col("count")
     return (
-        changes.where("NOT op <=> 'd'")
-        .groupBy(*named(change_date=utc_date("ts_ms"), broken=failures(spec)))
-        .agg(*named(changes="count(*)"))
-        .selectExpr("*", f"explode(CAST({text_array(spec.rules)} AS array<string>)) AS rule_name")
-        .groupBy(*named(source_table=literal(spec.name)), "change_date", "rule_name")
+        checked.groupBy("source_table", utc_date("ts_ms").alias("change_date"), "broken")
+        .count()
+        .withColumn("rule_name", F.explode(rules_of_table))
+        .groupBy("source_table", "change_date", "rule_name")
         .agg(
-            *named(
-                checked="sum(changes)",
-                failed=f"sum(IF({broken}, changes, 0))",
-                failed_alone=f"sum(IF({broken} AND size(broken) = 1, changes, 0))",
-            )
+            F.sum(count).alias("checked"),
+            sum_or_zero(F.when(F.find_in_set(rule, "broken") > 0, count)).alias("failed"),
+            sum_or_zero(F.when(F.col("broken") == rule, count)).alias("failed_alone"),
         )
-        .selectExpr("*", "100 * failed / checked AS failed_pct")
+        .withColumn("failed_pct", 100 * F.col("failed") / F.col("checked"))
     )
 
 
 def stale_keys(bronze: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
-    """The rows whose newest change was quarantined, so that silver shows an older state or none."""
+    """The rows whose newest change was quarantined, so that silver shows an older state or none.
+
+    One aggregation leaves each row's last valid change and its distinct rejected ones. Both sides of the
+    join read that same shuffle, so the log is decoded once.
+    """
     row = ["source_table", *shared_keys(specs)]
-    broken = f"array_join({stacked_failures(specs)}, ',')"
-    changes = materialize(
-        keyed_changes(bronze, specs).select(*row, "op", *POSITION, *named(dq_failures=broken)), "verdicts"
-    ).select("*", *named(at=struct(POSITION)))
-    last_valid = changes.where("dq_failures = ''").groupBy(*row).agg(*named(valid="max(struct(at, op))"))
+    changes = (
+        keyed_changes(bronze, specs)
+        .withColumn("dq_failures", stacked_broken_rules(specs))
+        .groupBy(*row, F.when(F.col("dq_failures") != "", position()).alias("rejected_at"))
+        .agg(F.max(F.struct(*POSITION, "op", "dq_failures")).alias("change"))
+    )
+    last_valid = changes.where("change.dq_failures = ''").select(*row, F.col("change").alias("valid"))
     return (
-        lookup(changes.where("dq_failures <> ''").select(*row, "at", "dq_failures").distinct(), last_valid, row)
-        .where("valid IS NULL OR at > valid.at")
+        lookup(changes.where("change.dq_failures <> ''"), last_valid, row)
+        .where("valid IS NULL OR change > valid")
         .groupBy(*row, "valid")
-        .agg(*named(last="max(struct(at, dq_failures))", rejected_since="count(*)"))
-        .selectExpr(
+        .agg(F.max("change").alias("last"), F.count("*").alias("rejected_since"))
+        .select(
             *row,
-            "last.at.ts_ms AS last_ts_ms",
+            F.col("last.ts_ms").alias("last_ts_ms"),
             "last.dq_failures",
-            "valid.at.ts_ms AS valid_ts_ms",
+            F.col("valid.ts_ms").alias("valid_ts_ms"),
             "rejected_since",
-            "IF(valid.op <> 'd', 'stale', 'missing') AS effect",
+            F.when(F.col("valid.op") != "d", "stale").otherwise("missing").alias("effect"),
         )
     )

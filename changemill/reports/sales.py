@@ -1,10 +1,10 @@
 """Sales facts and their summaries, from the silver tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from changemill.functions.dates import instant, written_date
-from changemill.functions.money import line_amount, money
-from changemill.functions.sql import named
+from changemill.functions.money import line_amount, money, total
 from changemill.operators.joins import lookup
 from changemill.operators.temporal import with_version_in_force
 
@@ -12,7 +12,10 @@ from changemill.operators.temporal import with_version_in_force
 def kept_orders(orders: DataFrame) -> DataFrame:
     """The orders that were not cancelled: ``order_id``, ``customer_id``, ``order_date`` and exact ``amount``."""
     return orders.where("status <> 'cancelled'").select(
-        *named(order_id="id", order_date=written_date("created_at"), amount=money("total_amount")), "customer_id"
+        F.col("id").alias("order_id"),
+        "customer_id",
+        written_date("created_at").alias("order_date"),
+        money("total_amount").alias("amount"),
     )
 
 
@@ -33,25 +36,27 @@ def sold_lines(orders: DataFrame, items: DataFrame, products: DataFrame) -> Data
 def line_facts(customers: DataFrame, products: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Every order line with its order, its category and the customer version in force when it was ordered."""
     dated = orders.select(
+        F.col("id").alias("order_id"),
         "customer_id",
         "status",
-        *named(order_id="id", order_date=written_date("created_at"), ordered_at=instant("created_at")),
+        written_date("created_at").alias("order_date"),
+        instant("created_at").alias("ordered_at"),
     )
     dimension = customers.withColumnRenamed("id", "customer_id")
     profiled = with_version_in_force(dated, dimension, ["customer_id"], "ordered_at", ["tier", "city"])
-    return lookup(lookup(items, _categories(products), ["product_id"]), profiled, ["order_id"]).selectExpr(
-        "id AS item_id",
+    return lookup(lookup(items, _categories(products), ["product_id"]), profiled, ["order_id"]).select(
+        F.col("id").alias("item_id"),
         "order_id",
         "product_id",
         "quantity",
-        f"double({line_amount()}) AS line_amount",
+        line_amount().cast("double").alias("line_amount"),
         "customer_id",
         "status",
         "order_date",
         "category",
         "version.tier",
         "version.city",
-        "version.effective_from AS version_from",
+        F.col("version.effective_from").alias("version_from"),
     )
 
 
@@ -62,24 +67,25 @@ def sales_rollup(orders: DataFrame, items: DataFrame, products: DataFrame) -> Da
     aggregates would triple the rows of every level instead.
     """
     levels = ["order_month", "category", "product_id"]
-    cell = ["depth", *levels]
-    sums = {"units": "sum(units)", "amount": "sum(amount)"}
+    per_buyer = [["customer_id", *levels[:depth]] for depth in range(len(levels) + 1)]
+    depth = len(levels) - F.bit_count(F.grouping_id())
     return (
         sold_lines(kept_orders(orders), items, products)
-        .selectExpr("*", "trunc(order_date, 'month') AS order_month", f"{line_amount()} AS amount")
-        .selectExpr("*", f"explode(sequence(0, {len(levels)})) AS depth")
-        .selectExpr(
-            "depth",
-            *(f"IF(depth > {place}, {name}, NULL) AS {name}" for place, name in enumerate(levels)),
-            "customer_id",
-            "order_id",
-            "quantity AS units",
-            "amount",
+        .withColumns({"order_month": F.trunc("order_date", "month"), "amount": line_amount()})
+        .groupingSets(per_buyer, *per_buyer[-1])
+        .agg(
+            depth.alias("depth"),
+            F.sum("quantity").alias("units"),
+            F.sum("amount").alias("amount"),
+            F.count_distinct("order_id").alias("orders"),
+        )
+        .groupBy("depth", *levels)
+        .agg(
+            F.sum("units").alias("units"),
+            total("amount").alias("revenue"),
+            F.sum("orders").alias("orders"),
+            F.count("customer_id").alias("buyers"),
         )
-        .groupBy(*cell, "customer_id")
-        .agg(*named(**sums, orders="count(DISTINCT order_id)"))
-        .groupBy(*cell)
-        .agg(*named(units="sum(units)", revenue="double(sum(amount))", orders="sum(orders)", buyers="count(customer_id)"))
     )
 
 
@@ -88,27 +94,26 @@ def cohorts(orders: DataFrame) -> DataFrame:
 
     Orders are summed per customer and month first, so no window sees more than one row per month.
     """
-    months_since = "(year(month) - year(cohort_month)) * 12 + month(month) - month(cohort_month)"
-    in_cohort = "OVER (PARTITION BY cohort_month ORDER BY month_index)"
+    so_far = Window.partitionBy("cohort_month").orderBy("month_index")
+    cohort_size = F.first("active_customers").over(so_far)
     return (
         dated_orders(orders)
-        .groupBy("customer_id", *named(month="trunc(order_date, 'month')"))
-        .agg(*named(amount="sum(amount)"))
-        .selectExpr("*", "min(month) OVER (PARTITION BY customer_id) AS cohort_month")
-        .groupBy("cohort_month", *named(month_index=months_since))
-        .agg(*named(active_customers="count(*)", amount="sum(amount)"))
-        .selectExpr("*", f"first(active_customers) {in_cohort} AS cohort_size", f"sum(amount) {in_cohort} AS so_far")
-        .selectExpr(
+        .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
+        .agg(F.sum("amount").alias("amount"))
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("month_index"))
+        .agg(F.count("*").alias("active_customers"), F.sum("amount").alias("amount"))
+        .select(
             "cohort_month",
             "month_index",
-            "cohort_size",
+            cohort_size.alias("cohort_size"),
             "active_customers",
-            "active_customers / cohort_size AS retention",
-            "double(amount) AS revenue",
-            "double(so_far) / cohort_size AS value_per_customer",
+            (F.col("active_customers") / cohort_size).alias("retention"),
+            F.col("amount").cast("double").alias("revenue"),
+            (F.sum("amount").over(so_far).cast("double") / cohort_size).alias("value_per_customer"),
         )
     )
 
 
 def _categories(products: DataFrame) -> DataFrame:
-    return products.selectExpr("id AS product_id", "category")
+    return products.select(F.col("id").alias("product_id"), "category")

@@ -1,76 +1,98 @@
 """The health of the streams, from their metrics table."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
 
-from changemill.functions.sql import named
-from changemill.operators.ordered import time_order, with_running
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from changemill.functions.columns import quotient, sum_or_zero
+from changemill.functions.dates import MINUTE_MS
+from changemill.operators.ordered import Ordering, if_crowded, running_sum, with_running
 from changemill.operators.ranking import values_at
 
 TRIGGER_INTERVAL_MS = 10_000
 
-_IS_PROGRESS = "log_event = 'query_progress'"
+
+def stream_totals(progress: DataFrame) -> DataFrame:
+    """Per stream name: its rows, its starts and ends, its batches and the time that they took."""
+    return progress.groupBy("query_name").agg(
+        sum_or_zero("input_rows").alias("input_rows"),
+        F.count_if(_is("query_started")).alias("starts"),
+        F.count_if(_is("query_terminated")).alias("terminations"),
+        F.count("error_text").alias("failures"),
+        F.count("batch_id").alias("batches"),
+        sum_or_zero("trigger_ms").alias("trigger_ms"),
+        sum_or_zero("add_batch_ms").alias("add_batch_ms"),
+    )
 
 
 def stream_health(progress: DataFrame, interval_ms: int = TRIGGER_INTERVAL_MS) -> DataFrame:
     """Per stream: starts, failures, volume, exact percentiles of batch time, and batches that overran."""
-    events = progress.distinct().selectExpr("*", f"{_IS_PROGRESS} AND batch_id IS NOT NULL AS is_attempt")
+    events = progress.distinct()
+    is_attempt = _is("query_progress") & F.isnotnull("batch_id")
     counts = events.groupBy("query_id").agg(
-        *named(
-            query_name="min(query_name)",
-            starts="count_if(log_event = 'query_started')",
-            failures="count_if(log_event = 'query_terminated' AND error_text IS NOT NULL)",
-            attempts="count_if(is_attempt)",
-            batches="count(DISTINCT IF(is_attempt, batch_id, NULL))",
-            input_rows="nvl(sum(IF(is_attempt, input_rows, 0)), 0)",
-            overruns=f"count_if(is_attempt AND trigger_ms > {interval_ms})",
-        )
+        F.min("query_name").alias("query_name"),
+        F.count_if(_is("query_started")).alias("starts"),
+        F.count_if(_is("query_terminated") & F.isnotnull("error_text")).alias("failures"),
+        F.count_if(is_attempt).alias("attempts"),
+        F.count_distinct(F.when(is_attempt, F.col("batch_id"))).alias("batches"),
+        sum_or_zero(F.when(is_attempt, F.col("input_rows"))).alias("input_rows"),
+        F.count_if(is_attempt & (F.col("trigger_ms") > interval_ms)).alias("overruns"),
     )
-    positions = {f"p{percent}_trigger_ms": f"(n * {percent} + 99) div 100" for percent in (50, 95)}
-    percentiles = values_at(events.where("is_attempt"), ["query_id"], "trigger_ms", **positions)
-    return counts.join(percentiles, "query_id", "left").select(*counts.columns[:-1], *positions, "overruns")
+    places = {"p50_trigger_ms": _nearest_rank(50), "p95_trigger_ms": _nearest_rank(95)}
+    percentiles = values_at(events.where(is_attempt), ["query_id"], "trigger_ms", **places)
+    return counts.join(percentiles, "query_id", "left").select(*counts.columns[:-1], *places, "overruns")
 
 
 def slow_spells(progress: DataFrame, interval_ms: int = TRIGGER_INTERVAL_MS, min_attempts: int = 3) -> DataFrame:
-    """Runs of consecutive batches that each took longer than the trigger interval, and the time they lost."""
-    attempts = (
-        progress.where(f"{_IS_PROGRESS} AND trigger_ms IS NOT NULL")
-        .groupBy("query_id", "logged_at")
-        .agg(*named(trigger_ms="max(trigger_ms)"))
-    )
-    timely_so_far = ("sum", f"int(trigger_ms <= {interval_ms})")
+    """Runs of consecutive batches that each took longer than the trigger interval, and the time they lost.
+
+    The slow batches of one spell have the same number of timely ones before them.
+    """
+    timed = progress.where(_is("query_progress") & F.isnotnull("trigger_ms"))
+    minute = quotient(F.unix_millis("logged_at"), MINUTE_MS)
+    in_time = Ordering(["query_id"], ["logged_at"], if_crowded(timed, ["query_id"], minute))
+    attempts = in_time.gather(timed).groupBy("query_id", "logged_at").agg(F.max("trigger_ms").alias("trigger_ms"))
+    overrun_ms = F.col("trigger_ms") - interval_ms
     return (
-        with_running(attempts, time_order(["query_id"], "logged_at"), spell=timely_so_far)
-        .where(f"trigger_ms > {interval_ms}")
-        .groupBy("query_id", "spell")
+        with_running(attempts, in_time, timely_before=running_sum((overrun_ms <= 0).cast("int")))
+        .where(overrun_ms > 0)
+        .groupBy("query_id", "timely_before")
         .agg(
-            *named(
-                first_logged_at="min(logged_at)",
-                last_logged_at="max(logged_at)",
-                attempts="count(*)",
-                worst_trigger_ms="max(trigger_ms)",
-                behind_ms=f"sum(trigger_ms - {interval_ms})",
-            )
+            F.min("logged_at").alias("first_logged_at"),
+            F.max("logged_at").alias("last_logged_at"),
+            F.count("*").alias("attempts"),
+            F.max("trigger_ms").alias("worst_trigger_ms"),
+            F.sum(overrun_ms).alias("behind_ms"),
         )
-        .where(f"attempts >= {min_attempts}")
-        .drop("spell")
+        .where(F.col("attempts") >= min_attempts)
+        .drop("timely_before")
     )
 
 
 def batch_costs(progress: DataFrame, interval_ms: int = TRIGGER_INTERVAL_MS) -> DataFrame:
     """Per stream, the least-squares line of batch time on batch size, and the size that fills the interval."""
-    fitting_size = f"IF(fixed_ms < {interval_ms} AND ms_per_row > 0, ({interval_ms} - fixed_ms) / ms_per_row, NULL)"
+    line = ("trigger_ms", "input_rows")
+    spare_ms, ms_per_row = interval_ms - F.col("fixed_ms"), F.col("ms_per_row")
     return (
-        progress.where(f"{_IS_PROGRESS} AND input_rows IS NOT NULL AND trigger_ms IS NOT NULL")
+        progress.where(_is("query_progress"))
+        .dropna(subset=line)
         .distinct()
         .groupBy("query_id")
         .agg(
-            *named(
-                batches="count(*)",
-                fixed_ms="regr_intercept(trigger_ms, input_rows)",
-                ms_per_row="regr_slope(trigger_ms, input_rows)",
-                r_squared="IF(min(trigger_ms) < max(trigger_ms), regr_r2(trigger_ms, input_rows), NULL)",
-            )
+            F.count("*").alias("batches"),
+            F.regr_intercept(*line).alias("fixed_ms"),
+            F.regr_slope(*line).alias("ms_per_row"),
+            F.when(F.min("trigger_ms") < F.max("trigger_ms"), F.regr_r2(*line)).alias("r_squared"),
         )
         .where("ms_per_row IS NOT NULL")
-        .selectExpr("*", f"{fitting_size} AS rows_per_trigger")
+        .withColumn("rows_per_trigger", F.when((spare_ms > 0) & (ms_per_row > 0), spare_ms / ms_per_row))
     )
+
+
+def _is(event: str) -> Column:
+    return F.col("log_event") == event
+
+
+def _nearest_rank(percent: int) -> Callable[[Column], Column]:
+    return lambda count: quotient(count * percent + 99, 100)

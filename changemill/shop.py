@@ -1,6 +1,5 @@
 """The four source tables of the web shop: fields, quality rules and tracked attributes."""
 
-from changemill.functions.sql import one_of
 from changemill.spec import TableSpec
 
 # The statuses that an order can have, in the order of its life. The first three still need work.
@@ -60,7 +59,7 @@ ORDERS = TableSpec(
         "id_not_null": "id IS NOT NULL",
         "customer_fk_present": "customer_id IS NOT NULL",
         "amount_non_negative": "total_amount >= 0",
-        "status_known": one_of("status", ORDER_STATUSES),
+        "status_known": f"status IN {ORDER_STATUSES}",
     },
 )
 

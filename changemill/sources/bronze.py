@@ -4,21 +4,21 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import replace
 from itertools import accumulate
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from changemill.functions.sql import named
 from changemill.operators.envelope import RECORD_FIELDS
-from changemill.operators.joins import stack
+from changemill.operators.joins import lookup, stack
 from changemill.settings import StreamSettings
 from changemill.sources.files import Folder
-from changemill.sources.versioned import ConcurrentChange, Layer, Version, VersionedTable
+from changemill.sources.versioned import ConcurrentChange, Version, VersionedTable
 from changemill.spec import ddl
 
 BRONZE_FIELDS = {
@@ -34,12 +34,17 @@ BRONZE_FIELDS = {
 PARTITION_COLUMNS = ("source_table", "ingest_date")
 TARGET_FILE_BYTES = 128 << 20
 
+_FOLDER_FIELDS = {name: BRONZE_FIELDS[name] for name in PARTITION_COLUMNS}
 _STORED_FIELDS = {
     **{name: kind for name, kind in BRONZE_FIELDS.items() if name not in PARTITION_COLUMNS},
     "unfiled_table": "string",
-    **{name: BRONZE_FIELDS[name] for name in PARTITION_COLUMNS},
+    **_FOLDER_FIELDS,
 }
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_SCHEMAS = {
+    "parquet": ddl(_STORED_FIELDS),
+    "binaryFile": f"path string, modificationTime timestamp, length bigint, content binary, {ddl(_FOLDER_FIELDS)}",
+}
+_SAFE_IN_A_PATH = r"\A[A-Za-z0-9][\w.-]{0,63}\z"
 
 
 class BronzeLog:
@@ -52,19 +57,17 @@ class BronzeLog:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._compactions = _Compactions(spark, f"{path}/_compacted")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the log by bronze rows."""
-        _filed(rows).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            self.path, partitionBy=list(PARTITION_COLUMNS)
-        )
+        writer = _filed(rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*PARTITION_COLUMNS).parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add bronze rows in a batch."""
         if Folder(self.spark, self.path).exists("_spark_metadata"):
             raise ValueError(f"{self.path} is written by a stream, so readers would ignore appended files")
-        _filed(rows).write.mode("append").parquet(self.path, partitionBy=list(PARTITION_COLUMNS))
+        _filed(rows).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(self.path)
 
     def sink(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream of bronze rows. Readers see the files of committed batches only."""
@@ -72,21 +75,23 @@ class BronzeLog:
 
     def read(self, verbatim: bool = False) -> DataFrame:
         """The log. ``verbatim`` restores unsafe table names, at the price of pruning by table."""
-        rows = self._open("parquet", self._compactions.head())
+        if not Folder(self.spark, self.path).exists():
+            raise FileNotFoundError(f"there is no bronze log at {self.path}")
+        rows = self._live("parquet", self._compactions.head())
         if verbatim:
-            rows = rows.withColumn("source_table", F.expr("coalesce(source_table, unfiled_table)"))
-        return rows.selectExpr(*BRONZE_FIELDS)
+            rows = rows.withColumn("source_table", F.coalesce("source_table", "unfiled_table"))
+        return rows.select(*BRONZE_FIELDS)
 
     def stream(self, settings: StreamSettings) -> DataFrame:
         """The log as it grows. It may be empty or missing at the start; compaction doesn't disturb it."""
         Folder(self.spark, self.path).create()
-        reader = self.spark.readStream.schema(ddl(_STORED_FIELDS))
+        reader = self.spark.readStream.schema(_SCHEMAS["parquet"])
         rows = reader.option("maxFilesPerTrigger", settings.max_files_per_trigger).parquet(self.path)
-        return rows.selectExpr(*BRONZE_FIELDS)
+        return rows.select(*BRONZE_FIELDS)
 
     def files(self) -> DataFrame:
-        """The data files that ``read`` opens: the partition columns, ``folder``, ``path`` and ``size``."""
-        return self._files(self._compactions.head())
+        """The data files that ``read`` opens: ``path``, ``length`` and the partition columns."""
+        return self._live("binaryFile", self._compactions.head()).select("path", "length", *PARTITION_COLUMNS)
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> int:
         """Replace each folder's small files by a few of about the target size; return how many were replaced.
@@ -96,117 +101,95 @@ class BronzeLog:
         """
         seen = self._compactions.head()
         folders = (
-            self._files(seen)
-            .where(f"size < {target_bytes * 3 // 4}")
-            .groupBy("folder")
-            .agg(*named(paths="collect_list(path)", outputs=f"ceil(sum(size) / {target_bytes})"))
+            self._live("binaryFile", seen)
+            .where(F.col("length") < 0.75 * target_bytes)
+            .groupBy(*PARTITION_COLUMNS)
+            .agg(F.ceil(F.sum("length") / target_bytes).alias("outputs"), F.collect_list("path").alias("paths"))
             .where("size(paths) > outputs")
-            .collect()
-        )
-        if not folders:
-            return 0
-        paths = [path for folder in folders for path in folder.paths]
-        outputs = [folder.outputs for folder in folders]
-        tasks = pa.table({"folder": [x.folder for x in folders], "outputs": outputs, "end": list(accumulate(outputs))})
-        task = "int(end - 1 - pmod(xxhash64(_metadata.file_name, _metadata.row_index), outputs))"
-        rewritten = (
-            self._rows_of(paths)
-            .withColumn("folder", F.expr(_folder_of("_metadata.file_path")))
-            .join(self.spark.createDataFrame(tasks), "folder")
-            .repartitionById(sum(outputs), F.expr(task))
-            .selectExpr(*_STORED_FIELDS)
+            .toArrow()
         )
-        self._compactions.add(rewritten.write.partitionBy(*PARTITION_COLUMNS), list(map(_file_id, paths)), seen)
-        return len(paths)
+        small = {_file_id(path) for paths in folders["paths"].to_pylist() for path in paths}
+        if small:
+            scattered = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+            parts = self._open("parquet", seen, lambda file_id: file_id in small)
+            rows = stack(part.withColumn("scattered", scattered) for part in parts)
+            self._compactions.add(_one_task_per_output(rows, folders.drop_columns("paths")), small, seen)
+        return len(small)
 
     def replaced_files(self) -> list[str]:
         """The files that compaction has made unnecessary for ``read``, for the storage's clean-up job."""
         version = self._compactions.head()
         replaced = self._compactions.replaced(version)
-        roots = self._roots(version) if replaced else []
-        return [path for root in roots for path in self._list(root) if _file_id(path) in replaced]
-
-    def _files(self, version: Version) -> DataFrame:
-        values = {name: f"regexp_extract(folder, '{name}=([^/]*)')" for name in PARTITION_COLUMNS}
-        return (
-            self._open("binaryFile", version)
-            .selectExpr(f"{_folder_of('path')} AS folder", "path", "length AS size")
-            .selectExpr(
-                f"nullif({values['source_table']}, '{_NULL_FOLDER}') AS source_table",
-                f"try_cast({values['ingest_date']} AS DATE) AS ingest_date",
-                "*",
-            )
-        )
-
-    def _roots(self, version: Version) -> list[str]:
-        return [self.path, *self._compactions.folders(version)]
+        parts = self._open("binaryFile", version, lambda file_id: file_id in replaced) if replaced else []
+        return sorted(unquote(uri) for part in parts for uri in part.inputFiles())
 
-    def _reader(self, source: str) -> DataFrameReader:
-        reader = self.spark.read.format(source)
-        return reader.schema(ddl(_STORED_FIELDS)) if source == "parquet" else reader
+    @property
+    def _compactions(self) -> _Compactions:
+        return _Compactions(self.spark, f"{self.path}/_compacted")
 
-    def _list(self, root: str) -> list[str]:
-        return [unquote(uri) for uri in self._reader("parquet").load(root).inputFiles()]
-
-    def _open(self, source: str, version: Version) -> DataFrame:
+    def _live(self, source: str, version: Version) -> DataFrame:
         """The original and the compacted files, without those that were replaced."""
         replaced = self._compactions.replaced(version)
+        if not replaced:
+            return self.spark.read.load(self.path, source, _SCHEMAS[source])
+        return stack(self._open(source, version, lambda file_id: file_id not in replaced))
+
+    def _open(self, source: str, version: Version, is_wanted: Callable[[str], bool]) -> list[DataFrame]:
+        """The wanted files of the log's own folder and of each compacted copy."""
         parts = []
-        for root in self._roots(version):
-            listed = self._list(root) if replaced else []
-            live = [path for path in listed if _file_id(path) not in replaced]
-            if live == listed:
-                parts.append(self._reader(source).load(root))
-            elif live:
-                parts.append(self._reader(source).option("basePath", root).load(live))
-        return stack(parts)
-
-    def _rows_of(self, paths: list[str]) -> DataFrame:
-        by_root: dict[str, list[str]] = {}
-        for path in paths:
-            by_root.setdefault(path.removesuffix(_file_id(path)), []).append(path)
-        return stack(
-            self._reader("parquet").option("basePath", root).load(files).select("*", "_metadata")
-            for root, files in by_root.items()
-        )
+        for root in (self.path, *self._compactions.folders(version)):
+            whole = self.spark.read.load(root, source, _SCHEMAS[source])
+            listed = [unquote(uri) for uri in whole.inputFiles()]
+            wanted = [path for path in listed if is_wanted(_file_id(path))]
+            if wanted == listed:
+                parts.append(whole)
+            elif wanted:
+                parts.append(self.spark.read.load(wanted, source, _SCHEMAS[source], basePath=root))
+        return parts
 
 
 class _Compactions(VersionedTable):
     """The compacted copies of a bronze folder. Each layer names the files that it stands in for."""
 
     def folders(self, version: Version) -> list[str]:
-        return [f"{self.path}/layers/{layer.name}" for layer in version.rows]
+        return [self._layer_path(layer.name) for layer in version.rows]
 
     def replaced(self, version: Version) -> set[str]:
         lists = (self._folder.read_text(f"layers/{layer.name}/_replaces.json") for layer in version.rows)
         return {file_id for text in lists for file_id in json.loads(text)}
 
-    def add(self, writer: DataFrameWriter, replaces: list[str], based_on: Version) -> None:
+    def add(self, rows: DataFrame, replaces: set[str], based_on: Version) -> None:
         name = uuid.uuid4().hex
-        writer.parquet(f"{self.path}/layers/{name}")
-        self._folder.write_text(f"layers/{name}/_replaces.json", json.dumps(replaces))
-        layer = Layer(name, self._folder.size(f"layers/{name}"))
+        rows.write.partitionBy(*PARTITION_COLUMNS).parquet(self._layer_path(name))
+        self._folder.write_text(f"layers/{name}/_replaces.json", json.dumps(sorted(replaces)))
+        layers = self._measured(name)
 
         def extend(head: Version) -> Version:
             if head.number != based_on.number:
                 raise ConcurrentChange(f"another compaction of {self.path} finished first")
-            return replace(head, rows=(*head.rows, layer))
+            return replace(head, rows=head.rows + layers)
 
         self._commit(extend)
 
 
 def _filed(rows: DataFrame) -> DataFrame:
-    is_safe = r"source_table RLIKE r'\A[A-Za-z0-9][\w.-]{0,63}\z'"
-    return rows.withColumns(
-        {
-            "unfiled_table": F.expr(f"IF({is_safe}, NULL, source_table)"),
-            "source_table": F.expr(f"IF({is_safe}, source_table, NULL)"),
-        }
-    )
+    """Rows ready for their folders.
 
-
-def _folder_of(path: str) -> str:
-    return f"substring_index(substring_index({path}, '/', -3), '/', 2)"
+    Late records would make every task write a tiny file for each of many days. Rebalancing gathers a small
+    folder's rows in one task and splits a large folder's over as many as it needs.
+    """
+    table = F.col("source_table")
+    is_safe = table.rlike(_SAFE_IN_A_PATH)
+    named = rows.withColumns({"unfiled_table": F.when(~is_safe, table), "source_table": F.when(is_safe, table)})
+    return named.hint("rebalance", *PARTITION_COLUMNS)
+
+
+def _one_task_per_output(rows: DataFrame, folders: pa.Table) -> DataFrame:
+    """Deal each folder's rows evenly, by ``scattered``, to as many tasks as it is to have ``outputs``."""
+    *first_tasks, tasks = accumulate(folders["outputs"].to_pylist(), initial=0)
+    plan = rows.sparkSession.createDataFrame(folders.append_column("first_task", [first_tasks]))
+    task = (F.col("first_task") + F.pmod("scattered", "outputs")).cast("int")
+    return lookup(rows, plan, PARTITION_COLUMNS).repartitionById(tasks, task).select(*_STORED_FIELDS)
 
 
 def _file_id(path: str) -> str:

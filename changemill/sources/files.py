@@ -1,6 +1,6 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -11,9 +11,9 @@ class Folder:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path_class(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def create(self) -> None:
-        """Make the folder unless it exists."""
-        self._fs.mkdirs(self._at(""))
+    def create(self, name: str = "") -> None:
+        """Make a subfolder, or by default the folder itself, unless it exists."""
+        self._fs.mkdirs(self._at(name))
 
     def exists(self, name: str = "") -> bool:
         """Whether the entry, or by default the folder itself, exists."""
@@ -49,9 +49,14 @@ class Folder:
             stream.close()
 
     def rename(self, name: str, new_name: str) -> bool:
-        """Move an entry; a folder that is moved onto an existing folder ends up inside it."""
+        """Move an entry and tell if that worked; a folder that is moved onto another ends up inside it."""
         return self._fs.rename(self._at(name), self._at(new_name))
 
+    def move_in(self, path: str, name: str) -> None:
+        """Move an entry from elsewhere on the same file system to a name that is still free."""
+        if not self._fs.rename(self._path_class(path), self._at(name)):
+            raise OSError(f"could not move {path} to {self.path}/{name}")
+
     def discard(self, name: str) -> None:
         """Remove an entry that the caller has itself just made under a unique name."""
         if not name:
@@ -60,8 +65,3 @@ class Folder:
 
     def _at(self, name: str):
         return self._path_class(f"{self.path}/{name}")
-
-
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty DataFrame that Catalyst knows to be empty, and so removes from joins and unions."""
-    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) WHERE false")

@@ -1,14 +1,17 @@
 """Landing folders: text files with one change envelope per line."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changemill.settings import StreamSettings
 
 
 def write_landing(records: DataFrame, path: str) -> None:
     """Add every non-null ``msg_value`` to a landing folder as one line; its line breaks become spaces."""
-    lines = records.where("msg_value IS NOT NULL").selectExpr(r"replace(replace(msg_value, '\n', ' '), '\r', ' ')")
-    lines.write.mode("append").text(path)
+    line = F.col("msg_value")
+    for line_break in "\n\r":
+        line = F.replace(line, F.lit(line_break), F.lit(" "))
+    records.where("msg_value IS NOT NULL").select(line).write.mode("append").text(path)
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:

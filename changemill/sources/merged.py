@@ -12,14 +12,18 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from changemill.functions.columns import is_delete
 from changemill.operators.history import SPAN_FIELDS, as_dimension, revise_spans, version_spans
 from changemill.operators.state import as_changes, latest_per_key, overlay
-from changemill.sources.versioned import Layer, Version, VersionedTable, conform, total_size
-from changemill.spec import POSITION, TableSpec
+from changemill.sources.versioned import MAX_LAYERS, Layers, Version, VersionedTable, Written, total_size
+from changemill.spec import POSITION, TableSpec, ddl
 
+# Pending changes are worth a rewrite from this share of the table on, unless they are both few and small.
 REWRITE_SHARE = 0.25
+SMALL_BYTES = 64 << 20
 
 
 class MergedTable(VersionedTable, ABC):
@@ -34,24 +38,24 @@ class MergedTable(VersionedTable, ABC):
         fields: Mapping[str, str],
         keys: Sequence[str],
         order: Sequence[str] = POSITION,
-        rewrite_share: float = REWRITE_SHARE,
     ) -> None:
         super().__init__(spark, path)
         self.fields = fields
         self.keys = keys
         self.order = order
-        self.rewrite_share = rewrite_share
         self.change_fields = {"op": "string", **dict.fromkeys(order, "bigint"), **fields}
+        self._row_fields = self.change_fields
 
     @abstractmethod
     def read(self, version: int | None = None) -> DataFrame:
         """The table as readers see it, by default in its newest version."""
 
-    def merge(self, changes: DataFrame) -> None:
+    def merge(self, changes: DataFrame | Written) -> None:
         """Apply a batch of changes: ``op``, the order columns and the table's fields."""
-        layer = self._write(self._condense(conform(changes, self.change_fields)))
-        version = self._commit(lambda head: replace(head, pending=(*head.pending, layer), arrived=(layer,)))
-        if self._is_due(version):
+        layers = self._write(changes, self.change_fields)
+        version = self._commit(lambda head: replace(head, pending=head.pending + layers, arrived=layers))
+        is_trifle = len(version.pending) <= MAX_LAYERS and total_size(version.pending) < SMALL_BYTES
+        if _has_much_pending(version) and not is_trifle:
             self.settle()
         else:
             self._fold("pending", self.change_fields)
@@ -61,25 +65,33 @@ class MergedTable(VersionedTable, ABC):
         seen = self.head()
         if not seen.pending:
             return
-        layer = self._settled(seen)
+        rows = self._write(self._applied(seen), self._row_fields)
 
         def swap(head: Version) -> Version | None:
             if head.rows != seen.rows or not set(seen.pending) <= set(head.pending):
                 return None
-            waiting = tuple(other for other in head.pending if other not in seen.pending)
+            waiting = tuple(layer for layer in head.pending if layer not in seen.pending)
             journal = head.journal + seen.pending if self.keeps_journal else ()
-            return replace(head, rows=(layer,), pending=waiting, journal=journal)
+            return replace(head, rows=rows, pending=waiting, journal=journal)
 
         self._commit(swap)
         self._fold("journal", self.change_fields)
 
-    def rebuild(self, changes: DataFrame, keep_after: int | None = None) -> Version:
-        """Replace the contents by the outcome of a full history of changes.
+    def rebuild(self, changes: DataFrame | Written, keep_after: int | None = None) -> int:
+        """Replace the contents by the outcome of a full history of changes, and return its number of rows.
 
         Batches that were merged after version ``keep_after`` are applied on top, so a stream that writes
         during the rebuild loses nothing. Note that version before listing the files of the history.
         """
-        return self._replace(self._write(self._condense(conform(changes, self.change_fields))), keep_after)
+        journal = self._write(changes, self.change_fields) if self.keeps_journal else ()
+        if journal:
+            changes = self._scan(journal, self.change_fields)
+        elif isinstance(changes, Written):
+            changes = self.spark.read.schema(ddl(self.change_fields)).parquet(changes.path)
+        counts = Observation()
+        outcome = self._outcome(changes).observe(counts, F.count_if(~is_delete()).alias("rows"))
+        self._replace(self._write(outcome, self._row_fields), journal, keep_after)
+        return counts.get["rows"]
 
     def changes_between(self, after: int, through: int) -> DataFrame | None:
         """The changes that lead from one version to a later one; None if the table was replaced meanwhile."""
@@ -87,31 +99,26 @@ class MergedTable(VersionedTable, ABC):
             return None
         return self._scan(self._arrived(after, through), self.change_fields)
 
-    def _replace(self, history: Layer, keep_after: int | None) -> Version:
-        layer = self._settled(Version(pending=(history,), arrived=(history,)))
-        journal = (history,) if self.keeps_journal else ()
-
+    def _replace(self, rows: Layers, journal: Layers = (), keep_after: int | None = None) -> Version:
         def swap(head: Version) -> Version:
-            newer = () if keep_after is None else self._arrived(keep_after, head.number)
-            return replace(head, rows=(layer,), pending=newer, journal=journal, replaced_in=head.number + 1)
+            newer = self._arrived(keep_after, head.number)
+            return replace(head, rows=rows, pending=newer, journal=journal, replaced_in=head.number + 1)
 
         return self._commit(swap)
 
-    def _is_due(self, version: Version) -> bool:
-        return total_size(version.pending) >= self.rewrite_share * total_size(version.rows)
-
-    def _settled(self, version: Version) -> Layer:
-        return self._write(self._applied(version))
-
     @abstractmethod
-    def _condense(self, changes: DataFrame) -> DataFrame:
-        """The changes without those that can never matter."""
+    def _outcome(self, changes: DataFrame) -> DataFrame:
+        """The rows to store for a full history of changes."""
 
     @abstractmethod
     def _applied(self, version: Version) -> DataFrame:
         """The stored rows with the pending changes applied."""
 
 
+def _has_much_pending(version: Version) -> bool:
+    return total_size(version.pending) >= REWRITE_SHARE * total_size(version.rows)
+
+
 class KeyedTable(MergedTable):
     """Current state. It stores each key's last change, also a delete, so a late one cannot revive a row."""
 
@@ -121,24 +128,20 @@ class KeyedTable(MergedTable):
 
     def last_changes(self, version: int | None = None) -> DataFrame:
         """Each key's last change with its position, deletes included."""
-        return self._applied(self._at(version))
+        return self._applied(self.version(version))
 
     def load(self, rows: DataFrame) -> Version:
         """Replace the contents by a snapshot with one row per key. Any change supersedes these rows."""
-        return self._replace(self._write(as_changes(conform(rows, self.fields), self.order)), None)
+        return self._replace(self._write(as_changes(rows, self.order), self.change_fields))
 
-    def _condense(self, changes: DataFrame) -> DataFrame:
+    def _outcome(self, changes: DataFrame) -> DataFrame:
         return latest_per_key(changes, self.keys, self.order)
 
-    def _settled(self, version: Version) -> Layer:
-        is_one_condensed_batch = not version.rows and version.pending == version.arrived
-        return version.pending[0] if is_one_condensed_batch else super()._settled(version)
-
     def _applied(self, version: Version) -> DataFrame:
         if not version.pending:
             return self._scan(version.rows, self.change_fields)
-        if self._is_due(version):
-            return self._condense(self._scan(version.rows + version.pending, self.change_fields))
+        if _has_much_pending(version):
+            return self._outcome(self._scan(version.rows + version.pending, self.change_fields))
         rows, pending = (self._scan(layers, self.change_fields) for layers in (version.rows, version.pending))
         return overlay(rows, pending, self.keys, self.order)
 
@@ -148,22 +151,22 @@ class HistoryTable(MergedTable):
 
     keeps_journal = True
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, rewrite_share: float = REWRITE_SHARE) -> None:
-        super().__init__(spark, path, spec.fields, spec.keys, POSITION, rewrite_share)
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
+        super().__init__(spark, path, spec.fields, spec.keys)
         self.spec = spec
+        self._row_fields = self.change_fields | SPAN_FIELDS
 
     def read(self, version: int | None = None) -> DataFrame:
         """The dimension: one row per version."""
-        return as_dimension(self._applied(self._at(version)), self.spec)
+        return as_dimension(self._applied(self.version(version)), self.spec)
 
-    def _condense(self, changes: DataFrame) -> DataFrame:
-        return changes.distinct().sortWithinPartitions("ts_ms")
+    def _outcome(self, changes: DataFrame) -> DataFrame:
+        return version_spans(changes, self.spec)
 
     def _applied(self, version: Version) -> DataFrame:
-        spans = self._scan(version.rows, self.change_fields | SPAN_FIELDS)
         if not version.pending:
-            return spans
-        pending = self._scan(version.pending, self.change_fields)
-        if not version.rows:
-            return version_spans(pending, self.spec)
-        return revise_spans(spans, self._scan(version.journal, self.change_fields), pending, self.spec)
+            return self._scan(version.rows, self._row_fields)
+        if total_size(version.pending) >= REWRITE_SHARE * total_size(version.journal):
+            return self._outcome(self._scan(version.journal + version.pending, self.change_fields))
+        journal, pending = (self._scan(layers, self.change_fields) for layers in (version.journal, version.pending))
+        return revise_spans(self._scan(version.rows, self._row_fields), journal, pending, self.spec)

@@ -6,7 +6,8 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changemill.sources.files import Folder, no_rows
+from changemill.sources.files import Folder
+from changemill.sources.schemas import no_rows
 from changemill.spec import ddl
 
 REBUILD_STATS_FIELDS = {
@@ -61,5 +62,5 @@ class RecordFolder:
     def read(self) -> DataFrame:
         """All records, with the declared schema."""
         if not self._folder.exists():
-            return no_rows(self.spark, ddl(self.fields))
+            return no_rows(self.spark, self.fields)
         return self.spark.read.schema(ddl(self.fields)).json(self._folder.path)

@@ -1,6 +1,6 @@
 """Parquet tables that change in one step.
 
-Rows are written to immutable folders, *layers*, which nobody reads until a numbered *version* lists them::
+Spark writes rows to new folders, *layers*, which nobody reads until a numbered *version* lists them::
 
     <table>/layers/<unique name>/part-....parquet
     <table>/versions/<number>/version.json
@@ -15,18 +15,20 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
-from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changemill.sources.files import Folder, no_rows
+from changemill.sources.files import Folder
+from changemill.sources.schemas import conform, no_rows
 from changemill.spec import ddl
 
-_MAX_LAYERS = 16
+# A list of layers is shortened once it has more than this many.
+MAX_LAYERS = 16
+
 _LAYER_LISTS = ("rows", "pending", "journal", "arrived")
 
 
@@ -37,6 +39,20 @@ class Layer(NamedTuple):
     size: int
 
 
+Layers = tuple[Layer, ...]
+
+
+def total_size(layers: Layers) -> int:
+    """The bytes in some layers."""
+    return sum(layer.size for layer in layers)
+
+
+class Written(NamedTuple):
+    """Rows that are already in a new Parquet folder, in a table's columns. The table moves it in as it is."""
+
+    path: str
+
+
 class Mark(NamedTuple):
     """How far a writer has come, such as a stream and its batch number. It makes repeated writes harmless."""
 
@@ -62,10 +78,10 @@ class Version:
     number: int = 0
     committed_ms: int = 0
     replaced_in: int = 0
-    rows: tuple[Layer, ...] = ()
-    pending: tuple[Layer, ...] = ()
-    journal: tuple[Layer, ...] = ()
-    arrived: tuple[Layer, ...] = ()
+    rows: Layers = ()
+    pending: Layers = ()
+    journal: Layers = ()
+    arrived: Layers = ()
     marks: dict[str, int] = field(default_factory=dict)
 
     def has(self, mark: Mark | None) -> bool:
@@ -88,19 +104,30 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self._folder = Folder(spark, path)
-        self._last_seen = 0
-        self.version = lru_cache(maxsize=10_000)(self._load_version)
+        self._last_seen = Version()
 
     def head(self) -> Version:
         """The newest version. Numbers have no gaps, so it is found by bisection, without a listing."""
-        number, step = self._last_seen, 1
+        number, step = self._last_seen.number, 1
         while self._folder.exists(f"versions/{number + step}"):
             number, step = number + step, step * 2
         while step := step // 2:
             if self._folder.exists(f"versions/{number + step}"):
                 number += step
-        self._last_seen = number
-        return self.version(number)
+        newest = self._last_seen = self.version(number)
+        return newest
+
+    def version(self, number: int | None) -> Version:
+        """The version with a number, or without one the newest."""
+        if number is None:
+            return self.head()
+        for known in (self._last_seen, Version()):
+            if known.number == number:
+                return known
+        if not self._folder.exists(f"versions/{number}"):
+            raise FileNotFoundError(f"{self.path} has no version {number}")
+        stored = json.loads(self._folder.read_text(f"versions/{number}/version.json"))["version"]
+        return Version(**stored | {role: tuple(map(Layer._make, stored[role])) for role in _LAYER_LISTS})
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
@@ -124,31 +151,31 @@ class VersionedTable:
             if version.committed_ms < cutoff_ms:
                 break
         written = self._folder.entries("layers")
-        return sorted(f"{self.path}/layers/{name}" for name in written.keys() - needed if written[name] < cutoff_ms)
+        return sorted(self._layer_path(name) for name in written.keys() - needed if written[name] < cutoff_ms)
 
-    def _load_version(self, number: int) -> Version:
-        if number == 0:
-            return Version()
-        if not self._folder.exists(f"versions/{number}"):
-            raise FileNotFoundError(f"{self.path} has no version {number}")
-        stored = json.loads(self._folder.read_text(f"versions/{number}/version.json"))["version"]
-        return Version(**stored | {role: tuple(map(Layer._make, stored[role])) for role in _LAYER_LISTS})
+    def _layer_path(self, name: str) -> str:
+        return f"{self.path}/layers/{name}"
 
-    def _at(self, number: int | None) -> Version:
-        return self.head() if number is None else self.version(number)
+    def _measured(self, name: str) -> Layers:
+        return (Layer(name, self._folder.size(f"layers/{name}")),)
 
-    def _arrived(self, after: int, through: int) -> tuple[Layer, ...]:
-        return tuple(layer for n in range(after + 1, through + 1) for layer in self.version(n).arrived)
+    def _arrived(self, after: int | None, through: int) -> Layers:
+        numbers = () if after is None else range(after + 1, through + 1)
+        return tuple(layer for number in numbers for layer in self.version(number).arrived)
 
-    def _write(self, rows: DataFrame) -> Layer:
+    def _write(self, rows: DataFrame | Written, fields: Mapping[str, str]) -> Layers:
         name = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/layers/{name}")
-        return Layer(name, self._folder.size(f"layers/{name}"))
-
-    def _scan(self, layers: Sequence[Layer], fields: Mapping[str, str]) -> DataFrame:
+        if isinstance(rows, Written):
+            self._folder.create("layers")
+            self._folder.move_in(rows.path, f"layers/{name}")
+        else:
+            conform(rows, fields).write.parquet(self._layer_path(name))
+        return self._measured(name)
+
+    def _scan(self, layers: Layers, fields: Mapping[str, str]) -> DataFrame:
         if not layers:
-            return no_rows(self.spark, ddl(fields))
-        return self.spark.read.schema(ddl(fields)).parquet(*(f"{self.path}/layers/{x.name}" for x in layers))
+            return no_rows(self.spark, fields)
+        return self.spark.read.schema(ddl(fields)).parquet(*(self._layer_path(layer.name) for layer in layers))
 
     def _commit(self, revise: Callable[[Version], Version | None]) -> Version:
         """Commit ``revise(head)`` unless it is None, and start over if another writer is quicker."""
@@ -159,6 +186,7 @@ class VersionedTable:
                 return head
             revised = replace(revised, number=head.number + 1, committed_ms=time.time_ns() // 1_000_000)
             if self._claim(revised):
+                self._last_seen = revised
                 return revised
 
     def _claim(self, version: Version) -> bool:
@@ -179,31 +207,21 @@ class VersionedTable:
         times however many batches follow.
         """
         layers = getattr(self.head(), role)
-        if len(layers) <= _MAX_LAYERS:
+        if len(layers) <= MAX_LAYERS:
             return
         outweighed = (i for i, layer in enumerate(layers) if layer.size <= total_size(layers[i + 1 :]))
         small = layers[next(outweighed, -2) :]
-        folded = self._write(self._scan(small, fields))
+        folded = self._write(self._scan(small, fields), fields)
 
         def swap(head: Version) -> Version | None:
             present = getattr(head, role)
             if not set(small) <= set(present):
                 return None
-            return replace(head, **{role: (*(layer for layer in present if layer not in small), folded)})
+            return replace(head, **{role: tuple(layer for layer in present if layer not in small) + folded})
 
         self._commit(swap)
 
 
-def total_size(layers: Sequence[Layer]) -> int:
-    """The bytes in some layers."""
-    return sum(layer.size for layer in layers)
-
-
-def conform(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """The declared columns in their declared types, so that all layers of a table can be read together."""
-    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in fields.items()))
-
-
 class PlainTable(VersionedTable):
     """A table that is replaced whole or appended to. One that was never written reads as empty."""
 
@@ -213,37 +231,42 @@ class PlainTable(VersionedTable):
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest."""
-        return self._scan(self._at(version).rows, self.fields)
+        return self._scan(self.version(version).rows, self.fields)
 
-    def publish(self, rows: DataFrame, keep_after: int | None = None) -> Version:
+    def publish(self, rows: DataFrame | Written, keep_after: int | None = None) -> Version:
         """Replace the contents. Rows that were appended after version ``keep_after`` stay."""
-        layer = self._write(conform(rows, self.fields))
+        layers = self._write(rows, self.fields)
 
         def swap(head: Version) -> Version:
-            newer = () if keep_after is None else self._arrived(keep_after, head.number)
-            return replace(head, rows=(layer, *newer), replaced_in=head.number + 1)
+            return replace(head, rows=layers + self._arrived(keep_after, head.number), replaced_in=head.number + 1)
 
         return self._commit(swap)
 
     def update(self, rows: DataFrame, based_on: int, mark: Mark | None = None) -> Version:
         """Replace the contents by rows computed from version ``based_on``, which must still be the newest."""
-        layer = self._write(conform(rows, self.fields))
+        layers = self._write(rows, self.fields)
 
         def swap(head: Version) -> Version:
             if head.number != based_on:
                 raise ConcurrentChange(f"{self.path} went from version {based_on} to {head.number}")
-            return replace(head, rows=(layer,), replaced_in=head.number + 1).marked(mark)
+            return replace(head, rows=layers, replaced_in=head.number + 1).marked(mark)
 
         return self._commit(swap)
 
-    def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
+    def append(self, rows: DataFrame | Written, mark: Mark | None = None) -> None:
         """Add rows, unless the write with this mark is already in the table."""
-        if self.head().has(mark):
-            return
-        layer = self._write(conform(rows, self.fields))
+        if not self.head().has(mark):
+            self._add(self._write(rows, self.fields), mark)
+
+    def append_and_read(self, rows: DataFrame, mark: Mark | None = None) -> DataFrame:
+        """``append``, and return the same rows from their files, which spares computing them again."""
+        layers = self._write(rows, self.fields)
+        self._add(layers, mark)
+        return self._scan(layers, self.fields)
 
-        def add(head: Version) -> Version | None:
-            return None if head.has(mark) else replace(head, rows=(*head.rows, layer), arrived=(layer,)).marked(mark)
+    def _add(self, layers: Layers, mark: Mark | None) -> None:
+        def extend(head: Version) -> Version | None:
+            return None if head.has(mark) else replace(head, rows=head.rows + layers, arrived=layers).marked(mark)
 
-        self._commit(add)
+        self._commit(extend)
         self._fold("rows", self.fields)

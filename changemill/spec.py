@@ -70,6 +70,10 @@ class TableSpec:
         """This declaration with further fields at the end."""
         return replace(self, fields={**self.fields, **fields})
 
+    def only_keys(self) -> TableSpec:
+        """This declaration without anything but its key, for jobs that need to decode no more."""
+        return TableSpec(self.name, {key: self.fields[key] for key in self.keys}, self.keys)
+
 
 def stacked_fields(specs: Iterable[TableSpec]) -> dict[str, str]:
     """The fields of several tables side by side, for results that stack their rows."""

@@ -1,22 +1,21 @@
 """New orders stamped with the tier and city that their customer had at that moment."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changemill.functions.sql import named, struct
+from changemill.functions.columns import position
 from changemill.lake import Lake
 from changemill.operators.joins import lookup, rows_with_keys, stack
+from changemill.operators.ordered import Ordering, commit_order
 from changemill.operators.quality import applicable
 from changemill.operators.state import earliest_per_key, latest_per_key
 from changemill.operators.temporal import with_last_change
-from changemill.session import held, side_by_side
+from changemill.session import held
 from changemill.settings import StreamSettings
 from changemill.shop import CUSTOMERS, ORDERS
 from changemill.sources.versioned import PlainTable
-from changemill.spec import CHANGE_HEADER, POSITION
+from changemill.spec import CHANGE_HEADER
 from changemill.streaming.runtime import LiveTable, batch_mark, launch
 
 _ORDER = {"ts_ms": "bigint", "lsn": "bigint", "customer_id": "bigint", "total_amount": "double"}
@@ -29,44 +28,49 @@ def stamped_orders(lake: Lake) -> LiveTable:
     return LiveTable(lake, "stamped_orders", {"id": "bigint"}, {**_ORDER, **_PROFILE, "found_in": "string"})
 
 
-def stamp(orders: DataFrame, profile_changes: DataFrame, dimension: DataFrame) -> DataFrame:
+def stamp(orders: DataFrame, profile_changes: DataFrame, dimension: DataFrame, ordering: Ordering) -> DataFrame:
     """Stamp orders from the customer's last change before them, or without one from the stored dimension."""
     stored = (
         dimension.where("is_current")
-        .groupBy(*named(customer_id="id"))
-        .agg(*named(stored=f"max({struct(['effective_from', *_PROFILE])})"))
+        .groupBy(F.col("id").alias("customer_id"))
+        .agg(F.max(F.struct("effective_from", *_PROFILE)).alias("stored"))
+    )
+    never_changed, was_deleted = F.isnull("changed"), F.col("changed.op") == "d"
+    found_in = (
+        F.when(was_deleted, "deleted")
+        .when(~never_changed, "changes")
+        .when(F.isnotnull("stored"), "silver")
+        .otherwise("unknown")
     )
-    found_in = """CASE WHEN changed.op = 'd' THEN 'deleted' WHEN changed IS NOT NULL THEN 'changes'
-                       WHEN stored IS NOT NULL THEN 'silver' ELSE 'unknown' END"""
-    profile = {
-        name: f"CASE WHEN changed IS NULL THEN stored.{name} WHEN changed.op <> 'd' THEN changed.{name} END"
+    profile = [
+        F.when(never_changed, F.col("stored")[name]).when(~was_deleted, F.col("changed")[name]).alias(name)
         for name in _PROFILE
-    }
-    changed = with_last_change(orders, profile_changes, ["customer_id"], "changed", ["op", *_PROFILE])
-    return lookup(changed, stored, ["customer_id"]).select(*orders.columns, *named(**profile, found_in=found_in))
+    ]
+    changed = with_last_change(orders, profile_changes, ordering, "changed", ["op", *_PROFILE])
+    return lookup(changed, stored, ["customer_id"]).select(*orders.columns, *profile, found_in.alias("found_in"))
 
 
 def start_order_enrichment(
     lake: Lake, order_changes: DataFrame, customer_changes: DataFrame, dimension: DataFrame, settings: StreamSettings
 ) -> StreamingQuery:
-    """Keep ``stamped_orders`` up to date.
+    """Keep ``stamped_orders`` up to date. ``dimension`` holds the customers as they were before the streams.
 
     A batch stamps its new orders, and stamps again the stored ones that follow one of its customer changes.
+    Both streams go into one journal, in which only orders have an ``id``.
     """
     stamped = stamped_orders(lake)
-    journal = PlainTable(lake.spark, lake.live("profile_changes"), _PROFILE_CHANGE)
+    journal = PlainTable(lake.spark, lake.live("enrichment_journal"), {"id": "bigint", **_ORDER, **_PROFILE_CHANGE})
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with held(batch):
-            created = batch.where("id IS NOT NULL").select("id", *_ORDER)
-            edits = batch.where("id IS NULL").select(*_PROFILE_CHANGE)
-            with held(_orders_to_stamp(stamped, created, edits)) as due:
-                profiles = stack([_relevant(journal.read(), due), edits]) if journal.exists() else edits
-                writes = [
-                    partial(stamped.put, stamp(due, profiles, dimension)),
-                    partial(journal.append, edits, batch_mark(batch, batch_id)),
-                ]
-                side_by_side(lake.spark, writes)
+        is_first = not journal.exists()
+        news = journal.append_and_read(batch, batch_mark(batch, batch_id))
+        created, edits = news.where("id IS NOT NULL").select("id", *_ORDER), _edits(news)
+        if is_first:
+            stamped.put(stamp(earliest_per_key(created, ["id"]), edits, dimension, commit_order(news, ["customer_id"])))
+            return
+        with held(_orders_to_stamp(stamped.read().select(*created.columns), created, edits)) as due:
+            history = _relevant(_edits(journal.read()), due)
+            stamped.put(stamp(due, history, dimension, commit_order(stack([due, history]), ["customer_id"])))
 
     both = stack(
         [
@@ -77,19 +81,19 @@ def start_order_enrichment(
     return launch(both.writeStream.foreachBatch(update), lake, "order_enrichment", settings)
 
 
-def _orders_to_stamp(stamped: LiveTable, created: DataFrame, edits: DataFrame) -> DataFrame:
-    candidates = [created]
-    if stamped.exists():
-        known = stamped.read().select(*created.columns)
-        since = edits.groupBy("customer_id").agg(*named(since=f"min({struct(POSITION)})"))
-        recent = known.where(F.col("ts_ms") >= edits.agg(F.min("ts_ms")).scalar())
-        overtaken = lookup(recent, since, ["customer_id"], "inner").where(f"{struct(POSITION)} >= since")
-        candidates += [rows_with_keys(known, created, "id"), overtaken.drop("since")]
-    return earliest_per_key(stack(candidates), ["id"])
+def _edits(journal: DataFrame) -> DataFrame:
+    return journal.where("id IS NULL").select(*_PROFILE_CHANGE)
+
+
+def _orders_to_stamp(known: DataFrame, created: DataFrame, edits: DataFrame) -> DataFrame:
+    since = edits.groupBy("customer_id").agg(F.min(position()).alias("since"))
+    recent = known.where(F.col("ts_ms") >= edits.agg(F.min("ts_ms")).scalar())
+    overtaken = lookup(recent, since, ["customer_id"], "inner").where(position() >= F.col("since")).drop("since")
+    return earliest_per_key(stack([created, rows_with_keys(known, created, "id"), overtaken]), ["id"])
 
 
-def _relevant(journal: DataFrame, orders: DataFrame) -> DataFrame:
+def _relevant(edits: DataFrame, orders: DataFrame) -> DataFrame:
     """The changes of the orders' customers; of those older than all the orders, only each one's last."""
     is_recent = F.col("ts_ms") >= orders.agg(F.min("ts_ms")).scalar()
-    changes = rows_with_keys(journal, orders, "customer_id").withColumn("at", F.when(is_recent, F.struct(*POSITION)))
+    changes = rows_with_keys(edits, orders, "customer_id").withColumn("at", F.when(is_recent, position()))
     return latest_per_key(changes, ["customer_id", "at"]).drop("at")

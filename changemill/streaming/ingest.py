@@ -1,9 +1,9 @@
 """The two streams that feed the lake: records into bronze, and bronze into silver."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changemill.functions.sql import literal
 from changemill.lake import Lake
 from changemill.operators.envelope import decode
 from changemill.plans.merge import merge_bronze
@@ -12,13 +12,12 @@ from changemill.streaming.runtime import batch_mark, launch
 
 
 def start_bronze_ingest(lake: Lake, records: DataFrame, settings: StreamSettings) -> StreamingQuery:
-    """Append each record to bronze exactly once, without a shuffle.
+    """Append each record to bronze exactly once.
 
     Records that name a topic are kept if it matches the settings' pattern.
     """
     if "topic" in records.columns:
-        whole_name = literal(rf"\A(?:{settings.topic_pattern})\z")
-        records = records.where(f"topic RLIKE {whole_name}")
+        records = records.where(F.col("topic").rlike(rf"\A(?:{settings.topic_pattern})\z"))
     return launch(lake.bronze.sink(decode(records)), lake, "bronze_ingest", settings)
 
 

@@ -1,19 +1,21 @@
 """New order lines joined to new orders, with the lines whose order has not come in time."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from changemill.functions.columns import is_delete, quotient
+from changemill.functions.dates import MINUTE_MS
 from changemill.functions.money import line_amount
-from changemill.functions.sql import named
 from changemill.lake import Lake
 from changemill.operators.joins import stack
 from changemill.operators.quality import applicable
 from changemill.settings import StreamSettings
 from changemill.shop import ORDER_ITEMS, ORDERS
-from changemill.spec import TableSpec
+from changemill.spec import POSITION, TableSpec
 from changemill.streaming.runtime import LiveTable, launch
 
-TOLERANCE_MS = 600_000
+TOLERANCE_MS = 10 * MINUTE_MS
 
 _LINE = ("item_id", "item_ts_ms", "item_lsn")
 _ORDER = ("order_ts_ms", "order_lsn")
@@ -37,32 +39,32 @@ def start_line_matching(
     An outer join of streams needs a watermark, which would drop late rows and hold back the last ones. So
     every line is stored as unmatched at once, and an inner join withdraws that row when it finds a match.
     """
-    lines = _created(item_changes, ORDER_ITEMS).select(
-        "order_id", *named(item_id="id", item_ts_ms="ts_ms", item_lsn="lsn", line_amount=f"double({line_amount()})")
-    )
-    orders = _created(order_changes, ORDERS).select(
-        "customer_id", *named(order_id="id", order_ts_ms="ts_ms", order_lsn="lsn")
-    )
+    amount = line_amount().cast("double").alias("line_amount")
+    lines = _created(item_changes, ORDER_ITEMS, "item").select(*_LINE, "order_id", amount)
+    orders = _created(order_changes, ORDERS, "order").select("order_id", *_ORDER, "customer_id")
+
     # The period in the join key spreads a busy order id, and keeps far-apart rows from being compared.
-    period_ms = 4 * tolerance_ms + 1
-    reach = f"sequence((order_ts_ms - {tolerance_ms}) div {period_ms}, (order_ts_ms + {tolerance_ms}) div {period_ms})"
+    period_ms, ordered_ms = 16 * tolerance_ms + 1, F.col("order_ts_ms")
+    reach = F.sequence(quotient(ordered_ms - tolerance_ms, period_ms), quotient(ordered_ms + tolerance_ms, period_ms))
     matches = (
         lines.distinct()
-        .selectExpr("*", f"item_ts_ms div {period_ms} AS period")
-        .join(orders.distinct().selectExpr("*", f"explode({reach}) AS period"), ["order_id", "period"])
-        .where(f"abs(item_ts_ms - order_ts_ms) <= {tolerance_ms}")
+        .withColumn("period", quotient("item_ts_ms", period_ms))
+        .join(orders.distinct().withColumn("period", F.explode(reach)), ["order_id", "period"])
+        .where(F.abs(F.col("item_ts_ms") - ordered_ms) <= tolerance_ms)
     )
-    unmatched = lines.selectExpr("'u' AS op", "0 AS revision", "*")
-    matched_and_withdrawn = matches.selectExpr("*", "explode(array('u', 'd')) AS op").selectExpr(
-        "op",
-        "1 AS revision",
-        *lines.columns,
-        *(f"IF(op = 'd', NULL, {name}) AS {name}" for name in (*_ORDER, "customer_id")),
+
+    unmatched = lines.withColumns({"op": F.lit("u"), "revision": F.lit(0)})
+    matched_and_withdrawn = (
+        matches.withColumn("op", F.explode(F.lit(["u", "d"])))
+        .withColumn("revision", F.lit(1))
+        .withColumns({name: F.when(~is_delete(), F.col(name)) for name in (*_ORDER, "customer_id")})
     )
     table = line_matches(lake)
     writer = stack([unmatched, matched_and_withdrawn]).writeStream.foreachBatch(lambda batch, _: table.merge(batch))
     return launch(writer, lake, "line_matching", settings)
 
 
-def _created(changes: DataFrame, spec: TableSpec) -> DataFrame:
-    return applicable(changes, spec).where("op = 'c'")
+def _created(changes: DataFrame, spec: TableSpec, prefix: str) -> DataFrame:
+    """The valid creates, with a prefix on their id and position."""
+    prefixed = {name: f"{prefix}_{name}" for name in ("id", *POSITION)}
+    return applicable(changes, spec).where("op = 'c'").withColumnsRenamed(prefixed)

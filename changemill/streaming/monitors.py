@@ -6,19 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changemill.functions.dates import floor_ms, from_epoch_ms
-from changemill.functions.sql import named
+from changemill.functions.dates import HOUR_MS, floor_ms, from_epoch_ms
 from changemill.lake import Lake
-from changemill.operators.changes import is_sound, keyed_changes, sound_changes
+from changemill.operators.changes import change_keys, is_sound, sound_changes
 from changemill.operators.quality import stacked_is_valid
-from changemill.plans.gate import QUARANTINE_PCT, THRESHOLD_PCT, within_threshold
+from changemill.plans.gate import THRESHOLD_PCT, gate_status, quarantine_pct
 from changemill.settings import StreamSettings
 from changemill.spec import POSITION, ddl, shared_keys, stacked_fields
 from changemill.streaming.runtime import LiveTable, launch
 
 IMAGES = ("before_json", "after_json")
 
-_HOUR_MS = 3_600_000
 _COUNTED_OPS = {"creates": "c", "updates": "u", "deletes": "d", "snapshot_reads": "r"}
 
 
@@ -30,14 +28,14 @@ def start_dedupe(
     The state is partitioned by change and not by source row, so a busy row spreads over all tasks.
     """
     identity = ["source_table", *shared_keys(lake.tables), *POSITION]
-    once = keyed_changes(bronze, lake.tables, keep=images).select(*identity, "op", *images).dropDuplicates(identity)
+    once = change_keys(bronze, lake.tables, keep=images).select(*identity, "op", *images).dropDuplicates(identity)
     writer = once.writeStream.format("parquet").option("path", lake.live("distinct_changes"))
     return launch(writer, lake, "dedupe", settings)
 
 
 def distinct_changes(lake: Lake) -> DataFrame:
     """What ``start_dedupe`` has appended."""
-    keys = {key: stacked_fields(lake.tables)[key] for key in shared_keys(lake.tables)}
+    keys = stacked_fields(spec.only_keys() for spec in lake.tables)
     fields = {"source_table": "string", **keys, **dict.fromkeys(POSITION, "bigint")}
     schema = ddl(fields | dict.fromkeys(("op", *IMAGES), "string"))
     return lake.spark.read.schema(schema).parquet(lake.live("distinct_changes"))
@@ -53,12 +51,12 @@ def start_change_rates(
     lake: Lake, bronze: DataFrame, settings: StreamSettings, length: str = "60 minutes", slide: str = "15 minutes"
 ) -> StreamingQuery:
     """Keep ``change_rates`` up to date. A late record counts in the windows of its own time."""
-    counts = {name: f"count_if(op = '{op}')" for name, op in _COUNTED_OPS.items()}
+    counts = [F.count_if(F.col("op") == op).alias(name) for name, op in _COUNTED_OPS.items()]
     rates = (
         bronze.where(is_sound(lake.tables))
-        .groupBy("source_table", F.window(F.expr(from_epoch_ms("ts_ms")), length, slide))
-        .agg(*named(**counts, max_lsn="max(lsn)"))
-        .withColumn("window_start", F.expr("window.start"))
+        .groupBy("source_table", F.window(from_epoch_ms("ts_ms"), length, slide))
+        .agg(*counts, F.max("lsn").alias("max_lsn"))
+        .withColumn("window_start", F.col("window.start"))
     )
     return launch(change_rates(lake).sink(rates), lake, "change_rates", settings)
 
@@ -74,11 +72,10 @@ def start_quality_alerts(
     lake: Lake, bronze: DataFrame, settings: StreamSettings, threshold_pct: float = THRESHOLD_PCT
 ) -> StreamingQuery:
     """Keep ``hourly_verdicts`` up to date. A late row may turn its hour's verdict."""
-    status = f"IF({within_threshold(threshold_pct)}, 'PASS', 'FAIL')"
     verdicts = (
         sound_changes(bronze, lake.tables)
-        .groupBy("source_table", *named(hour_start=from_epoch_ms(floor_ms("ts_ms", _HOUR_MS))))
-        .agg(*named(events="count(*)", quarantined=f"count_if(NOT {stacked_is_valid(lake.tables)})"))
-        .select("*", *named(quarantine_pct=QUARANTINE_PCT, status=status))
+        .groupBy("source_table", from_epoch_ms(floor_ms("ts_ms", HOUR_MS)).alias("hour_start"))
+        .agg(F.count("*").alias("events"), F.count_if(~stacked_is_valid(lake.tables)).alias("quarantined"))
+        .withColumns({"quarantine_pct": quarantine_pct(), "status": gate_status(threshold_pct)})
     )
     return launch(hourly_verdicts(lake).sink(verdicts), lake, "quality_alerts", settings)

@@ -1,21 +1,18 @@
 """Alerts for orders that are still only placed a day after their creation."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from changemill.functions.columns import is_delete, position
 from changemill.functions.dates import DAY_MS
-from changemill.functions.sql import named, struct
 from changemill.lake import Lake
-from changemill.operators.joins import lookup, rows_with_keys, stack
+from changemill.operators.joins import lookup, rows_with_keys
 from changemill.operators.quality import applicable
-from changemill.session import held, side_by_side
 from changemill.settings import StreamSettings
 from changemill.shop import ORDERS
 from changemill.sources.versioned import PlainTable
-from changemill.spec import CHANGE_HEADER, POSITION
+from changemill.spec import CHANGE_HEADER
 from changemill.streaming.runtime import LiveTable, batch_mark, launch
 
 _ORDER = {"customer_id": "bigint", "total_amount": "double"}
@@ -31,8 +28,9 @@ def payment_clocks(lake: Lake) -> LiveTable:
 def unpaid_alerts(lake: Lake, patience_ms: int = DAY_MS) -> DataFrame:
     """The orders whose deadline has passed, in the stream's event time, before they moved on."""
     clocks = payment_clocks(lake).read()
+    deadline = (F.col("placed_ms") + patience_ms).alias("deadline_ms")
     return (
-        clocks.selectExpr("id", *_ORDER, "placed_ms", f"placed_ms + {patience_ms} AS deadline_ms", "resolved_ms")
+        clocks.select("id", *_ORDER, "placed_ms", deadline, "resolved_ms")
         .where("resolved_ms IS NULL OR resolved_ms > deadline_ms")
         .where(F.col("deadline_ms") < clocks.agg(F.max("last_ms")).scalar())
     )
@@ -48,21 +46,20 @@ def start_payment_clocks(lake: Lake, order_changes: DataFrame, settings: StreamS
     journal = PlainTable(lake.spark, lake.live("status_changes"), _STATUS_CHANGE)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with held(batch):
-            history = stack([rows_with_keys(journal.read(), batch, "id"), batch]) if journal.exists() else batch
-            writes = [partial(clocks.put, _clocks(history)), partial(journal.append, batch, batch_mark(batch, batch_id))]
-            side_by_side(lake.spark, writes)
+        is_first = not journal.exists()
+        news = journal.append_and_read(batch, batch_mark(batch, batch_id))
+        clocks.put(_clocks(news if is_first else rows_with_keys(journal.read(), news, "id")))
 
     changes = applicable(order_changes, ORDERS).select(*_STATUS_CHANGE)
     return launch(changes.writeStream.foreachBatch(update), lake, "payment_clocks", settings)
 
 
 def _clocks(changes: DataFrame) -> DataFrame:
-    first_placing = f"min(struct({struct(POSITION)} AS at, {', '.join(_ORDER)}))"
-    starts = changes.where("op = 'c' AND status = 'placed'").groupBy("id").agg(*named(start=first_placing))
-    moves_on = f"{struct(POSITION)} > start.at AND (op = 'd' OR status <> 'placed')"
+    first_placing = F.min(F.struct(position().alias("at"), *_ORDER))
+    starts = changes.where("op = 'c' AND status = 'placed'").groupBy("id").agg(first_placing.alias("start"))
+    moves_on = (position() > F.col("start.at")) & (is_delete() | (F.col("status") != "placed"))
     return (
         lookup(changes, starts, ["id"])
-        .groupBy("id", *named(**{name: f"start.{name}" for name in _ORDER}, placed_ms="start.at.ts_ms"))
-        .agg(*named(resolved_ms=f"min(ts_ms) FILTER (WHERE {moves_on})", last_ms="max(ts_ms)"))
+        .groupBy("id", *(f"start.{name}" for name in _ORDER), F.col("start.at.ts_ms").alias("placed_ms"))
+        .agg(F.min(F.when(moves_on, F.col("ts_ms"))).alias("resolved_ms"), F.max("ts_ms").alias("last_ms"))
     )

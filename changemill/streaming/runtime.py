@@ -5,6 +5,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from changemill.lake import Lake
@@ -51,11 +52,14 @@ class LiveTable(KeyedTable):
         super().__init__(lake.spark, lake.live(name), {**keys, **values}, tuple(keys), order=("revision",))
 
     def put(self, rows: DataFrame, remove: DataFrame | None = None) -> None:
-        """Set rows by key. The keys of ``remove`` go in the same step, unless they are among the rows."""
+        """Set rows, one per key. The keys of ``remove`` go in the same step, unless they are among the rows."""
         revision = 2 * self.head().number
-        changes = [rows.selectExpr("'u' AS op", f"{revision + 1} AS revision", "*")]
+        if not revision:
+            self.load(rows)
+            return
+        changes = [rows.withColumns({"op": F.lit("u"), "revision": F.lit(revision + 1)})]
         if remove is not None:
-            changes.append(remove.selectExpr("'d' AS op", f"{revision} AS revision", *self.keys))
+            changes.append(remove.select(*self.keys).withColumns({"op": F.lit("d"), "revision": F.lit(revision)}))
         self.merge(stack(changes))
 
     def sink(self, aggregates: DataFrame) -> DataStreamWriter:

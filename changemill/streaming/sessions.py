@@ -1,17 +1,18 @@
 """Bursts of changes to a customer, which show noisy writers and suspicious profile edits."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changemill.functions.dates import floor_ms
-from changemill.functions.sql import named
+from changemill.functions.columns import is_delete
+from changemill.functions.dates import MINUTE_MS, floor_ms
 from changemill.lake import Lake
 from changemill.operators.joins import lookup, rows_with_keys
 from changemill.settings import StreamSettings
 from changemill.spec import POSITION
 from changemill.streaming.runtime import LiveTable, launch
 
-GAP_MS = 1_800_000
+GAP_MS = 30 * MINUTE_MS
 
 _COUNTS = {"changes": "bigint", "deletes": "bigint"}
 
@@ -38,33 +39,43 @@ def start_edit_sessions(
     def update(batch: DataFrame, _batch_id: int) -> None:
         before = slots.head().number
         slots.put(batch)
-        if not before:
-            sessions.put(_strung_together(slots.read(), gap_ms))
-            return
         touched = slots.changes_between(before, slots.head().number)
-        renewed = _strung_together(rows_with_keys(slots.read(), touched, "id"), gap_ms)
-        sessions.put(renewed, remove=rows_with_keys(sessions.read(), touched, "id"))
+        if touched is None:
+            sessions.load(_strung_together(slots.read(), gap_ms))
+        else:
+            renewed = _strung_together(rows_with_keys(slots.read(), touched, "id"), gap_ms)
+            sessions.put(renewed, remove=rows_with_keys(sessions.read(), touched, "id"))
 
     changed_slots = (
         customer_changes.where("id IS NOT NULL")
+        .select("id", *POSITION, "op", "email")
         .dropDuplicates(["id", *POSITION])
-        .groupBy("id", *named(slot=floor_ms("ts_ms", gap_ms)), "email")
-        .agg(*named(first_ts_ms="min(ts_ms)", last_ts_ms="max(ts_ms)", changes="count(*)", deletes="count_if(op = 'd')"))
+        .groupBy("id", floor_ms("ts_ms", gap_ms).alias("slot"), "email")
+        .agg(
+            F.min("ts_ms").alias("first_ts_ms"),
+            F.max("ts_ms").alias("last_ts_ms"),
+            F.count("*").alias("changes"),
+            F.count_if(is_delete()).alias("deletes"),
+        )
     )
     return launch(changed_slots.writeStream.outputMode("update").foreachBatch(update), lake, "edit_sessions", settings)
 
 
 def _strung_together(slots: DataFrame, gap_ms: int) -> DataFrame:
-    in_time = "OVER (PARTITION BY id ORDER BY slot)"
+    in_time = Window.partitionBy("id").orderBy("slot")
+    continues = F.col("first") - F.lag("last").over(in_time) <= gap_ms
     session_of_slot = (
         slots.groupBy("id", "slot")
-        .agg(*named(first="min(first_ts_ms)", last="max(last_ts_ms)"))
-        .selectExpr("id", "slot", f"IF(first - lag(last) {in_time} <= {gap_ms}, NULL, first) AS opening")
-        .selectExpr("id", "slot", f"max(opening) {in_time} AS session")
+        .agg(F.min("first_ts_ms").alias("first"), F.max("last_ts_ms").alias("last"))
+        .withColumn("opening", F.when(continues, None).otherwise(F.col("first")))
+        .select("id", "slot", F.max("opening").over(in_time).alias("session"))
     )
-    figures = {"last_ts_ms": "max(last_ts_ms)", **{name: f"sum({name})" for name in _COUNTS}}
     return (
         lookup(slots, session_of_slot, ["id", "slot"], "inner")
-        .groupBy("id", *named(first_ts_ms="session"))
-        .agg(*named(**figures, emails="count(DISTINCT email)"))
+        .groupBy("id", F.col("session").alias("first_ts_ms"))
+        .agg(
+            F.max("last_ts_ms").alias("last_ts_ms"),
+            *(F.sum(name).alias(name) for name in _COUNTS),
+            F.count_distinct("email").alias("emails"),
+        )
     )
