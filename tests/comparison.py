@@ -1,33 +1,50 @@
 """Comparing results with DuckDB's, and with each other, regardless of row order."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
-from functools import cache
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from changemill.sources.datasets import DATASETS
 
 
-@cache
-def database(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each table of a data folder."""
-    connection = duckdb.connect()
-    connection.execute("SET TimeZone = 'UTC'")
-    for name in DATASETS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-    return connection
+def expected(data_dir: str, sql: str) -> pa.Table:
+    """What an in-process DuckDB computes, with a view for each table of a data folder."""
+    with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        for name in DATASETS:
+            path = Path(data_dir, f"{name}.parquet")
+            if path.exists():
+                connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        return connection.sql(sql).to_arrow_table()
 
 
-def expected(data_dir: str, sql: str) -> pa.Table:
-    """What DuckDB computes."""
-    return database(data_dir).sql(sql).to_arrow_table()
+@contextmanager
+def running(spark: SparkSession, data_dir: str, queries: Iterable[Callable]) -> Iterator[dict[Callable, Future]]:
+    """The coming results of queries. On small data they mostly wait, so several run at a time."""
+
+    def run(query: Callable[[SparkSession, str], DataFrame]) -> pa.Table:
+        return query(spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {query: pool.submit(run, query) for query in queries}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; after an action on the same DataFrame, the one that ran."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
 
 
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
@@ -35,22 +52,23 @@ def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     if isinstance(result, DataFrame):
         result = result.toArrow()
     if isinstance(result, pa.Table):
-        result = zip(*(column.to_pylist() for column in result.columns))
+        result = zip(*(column.to_pylist() for column in result.columns), strict=True)
     return sorted((tuple(map(_plain, row)) for row in result), key=_sort_key)
 
 
 def assert_same_rows(actual, wanted, tolerance: float = 0.0) -> None:
     """Both hold the same rows equally often. Doubles are equal, or within a relative tolerance."""
     actual, wanted = rows_of(actual), rows_of(wanted)
-    for left, right in zip(actual, wanted):
-        same = len(left) == len(right) and all(_close(a, b, tolerance) for a, b in zip(left, right))
+    for left, right in zip(actual, wanted, strict=False):
+        same = len(left) == len(right) and all(_close(a, b, tolerance) for a, b in zip(left, right, strict=True))
         assert same, f"{left} instead of {right}; {len(actual)} rows for {len(wanted)}"
     assert len(actual) == len(wanted), f"{len(actual)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, tolerance: float = 0.0) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str, tolerance: float = 0.0) -> None:
     """A result has the columns, types and rows of a DuckDB query."""
-    actual, wanted = result.toArrow(), expected(data_dir, sql)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    wanted = expected(data_dir, sql)
     assert _columns(actual) == _columns(wanted)
     assert_same_rows(actual, wanted, tolerance)
 
