@@ -1,72 +1,98 @@
-"""Product recommendations: popular products of the categories that a customer favours.
+"""Product recommendations from what other customers bought just before or after the same products.
 
-A product's score is the chance that the customer's next new product is from its category, times the
-product's share of that category's purchases. Within a category all customers rank products alike, so a
-customer's best are near the top of a few ranked *shelves*: one per category they bought from, and the whole
-shop's for all others. Looking as deep into each as they have bought, plus the number wanted, finds the exact
-best without scoring every product for every customer.
+Each customer's products form a sequence by the day on which they first bought them. Products that stand a
+few places apart are *companions*, like the words in a skip-gram window, so the work grows with the number of
+purchases and not with its square. A companion that makes up a set share of all of a product's companions is
+a *rule*, and a product's score for a customer is the sum of the shares of the rules that lead to it. Products
+that no rule leads to follow in order of popularity.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changemill.operators.joins import lookup
+from changemill.operators.joins import lookup, stack
 from changemill.operators.ordered import Ordering, running_sum, with_running
 from changemill.reports.sales import dated_orders, sold_lines
 from changemill.sources.scratch import materialize
 
-# A customer's taste is pulled toward the shop's by this many average purchases.
-PRIOR_PURCHASES = 5
+# How many places apart two products can be and still be companions.
+REACH = 3
 
-_RANKS_PER_ROW = 4_096
+# Shares are whole millionths, so their sums don't depend on the order of the rows. A rule needs 2%, which
+# leaves room for no more than 50 rules per product.
+WHOLE = 1_000_000
+MIN_SHARE = 20_000
+
+# An account with more products than this, such as a guest account, is dealt into several sequences.
+SEQUENCE_LENGTH = 4_096
 
 
 def recommendations(
     orders: DataFrame, items: DataFrame, products: DataFrame, cutoff: date, wanted: int = 10
 ) -> DataFrame:
     """Per customer who bought before the cutoff, the best products that others had bought and they had not."""
+    pair = ["customer_id", "product_id"]
     lines = sold_lines(dated_orders(orders).where(F.col("order_date") < cutoff), items, products)
-    purchases = materialize(lines.select("customer_id", "product_id", "category").distinct(), "purchases")
-    popularity = purchases.groupBy("product_id", "category").agg(F.count("*").alias("buyers"))
-    tastes = purchases.groupBy("customer_id", "category").agg(F.count("*").alias("bought_here"))
-
-    candidates = _candidates(popularity, tastes, wanted).join(purchases, ["customer_id", "product_id"], "left_anti")
-    for counts, keys in (
-        (tastes, ["customer_id", "category"]),
-        (tastes.groupBy("customer_id").agg(F.sum("bought_here").alias("bought")), ["customer_id"]),
-        (popularity.groupBy("category").agg(F.sum("buyers").alias("sold_here")), ["category"]),
-    ):
-        candidates = lookup(candidates, counts, keys)
+    purchases = materialize(lines.groupBy(*pair).agg(F.min("order_date").alias("first_day")), "purchases")
+    accounts = purchases.groupBy("customer_id").agg(F.count("*").alias("bought"))
 
-    liking = F.zeroifnull("bought_here") / F.col("sold_here") + PRIOR_PURCHASES / max(purchases.count(), 1)
+    by_rule = lookup(purchases, _rules(purchases, accounts), ["product_id"], "inner")
+    offers = stack(
+        [
+            by_rule.select("customer_id", F.inline("rules").alias("product_id", "share")),
+            _bestsellers(purchases, accounts, wanted),
+            purchases.select(*pair, F.lit(True).alias("owned")),
+        ]
+    )
+    score = F.coalesce(F.sum("share"), MIN_SHARE / (F.min("rank") + 2)) / WHOLE
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        candidates.withColumn("score", F.col("buyers") * liking / (F.col("bought") + PRIOR_PURCHASES))
+        offers.groupBy(*pair)
+        .agg(F.when(F.count("owned") == 0, score).alias("score"))
+        .where("score IS NOT NULL")
         .select("customer_id", F.row_number().over(best_first).alias("place"), "product_id", "score")
         .where(F.col("place") <= wanted)
     )
 
 
-def _both_shelves() -> Column:
-    """A row's two shelves. A shelf is a list of its one category, or an empty list for the whole shop."""
-    return F.explode(F.array(F.array("category"), F.array()))
+def _rules(purchases: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per product, ``rules``: its frequent companions, each with its share."""
+    long_accounts = accounts.where(F.col("bought") > SEQUENCE_LENGTH)
+    part = F.pmod(F.hash("product_id"), F.ceil(F.col("bought") / SEQUENCE_LENGTH))
+    in_sequence = Window.partitionBy("customer_id", part).orderBy("first_day", "product_id")
+    following = F.array(*(F.lead("product_id", step).over(in_sequence) for step in range(1, REACH + 1)))
+    companions = (
+        lookup(purchases, long_accounts, ["customer_id"])
+        .select("product_id", following.alias("following"))
+        .select("product_id", F.explode("following").alias("other"))
+        .where("other IS NOT NULL")
+        .selectExpr("stack(2, product_id, other, other, product_id) AS (product_id, other)")
+        .groupBy("product_id", "other")
+        .count()
+    )
+    totals = companions.groupBy("product_id").agg(F.sum("count").alias("total"))
+    return (
+        lookup(companions, totals, ["product_id"], "inner")
+        .withColumn("share", F.expr(f"count * {WHOLE} div total"))
+        .where(F.col("share") >= MIN_SHARE)
+        .groupBy("product_id")
+        .agg(F.collect_list(F.struct("other", "share")).alias("rules"))
+    )
+
 
+def _bestsellers(purchases: DataFrame, accounts: DataFrame, wanted: int) -> DataFrame:
+    """Per customer the most popular products with their ``rank``, enough of them to hold ``wanted`` new ones."""
+    popularity = purchases.groupBy("product_id").agg((-F.count("*")).alias("lead"), F.lit(0).alias("shop"))
+    best_first = Ordering(["shop"], ["lead", "product_id"], F.struct("lead", F.shiftright("product_id", 16)))
+    ranked = with_running(popularity, best_first, rank=running_sum(F.lit(1))).select("product_id", "rank")
 
-def _candidates(popularity: DataFrame, tastes: DataFrame, wanted: int) -> DataFrame:
-    fewer_buyers = -F.col("buyers")
-    best_first = Ordering(["shelf"], [fewer_buyers, "product_id"], F.struct(fewer_buyers, F.shiftright("product_id", 16)))
-    ranked = with_running(popularity.withColumn("shelf", _both_shelves()), best_first, rank=running_sum(F.lit(1)))
-    depths = (
-        tastes.withColumn("shelf", _both_shelves())
-        .groupBy("customer_id", "shelf")
-        .agg((F.sum("bought_here") + wanted - 1).alias("last_rank"))
-    )
-    # The ranks of a customer who has bought very much are spelled out by several tasks.
+    # The ranks of a long account are spelled out by several tasks.
+    start, last = F.col("start"), F.col("bought") + wanted - 1
     asked = (
-        depths.withColumn("start", F.explode(F.sequence(F.lit(0), "last_rank", F.lit(_RANKS_PER_ROW))))
+        accounts.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(SEQUENCE_LENGTH))))
         .repartition("customer_id", "start")
-        .withColumn("rank", F.explode(F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW - 1, "last_rank"))))
+        .select("customer_id", F.explode(F.sequence(start, F.least(start + SEQUENCE_LENGTH - 1, last))).alias("rank"))
     )
-    return lookup(asked, ranked, ["shelf", "rank"], "inner").select("customer_id", *popularity.columns).distinct()
+    return lookup(asked, ranked, ["rank"], "inner")

@@ -20,11 +20,11 @@ def segmented_customers(orders: DataFrame, segments: int = 5, seed: int = 1) ->
     (latest,) = totals.agg(F.max("last_day")).first()
     recency = ((latest or 0) - F.col("last_day")).alias("recency_days")
     customers = totals.select("customer_id", recency, "orders", "spend")
-    if latest is None:
-        return customers.withColumn("segment", F.lit(1))
 
     logs = [F.log1p(F.greatest(measure, F.lit(0))) for measure in _MEASURES]
     spreads = customers.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    if not any(spread for _, spread in spreads):
+        return customers.withColumn("segment", F.lit(1))
     axes = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, spreads, strict=True)]
     points = customers.withColumn("features", array_to_vector(F.array(*axes)))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)

@@ -27,7 +27,9 @@ FROM {_KEPT_ORDERS}
 GROUP BY customer_id
 """
 
-PURCHASES = f"SELECT DISTINCT customer_id, product_id, category, day < '2025-04-01' AS is_past FROM {_SOLD_LINES}"
+PURCHASES = f"""
+SELECT customer_id, product_id, day < '2025-04-01' AS is_past, min(day) AS first_day FROM {_SOLD_LINES} GROUP BY ALL
+"""
 
 ACTUAL_AND_BASELINE_UNITS = f"""
 SELECT category, forecast_date, coalesce(sum(quantity) FILTER (day = forecast_date), 0)::BIGINT AS actual_units,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changemill.settings import StreamSettings
+from changemill.sources.files import Folder
 
 
 def write_landing(records: DataFrame, path: str) -> None:
@@ -16,6 +17,8 @@ def write_landing(records: DataFrame, path: str) -> None:
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a landing folder as ``msg_value``."""
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"there is no landing folder at {path}")
     return spark.read.text(path).toDF("msg_value")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from changemill.models.cancellation import cancellation_risks
 from changemill.models.demand import demand_forecast
-from changemill.models.recommendations import PRIOR_PURCHASES, recommendations
+from changemill.models.recommendations import MIN_SHARE, REACH, WHOLE, recommendations
 from changemill.models.segments import segmented_customers
 from changemill.models.spending import predicted_spending
 from changemill.queries import predictions, predictions_sql
@@ -60,14 +60,21 @@ def test_the_forecast_beats_the_recent_mean(spark, large_data):
 
 def test_recommendations_are_the_exact_best_and_beat_the_bestsellers(spark, large_data):
     purchases = expected(large_data, predictions_sql.PURCHASES).to_pandas()
-    past = purchases[purchases.is_past].assign(category=lambda rows: rows.category.factorize()[0], bought=1.0)
+    past = purchases[purchases.is_past].sort_values(["first_day", "product_id"]).assign(bought=1.0)
     bought = past.pivot(index="customer_id", columns="product_id", values="bought").fillna(0)
     later = set(purchases[~purchases.is_past][["customer_id", "product_id"]].itertuples(index=False))
-    buyers, category = bought.sum().to_numpy(), past.groupby("product_id").category.first().to_numpy()
-
-    same_category = (category[:, None] == category).astype(float)
-    liking = bought.to_numpy() @ same_category / (buyers @ same_category) + PRIOR_PURCHASES / len(past)
-    scores = buyers * liking / (bought.sum(axis=1).to_numpy()[:, None] + PRIOR_PURCHASES)
+    buyers = bought.sum().to_numpy()
+
+    met = np.zeros((len(buyers), len(buyers)), dtype=np.int64)
+    for _, products in past.groupby("customer_id").product_id:
+        sequence = bought.columns.get_indexer(products)
+        for step in range(1, REACH + 1):
+            met[sequence[:-step], sequence[step:]] += 1
+    met += met.T.copy()
+    shares = met * WHOLE // np.maximum(met.sum(axis=1), 1)[:, None]
+    by_rule = bought.to_numpy() @ np.where(shares >= MIN_SHARE, shares, 0)
+    rank = np.argsort(np.argsort(-buyers, kind="stable"))
+    scores = np.where(by_rule > 0, by_rule, MIN_SHARE / (rank + 2)) / WHOLE
     best_scores = -np.sort(-np.where(bought, -1, scores))[:, :10]
     result = predictions.product_recommendations(spark, large_data).orderBy("customer_id", "place").collect()
     assert [row.score for row in result] == pytest.approx(best_scores.ravel().tolist())
