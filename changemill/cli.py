@@ -24,7 +24,6 @@ from changemill.session import KAFKA_CONNECTOR, build_session
 from changemill.settings import StreamSettings
 from changemill.shop import CUSTOMERS, ORDER_ITEMS, ORDERS
 from changemill.sources.landing import stream_landing
-from changemill.sources.scratch import release_scratch
 from changemill.sources.topics import stream_archive, stream_kafka
 from changemill.spec import TableSpec
 from changemill.streaming.enrichment import start_order_enrichment
@@ -61,7 +60,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         return run(spark, options)
     finally:
-        release_scratch(spark)
         spark.stop()
 
 

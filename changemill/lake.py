@@ -64,9 +64,10 @@ class Lake:
             return HistoryTable(self.spark, path, spec)
         return KeyedTable(self.spark, path, spec.fields, spec.keys)
 
-    def read_silver(self) -> dict[str, DataFrame]:
-        """The newest version of each silver table that exists, by table name."""
-        return {spec.name: table.read() for spec in self.tables if (table := self.silver(spec)).exists()}
+    def read_silver(self, missing_as_empty: bool = False) -> dict[str, DataFrame]:
+        """The newest version of each silver table by name. One that was never written is left out, or empty."""
+        tables = {spec.name: self.silver(spec) for spec in self.tables}
+        return {name: table.read() for name, table in tables.items() if missing_as_empty or table.exists()}
 
     def quarantine(self, spec: TableSpec) -> PlainTable:
         """A table's rejected changes, with the rules that they broke and their row image as it came."""

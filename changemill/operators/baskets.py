@@ -72,7 +72,7 @@ def basket_pagerank(members: DataFrame, steps: int, damping: float) -> DataFrame
     even_share = 1 / max(nodes.count(), 1)
     pool = F.sum(F.col("score") / F.col("strength")).alias("pool")
     new_score = ((1 - damping) * even_share + damping * F.sum(F.col("weight") * F.col("pool"))).alias("score")
-    scores, relay = nodes.select("item", F.lit(even_share).alias("score")), Relay("pagerank")
+    scores, relay = nodes.select("item", F.lit(even_share).alias("score")), Relay(members.sparkSession, "pagerank")
     for step in range(1, steps + 1):
         pooled = lookup(spokes, scores, ["item"], "inner").groupBy(*hub).agg(pool)
         scores = lookup(spokes, pooled, hub, "inner").groupBy("item").agg(new_score)

@@ -13,7 +13,7 @@ def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
     Each step shortens all paths at once, so long chains take a logarithmic number of them. A step only
     takes minima and looks them up: the edges never multiply, and a hub's neighbours never meet in one task.
     """
-    relay = Relay("components")
+    relay = Relay(edges.sparkSession, "components")
     links = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
     links = relay.advance(links.where("node <> root").distinct())
     while not _all_stars(links):

@@ -1,4 +1,4 @@
-"""The expected results of the drills in DuckDB SQL."""
+"""The results of ``queries.drills`` in DuckDB SQL: what an undisturbed run would leave."""
 
 from changemill.queries.gold_sql import GOLD_DAILY_REVENUE
 from changemill.queries.shared_sql import (

@@ -75,8 +75,7 @@ def stream_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest_records(lake, data_dir)
     run_monitored(lake, start_silver_upsert, lake.bronze.stream(RUN_TO_END), RUN_TO_END)
     settle_silver(lake)
-    silver = {spec.name: lake.silver(spec).read() for spec in lake.tables}
-    return build_marts(lake, silver)["gold_customer_ltv"]
+    return build_marts(lake, lake.read_silver(missing_as_empty=True))["gold_customer_ltv"]
 
 
 def _silver(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

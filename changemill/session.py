@@ -34,6 +34,11 @@ def build_session(app: str, master: str | None = None, conf: Mapping[str, str] |
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this process, and not on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark jobs at once, so that one's idle cores serve the others.
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import replace
 from itertools import accumulate
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,6 +18,7 @@ from changemill.operators.envelope import RECORD_FIELDS
 from changemill.operators.joins import lookup, stack
 from changemill.settings import StreamSettings
 from changemill.sources.files import Folder
+from changemill.sources.parquet import JSON_IN_PARQUET, stream_parquet
 from changemill.sources.versioned import ConcurrentChange, Version, VersionedTable
 from changemill.spec import ddl
 
@@ -34,25 +35,26 @@ BRONZE_FIELDS = {
 PARTITION_COLUMNS = ("source_table", "ingest_date")
 TARGET_FILE_BYTES = 128 << 20
 
-_FOLDER_FIELDS = {name: BRONZE_FIELDS[name] for name in PARTITION_COLUMNS}
 _STORED_FIELDS = {
     **{name: kind for name, kind in BRONZE_FIELDS.items() if name not in PARTITION_COLUMNS},
     "unfiled_table": "string",
-    **_FOLDER_FIELDS,
-}
-_SCHEMAS = {
-    "parquet": ddl(_STORED_FIELDS),
-    "binaryFile": f"path string, modificationTime timestamp, length bigint, content binary, {ddl(_FOLDER_FIELDS)}",
+    **{name: BRONZE_FIELDS[name] for name in PARTITION_COLUMNS},
 }
 _SAFE_IN_A_PATH = r"\A[A-Za-z0-9][\w.-]{0,63}\z"
 
 
-class BronzeLog:
-    """One bronze folder. It has one writer, either the ingest stream or batch loads.
+def filed_table() -> Column:
+    """The table under which a row is filed.
 
     Anyone can put any text into an envelope's table name. A name that would be unsafe in a path is filed
     under null and kept in a column instead.
     """
+    table = F.col("source_table")
+    return F.when(table.rlike(_SAFE_IN_A_PATH), table)
+
+
+class BronzeLog:
+    """One bronze folder. It has one writer, either the ingest stream or batch loads."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -60,24 +62,21 @@ class BronzeLog:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the log by bronze rows."""
-        writer = _filed(rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*PARTITION_COLUMNS).parquet(self.path)
+        _in_folders(_filed(rows).write).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add bronze rows in a batch."""
         if Folder(self.spark, self.path).exists("_spark_metadata"):
             raise ValueError(f"{self.path} is written by a stream, so readers would ignore appended files")
-        _filed(rows).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(self.path)
+        _in_folders(_filed(rows).write).mode("append").save(self.path)
 
     def sink(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream of bronze rows. Readers see the files of committed batches only."""
-        return _filed(rows).writeStream.format("parquet").partitionBy(*PARTITION_COLUMNS).option("path", self.path)
+        return _in_folders(_filed(rows).writeStream).option("path", self.path)
 
     def read(self, verbatim: bool = False) -> DataFrame:
         """The log. ``verbatim`` restores unsafe table names, at the price of pruning by table."""
-        if not Folder(self.spark, self.path).exists():
-            raise FileNotFoundError(f"there is no bronze log at {self.path}")
-        rows = self._live("parquet", self._compactions.head())
+        rows = self._live(self._compactions.head())
         if verbatim:
             rows = rows.withColumn("source_table", F.coalesce("source_table", "unfiled_table"))
         return rows.select(*BRONZE_FIELDS)
@@ -85,13 +84,11 @@ class BronzeLog:
     def stream(self, settings: StreamSettings) -> DataFrame:
         """The log as it grows. It may be empty or missing at the start; compaction doesn't disturb it."""
         Folder(self.spark, self.path).create()
-        reader = self.spark.readStream.schema(_SCHEMAS["parquet"])
-        rows = reader.option("maxFilesPerTrigger", settings.max_files_per_trigger).parquet(self.path)
-        return rows.select(*BRONZE_FIELDS)
+        return stream_parquet(self.spark, ddl(_STORED_FIELDS), self.path, settings).select(*BRONZE_FIELDS)
 
     def files(self) -> DataFrame:
-        """The data files that ``read`` opens: ``path``, ``length`` and the partition columns."""
-        return self._live("binaryFile", self._compactions.head()).select("path", "length", *PARTITION_COLUMNS)
+        """The data files that ``read`` opens: ``file_path``, ``file_size`` and the partition columns."""
+        return _files_of(self._live(self._compactions.head()))
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> int:
         """Replace each folder's small files by a few of about the target size; return how many were replaced.
@@ -100,19 +97,16 @@ class BronzeLog:
         go on meanwhile. The small files stay on storage for streams that have yet to reach them.
         """
         seen = self._compactions.head()
+        rows = self._live(seen).where(F.col("file_size") < int(0.75 * target_bytes))
         folders = (
-            self._live("binaryFile", seen)
-            .where(F.col("length") < 0.75 * target_bytes)
+            _files_of(rows)
             .groupBy(*PARTITION_COLUMNS)
-            .agg(F.ceil(F.sum("length") / target_bytes).alias("outputs"), F.collect_list("path").alias("paths"))
+            .agg(F.ceil(F.sum("file_size") / target_bytes).alias("outputs"), F.collect_list("file_path").alias("paths"))
             .where("size(paths) > outputs")
             .toArrow()
         )
         small = {_file_id(path) for paths in folders["paths"].to_pylist() for path in paths}
         if small:
-            scattered = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-            parts = self._open("parquet", seen, lambda file_id: file_id in small)
-            rows = stack(part.withColumn("scattered", scattered) for part in parts)
             self._compactions.add(_one_task_per_output(rows, folders.drop_columns("paths")), small, seen)
         return len(small)
 
@@ -120,32 +114,36 @@ class BronzeLog:
         """The files that compaction has made unnecessary for ``read``, for the storage's clean-up job."""
         version = self._compactions.head()
         replaced = self._compactions.replaced(version)
-        parts = self._open("binaryFile", version, lambda file_id: file_id in replaced) if replaced else []
-        return sorted(unquote(uri) for part in parts for uri in part.inputFiles())
+        listed = (_paths(self._scan(root)) for root in self._roots(version)) if replaced else ()
+        return sorted(path for paths in listed for path in paths if _file_id(path) in replaced)
 
     @property
     def _compactions(self) -> _Compactions:
         return _Compactions(self.spark, f"{self.path}/_compacted")
 
-    def _live(self, source: str, version: Version) -> DataFrame:
-        """The original and the compacted files, without those that were replaced."""
+    def _roots(self, version: Version) -> list[str]:
+        return [self.path, *self._compactions.folders(version)]
+
+    def _live(self, version: Version) -> DataFrame:
+        """The rows of the original and the compacted files, without the files that were replaced."""
+        if not Folder(self.spark, self.path).exists():
+            raise FileNotFoundError(f"there is no bronze log at {self.path}")
         replaced = self._compactions.replaced(version)
         if not replaced:
-            return self.spark.read.load(self.path, source, _SCHEMAS[source])
-        return stack(self._open(source, version, lambda file_id: file_id not in replaced))
-
-    def _open(self, source: str, version: Version, is_wanted: Callable[[str], bool]) -> list[DataFrame]:
-        """The wanted files of the log's own folder and of each compacted copy."""
+            return self._scan(self.path)
         parts = []
-        for root in (self.path, *self._compactions.folders(version)):
-            whole = self.spark.read.load(root, source, _SCHEMAS[source])
-            listed = [unquote(uri) for uri in whole.inputFiles()]
-            wanted = [path for path in listed if is_wanted(_file_id(path))]
-            if wanted == listed:
-                parts.append(whole)
-            elif wanted:
-                parts.append(self.spark.read.load(wanted, source, _SCHEMAS[source], basePath=root))
-        return parts
+        for root in self._roots(version):
+            whole = self._scan(root)
+            listed = _paths(whole)
+            if live := [path for path in listed if _file_id(path) not in replaced]:
+                parts.append(whole if live == listed else self._scan(root, live))
+        return stack(parts)
+
+    def _scan(self, root: str, only: Sequence[str] = ()) -> DataFrame:
+        """The rows under a root, or of only some of its files, each with its file and its place in it."""
+        reader = self.spark.read.schema(ddl(_STORED_FIELDS))
+        rows = reader.option("basePath", root).parquet(*only) if only else reader.parquet(root)
+        return rows.selectExpr("*", "_metadata.file_path", "_metadata.file_size", "_metadata.row_index")
 
 
 class _Compactions(VersionedTable):
@@ -160,7 +158,7 @@ class _Compactions(VersionedTable):
 
     def add(self, rows: DataFrame, replaces: set[str], based_on: Version) -> None:
         name = uuid.uuid4().hex
-        rows.write.partitionBy(*PARTITION_COLUMNS).parquet(self._layer_path(name))
+        _in_folders(rows.write).save(self._layer_path(name))
         self._folder.write_text(f"layers/{name}/_replaces.json", json.dumps(sorted(replaces)))
         layers = self._measured(name)
 
@@ -178,18 +176,31 @@ def _filed(rows: DataFrame) -> DataFrame:
     Late records would make every task write a tiny file for each of many days. Rebalancing gathers a small
     folder's rows in one task and splits a large folder's over as many as it needs.
     """
-    table = F.col("source_table")
-    is_safe = table.rlike(_SAFE_IN_A_PATH)
-    named = rows.withColumns({"unfiled_table": F.when(~is_safe, table), "source_table": F.when(is_safe, table)})
+    unfiled = F.when(filed_table().isNull(), F.col("source_table"))
+    named = rows.withColumns({"unfiled_table": unfiled, "source_table": filed_table()})
     return named.hint("rebalance", *PARTITION_COLUMNS)
 
 
+def _in_folders[Writer: (DataFrameWriter, DataStreamWriter)](writer: Writer) -> Writer:
+    return writer.format("parquet").options(**JSON_IN_PARQUET).partitionBy(*PARTITION_COLUMNS)
+
+
 def _one_task_per_output(rows: DataFrame, folders: pa.Table) -> DataFrame:
-    """Deal each folder's rows evenly, by ``scattered``, to as many tasks as it is to have ``outputs``."""
+    """Deal the rows of each of the folders evenly to as many tasks as it is to have ``outputs``."""
     *first_tasks, tasks = accumulate(folders["outputs"].to_pylist(), initial=0)
     plan = rows.sparkSession.createDataFrame(folders.append_column("first_task", [first_tasks]))
-    task = (F.col("first_task") + F.pmod("scattered", "outputs")).cast("int")
-    return lookup(rows, plan, PARTITION_COLUMNS).repartitionById(tasks, task).select(*_STORED_FIELDS)
+    day = F.col("ingest_date")
+    concerned = rows.where(day.isNull() | day.isin(folders["ingest_date"].unique().to_pylist()))
+    task = (F.col("first_task") + F.pmod(F.xxhash64("file_path", "row_index"), "outputs")).cast("int")
+    return lookup(concerned, plan, PARTITION_COLUMNS, "inner").repartitionById(tasks, task).select(*_STORED_FIELDS)
+
+
+def _files_of(rows: DataFrame) -> DataFrame:
+    return rows.where("row_index = 0").select("file_path", "file_size", *PARTITION_COLUMNS)
+
+
+def _paths(rows: DataFrame) -> list[str]:
+    return [unquote(uri) for uri in rows.inputFiles()]
 
 
 def _file_id(path: str) -> str:

@@ -1,5 +1,6 @@
 """A data folder: one Parquet file or folder ``<name>.parquet`` per table, read with declared schemas."""
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from changemill.operators.history import VERSION_FIELDS
 from changemill.settings import RUN_TO_END, StreamSettings
 from changemill.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from changemill.sources.bronze import BRONZE_FIELDS
+from changemill.sources.files import Folder
+from changemill.sources.parquet import JSON_IN_PARQUET, stream_parquet
 from changemill.sources.records import REBUILD_STATS_FIELDS, STREAM_PROGRESS_FIELDS
 from changemill.sources.scratch import scratch_folder
 from changemill.sources.topics import TOPIC_RECORD_FIELDS
@@ -45,20 +48,35 @@ def replay(spark: SparkSession, data_dir: str, name: str, min_batches: int = 1)
     A file stream cannot split a file, so a table with too few files is copied into smaller ones first.
     """
     table = read_table(spark, data_dir, name)
-    # A pattern lets the file stream read a single file as well as a folder.
-    path, files = f"{data_dir}/{{{name}.parquet}}", len(table.inputFiles())
+    files = len(table.inputFiles())
     if files < min_batches:
-        path = scratch_folder(spark, f"replay-{name}")
-        table.write.option("maxRecordsPerFile", -(-table.count() // min_batches)).parquet(path)
-        files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    per_batch = -(-files // min_batches)
-    if per_batch * (min_batches - 1) >= files:
-        per_batch -= 1
-    return path, replace(RUN_TO_END, max_files_per_trigger=min(max(per_batch, 1), RUN_TO_END.max_files_per_trigger))
+        return _copy_for_replay(table, min_batches)
+    # A pattern lets the file stream read a single file as well as a folder.
+    return f"{data_dir}/{{{name}.parquet}}", _paced(files, min_batches)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, min_batches: int = 1) -> DataFrame:
     """A whole table of the folder as a stream."""
-    path, settings = replay(spark, data_dir, name, min_batches)
-    reader = spark.readStream.schema(ddl(DATASETS[name]))
-    return reader.option("maxFilesPerTrigger", settings.max_files_per_trigger).parquet(path)
+    return stream_parquet(spark, ddl(DATASETS[name]), *replay(spark, data_dir, name, min_batches))
+
+
+def stream_rows(rows: DataFrame, min_batches: int) -> DataFrame:
+    """Any rows as a stream of at least so many batches."""
+    return stream_parquet(rows.sparkSession, rows.schema, *_copy_for_replay(rows, min_batches))
+
+
+def _copy_for_replay(rows: DataFrame, min_batches: int) -> tuple[str, StreamSettings]:
+    folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, "replay"))
+    rows.write.options(maxRecordsPerFile=_portion(rows.count(), min_batches), **JSON_IN_PARQUET).parquet(folder.path)
+    return folder.path, _paced(len(folder.matches("*.parquet")), min_batches)
+
+
+def _paced(files: int, min_batches: int) -> StreamSettings:
+    per_batch = min(_portion(files, min_batches), RUN_TO_END.max_files_per_trigger)
+    return replace(RUN_TO_END, max_files_per_trigger=per_batch)
+
+
+def _portion(total: int, parts: int) -> int:
+    """How much to take at a time to get about even portions, and no fewer than ``parts`` of them."""
+    even = math.ceil(total / parts)
+    return max(even if even * (parts - 1) < total else even - 1, 1)

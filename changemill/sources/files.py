@@ -15,6 +15,11 @@ class Folder:
         """Make a subfolder, or by default the folder itself, unless it exists."""
         self._fs.mkdirs(self._at(name))
 
+    def create_until_exit(self, name: str) -> None:
+        """Make a subfolder under a unique name, to be removed when the application exits."""
+        self.create(name)
+        self._fs.deleteOnExit(self._at(name))
+
     def exists(self, name: str = "") -> bool:
         """Whether the entry, or by default the folder itself, exists."""
         return self._fs.exists(self._at(name))

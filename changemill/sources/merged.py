@@ -9,7 +9,7 @@ order of the batches nor on how often each comes, and writers never need to wait
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -130,9 +130,15 @@ class KeyedTable(MergedTable):
         """Each key's last change with its position, deletes included."""
         return self._applied(self.version(version))
 
-    def load(self, rows: DataFrame) -> Version:
-        """Replace the contents by a snapshot with one row per key. Any change supersedes these rows."""
-        return self._replace(self._write(as_changes(rows, self.order), self.change_fields))
+    def load(self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> Version:
+        """Replace the contents by a snapshot with one row per key. Any change supersedes these rows.
+
+        ``audit`` gets the written rows before any reader does, and keeps them unpublished by raising.
+        """
+        layers = self._write(as_changes(rows, self.order), self.change_fields)
+        if audit:
+            audit(self._scan(layers, self.fields))
+        return self._replace(layers)
 
     def _outcome(self, changes: DataFrame) -> DataFrame:
         return latest_per_key(changes, self.keys, self.order)

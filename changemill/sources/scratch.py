@@ -1,21 +1,26 @@
-"""Working space on storage that all executors share and that outlives any of them."""
+"""Working space on storage that all executors share and that outlives any of them.
+
+Each application makes one folder of its own under ``spark.checkpoint.dir``, which goes when it exits.
+"""
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changemill.session import is_local
 from changemill.sources.files import Folder
 
-_made: dict[str, tuple[str, str]] = {}
+_OWN_FOLDER = f"changemill-{uuid.uuid4().hex}"
+_CHOOSING_ROOT = threading.Lock()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path under the session's ``spark.checkpoint.dir``."""
-    root, name = _shared_root(spark), f"changemill-{purpose}-{uuid.uuid4().hex}"
-    path = f"{root}/{name}"
-    _made[path] = (root, name)
-    return path
+    """A new, unused path in the application's working space."""
+    root = _shared_root(spark)
+    root.create_until_exit(_OWN_FOLDER)
+    return f"{root.path}/{_OWN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -26,29 +31,21 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 class Relay:
     """Materializes the steps of an iteration, each of which needs only the one before it."""
 
-    def __init__(self, purpose: str) -> None:
-        self._purpose = purpose
-        self._previous: str | None = None
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._folder = Folder(spark, scratch_folder(spark, purpose))
+        self._steps = 0
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Write the next step, then free the space of the one before."""
-        path = scratch_folder(rows.sparkSession, self._purpose)
-        written = _write_and_read(rows, path)
-        if self._previous:
-            _release(rows.sparkSession, self._previous)
-        self._previous = path
+        written = _write_and_read(rows, f"{self._folder.path}/step-{self._steps + 1}")
+        self._folder.discard(f"step-{self._steps}")
+        self._steps += 1
         return written
 
 
 def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders that this process made. DataFrames that read them stop working."""
-    for path in list(_made):
-        _release(spark, path)
-
-
-def _release(spark: SparkSession, path: str) -> None:
-    root, name = _made.pop(path)
-    Folder(spark, root).discard(name)
+    """Empty the application's working space before it exits. DataFrames that read from it stop working."""
+    _shared_root(spark).discard(_OWN_FOLDER)
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
@@ -56,11 +53,12 @@ def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _shared_root(spark: SparkSession) -> str:
+def _shared_root(spark: SparkSession) -> Folder:
     context = spark.sparkContext
-    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
-        return root.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="changemill-"))
-    return context.getCheckpointDir()
+    with _CHOOSING_ROOT:
+        if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+            return Folder(spark, root)
+        if not is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="changemill-"))
+        return Folder(spark, context.getCheckpointDir())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changemill.operators.envelope import RECORD_FIELDS
 from changemill.settings import StreamSettings
+from changemill.sources.parquet import stream_parquet
 from changemill.spec import ddl
 
 TOPIC_RECORD_FIELDS = {"msg_key": "string", "msg_value": "string", **RECORD_FIELDS}
@@ -39,5 +40,4 @@ def stream_kafka(spark: SparkSession, settings: StreamSettings) -> DataFrame:
 
 def stream_archive(spark: SparkSession, path: str, settings: StreamSettings) -> DataFrame:
     """Topic records from a folder of Parquet files, as the files come in."""
-    reader = spark.readStream.schema(ddl(TOPIC_RECORD_FIELDS))
-    return reader.option("maxFilesPerTrigger", settings.max_files_per_trigger).parquet(path)
+    return stream_parquet(spark, ddl(TOPIC_RECORD_FIELDS), path, settings)

@@ -10,6 +10,9 @@ from changemill.plans.merge import merge_bronze
 from changemill.settings import StreamSettings
 from changemill.streaming.runtime import batch_mark, launch
 
+BRONZE_INGEST = "bronze_ingest"
+SILVER_UPSERT = "silver_upsert"
+
 
 def start_bronze_ingest(lake: Lake, records: DataFrame, settings: StreamSettings) -> StreamingQuery:
     """Append each record to bronze exactly once.
@@ -18,7 +21,7 @@ def start_bronze_ingest(lake: Lake, records: DataFrame, settings: StreamSettings
     """
     if "topic" in records.columns:
         records = records.where(F.col("topic").rlike(rf"\A(?:{settings.topic_pattern})\z"))
-    return launch(lake.bronze.sink(decode(records)), lake, "bronze_ingest", settings)
+    return launch(lake.bronze.sink(decode(records)), lake, BRONZE_INGEST, settings)
 
 
 def start_silver_upsert(lake: Lake, bronze: DataFrame, settings: StreamSettings) -> StreamingQuery:
@@ -31,4 +34,4 @@ def start_silver_upsert(lake: Lake, bronze: DataFrame, settings: StreamSettings)
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge_bronze(lake, batch, batch_mark(batch, batch_id))
 
-    return launch(bronze.writeStream.foreachBatch(upsert), lake, "silver_upsert", settings)
+    return launch(bronze.writeStream.foreachBatch(upsert), lake, SILVER_UPSERT, settings)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from changemill.lake import Lake
 from changemill.operators.joins import stack
+from changemill.session import is_local
 from changemill.settings import StreamSettings
 from changemill.sources.merged import KeyedTable
 from changemill.sources.versioned import Mark
@@ -24,6 +25,7 @@ _STATE_ON_DISK = {
 }
 
 _STARTING = threading.Lock()
+_POLL_S = 0.05
 
 
 def query_name(lake: Lake, stream: str) -> str:
@@ -35,10 +37,19 @@ def launch(writer: DataStreamWriter, lake: Lake, stream: str, settings: StreamSe
     """Start a stream, or resume it from its checkpoint in the lake."""
     interval = settings.trigger_interval
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _STARTING, _unless_configured(lake.spark, _STATE_ON_DISK):
+    with _STARTING, _unless_configured(lake.spark, _stream_defaults(lake.spark)):
         return writer.start(queryName=query_name(lake, stream), checkpointLocation=lake.checkpoint(stream))
 
 
+def stop_after_first_batch(query: StreamingQuery) -> None:
+    """Stop a stream as soon as it has committed a batch, or found no input; pass on its error."""
+    try:
+        while query.lastProgress is None and not query.awaitTermination(_POLL_S):
+            pass
+    finally:
+        query.stop()
+
+
 def batch_mark(batch: DataFrame, batch_id: int) -> Mark:
     """The identity of the micro-batch in progress. A stream with a new checkpoint is a new writer."""
     stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -67,6 +78,13 @@ class LiveTable(KeyedTable):
         return aggregates.writeStream.outputMode("update").foreachBatch(lambda batch, _: self.put(batch))
 
 
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """Each shuffle partition has a state store of its own, so one machine gets no more than it has cores."""
+    if not is_local(spark):
+        return _STATE_ON_DISK
+    return {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
 @contextmanager
 def _unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply settings that the session leaves open. A stream copies the settings when it starts."""

@@ -22,7 +22,7 @@ def altered(**fields):
 
 
 def test_spacing_escapes_and_field_order_do_not_matter(spark):
-    respelled = json.dumps(json.loads(GOOD), indent=2, sort_keys=True).replace("orders", r"orders")
+    respelled = json.dumps(json.loads(GOOD), indent=2, sort_keys=True).replace("orders", r"\u006frders")
     for row in decode(values(spark, GOOD, respelled)).collect():
         assert (row.op, row.ts_ms, row.source_table, row.lsn) == ("c", START_MS + 7, "orders", 7)
         assert (row.before_json, json.loads(row.after_json), row.ingest_date) == (None, order(1), date(2025, 9, 1))

@@ -11,6 +11,8 @@ from changemill.queries import (
     audits_sql,
     bronze,
     bronze_sql,
+    drills,
+    drills_sql,
     gold,
     gold_sql,
     history,
@@ -84,6 +86,13 @@ EXACT = {
     streams.stream_order_enrichment: streams_sql.STREAM_ORDER_ENRICHMENT,
     streams.stream_unpaid_alerts: streams_sql.STREAM_UNPAID_ALERTS,
     streams.stream_edit_sessions: streams_sql.STREAM_EDIT_SESSIONS,
+    drills.bronze_ingest_restart: drills_sql.BRONZE_INGEST_RESTART,
+    drills.silver_upsert_restart: drills_sql.SILVER_UPSERT_RESTART,
+    drills.nightly_gate_stop: drills_sql.NIGHTLY_GATE_STOP,
+    drills.silver_range_backfill: drills_sql.SILVER_RANGE_BACKFILL,
+    drills.silver_stream_handover: drills_sql.SILVER_STREAM_HANDOVER,
+    drills.silver_publish_rollback: drills_sql.SILVER_PUBLISH_ROLLBACK,
+    drills.concurrent_silver_writers: silver_sql.SILVER_TABLES,
 }
 
 UNROUNDED = {
@@ -100,6 +109,7 @@ OTHERS = (
     trade.order_outcome_odds,
     trade.product_centrality,
     streams.stream_metrics_capture,
+    drills.bronze_file_compaction,
 )
 
 
@@ -177,3 +187,11 @@ def test_metrics_count_every_input_row_once(result_of, small_data):
         assert (row["starts"], row["terminations"], row["failures"]) == (1, 1, 0)
         assert row["batches"] >= 2
         assert 0 <= row["add_batch_ms"] <= row["trigger_ms"]
+
+
+def test_compaction_keeps_every_row_in_one_file_per_folder(result_of, small_data):
+    folders = result_of(drills.bronze_file_compaction)
+    contents = folders.drop_columns(["files_before", "files_after"])
+    assert_matches_sql(contents, small_data, drills_sql.BRONZE_FOLDER_CONTENTS)
+    assert max(folders["files_before"].to_pylist()) >= 4
+    assert set(folders["files_after"].to_pylist()) == {1}
