@@ -6,25 +6,27 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changemill.lake import Lake
 from changemill.logs import LOGGER
-from changemill.plans.bronze import load_landing, write_folded_copy
+from changemill.plans.bronze import erased, folded, load_landing, store_dead_letters, write_copy
 from changemill.plans.chains import Retries, run_batch_route, run_nightly
 from changemill.plans.gate import THRESHOLD_PCT, check_run
-from changemill.plans.gold import SHOP_MARTS, MissingSilverTable, build_marts, row_counts
+from changemill.plans.gold import SHOP_MARTS, MissingSilverTable, build_marts, row_counts, store_mart
 from changemill.plans.intake import changes_of
-from changemill.plans.merge import backfill
+from changemill.plans.merge import backfill, replay_quarantine, settle_silver, version_diff
 from changemill.plans.rebuild import rebuild_silver
+from changemill.plans.reporting import REPORTS, store_report
 from changemill.session import KAFKA_CONNECTOR, build_session
 from changemill.settings import StreamSettings
 from changemill.shop import CUSTOMERS, ORDER_ITEMS, ORDERS
 from changemill.sources.landing import stream_landing
-from changemill.sources.topics import stream_archive, stream_kafka
+from changemill.sources.topics import read_archive, stream_archive, stream_kafka
 from changemill.spec import TableSpec
 from changemill.streaming.enrichment import start_order_enrichment
 from changemill.streaming.ingest import start_bronze_ingest, start_silver_upsert
@@ -48,6 +50,12 @@ WATCHERS = {
 }
 
 Outcome = dict[str, object]
+Job = Callable[[Lake, argparse.Namespace], Outcome]
+AddCommand = Callable[[Job], argparse.ArgumentParser]
+
+
+class UnknownTable(LookupError):
+    """A command names a table that is not declared."""
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -73,16 +81,12 @@ def run(spark: SparkSession, options: argparse.Namespace) -> int:
     return int(outcome.get("status", "PASS") != "PASS")
 
 
-class UnknownTable(LookupError):
-    """A command names a table that is not declared."""
-
-
 def parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     root = argparse.ArgumentParser(prog="changemill", description="Change data capture on Spark.")
     commands = root.add_subparsers(dest="command", required=True, metavar="command")
 
-    def command(job: Callable[[Lake, argparse.Namespace], Outcome]) -> argparse.ArgumentParser:
+    def command(job: Job) -> argparse.ArgumentParser:
         sub = commands.add_parser(job.__name__.strip("_"), help=job.__doc__, description=job.__doc__)
         sub.add_argument("lake", help="the lake's root folder")
         sub.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -96,7 +100,13 @@ def parser() -> argparse.ArgumentParser:
         sub.set_defaults(job=job)
         return sub
 
-    ingest, upsert, watch = map(command, (_ingest, _upsert, _watch))
+    for add_group in (_add_streams, _add_batch_jobs, _add_repairs, _add_upkeep):
+        add_group(command)
+    return root
+
+
+def _add_streams(command: AddCommand) -> None:
+    ingest, upsert, watch = command(_ingest), command(_upsert), command(_watch)
     source = ingest.add_mutually_exclusive_group()
     source.add_argument("--landing", action="store_true", help="read the lake's landing folder instead of Kafka")
     source.add_argument("--archive", metavar="FOLDER", help="read Parquet files of topic records instead of Kafka")
@@ -104,28 +114,47 @@ def parser() -> argparse.ArgumentParser:
     for sub in (ingest, upsert, watch):
         sub.add_argument("--to-end", action="store_true", help="stop at the end of the present input")
 
-    _, _, gate, gold, nightly, route = map(command, (_load, _rebuild, _gate, _gold, _nightly, _route))
+
+def _add_batch_jobs(command: AddCommand) -> None:
+    command(_load)
+    command(_rebuild)
+    gate, gold, nightly, route = command(_gate), command(_gold), command(_nightly), command(_route)
     gate.add_argument("--run-id", type=int, help="the rebuild to judge (default: the latest)")
     nightly.add_argument("--retries", type=int, default=Retries.times, help="further attempts per stage")
     nightly.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS", help="default: %(default)s")
     for sub in (gate, nightly):
-        sub.add_argument("--threshold", type=float, default=THRESHOLD_PCT, metavar="PERCENT", help="default: %(default)s")
+        sub.add_argument("--threshold", type=float, default=THRESHOLD_PCT, help="in percent (default: %(default)s)")
     for sub in (gold, nightly, route):
         sub.add_argument("--marts", type=Path, default=SHOP_MARTS, metavar="FOLDER", help="the marts' SQL files")
 
-    repair, versions, rollback = map(command, (_backfill, _versions, _rollback))
-    for sub in (repair, versions, rollback):
+    report = command(_report)
+    report.add_argument("name", choices=REPORTS, metavar="name", help="one of %(choices)s")
+    report.add_argument("--day", type=date.fromisoformat, help="where periods end and predictions start (today)")
+
+
+def _add_repairs(command: AddCommand) -> None:
+    repair, replay, versions, diff, rollback = map(command, (_backfill, _replay, _versions, _diff, _rollback))
+    for sub in (repair, replay, versions, diff, rollback):
         sub.add_argument("table")
     repair.add_argument("first_day", type=date.fromisoformat)
     repair.add_argument("last_day", type=date.fromisoformat)
+    replay.add_argument("--set", nargs=2, action="append", default=[], metavar=("FIELD", "SQL"), help="a repair")
     versions.add_argument("--last", type=int, default=20, help="how many to show")
+    diff.add_argument("old", type=int)
+    diff.add_argument("new", type=int, nargs="?", help="default: the newest version")
     rollback.add_argument("version", type=int)
 
-    _, fold, unused = map(command, (_compact, _fold, _unused))
+
+def _add_upkeep(command: AddCommand) -> None:
+    command(_compact)
+    command(_settle)
+    command(_triage).add_argument("archive", help="a folder of Parquet files of topic records")
+    fold, erase = command(_fold), command(_erase)
     fold.add_argument("keep_from", type=date.fromisoformat, help="the first day that stays complete")
-    fold.add_argument("target", help="a new folder")
-    unused.add_argument("--days", type=float, default=7, help="how long versions stay readable")
-    return root
+    erase.add_argument("table")
+    for sub in (fold, erase):
+        sub.add_argument("target", help="a new folder")
+    command(_unused).add_argument("--days", type=float, default=7, help="how long versions stay readable")
 
 
 def _ingest(lake: Lake, options: argparse.Namespace) -> Outcome:
@@ -191,12 +220,25 @@ def _route(lake: Lake, options: argparse.Namespace) -> Outcome:
     return run_batch_route(lake, options.marts).summary
 
 
+def _report(lake: Lake, options: argparse.Namespace) -> Outcome:
+    """Compute an audit, an analysis or a model, and store it beside the marts."""
+    stored = store_report(lake, options.name, options.day or datetime.now(UTC).date())
+    return {"path": lake.gold(options.name), "rows": stored.count()}
+
+
 def _backfill(lake: Lake, options: argparse.Namespace) -> Outcome:
     """Merge a range of days from bronze into a silver table."""
     merge = backfill(lake, _table(lake, options), options.first_day, options.last_day)
     return {"events": merge.events, "quarantined": merge.quarantined, "version": merge.after}
 
 
+def _replay(lake: Lake, options: argparse.Namespace) -> Outcome:
+    """Repair a table's quarantined changes, and merge those that are then valid."""
+    replayed = replay_quarantine(lake, _table(lake, options), {field: F.expr(sql) for field, sql in options.set})
+    counts = replayed.selectExpr("count_if(dq_failures IS NULL) AS repaired", "count(dq_failures) AS still_invalid")
+    return counts.first().asDict()
+
+
 def _versions(lake: Lake, options: argparse.Namespace) -> Outcome:
     """List a silver table's newest versions."""
     table = lake.silver(_table(lake, options))
@@ -205,6 +247,13 @@ def _versions(lake: Lake, options: argparse.Namespace) -> Outcome:
     return {"versions": [{name: getattr(version, name) for name in shown} for version in versions]}
 
 
+def _diff(lake: Lake, options: argparse.Namespace) -> Outcome:
+    """Store the rows in which two versions of a current-state table differ."""
+    name = f"{options.table}_diff"
+    stored = store_mart(lake, name, version_diff(lake, _table(lake, options), options.old, options.new))
+    return {"path": lake.gold(name), "rows": stored.count()}
+
+
 def _rollback(lake: Lake, options: argparse.Namespace) -> Outcome:
     """Return a silver table to an earlier version."""
     return {"version": lake.silver(_table(lake, options)).restore(options.version).number}
@@ -215,9 +264,27 @@ def _compact(lake: Lake, _options: argparse.Namespace) -> Outcome:
     return {"replaced_files": lake.bronze.compact()}
 
 
+def _settle(lake: Lake, _options: argparse.Namespace) -> Outcome:
+    """Write the pending changes into the silver tables, which makes reading them cheaper."""
+    settle_silver(lake)
+    return {"versions": {spec.name: lake.silver(spec).head().number for spec in lake.tables}}
+
+
+def _triage(lake: Lake, options: argparse.Namespace) -> Outcome:
+    """Store the archived records that can never reach silver as dead letters, by reason."""
+    letters = store_dead_letters(lake, read_archive(lake.spark, options.archive))
+    return {"path": lake.dead_letters, "reasons": dict(letters.groupBy("reason").count().collect())}
+
+
 def _fold(lake: Lake, options: argparse.Namespace) -> Outcome:
     """Write a shorter copy of bronze from which a rebuild gives the same tables."""
-    copy = write_folded_copy(lake.bronze.read(), lake.tables, options.keep_from, options.target)
+    copy = write_copy(folded(lake.bronze.read(), lake.tables, options.keep_from), options.target)
+    return {"bronze_rows": copy.read().count()}
+
+
+def _erase(lake: Lake, options: argparse.Namespace) -> Outcome:
+    """Write a copy of bronze that holds nothing but the key of a table's deleted rows."""
+    copy = write_copy(erased(lake.bronze.read(verbatim=True), _table(lake, options)), options.target)
     return {"bronze_rows": copy.read().count()}
 
 

@@ -1,11 +1,10 @@
 """Items that occur in the same baskets. The input has the columns ``basket`` and ``item``.
 
-The pairs in a basket grow with the square of its size, so they are avoided where the result allows it:
+The pairs in a basket grow with the square of its size, so *big* baskets get a treatment of their own:
 
-* PageRank flows from items to baskets and back, and needs no pairs at all.
-* An item's largest *big* basket is *held back*: it is never paired up for that item. What it contributes
-  follows from its size and from looking up candidates in it, as in prefix filtering (Chaudhuri et al.,
-  ICDE 2006). One basket may thus hold any share of the rows.
+* An item's largest big basket is *held back*: it is never paired up for that item. What it contributes
+  follows from its size, from sums over it and from looking up candidates in it, as in prefix filtering
+  (Chaudhuri et al., ICDE 2006). One basket may thus hold any share of the rows.
 * The remaining big baskets are cut into tiles that different tasks work on.
 """
 
@@ -18,7 +17,7 @@ from changemill.sources.scratch import Relay, materialize
 # A basket with more items than this is big, and this is about how many of them a tile holds.
 TILE = 256
 
-_STEPS_PER_WRITE = 4
+_STEPS_PER_WRITE = 5
 
 
 def memberships(lines: DataFrame) -> DataFrame:
@@ -47,38 +46,49 @@ def frequent_pairs(members: DataFrame, tile: int = TILE) -> DataFrame:
     )
 
 
-def partner_counts(members: DataFrame, tile: int = TILE) -> DataFrame:
-    """Per item, ``partners``: the number of other items with which it shares a basket."""
-    pairing = _Pairing(members, _sizes(members), tile)
-    met = pairing.meet(pairing.rows).where("item <> other").selectExpr("item", "other AS guest", "held.basket")
-    outside_held = pairing.with_presence(met.distinct()).where("NOT present").selectExpr("item", "1L AS partners")
-    inside_held = pairing.rows.where("basket = held.basket").selectExpr("item", "held.size - 1 AS partners")
-    return stack([outside_held, inside_held]).groupBy("item").agg(F.sum("partners").alias("partners"))
-
-
-def basket_pagerank(members: DataFrame, steps: int, damping: float) -> DataFrame:
-    """Per item with a partner, its ``score`` in the graph whose edge weights count shared baskets.
-
-    An item puts its score, divided by its total edge weight, into each of its baskets and takes out each
-    basket's sum. One more hub per item, with a negative weight, cancels what it got back from itself.
-    """
-    shared = lookup(members, _sizes(members).where("size > 1"), ["basket"], "inner")
-    items = shared.groupBy("item").agg(F.sum(F.col("size") - 1).alias("strength"), F.count("*").alias("baskets"))
-    to_baskets = lookup(shared, items, ["item"], "inner").selectExpr("basket", "item", "strength", "1L AS weight")
-    to_own_hub = items.selectExpr("item AS own", "item", "strength", "-baskets AS weight")
-    spokes, hub = materialize(stack([to_baskets, to_own_hub]), "spokes"), ["basket", "own"]
-
-    nodes = spokes.where("own IS NOT NULL")
-    even_share = 1 / max(nodes.count(), 1)
-    pool = F.sum(F.col("score") / F.col("strength")).alias("pool")
-    new_score = ((1 - damping) * even_share + damping * F.sum(F.col("weight") * F.col("pool"))).alias("score")
-    scores, relay = nodes.select("item", F.lit(even_share).alias("score")), Relay(members.sparkSession, "pagerank")
-    for step in range(1, steps + 1):
-        pooled = lookup(spokes, scores, ["item"], "inner").groupBy(*hub).agg(pool)
-        scores = lookup(spokes, pooled, hub, "inner").groupBy("item").agg(new_score)
-        if step % _STEPS_PER_WRITE == 0:
-            scores = relay.advance(scores)
-    return scores
+class ItemNetwork:
+    """The graph of the items that have a partner; an edge's weight is the number of baskets that they share."""
+
+    def __init__(self, members: DataFrame, tile: int = TILE) -> None:
+        pairing = self._pairing = _Pairing(members, _sizes(members), tile)
+        met = pairing.meet(pairing.rows).where("item <> other")
+        self._links = materialize(met.groupBy("item", "other", "held.basket").count(), "links")
+
+        linked = pairing.with_presence(self._links.withColumnRenamed("other", "guest"))
+        by_links = linked.selectExpr("item", "count AS strength", "bigint(NOT present) AS partners")
+        by_held = pairing.held.selectExpr("item", "held.size - 1 AS strength", "held.size - 1 AS partners", "held.*")
+        sums = [F.sum(name).alias(name) for name in ("strength", "partners")]
+        nodes = stack([by_links, by_held]).groupBy("item").agg(*sums, F.max("basket").alias("basket"))
+        self._nodes = materialize(nodes, "nodes")
+
+    def partner_counts(self) -> DataFrame:
+        """Per item, ``partners``: the number of other items with which it shares a basket."""
+        return self._nodes.select("item", "partners")
+
+    def pagerank(self, steps: int, damping: float) -> DataFrame:
+        """Per item, its weighted PageRank ``score`` after so many steps from an even start."""
+        even_score = 1 / max(self._nodes.count(), 1)
+        new_score = ((1 - damping) * even_score + damping * F.sum("received")).alias("score")
+        strengths = self._nodes.select("item", "strength")
+        scores, relay = strengths.withColumn("score", F.lit(even_score)), Relay(strengths.sparkSession, "pagerank")
+        # With held baskets a step reads the scores three times, so chaining steps would blow up the plan.
+        steps_per_write = 1 if self._pairing.has_big else _STEPS_PER_WRITE
+        for step in range(1, steps + 1):
+            received = self._received(scores.selectExpr("item", "score / strength AS share"))
+            scores = stack([received, strengths]).groupBy("item").agg(F.max("strength").alias("strength"), new_score)
+            if step % steps_per_write == 0:
+                scores = relay.advance(scores)
+        return scores.select("item", "score")
+
+    def _received(self, shares: DataFrame) -> DataFrame:
+        """What flows to each item along its links, and from the other items of its held basket."""
+        senders = shares.withColumnRenamed("item", "other")
+        by_links = lookup(self._links, senders, ["other"]).selectExpr("item", "count * share AS received")
+        if not self._pairing.has_big:
+            return by_links
+        pools = lookup(self._pairing.big_members, shares, ["item"]).groupBy("basket").agg(F.sum("share").alias("pool"))
+        holders = lookup(self._nodes.where("basket IS NOT NULL"), shares, ["item"])
+        return by_links.union(lookup(holders, pools, ["basket"]).selectExpr("item", "pool - share AS received"))
 
 
 def _sizes(members: DataFrame) -> DataFrame:
@@ -90,18 +100,18 @@ class _Pairing:
 
     def __init__(self, members: DataFrame, sizes: DataFrame, tile: int) -> None:
         big = sizes.where(F.col("size") > tile)
-        if big.isEmpty():
-            # Catalyst removes the joins with a side that it knows to be empty.
-            big = big.limit(0)
-        self._big_members = lookup(members, big, ["basket"], "inner")
-        held = self._big_members.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("held"))
+        self.has_big = not big.isEmpty()
+        in_big = lookup(members, big, ["basket"], "inner")
+        # Catalyst removes the joins with a side that it knows to be empty.
+        self.big_members = materialize(in_big, "big-baskets") if self.has_big else in_big.limit(0)
+        self.held = self.big_members.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("held"))
         is_open = F.expr("NOT basket <=> held.basket")
         tiles = (
-            lookup(self._big_members, held, ["item"], "inner")
+            lookup(self.big_members, self.held, ["item"], "inner")
             .groupBy("basket")
             .agg(F.ceil(F.count("*") / tile).alias("tiles"), F.ceil(F.count_if(is_open) / tile).alias("open_tiles"))
         )
-        self.rows = lookup(lookup(members, held, ["item"]), tiles, ["basket"]).fillna(1, ["tiles", "open_tiles"])
+        self.rows = lookup(lookup(members, self.held, ["item"]), tiles, ["basket"]).fillna(1, ["tiles", "open_tiles"])
         self.open_rows = self.rows.where(is_open)
 
     def meet(self, others: DataFrame) -> DataFrame:
@@ -120,5 +130,5 @@ class _Pairing:
 
     def with_presence(self, questions: DataFrame) -> DataFrame:
         """Add ``present``: whether the item ``guest`` is in the big ``basket``."""
-        answers = self._big_members.selectExpr("basket", "item AS guest", "true AS present")
+        answers = self.big_members.selectExpr("basket", "item AS guest", "true AS present")
         return lookup(questions, answers, ["basket", "guest"]).fillna(False, ["present"])

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changemill.functions.columns import all_present
-from changemill.operators.joins import lookup
+from changemill.operators.joins import lookup, stack
 from changemill.spec import POSITION, TableSpec
 
+# This also bounds the list of unequal buckets, which is broadcast.
+_CHECKSUM_BUCKETS = 1 << 16
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = POSITION) -> DataFrame:
     """Each key's whole row that is greatest by ``order``, nulls lowest. A null is a key value like any other.
@@ -73,6 +76,19 @@ def compare_states(old: DataFrame, new: DataFrame, spec: TableSpec) -> DataFrame
     )
 
 
+def unequal_parts(old: DataFrame, new: DataFrame, spec: TableSpec) -> list[DataFrame]:
+    """Both states without the buckets of keys in which they agree, found without shuffling their rows.
+
+    Equal rows cancel out of a bucket's 64-bit checksum, which leaves it zero if the states agree there.
+    """
+    bucket = F.pmod(F.xxhash64(*spec.keys), _CHECKSUM_BUCKETS)
+    # A hash passes over nulls, so it also has to be told where they are.
+    fingerprint = F.xxhash64(*spec.fields, *map(F.isnull, spec.fields))
+    states = [rows.select(*spec.fields, bucket.alias("_bucket")) for rows in (old, new)]
+    unequal = stack(states).groupBy("_bucket").agg(F.bit_xor(fingerprint).alias("_checksum")).where("_checksum <> 0")
+    return [rows.join(F.broadcast(unequal), "_bucket", "left_semi").drop("_bucket") for rows in states]
+
+
 def net_changes(old: DataFrame, new: DataFrame, spec: TableSpec) -> DataFrame:
     """The smallest change feed from one state to another, with ``old_*`` and ``new_*`` fields."""
     op = F.when(F.isnull("old"), "c").when(F.isnull("new"), "d").otherwise("u")

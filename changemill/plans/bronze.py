@@ -6,17 +6,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changemill.functions.columns import position
+from changemill.functions.columns import all_present, is_delete, position
 from changemill.functions.dates import midnight_ms
 from changemill.lake import Lake
-from changemill.operators.changes import is_from, keyed_changes
+from changemill.operators.changes import change_keys, image_json, is_from, keyed_changes
 from changemill.operators.envelope import ADDRESS, dead_letters, decode
+from changemill.operators.joins import lookup, stack
+from changemill.operators.payload import with_object
 from changemill.operators.quality import stacked_is_valid
 from changemill.operators.state import latest_per_key
 from changemill.sources.bronze import BRONZE_FIELDS, BronzeLog
 from changemill.sources.files import Folder
 from changemill.sources.landing import read_landing
-from changemill.spec import POSITION, TableSpec, shared_keys
+from changemill.spec import POSITION, TableSpec, ddl, shared_keys
 
 
 def load_landing(lake: Lake) -> None:
@@ -40,7 +42,7 @@ def folded(bronze: DataFrame, specs: Sequence[TableSpec], keep_from: date) -> Da
     """
     stands_alone = (F.col("ts_ms") >= midnight_ms(keep_from)) | is_from([spec for spec in specs if spec.tracked])
     changes = (
-        keyed_changes(bronze, specs, keep=[F.struct(*BRONZE_FIELDS).alias("record")])
+        keyed_changes(bronze, [spec.only_checked() for spec in specs], keep=[F.struct(*BRONZE_FIELDS).alias("record")])
         .where(stacked_is_valid(specs))
         .select("source_table", *shared_keys(specs), F.when(stands_alone, position()).alias("at"), "record")
     )
@@ -48,10 +50,33 @@ def folded(bronze: DataFrame, specs: Sequence[TableSpec], keep_from: date) -> Da
     return latest_per_key(changes, changes.columns[:-1], order).select("record.*")
 
 
-def write_folded_copy(bronze: DataFrame, specs: Sequence[TableSpec], keep_from: date, path: str) -> BronzeLog:
-    """Write ``folded`` as a new bronze log, from which a rebuild gives the same silver tables."""
-    if Folder(bronze.sparkSession, path).exists():
-        raise FileExistsError(f"the folded copy needs a new folder, but {path} exists")
-    copy = BronzeLog(bronze.sparkSession, path)
-    copy.append(folded(bronze, specs, keep_from))
+def erased(bronze: DataFrame, spec: TableSpec) -> DataFrame:
+    """The bronze rows without the data of a table's deleted rows, as a request to be forgotten demands.
+
+    Of a key whose last change is a delete only that delete stays, cut down to the key, so that a late change
+    cannot revive the row. Records in which neither image has a readable key cannot be attributed, and stay.
+    """
+    last_changes = latest_per_key(change_keys(bronze, [spec]), spec.keys)
+    deleted = last_changes.where(is_delete()).select(F.struct(*spec.keys).alias("_key"), position().alias("_gone_at"))
+
+    own, shape = bronze.where(is_from([spec])), f"struct<{ddl(spec.only_keys().fields)}>"
+    own = with_object(own.withColumn("image_json", image_json()), "_image", "image_json", shape)
+    own = with_object(own, "_before", "before_json", shape)
+    key = F.when(all_present(f"_image.{name}" for name in spec.keys), F.col("_image")).otherwise(F.col("_before"))
+    lives = F.isnull("_gone_at")
+    kept = (
+        lookup(own.withColumn("_key", key), deleted, ["_key"])
+        .where(lives | (is_delete() & (position() == F.col("_gone_at"))))
+        .withColumn("before_json", F.when(lives, F.col("before_json")).otherwise(F.to_json("_key")))
+        .withColumn("after_json", F.when(lives, F.col("after_json")))
+    )
+    return stack([bronze.where(~is_from([spec]).eqNullSafe(True)), kept]).select(*BRONZE_FIELDS)
+
+
+def write_copy(rows: DataFrame, path: str) -> BronzeLog:
+    """Write bronze rows, such as ``folded`` or ``erased`` ones, as a new log. The original stays as it is."""
+    if Folder(rows.sparkSession, path).exists():
+        raise FileExistsError(f"the copy needs a new folder, but {path} exists")
+    copy = BronzeLog(rows.sparkSession, path)
+    copy.append(rows)
     return copy

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from changemill.functions.columns import all_present
+from changemill.functions.columns import all_present, is_delete, position, sum_or_zero
 from changemill.lake import Lake
 from changemill.operators.changes import is_sound, sound_changes
 from changemill.operators.quality import is_valid, quarantine_columns, split_by_validity
@@ -27,12 +27,14 @@ class Intake:
         rejected: The invalid changes, in the quarantine's columns.
         events: The number of changes in the batch.
         quarantined: The number of invalid ones.
+        upserts: The number of rows in ``accepted`` that are no deletes.
     """
 
     accepted: Written | DataFrame
     rejected: Written | DataFrame
     events: int
     quarantined: int
+    upserts: int
 
 
 def changes_of(bronze: DataFrame, spec: TableSpec) -> DataFrame:
@@ -46,20 +48,30 @@ def unsound_rows(lake: Lake, bronze: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def take_in(lake: Lake, spec: TableSpec, changes: DataFrame) -> Iterator[Intake]:
-    """Write the accepted and the rejected changes and count them, all in one pass without a shuffle.
+def take_in(lake: Lake, spec: TableSpec, changes: DataFrame, last_only: bool = False) -> Iterator[Intake]:
+    """Write the accepted and the rejected changes and count them, all in one pass.
 
     Decoding JSON is the dearest step on the way to silver. Once its outcome is on shared storage, neither a
     second reader nor a lost executor makes it run again. What no table has moved in by the end is removed.
+    With ``last_only`` the pass has a shuffle, and accepts only the last valid change of each key.
     """
     valid, counts = F.col("_valid"), Observation()
-    notes = {**quarantine_columns(spec), "image_json": F.col("image_json")}
-    parted = (
+    is_accepted = valid & all_present(spec.keys)
+    checked = (
         _with_image(changes)
-        .withColumn("_valid", is_valid(spec))
-        .observe(counts, F.count("*").alias("events"), F.count_if(~valid).alias("quarantined"))
-        .where(~valid | all_present(spec.keys))
-        .withColumns({name: F.when(~valid, note) for name, note in notes.items()})
+        .select(*spec.change_fields, "image_json", is_valid(spec).alias("_valid"))
+        .withColumn("image_json", F.when(~valid, F.col("image_json")))
+    )
+    parted = (
+        (_without_superseded(checked, spec) if last_only else checked.withColumn("_events", F.lit(1)))
+        .observe(
+            counts,
+            sum_or_zero("_events").alias("events"),
+            F.count_if(~valid).alias("quarantined"),
+            F.count_if(is_accepted & ~is_delete()).alias("upserts"),
+        )
+        .where(is_accepted | ~valid)
+        .withColumns({name: F.when(~valid, note) for name, note in quarantine_columns(spec).items()})
     )
     fields = lake.quarantine(spec).fields
     incoming, batch = Folder(lake.spark, lake.incoming), uuid.uuid4().hex
@@ -81,6 +93,23 @@ def quarantine_invalid(lake: Lake, spec: TableSpec, changes: DataFrame, mark: Ma
     return valid
 
 
+def _without_superseded(checked: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each key's last valid change and every invalid one, with the number of ``_events`` that it stands for.
+
+    Copies of an invalid change travel as one row per task that read them, and are spelled out again afterwards.
+    """
+    valid, copies = F.col("_valid"), F.col("_copies")
+    change = F.struct(*(name for name in checked.columns if name not in spec.keys))
+    events = F.when(valid, F.array(copies)).otherwise(F.array_repeat(F.lit(1), copies.cast("int")))
+    return (
+        checked.withColumn("_rejected", F.when(~valid, F.struct(F.spark_partition_id(), change)))
+        .groupBy(*spec.keys, "_rejected")
+        .agg(F.max_by(change, position()).alias("_last"), F.count("*").alias("_copies"))
+        .select(*spec.keys, "_last.*", copies)
+        .withColumn("_events", F.explode(events))
+    )
+
+
 def _with_image(changes: DataFrame) -> DataFrame:
     """Changes that were typed elsewhere have no image text."""
     return changes if "image_json" in changes.columns else changes.withColumn("image_json", F.lit(None))

@@ -16,7 +16,7 @@ from changemill.logs import log_event
 from changemill.operators.changes import is_sound
 from changemill.operators.joins import lookup
 from changemill.operators.quality import applicable, broken_rules, is_valid
-from changemill.operators.state import latest_per_key
+from changemill.operators.state import latest_per_key, net_changes, unequal_parts
 from changemill.plans.intake import changes_of, take_in, unsound_rows
 from changemill.session import held, side_by_side
 from changemill.sources.merged import KeyedTable
@@ -58,15 +58,16 @@ def merge_changes(lake: Lake, spec: TableSpec, changes: DataFrame, mark: Mark |
 
 def merge_bronze(lake: Lake, bronze: DataFrame, mark: Mark | None = None) -> list[Merge]:
     """Merge a batch of bronze rows into the tables that it concerns, and set its unsound rows aside."""
-    with held(bronze):
-        destination = F.when(is_sound(lake.tables), F.col("source_table"))
-        present = {name for (name,) in bronze.select(destination).distinct().collect()}
+    sound = is_sound(lake.tables)
+    needed_before = F.when(sound & ~is_delete(), None).otherwise(F.col("before_json"))
+    with held(bronze.withColumn("before_json", needed_before)) as batch:
+        present = {name for (name,) in batch.select(F.when(sound, F.col("source_table"))).distinct().collect()}
 
         def merge(spec: TableSpec) -> Merge:
-            return merge_changes(lake, spec, changes_of(bronze, spec), mark)
+            return merge_changes(lake, spec, changes_of(batch, spec), mark)
 
         merges = [partial(merge, spec) for spec in lake.tables if spec.name in present]
-        set_aside = [partial(lake.unsound.append, unsound_rows(lake, bronze), mark)] if None in present else []
+        set_aside = [partial(lake.unsound.append, unsound_rows(lake, batch), mark)] if None in present else []
         return side_by_side(lake.spark, merges + set_aside)[: len(merges)]
 
 
@@ -116,6 +117,16 @@ def merge_report(lake: Lake, merge: Merge) -> DataFrame:
     )
 
 
+def version_diff(lake: Lake, spec: TableSpec, old: int, new: int | None = None) -> DataFrame:
+    """The net changes from one version of a current-state table to another, by default the newest.
+
+    It shows what a rebuild or a backfill corrected. That is normally little, so checksums rule out most of
+    the table before any row is shuffled.
+    """
+    table = _current_state(lake, spec)
+    return net_changes(*unequal_parts(table.read(old), table.read(new), spec), spec)
+
+
 def replay_quarantine(lake: Lake, spec: TableSpec, repairs: Mapping[str, Column]) -> DataFrame:
     """Repair a table's quarantined changes, merge those that are now valid and keep the rest in quarantine.
 

@@ -14,6 +14,7 @@ from changemill.lake import Lake
 from changemill.logs import log_event
 from changemill.plans.intake import changes_of, take_in, unsound_rows
 from changemill.session import side_by_side
+from changemill.sources.merged import KeyedTable
 from changemill.spec import TableSpec
 
 
@@ -86,8 +87,14 @@ def rebuild_table(lake: Lake, spec: TableSpec, bronze: DataFrame | None = None)
 
 def _rebuild(lake: Lake, spec: TableSpec, bronze: DataFrame, seen: _Heads) -> TableStats:
     began = time.monotonic()
-    with take_in(lake, spec, changes_of(bronze, spec)) as intake:
-        rows = lake.silver(spec).rebuild(intake.accepted, keep_after=seen.silver)
+    silver = lake.silver(spec)
+    is_state = isinstance(silver, KeyedTable)
+    with take_in(lake, spec, changes_of(bronze, spec), last_only=is_state) as intake:
+        if is_state:
+            silver.publish(intake.accepted, keep_after=seen.silver)
+            rows = intake.upserts
+        else:
+            rows = silver.rebuild(intake.accepted, keep_after=seen.silver)
         lake.quarantine(spec).publish(intake.rejected, keep_after=seen.quarantine)
     stats = TableStats(intake.events, intake.quarantined, rows, round(time.monotonic() - began, 3))
     log_event("table_rebuilt", source_table=spec.name, **asdict(stats))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changemill.functions.columns import sum_or_zero
+from changemill.functions.columns import is_delete, position, sum_or_zero
 from changemill.functions.dates import written_date
 from changemill.functions.money import money, rounded_ratio
 from changemill.lake import Lake
@@ -38,14 +38,11 @@ class LiveRevenue:
         reflected, newest = head.marks.get(_FOLLOWS, 0), self.orders.head().number
         if reflected == newest:
             return head.number
-        added = self.orders.read(newest).withColumn("sign", F.lit(1))
-        touched = self.orders.changes_between(reflected, newest) if reflected else None
-        if touched is None:
-            parts = _contributions(added)
+        changes = self.orders.changes_between(reflected, newest) if reflected else None
+        if changes is None:
+            parts = self.orders.read(newest).select(*_entry(), F.lit(1).alias("orders"))
         else:
-            removed = self.orders.read(reflected).withColumn("sign", F.lit(-1))
-            difference = rows_with_keys(added.unionByName(removed), touched, "id")
-            parts = stack([self.table.read(head.number), _contributions(difference)])
+            parts = stack([self.table.read(head.number), _corrections(self.orders.last_changes(reflected), changes)])
         groups = parts.groupBy(*_GROUP).agg(F.sum("orders").alias("orders"), F.sum("amount").alias("amount"))
         return self.table.update(groups.where("orders > 0"), based_on=head.number, mark=Mark(_FOLLOWS, newest)).number
 
@@ -65,12 +62,23 @@ class LiveRevenue:
         )
 
 
-def _contributions(signed_orders: DataFrame) -> DataFrame:
-    return signed_orders.select(
-        written_date("created_at").alias("order_date"),
-        "status",
-        F.col("sign").alias("orders"),
-        money(F.col("sign") * F.col("total_amount")).alias("amount"),
+def _entry() -> list[Column]:
+    """What an order contributes to the mart."""
+    return [written_date("created_at").alias("order_date"), F.col("status"), money("total_amount").alias("amount")]
+
+
+def _corrections(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """For each order whose entry the changes alter, the old entry taken back and the new one added."""
+    columns = ["id", position().alias("at"), F.when(~is_delete(), F.struct(*_entry())).alias("entry")]
+    known = rows_with_keys(stored, changes, "id").select(*columns).withColumn("was", F.col("entry"))
+    return (
+        stack([known, changes.select(*columns)])
+        .groupBy("id")
+        .agg(F.max("was").alias("was"), F.max_by("entry", "at").alias("now"))
+        .where("NOT was <=> now")
+        .selectExpr("stack(2, -1, was, 1, now) AS (orders, entry)")
+        .where("entry IS NOT NULL")
+        .selectExpr("entry.order_date", "entry.status", "orders", "orders * entry.amount AS amount")
     )
 
 

@@ -2,8 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changemill.reports.delivery import arrival_order_drift, late_arrivals, missing_offsets
-from changemill.reports.payloads import broken_chains, field_edits, schema_drift
+from changemill.reports.delivery import (
+    arrival_order_drift,
+    completeness_by_age,
+    freshness,
+    late_arrivals,
+    missing_offsets,
+)
+from changemill.reports.payloads import broken_chains, empty_updates, field_edits, schema_drift
 from changemill.reports.streams import batch_costs, slow_spells, stream_health
 from changemill.shop import SHOP_TABLES
 from changemill.sources.datasets import read_table
@@ -24,6 +30,21 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_arrivals(read_table(spark, data_dir, "bronze_log"))
 
 
+def restatement_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete a day's changes are after each further day, to choose how far back a backfill reaches."""
+    return completeness_by_age(read_table(spark, data_dir, "bronze_log"), SHOP_TABLES)
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the lake was behind each source table hour by hour, and when a table fell silent."""
+    return freshness(read_table(spark, data_dir, "bronze_log"), SHOP_TABLES)
+
+
+def empty_update_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many updates per table and day changed nothing but their time of record."""
+    return empty_updates(read_table(spark, data_dir, "bronze_log"), SHOP_TABLES)
+
+
 def before_image_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes whose before image shows that an earlier change was lost."""
     return broken_chains(read_table(spark, data_dir, "bronze_log"), SHOP_TABLES)

@@ -86,6 +86,40 @@ updates AS (
 SELECT source_table, id, ts_ms, lsn, unnest({_DIFFERENCES}, recursive := true) FROM updates
 """
 
+EMPTY_UPDATE_REPORT = f"""
+WITH {checked_log()},
+updates AS (
+  SELECT source_table, ts_ms, {json_object("before_json")} AS earlier, image AS later
+  FROM sound
+  WHERE op = 'u' AND id IS NOT NULL AND earlier IS NOT NULL)
+SELECT source_table, epoch_ms(ts_ms)::DATE AS change_date, count(*) AS updates,
+  count(*) FILTER (len({_DIFFERENCES}) = 0) AS empty, 100 * empty / count(*) AS empty_pct
+FROM updates
+GROUP BY source_table, change_date
+"""
+
+RESTATEMENT_HORIZON = f"""
+SELECT *,
+  100 * (sum(changes) OVER (PARTITION BY source_table ORDER BY days_late)
+    / sum(changes) OVER (PARTITION BY source_table)) AS complete_pct
+FROM (
+  SELECT source_table,
+    greatest(make_timestamp(epoch_us(kafka_ts))::DATE - epoch_ms(ts_ms)::DATE, 0)::INT AS days_late,
+    count(*) AS changes
+  FROM bronze_log WHERE {IS_SOUND} GROUP BY ALL)
+"""
+
+SOURCE_FRESHNESS = f"""
+WITH hours AS (
+  SELECT source_table, epoch_us(kafka_ts) // 3600000000 AS hour, count(*) AS changes, max(ts_ms) AS newest_ms
+  FROM bronze_log WHERE {IS_SOUND} GROUP BY ALL)
+SELECT h.source_table, make_timestamptz(h.hour * 3600000000) AS hour_start, h.changes,
+  (h.hour + 1) * 3600000 - max(o.newest_ms) FILTER (o.hour <= h.hour) AS staleness_ms,
+  min(o.hour) FILTER (o.hour > h.hour) - h.hour - 1 AS silent_hours
+FROM hours h JOIN hours o USING (source_table)
+GROUP BY h.source_table, h.hour, h.changes
+"""
+
 STREAM_REBUILD_DRIFT = f"""
 WITH {checked_log()},
 valid AS (SELECT *, ({ALL_FIELDS}) AS fields FROM sound WHERE id IS NOT NULL AND len(broken) = 0),

@@ -9,9 +9,9 @@ from changemill.lake import Lake
 from changemill.operators.changes import change_keys, flatten
 from changemill.operators.envelope import decode, encode
 from changemill.operators.payload import with_object
-from changemill.plans.bronze import load_landing, store_dead_letters, write_folded_copy
+from changemill.plans.bronze import erased, folded, load_landing, store_dead_letters, write_copy
 from changemill.queries.summaries import SHOP_COLUMNS
-from changemill.shop import ORDERS, ORIGIN, SHOP_TABLES
+from changemill.shop import CUSTOMERS, ORDERS, ORIGIN, SHOP_TABLES
 from changemill.sources.datasets import read_table, replay
 from changemill.sources.landing import read_landing, write_landing
 from changemill.sources.scratch import scratch_folder
@@ -86,5 +86,11 @@ def envelope_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_history_fold(spark: SparkSession, data_dir: str, keep_from: date = date(2025, 9, 8)) -> DataFrame:
     """The changes in a shorter copy of the log, from which a rebuild gives the same silver tables."""
     bronze = read_table(spark, data_dir, "bronze_log")
-    copy = write_folded_copy(bronze, SHOP_TABLES, keep_from, scratch_folder(spark, "folded"))
+    copy = write_copy(folded(bronze, SHOP_TABLES, keep_from), scratch_folder(spark, "folded"))
     return change_keys(copy.read(), SHOP_TABLES).select("source_table", "id", "ts_ms", "lsn", "op")
+
+
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer changes in a copy of the log that has forgotten all about deleted customers but their ids."""
+    copy = write_copy(erased(read_table(spark, data_dir, "bronze_log"), CUSTOMERS), scratch_folder(spark, "erased"))
+    return flatten(copy.read(), [CUSTOMERS]).select(*CUSTOMERS.change_fields)

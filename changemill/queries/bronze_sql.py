@@ -2,12 +2,16 @@
 
 from changemill.queries.shared_sql import (
     ALL_FIELDS,
+    FIELDS,
     IS_DECLARED,
+    IS_SOUND,
     LANDED_LINES,
     SHOP_RECORDS,
     checked_log,
     decoded,
     flattened,
+    is_last,
+    json_object,
     whole_number,
 )
 
@@ -61,3 +65,13 @@ FROM (SELECT *, ts_ms >= epoch_ms(TIMESTAMP '2025-09-08') AS recent FROM effecti
 QUALIFY source_table = 'customers' OR recent
   OR row_number() OVER (PARTITION BY source_table, id, recent ORDER BY ts_ms DESC, lsn DESC) = 1
 """
+
+CUSTOMER_ERASURE = f"""
+WITH changes AS (
+  SELECT *, {json_object("before_json")} AS earlier FROM {flattened("bronze_log")} WHERE source_table = 'customers'),
+gone AS (SELECT id, ts_ms, lsn FROM changes WHERE {IS_SOUND} AND id IS NOT NULL QUALIFY {is_last("id")} AND op = 'd')
+SELECT op, c.ts_ms, c.lsn, c.id,
+  {", ".join(f"CASE WHEN gone.id IS NULL THEN {field} END AS {field}" for field in FIELDS["customers"][1:])}
+FROM changes c LEFT JOIN gone ON gone.id = coalesce(c.id, {whole_number("earlier", "id")})
+WHERE gone.id IS NULL OR (op = 'd' AND c.ts_ms = gone.ts_ms AND c.lsn = gone.lsn)
+"""

@@ -19,7 +19,8 @@ from changemill.operators.joins import lookup, stack
 from changemill.operators.state import apply_changes, compare_states
 from changemill.plans.chains import run_nightly
 from changemill.plans.gold import build_marts
-from changemill.plans.merge import backfill, merge_bronze
+from changemill.plans.intake import changes_of
+from changemill.plans.merge import backfill, merge_bronze, merge_changes, version_diff
 from changemill.plans.rebuild import rebuild_silver, rebuild_table
 from changemill.queries.summaries import all_silver_rows
 from changemill.session import side_by_side
@@ -96,6 +97,15 @@ def silver_range_backfill(
     return compare_states(table.read(merge.before), table.read(), ORDERS).selectExpr("id", "new.*", "effect AS repair")
 
 
+def silver_version_diff(spark: SparkSession, data_dir: str, day: date = SECOND_WEEK) -> DataFrame:
+    """How the silver orders at the start of a day were corrected by the earlier changes that arrived after it."""
+    lake, bronze = Lake.temporary(spark), read_table(spark, data_dir, "bronze_log")
+    had_arrived = _arrived_before(midnight_ms(day))
+    rebuild_table(lake, ORDERS, bronze.where(had_arrived))
+    late = bronze.where(~had_arrived & (F.col("ingest_date") < day))
+    return version_diff(lake, ORDERS, merge_changes(lake, ORDERS, changes_of(late, ORDERS)).before)
+
+
 def silver_stream_handover(
     spark: SparkSession, data_dir: str, handover: date = SECOND_WEEK, overlap_ms: int = DAY_MS, batches: int = 3
 ) -> DataFrame:

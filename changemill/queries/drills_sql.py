@@ -2,6 +2,7 @@
 
 from changemill.queries.gold_sql import GOLD_DAILY_REVENUE
 from changemill.queries.shared_sql import (
+    FIELDS,
     LINE_CENTS,
     SHOP_RECORDS,
     TABLE_NAMES,
@@ -54,6 +55,17 @@ FROM (WITH {rebuilt_silver(_WITH_GAP)} {_ORDER_STATE}) o
 FULL JOIN (WITH {rebuilt_silver()} {_ORDER_STATE}) n ON o.id = n.id
 """
 
+_ARRIVED = "SELECT * FROM bronze_log WHERE kafka_ts < TIMESTAMPTZ '2025-09-08 00:00:00+00'"
+_BOTH_SIDES = ", ".join(f"{side[0]}.{x} AS {side}_{x}" for side in ("old", "new") for x in FIELDS["orders"][1:])
+
+SILVER_VERSION_DIFF = f"""
+SELECT coalesce(o.id, n.id) AS id, CASE WHEN o.id IS NULL THEN 'c' WHEN n.id IS NULL THEN 'd' ELSE 'u' END AS op,
+  {_BOTH_SIDES}
+FROM (WITH {rebuilt_silver(f"({_ARRIVED})")} {_ORDER_STATE}) o
+FULL JOIN (WITH {rebuilt_silver(f"({_ARRIVED} OR ingest_date < '2025-09-08')")} {_ORDER_STATE}) n ON o.id = n.id
+WHERE o.fields IS DISTINCT FROM n.fields
+"""
+
 SILVER_STREAM_HANDOVER = f"""
 WITH {rebuilt_silver()}
 SELECT id, name, email, city, tier, created_at, updated_at, effective_from, effective_to, is_current

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from changemill.functions.columns import is_delete, position
-from changemill.functions.dates import HOUR_MS
-from changemill.operators.changes import keyed_changes
+from changemill.functions.columns import is_delete, position, quotient
+from changemill.functions.dates import HOUR_MS, floor_ms, from_epoch_ms, utc_date
+from changemill.operators.changes import is_sound, keyed_changes
 from changemill.operators.envelope import ADDRESS
 from changemill.operators.ordered import Ordering, running_max, with_previous, with_running
 from changemill.operators.quality import stacked_is_valid
@@ -22,9 +22,14 @@ def _by_offset() -> Ordering:
     return Ordering(_PARTITION, ["kafka_offset"], F.shiftright("kafka_offset", _SLICE_BITS))
 
 
+def _per_address(records: DataFrame) -> GroupedData:
+    """The copies of each record. Those that came from files have no address, and no place in a partition."""
+    return records.where(_by_offset().slice.isNotNull()).groupBy(*ADDRESS)
+
+
 def missing_offsets(records: DataFrame) -> DataFrame:
     """The ranges of offsets that never arrived, with the arrival times of the records on either side."""
-    present = records.groupBy(*ADDRESS).agg(F.min("kafka_ts").alias("kafka_ts"))
+    present = _per_address(records).agg(F.min("kafka_ts").alias("kafka_ts"))
     return (
         with_previous(present, _by_offset(), before_offset="kafka_offset", before_ts="kafka_ts")
         .where("kafka_offset - before_offset > 1")
@@ -41,7 +46,7 @@ def missing_offsets(records: DataFrame) -> DataFrame:
 
 def late_arrivals(bronze: DataFrame) -> DataFrame:
     """Per topic partition, the records that were read again, and those behind the newest event before them."""
-    records = bronze.groupBy(*ADDRESS).agg(F.max("ts_ms").alias("ts_ms"), F.count("*").alias("copies"))
+    records = _per_address(bronze).agg(F.max("ts_ms").alias("ts_ms"), F.count("*").alias("copies"))
     late_ms = F.greatest(F.col("newest_ms") - F.col("ts_ms"), F.lit(0))
     return (
         with_running(records, _by_offset(), newest_ms=running_max("ts_ms"))
@@ -56,6 +61,44 @@ def late_arrivals(bronze: DataFrame) -> DataFrame:
     )
 
 
+def completeness_by_age(bronze: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    """Per table, how many changes arrived how many days after their own, and the share that was in by then.
+
+    It tells how far back a backfill has to reach, and from when on a day's figures stop moving.
+    """
+    days_late = F.greatest(F.datediff(utc_date(F.unix_millis("kafka_ts")), utc_date("ts_ms")), F.lit(0))
+    table = Window.partitionBy("source_table")
+    share = F.sum("changes").over(table.orderBy("days_late")) / F.sum("changes").over(table)
+    return (
+        _delivered(bronze, specs)
+        .groupBy("source_table", days_late.alias("days_late"))
+        .agg(F.count("*").alias("changes"))
+        .withColumn("complete_pct", 100 * share)
+    )
+
+
+def freshness(bronze: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    """Per table and hour with arrivals: the age of the newest known change at its end, and the silence after it."""
+    hour_ms = F.col("hour_ms")
+    in_time = Window.partitionBy("source_table").orderBy(hour_ms)
+    return (
+        _delivered(bronze, specs)
+        .groupBy("source_table", floor_ms(F.unix_millis("kafka_ts"), HOUR_MS).alias("hour_ms"))
+        .agg(F.count("*").alias("changes"), F.max("ts_ms").alias("newest_ms"))
+        .select(
+            "source_table",
+            from_epoch_ms(hour_ms).alias("hour_start"),
+            "changes",
+            (hour_ms + HOUR_MS - F.max("newest_ms").over(in_time)).alias("staleness_ms"),
+            (quotient(F.lead(hour_ms).over(in_time) - hour_ms, HOUR_MS) - 1).alias("silent_hours"),
+        )
+    )
+
+
+def _delivered(bronze: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    return bronze.where(is_sound(specs) & F.isnotnull("kafka_ts"))
+
+
 def arrival_order_drift(bronze: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """The rows that a merge in order of arrival would revive, lose or leave outdated."""
     row = ["source_table", *shared_keys(specs)]

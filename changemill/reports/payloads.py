@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changemill.functions.columns import all_present, first_match, is_delete, per_table, sum_or_zero
+from changemill.functions.dates import utc_date
 from changemill.functions.money import money
 from changemill.operators.changes import change_keys, is_sound
 from changemill.operators.ordered import CROWDED_ROWS, commit_order, with_previous
@@ -73,8 +74,7 @@ def field_edits(bronze: DataFrame, specs: Sequence[TableSpec], ignore: Collectio
 
     edited = F.array_remove(F.split(_differing("old", "new", specs, ignore), ","), "")
     return (
-        _both_images(bronze.where("op = 'u'"), specs, ignore)
-        .where("old IS NOT NULL AND new IS NOT NULL")
+        _comparable_updates(bronze, specs, ignore)
         .withColumn("field_name", F.explode(edited))
         .withColumns({"old_value": as_text("old"), "new_value": as_text("new")})
         .select("source_table", *shared_keys(specs), *POSITION, "field_name", "old_value", "new_value")
@@ -82,6 +82,16 @@ def field_edits(bronze: DataFrame, specs: Sequence[TableSpec], ignore: Collectio
     )
 
 
+def empty_updates(bronze: DataFrame, specs: Sequence[TableSpec], ignore: Collection[str] = BOOKKEEPING) -> DataFrame:
+    """Per table and day, the updates that changed no declared field: load that the source could spare the lake."""
+    return (
+        _comparable_updates(bronze, specs, ignore)
+        .groupBy("source_table", utc_date("ts_ms").alias("change_date"))
+        .agg(F.count("*").alias("updates"), F.count_if(_differing("old", "new", specs, ignore) == "").alias("empty"))
+        .withColumn("empty_pct", 100 * F.col("empty") / F.col("updates"))
+    )
+
+
 def broken_chains(bronze: DataFrame, specs: Sequence[TableSpec], ignore: Collection[str] = BOOKKEEPING) -> DataFrame:
     """Updates and deletes whose before image isn't what the row's preceding change left: a change was lost.
 
@@ -114,6 +124,10 @@ def _differing(left: str, right: str, specs: Sequence[TableSpec], ignore: Collec
     )
 
 
+def _comparable_updates(bronze: DataFrame, specs: Sequence[TableSpec], ignore: Collection[str]) -> DataFrame:
+    return _both_images(bronze.where("op = 'u'"), specs, ignore).where("old IS NOT NULL AND new IS NOT NULL")
+
+
 def _both_images(bronze: DataFrame, specs: Sequence[TableSpec], ignore: Collection[str]) -> DataFrame:
     """Sound, keyed changes with their images as the structs ``old`` and ``new``; null without a JSON object."""
     fields, keys = _compared_fields(specs, ignore), shared_keys(specs)

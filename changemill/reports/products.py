@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from changemill.functions.columns import is_delete
 from changemill.functions.money import money
-from changemill.operators.baskets import basket_pagerank, frequent_pairs, memberships, partner_counts
+from changemill.operators.baskets import ItemNetwork, frequent_pairs, memberships
 from changemill.operators.history import VERSION_FIELDS, as_dimension, version_spans
 from changemill.operators.joins import lookup
 from changemill.operators.ordered import commit_order, running_max, running_sum, with_running
@@ -74,8 +74,8 @@ def bought_together(items: DataFrame) -> DataFrame:
 
 def centrality(items: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """Each product's number of partners and its PageRank in the network of joint purchases."""
-    members = _baskets(items)
-    ranked = partner_counts(members).join(basket_pagerank(members, steps, damping), "item")
+    network = ItemNetwork(_baskets(items))
+    ranked = network.partner_counts().join(network.pagerank(steps, damping), "item")
     return ranked.withColumnRenamed("item", "product_id")
 
 

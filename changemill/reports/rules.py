@@ -45,7 +45,7 @@ def stale_keys(bronze: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """
     row = ["source_table", *shared_keys(specs)]
     changes = (
-        keyed_changes(bronze, specs)
+        keyed_changes(bronze, [spec.only_checked() for spec in specs])
         .withColumn("dq_failures", stacked_broken_rules(specs))
         .groupBy(*row, F.when(F.col("dq_failures") != "", position()).alias("rejected_at"))
         .agg(F.max(F.struct(*POSITION, "op", "dq_failures")).alias("change"))

@@ -130,6 +130,10 @@ class KeyedTable(MergedTable):
         """Each key's last change with its position, deletes included."""
         return self._applied(self.version(version))
 
+    def publish(self, last_changes: DataFrame | Written, keep_after: int | None = None) -> Version:
+        """``rebuild`` from a history that is already reduced to each key's last change."""
+        return self._replace(self._write(last_changes, self.change_fields), keep_after=keep_after)
+
     def load(self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> Version:
         """Replace the contents by a snapshot with one row per key. Any change supersedes these rows.
 

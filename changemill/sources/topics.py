@@ -38,6 +38,11 @@ def stream_kafka(spark: SparkSession, settings: StreamSettings) -> DataFrame:
     return from_kafka_rows(spark.readStream.format("kafka").options(**kafka_options(settings)).load())
 
 
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Topic records from a folder of Parquet files."""
+    return spark.read.schema(ddl(TOPIC_RECORD_FIELDS)).parquet(path)
+
+
 def stream_archive(spark: SparkSession, path: str, settings: StreamSettings) -> DataFrame:
     """Topic records from a folder of Parquet files, as the files come in."""
     return stream_parquet(spark, ddl(TOPIC_RECORD_FIELDS), path, settings)

@@ -74,6 +74,12 @@ class TableSpec:
         """This declaration without anything but its key, for jobs that need to decode no more."""
         return TableSpec(self.name, {key: self.fields[key] for key in self.keys}, self.keys)
 
+    def only_checked(self) -> TableSpec:
+        """This declaration with its rules, and only the fields that they or the key need."""
+        words = set(_PLAIN_NAME.findall(" ".join(self.rules.values()).lower()))
+        fields = {name: kind for name, kind in self.fields.items() if name in self.keys or name.lower() in words}
+        return TableSpec(self.name, fields, self.keys, self.rules)
+
 
 def stacked_fields(specs: Iterable[TableSpec]) -> dict[str, str]:
     """The fields of several tables side by side, for results that stack their rows."""

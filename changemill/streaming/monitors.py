@@ -73,7 +73,7 @@ def start_quality_alerts(
 ) -> StreamingQuery:
     """Keep ``hourly_verdicts`` up to date. A late row may turn its hour's verdict."""
     verdicts = (
-        sound_changes(bronze, lake.tables)
+        sound_changes(bronze, [spec.only_checked() for spec in lake.tables])
         .groupBy("source_table", from_epoch_ms(floor_ms("ts_ms", HOUR_MS)).alias("hour_start"))
         .agg(F.count("*").alias("events"), F.count_if(~stacked_is_valid(lake.tables)).alias("quarantined"))
         .withColumns({"quarantine_pct": quarantine_pct(), "status": gate_status(threshold_pct)})

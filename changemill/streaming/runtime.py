@@ -15,13 +15,15 @@ from changemill.settings import StreamSettings
 from changemill.sources.merged import KeyedTable
 from changemill.sources.versioned import Mark
 
-# State without a watermark grows with the data, so it belongs on disk and not on the executors' heap.
-_STATE_ON_DISK = {
+_STREAM_PROFILE = {
+    # State without a watermark grows with the data, so it belongs on disk and not on the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A cached batch lives for seconds, which is too short for compression to pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 _STARTING = threading.Lock()
@@ -81,8 +83,8 @@ class LiveTable(KeyedTable):
 def _stream_defaults(spark: SparkSession) -> dict[str, str]:
     """Each shuffle partition has a state store of its own, so one machine gets no more than it has cores."""
     if not is_local(spark):
-        return _STATE_ON_DISK
-    return {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        return _STREAM_PROFILE
+    return {**_STREAM_PROFILE, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
 
 
 @contextmanager

@@ -2,11 +2,12 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from changemill.functions.dates import DAY_MS
-from changemill.plans.bronze import folded, load_landing, store_dead_letters, write_folded_copy
+from changemill.plans.bronze import erased, folded, load_landing, store_dead_letters, write_copy
 from changemill.plans.intake import changes_of
-from changemill.shop import ORDERS, SHOP_TABLES
+from changemill.shop import CUSTOMERS, ORDERS, SHOP_TABLES
 from changemill.sources.files import Folder
 from changemill.sources.landing import write_landing
 from changemill.sources.topics import TOPIC_RECORD_FIELDS
@@ -78,11 +79,20 @@ def test_folding_keeps_history_recent_changes_and_the_last_older_one(spark, tmp_
     ]
     dropped = [("orders", "c", 3, order(1)), ("orders", "u", 5, order(1, status="?")), ("orders", "x", 6, order(2))]
     keep_from, path = date(2025, 9, 2), str(tmp_path / "copy")
-    copy = write_folded_copy(bronze_frame(spark, *kept, *dropped, *kept), SHOP_TABLES, keep_from, path).read()
+    copy = write_copy(folded(bronze_frame(spark, *kept, *dropped, *kept), SHOP_TABLES, keep_from), path).read()
     assert_same_rows(copy, bronze_frame(spark, *kept))
     assert_same_rows(folded(copy, SHOP_TABLES, keep_from), copy)
     with pytest.raises(FileExistsError):
-        write_folded_copy(copy, SHOP_TABLES, keep_from, path)
+        write_copy(copy, path)
+
+
+def test_erasure_leaves_only_the_key_of_a_deleted_row_and_all_of_the_others(spark):
+    forgotten = [("customers", op, at, customer(1)) for at, op in enumerate(["c", "d", "c", "?", "d"])]
+    returned = [("customers", "d", 1, customer(2)), ("customers", "c", 2, customer(2, email=None))]
+    others = [*returned, ("customers", "u", 3, "no json"), ("orders", "d", 4, order(1)), (None, None, 5, None)]
+    cut_off = bronze_frame(spark, ("customers", "d", 1, customer(1))).withColumn("op", F.lit("u"))
+    remaining = erased(bronze_frame(spark, *forgotten, *others).union(cut_off), CUSTOMERS)
+    assert_same_rows(remaining, bronze_frame(spark, ("customers", "d", 4, '{"id":1}'), *others))
 
 
 def test_storing_dead_letters_again_doubles_nothing(spark, lake):

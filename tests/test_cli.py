@@ -4,8 +4,10 @@ from pathlib import Path
 import pytest
 
 from changemill import cli
+from changemill.queries.bronze_sql import ENVELOPE_DEAD_LETTERS
 from changemill.shop import ORDERS
 from tests.builders import customer, envelope, item, order, product
+from tests.comparison import expected, rows_of
 
 
 @pytest.fixture
@@ -46,10 +48,14 @@ def test_the_batch_route_and_a_night_that_fails_the_gate(lake, command):
     assert command("gate", "--threshold", 34)[0] == 0
 
     assert [version["number"] for version in command("versions", "orders")[1]["versions"]] == [2, 1]
+    assert command("diff", "orders", 1)[1]["rows"] == 1
     assert command("rollback", "orders", 1) == (0, {"version": 3})
     assert lake.silver(ORDERS).read().count() == 1
     assert command("backfill", "orders", "2025-09-01", "2025-09-01")[1]["events"] == 3
     assert lake.silver(ORDERS).read().count() == 2
+    assert command("replay", "orders", "--set", "status", "'paid'") == (0, {"repaired": 1, "still_invalid": 0})
+    assert command("settle")[0] == 0
+    assert lake.silver(ORDERS).read().count() == 3
     assert command("unused") == (0, {"layers": [], "bronze_files": []})
     assert command("unused", "--days", 0)[1]["layers"]
 
@@ -62,6 +68,13 @@ def test_the_live_route(lake, command, tmp_path):
     assert command("gold") == (0, {"marts": {"gold_customer_ltv": 1, "gold_daily_revenue": 1, "gold_top_products": 1}})
     assert command("compact") == (0, {"replaced_files": 0})
     assert command("fold", "2025-09-08", tmp_path / "folded") == (0, {"bronze_rows": 4})
+    assert command("erase", "customers", tmp_path / "erased") == (0, {"bronze_rows": 4})
+    assert command("report", "stream_health") == (0, {"path": lake.gold("stream_health"), "rows": 3})
+
+
+def test_triage_counts_the_dead_letters_by_reason(command, small_data):
+    wanted = expected(small_data, f"SELECT reason, count(*) FROM ({ENVELOPE_DEAD_LETTERS}) GROUP BY reason")
+    assert command("triage", f"{small_data}/cdc_records.parquet")[1]["reasons"] == dict(rows_of(wanted))
 
 
 @pytest.mark.parametrize(

@@ -3,7 +3,7 @@ from itertools import pairwise
 
 import pytest
 
-from changemill.operators.baskets import basket_pagerank, frequent_pairs, memberships, partner_counts
+from changemill.operators.baskets import ItemNetwork, frequent_pairs, memberships
 from changemill.operators.graph import component_roots
 from changemill.reports.customers import identity_groups
 from tests.builders import frame
@@ -21,22 +21,20 @@ def members(spark):
 
 
 @pytest.mark.parametrize("tile", [3, 100], ids=["big baskets", "small baskets"])
-def test_pairs_and_partners_equal_counting_all_pairs(members, tile):
+def test_pairs_partners_and_pagerank_equal_those_over_all_pairs(members, tile):
     pairs = [(a, b, count) for (a, b), count in shared_baskets(MEMBERS).items() if a < b and count > 1]
     assert_same_rows(frequent_pairs(members, tile), pairs)
-    assert_same_rows(partner_counts(members, tile), [row[:2] for row in pagerank(MEMBERS, steps=0)])
-
-
-def test_pagerank_through_baskets_equals_that_over_pairs(members):
-    wanted = [(item, score) for item, _, score in pagerank(MEMBERS, steps=5)]
-    assert_same_rows(basket_pagerank(members, steps=5, damping=0.85), wanted, tolerance=1e-12)
+    network, wanted = ItemNetwork(members, tile), pagerank(MEMBERS, steps=6)
+    assert_same_rows(network.partner_counts(), [(item, partners) for item, partners, _ in wanted])
+    assert_same_rows(network.pagerank(6, damping=0.85), [(item, score) for item, _, score in wanted], tolerance=1e-12)
 
 
 def test_a_giant_basket_is_never_paired_up(spark):
     giant = spark.range(200_000).selectExpr("0L AS basket", "id AS item")
     members = memberships(giant.union(frame(spark, "basket bigint, item bigint", [(1, 5), (1, 6), (1, -1)])))
     assert_same_rows(frequent_pairs(members), [(5, 6, 2)])
-    assert_same_rows(partner_counts(members).groupBy("partners").count(), [(199_999, 199_998), (200_000, 2), (2, 1)])
+    partners = ItemNetwork(members).partner_counts()
+    assert_same_rows(partners.groupBy("partners").count(), [(199_999, 199_998), (200_000, 2), (2, 1)])
 
 
 def test_a_long_chain_and_a_hub_each_become_one_component(spark):

@@ -35,6 +35,7 @@ EXACT = {
     bronze.flatten_changes: bronze_sql.FLATTEN_CHANGES,
     bronze.envelope_dead_letters: bronze_sql.ENVELOPE_DEAD_LETTERS,
     bronze.bronze_history_fold: bronze_sql.BRONZE_HISTORY_FOLD,
+    bronze.customer_erasure: bronze_sql.CUSTOMER_ERASURE,
     silver.silver_rebuild: silver_sql.SILVER_TABLES,
     silver.silver_upsert_stream: silver_sql.SILVER_TABLES,
     silver.latest_per_composite_key: silver_sql.LATEST_PER_COMPOSITE_KEY,
@@ -69,6 +70,9 @@ EXACT = {
     audits.schema_drift_report: audits_sql.SCHEMA_DRIFT_REPORT,
     audits.offset_gaps: audits_sql.OFFSET_GAPS,
     audits.late_arrival_report: audits_sql.LATE_ARRIVAL_REPORT,
+    audits.restatement_horizon: audits_sql.RESTATEMENT_HORIZON,
+    audits.source_freshness: audits_sql.SOURCE_FRESHNESS,
+    audits.empty_update_report: audits_sql.EMPTY_UPDATE_REPORT,
     audits.before_image_breaks: audits_sql.BEFORE_IMAGE_BREAKS,
     audits.column_change_audit: audits_sql.COLUMN_CHANGE_AUDIT,
     audits.stream_rebuild_drift: audits_sql.STREAM_REBUILD_DRIFT,
@@ -90,6 +94,7 @@ EXACT = {
     drills.silver_upsert_restart: drills_sql.SILVER_UPSERT_RESTART,
     drills.nightly_gate_stop: drills_sql.NIGHTLY_GATE_STOP,
     drills.silver_range_backfill: drills_sql.SILVER_RANGE_BACKFILL,
+    drills.silver_version_diff: drills_sql.SILVER_VERSION_DIFF,
     drills.silver_stream_handover: drills_sql.SILVER_STREAM_HANDOVER,
     drills.silver_publish_rollback: drills_sql.SILVER_PUBLISH_ROLLBACK,
     drills.concurrent_silver_writers: silver_sql.SILVER_TABLES,
