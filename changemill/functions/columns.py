@@ -28,6 +28,12 @@ def all_present(names: Iterable[str]) -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
+def is_one_of(name: str, words: Iterable[str]) -> Column:
+    """``isin`` for plain words, in one call to the JVM instead of several per word; streams build it per batch."""
+    listed = ", ".join(f"'{word}'" for word in words)
+    return F.expr(f"{name} IN ({listed})" if listed else "false")
+
+
 def quotient(dividend: Column | str, divisor: Column | int) -> Column:
     """The whole part of an exact division."""
     return F.call_function("div", dividend, F.lit(divisor))

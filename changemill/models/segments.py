@@ -14,9 +14,12 @@ _MEASURES = ("recency_days", "orders", "spend")
 
 def segmented_customers(orders: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Each customer's three measures and segment, from 1. Distances are taken between standardised logarithms."""
-    last_day = F.unix_date(F.max("order_date")).alias("last_day")
-    per_customer = dated_orders(orders).groupBy("customer_id")
-    totals = materialize(per_customer.agg(last_day, F.count("*").alias("orders"), total("amount").alias("spend")), "rfm")
+    figures = [
+        F.unix_date(F.max("order_date")).alias("last_day"),
+        F.count("*").alias("orders"),
+        total("amount").alias("spend"),
+    ]
+    totals = materialize(dated_orders(orders).groupBy("customer_id").agg(*figures), "measures")
     (latest,) = totals.agg(F.max("last_day")).first()
     recency = ((latest or 0) - F.col("last_day")).alias("recency_days")
     customers = totals.select("customer_id", recency, "orders", "spend")

@@ -27,8 +27,7 @@ def memberships(lines: DataFrame) -> DataFrame:
 
 def frequent_pairs(members: DataFrame, tile: int = TILE) -> DataFrame:
     """``item`` < ``other`` that share at least two baskets, with that number as ``together``."""
-    repeated = members.groupBy("item").count().where("count > 1").drop("count")
-    pairing = _Pairing(lookup(members, repeated, ["item"], "left_semi"), _sizes(members), tile)
+    pairing = _Pairing(members, tile)
     counted = (
         pairing.meet(pairing.open_rows)
         .where("item < other")
@@ -50,7 +49,7 @@ class ItemNetwork:
     """The graph of the items that have a partner; an edge's weight is the number of baskets that they share."""
 
     def __init__(self, members: DataFrame, tile: int = TILE) -> None:
-        pairing = self._pairing = _Pairing(members, _sizes(members), tile)
+        pairing = self._pairing = _Pairing(members, tile)
         met = pairing.meet(pairing.rows).where("item <> other")
         self._links = materialize(met.groupBy("item", "other", "held.basket").count(), "links")
 
@@ -91,15 +90,11 @@ class ItemNetwork:
         return by_links.union(lookup(holders, pools, ["basket"]).selectExpr("item", "pool - share AS received"))
 
 
-def _sizes(members: DataFrame) -> DataFrame:
-    return members.groupBy("basket").agg(F.count("*").alias("size"))
-
-
 class _Pairing:
     """Memberships with each item's ``held`` basket, and into how many tiles each side of a basket is cut."""
 
-    def __init__(self, members: DataFrame, sizes: DataFrame, tile: int) -> None:
-        big = sizes.where(F.col("size") > tile)
+    def __init__(self, members: DataFrame, tile: int) -> None:
+        big = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > tile)
         self.has_big = not big.isEmpty()
         in_big = lookup(members, big, ["basket"], "inner")
         # Catalyst removes the joins with a side that it knows to be empty.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changemill.functions.columns import all_present
+from changemill.functions.columns import all_present, is_one_of
 from changemill.operators.payload import typed_field, with_object
 from changemill.spec import CHANGE_HEADER, OPS, POSITION, TableSpec, ddl, shared_keys, stacked_fields
 
@@ -17,12 +17,12 @@ def image_json() -> Column:
 
 def is_from(specs: Sequence[TableSpec]) -> Column:
     """Whether a row's ``source_table`` is one of the given tables."""
-    return F.col("source_table").isin([spec.name for spec in specs])
+    return is_one_of("source_table", (spec.name for spec in specs))
 
 
 def is_sound(specs: Sequence[TableSpec]) -> Column:
     """Whether a bronze row names a declared table, a known operation and a position in the log."""
-    return is_from(specs) & F.col("op").isin(*OPS) & all_present(POSITION)
+    return is_from(specs) & is_one_of("op", OPS) & all_present(POSITION)
 
 
 def flatten(bronze: DataFrame, specs: Sequence[TableSpec], keep: Sequence[Column | str] = ()) -> DataFrame:

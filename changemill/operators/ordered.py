@@ -1,22 +1,21 @@
 """Window functions that also work for keys whose rows do not fit into one task.
 
 ``PARTITION BY key`` sorts all rows of a key in one task, which is right for nearly all keys. The rows of a
-*crowded* key are cut into *slices* along their order instead, a minute of the log for instance. A first
-window runs inside each slice. A second one runs over the whole key, but sees at most three rows per slice,
-so its size depends on the time span and not on the volume. The results are the same either way.
+*crowded* key are cut into even *slices* along their order instead. A first window runs inside each slice. A
+second one runs over the whole key, but sees at most three rows per slice. The results are the same either way.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from changemill.functions.columns import quotient
-from changemill.functions.dates import MINUTE_MS
 from changemill.spec import POSITION
 
 # A key with about this many rows is crowded.
@@ -26,6 +25,11 @@ CROWDED_ROWS = 100_000
 _PROBE_HITS = 100
 _MAX_LISTED_KEYS = 1_000
 
+# The order is divided into equally full sections, each with a slice width of its own. The outermost rows are
+# kept apart, or one stray time would stretch the slices of a whole section.
+_SECTIONS = 32
+_SECTION_BOUNDS = [0.001, 0.999, *(section / _SECTIONS for section in range(_SECTIONS + 1))]
+
 
 @dataclass(frozen=True, eq=False)
 class Ordering:
@@ -60,26 +64,42 @@ class Ordering:
         return rows.where(self.slice.isNull()).union(rows.where(self.slice.isNotNull()).distinct())
 
 
-def if_crowded(rows: DataFrame, keys: Sequence[str], cut: Column, limit: int = CROWDED_ROWS) -> Column | None:
-    """A ``slice`` that is ``cut`` for the keys with about ``limit`` rows or more.
+def if_crowded(rows: DataFrame, keys: Sequence[str], along: str, limit: int = CROWDED_ROWS) -> Column | None:
+    """A ``slice`` for the keys with about ``limit`` rows or more. ``along`` is a whole number in SQL, such as a time.
 
-    They are found by counting a random probe of the key columns. That only chooses the plan: every row is
+    The keys and the places to cut them are found in a random probe. That only chooses the plan: every row is
     processed, and a key on either side of the limit gets the same result.
     """
     fingerprint = F.xxhash64(*keys)
     hits = min(_PROBE_HITS, limit)
-    counts = rows.sample(fraction=hits / limit, seed=0).groupBy(fingerprint).count()
+    probe = rows.sample(fraction=hits / limit, seed=0)
+    counts = probe.groupBy(fingerprint).count()
     crowded = [key for key, _ in counts.where(F.col("count") >= hits).take(_MAX_LISTED_KEYS + 1)]
-    if len(crowded) > _MAX_LISTED_KEYS:
-        return cut
-    return F.when(fingerprint.isin(crowded), cut) if crowded else None
+    if not crowded:
+        return None
+
+    is_crowded = fingerprint.isin(crowded) if len(crowded) <= _MAX_LISTED_KEYS else F.lit(True)
+    quantiles = F.percentile_approx(F.expr(along), _SECTION_BOUNDS)
+    probed, bounds = probe.where(is_crowded).agg(F.count("*"), quantiles).first()
+    # Beyond the square root of the rows, the slices' edges would outnumber the rows of a slice.
+    slices = min(probed / hits, math.sqrt(probed / hits * limit))
+    return F.when(is_crowded, _slice_start(along, sorted(set(bounds or [0])), int(slices / _SECTIONS) + 1))
+
+
+def _slice_start(along: str, bounds: Sequence[int], slices_per_section: int) -> Column:
+    starts = {bounds[-1]: f"{bounds[-1]}L"}
+    for high, low in pairwise(reversed(bounds)):
+        width = (high - low) // slices_per_section + 1
+        starts[low] = f"{along} - ({along} - {low}L) % {width}L" if slices_per_section > 1 else f"{low}L"
+    cases = " ".join(f"WHEN {along} >= {low}L THEN {start}" for low, start in starts.items())
+    return F.expr(f"CASE {cases} ELSE {bounds[0] - 1}L END")
 
 
 def commit_order(
     changes: DataFrame, keys: Sequence[str], tie_breaks: Sequence[Column | str] = (), limit: int = CROWDED_ROWS
 ) -> Ordering:
     """Each key's changes in the order in which the source committed them."""
-    return Ordering(keys, [*POSITION, *tie_breaks], if_crowded(changes, keys, quotient("ts_ms", MINUTE_MS), limit))
+    return Ordering(keys, [*POSITION, *tie_breaks], if_crowded(changes, keys, "ts_ms", limit))
 
 
 def with_previous(rows: DataFrame, ordering: Ordering, **columns: str) -> DataFrame:

@@ -22,10 +22,9 @@ def with_object(rows: DataFrame, name: str, text: str, shape: str) -> DataFrame:
     an array that has to end as expected. The result passes through a generator because Catalyst would
     otherwise copy the decoding into every filter on one of its fields.
     """
-    padded = F.concat(F.lit("["), text, F.lit(",null]"))
-    decoded = rows.withColumn(name, F.explode(F.array(F.from_json(padded, f"array<{shape}>", _STRICT_JSON))))
-    values = F.col(name)
-    return decoded.withColumn(name, F.when((F.size(values) == 2) & F.isnull(F.get(values, 1)), F.get(values, 0)))
+    values = F.from_json(F.expr(f"concat('[', {text}, ',null]')"), f"array<{shape}>", _STRICT_JSON)
+    only_value = F.expr(f"IF(size({name}) = 2 AND get({name}, 1) IS NULL, get({name}, 0), NULL)")
+    return rows.withColumn(name, F.explode(F.array(values))).withColumn(name, only_value)
 
 
 def typed_field(decoded: str, text: str, field: str, kind: str) -> Column:

@@ -77,21 +77,26 @@ def with_version_in_force(
     version = F.struct("effective_from", *values).alias("version")
     spans = dimension.select(*keys, *validity_span(), version).where("_from < _to")
     asking = rows.withColumn("_at", F.unix_micros(moment))
-    long_lived = spans.groupBy(*keys).count().where(F.col("count") > short_history).drop("count")
+    long_lived = spans.groupBy(*keys).agg((F.count("*") > short_history).alias("_is_long")).where("_is_long")
     if long_lived.isEmpty():
-        return _search_arrays(asking, spans, keys).drop("_at")
-    return stack(
-        search(lookup(asking, long_lived, keys, side), lookup(spans, long_lived, keys, side), keys)
-        for search, side in ((_search_arrays, "left_anti"), (_search_index, "left_semi"))
-    ).drop("_at")
+        return lookup(asking, _as_arrays(spans, keys), keys).select(*rows.columns, _search_array())
 
+    histories = stack([_as_arrays(lookup(spans, long_lived, keys, "left_anti"), keys), long_lived])
+    found = lookup(asking, histories, keys)
+    long_spans = lookup(spans, long_lived, keys, "left_semi").distinct()
+    by_index = _search_index(found.where("_is_long"), long_spans, keys).select(*rows.columns, "version")
+    return found.where("_is_long IS NULL").select(*rows.columns, _search_array()).union(by_index)
 
-def _search_arrays(asking: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def _as_arrays(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     best_first = F.sort_array(F.collect_list(F.struct("version", "_from", "_to")), asc=False)
+    return spans.groupBy(*keys).agg(best_first.alias("_spans"))
+
+
+def _search_array() -> Column:
     at = F.col("_at")
     in_force = F.filter("_spans", lambda span: (span["_from"] <= at) & (at < span["_to"]))
-    histories = spans.groupBy(*keys).agg(best_first.alias("_spans"))
-    return lookup(asking, histories, keys).select(*asking.columns, F.get(in_force, 0)["version"].alias("version"))
+    return F.get(in_force, 0)["version"].alias("version")
 
 
 def _search_index(asking: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -17,7 +17,8 @@ from changemill.queries.shared_sql import (
 
 # The spelling of the two images is open: compare them as JSON.
 BRONZE_INGEST_STREAM = f"""
-SELECT topic, kafka_partition, kafka_offset, kafka_ts, op, ts_ms, source_table, lsn, before_json, after_json, ingest_date
+SELECT topic, kafka_partition, kafka_offset, kafka_ts,
+  op, ts_ms, source_table, lsn, before_json, after_json, ingest_date
 FROM {decoded(SHOP_RECORDS)}
 """
 

@@ -44,7 +44,9 @@ def history_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_faults(read_table(spark, data_dir, "silver_customers"), CUSTOMERS.keys)
 
 
-def tier_migration(spark: SparkSession, data_dir: str, first_month: date = date(2024, 7, 1), months: int = 12) -> DataFrame:
+def tier_migration(
+    spark: SparkSession, data_dir: str, first_month: date = date(2024, 7, 1), months: int = 12
+) -> DataFrame:
     """How many customers went from which tier to which, month by month."""
     return tier_moves(read_table(spark, data_dir, "silver_customers"), first_month, months)
 

@@ -21,7 +21,9 @@ def cancellation_risk(spark: SparkSession, data_dir: str, cutoff: date = SECOND_
     return cancellation_risks(read_table(spark, data_dir, "silver_orders"), cutoff)
 
 
-def future_customer_value(spark: SparkSession, data_dir: str, cutoff: date = SECOND_QUARTER, days: int = 91) -> DataFrame:
+def future_customer_value(
+    spark: SparkSession, data_dir: str, cutoff: date = SECOND_QUARTER, days: int = 91
+) -> DataFrame:
     """What each customer is expected to spend in the quarter from the cutoff."""
     return predicted_spending(read_table(spark, data_dir, "silver_orders"), cutoff, days)
 

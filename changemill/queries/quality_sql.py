@@ -79,6 +79,8 @@ GROUP BY 1, 2
 HAVING NOT arg_min(is_valid, age)
 """
 
+_CURRENT_CUSTOMERS = "(FROM silver_customers WHERE is_current)"
+
 ORPHAN_REFERENCES = " UNION ALL ".join(
     f"""
 SELECT '{relation}' AS relation, {pointer} AS parent_id, count(*) AS child_rows, min(id) AS first_child_id,
@@ -88,7 +90,7 @@ WHERE NOT EXISTS (FROM {parents} p WHERE p.id = c.{pointer})
 GROUP BY 1, 2
 """
     for relation, children, pointer, amount, parents in (
-        ("order_customer", "silver_orders", "customer_id", cents("total_amount"), "(FROM silver_customers WHERE is_current)"),
+        ("order_customer", "silver_orders", "customer_id", cents("total_amount"), _CURRENT_CUSTOMERS),
         ("item_order", "silver_order_items", "order_id", LINE_CENTS, "silver_orders"),
         ("item_product", "silver_order_items", "product_id", LINE_CENTS, "silver_products"),
     )

@@ -10,7 +10,7 @@ ALL_FIELDS = (
     "id, name, email, city, tier, category, price, customer_id, status, total_amount, "
     "order_id, product_id, quantity, unit_price, created_at, updated_at"
 )
-WHOLE_NUMBERS = {"id": "BIGINT", "customer_id": "BIGINT", "order_id": "BIGINT", "product_id": "BIGINT", "quantity": "INT"}
+WHOLE_NUMBERS = {**dict.fromkeys(("id", "customer_id", "order_id", "product_id"), "BIGINT"), "quantity": "INT"}
 MONEY = ("price", "total_amount", "unit_price")
 
 RULES = {
@@ -148,7 +148,8 @@ effective AS (
 def versions(changes: str, tracked: str = "name, email, city, tier") -> str:
     """The changes that open a version, with its validity."""
     return f"""(
-    SELECT *, {moment("ts_ms")} AS effective_from, {moment("closed_ms")} AS effective_to, closed_ms IS NULL AS is_current
+    SELECT *, {moment("ts_ms")} AS effective_from, {moment("closed_ms")} AS effective_to,
+      closed_ms IS NULL AS is_current
     FROM (
       SELECT *, lead(ts_ms) OVER (PARTITION BY id ORDER BY ts_ms, lsn) AS closed_ms
       FROM (

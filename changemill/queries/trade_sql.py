@@ -79,7 +79,8 @@ members AS (
 SELECT cohort_month, date_diff('month', cohort_month, order_month)::INT AS month_index, cohort_size,
   count(DISTINCT customer_id) AS active_customers, active_customers / cohort_size AS retention,
   {in_units("sum(spent)")} AS revenue,
-  {in_units("sum(sum(spent)) OVER (PARTITION BY cohort_month ORDER BY order_month)")} / cohort_size AS value_per_customer
+  {in_units("sum(sum(spent)) OVER (PARTITION BY cohort_month ORDER BY order_month)")}
+    / cohort_size AS value_per_customer
 FROM placed JOIN members USING (customer_id)
 GROUP BY cohort_month, order_month, cohort_size
 """

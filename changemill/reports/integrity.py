@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changemill.functions.columns import quotient, sum_or_zero
-from changemill.functions.dates import MINUTE_MS
+from changemill.functions.columns import sum_or_zero
 from changemill.functions.money import line_amount, money, total
 from changemill.operators.joins import stack
 from changemill.operators.ordered import CROWDED_ROWS, Ordering, if_crowded, running_max, with_next, with_running
@@ -66,13 +65,9 @@ def history_faults(dimension: DataFrame, keys: Sequence[str], crowded_rows: int
     Overlaps are found in one sweep by start: a version overlaps another if an earlier one reaches past its
     start, or if the next one starts before its end.
     """
-    minute = quotient("_from", MINUTE_MS * 1000)
-    by_start = Ordering(keys, ["_from", "_to"], if_crowded(dimension, keys, minute, crowded_rows))
-    spans = (
-        by_start.gather(dimension.select(*keys, *validity_span()).where("_from < _to"))
-        .groupBy(*keys, "_from", "_to")
-        .agg(F.count("*").alias("copies"))
-    )
+    in_force = dimension.select(*keys, *validity_span()).where("_from < _to")
+    by_start = Ordering(keys, ["_from", "_to"], if_crowded(in_force, keys, "_from", crowded_rows))
+    spans = by_start.gather(in_force).groupBy(*keys, "_from", "_to").agg(F.count("*").alias("copies"))
     swept = with_next(with_running(spans, by_start, reach=running_max("_to")), by_start, next_start="_from")
     overlaps = swept.where("copies > 1 OR reach > _from OR next_start < _to")
     return (

@@ -9,7 +9,7 @@ from changemill.functions.columns import is_delete
 from changemill.functions.money import money
 from changemill.operators.baskets import ItemNetwork, frequent_pairs, memberships
 from changemill.operators.history import VERSION_FIELDS, as_dimension, version_spans
-from changemill.operators.joins import lookup
+from changemill.operators.joins import lookup, stack
 from changemill.operators.ordered import commit_order, running_max, running_sum, with_running
 from changemill.operators.quality import applicable
 from changemill.operators.state import earliest_per_key
@@ -44,7 +44,7 @@ def prices_at_sale(item_changes: DataFrame, product_changes: DataFrame) -> DataF
     prices = applicable(product_changes, PRODUCTS).select(
         F.col("id").alias("product_id"), *POSITION, F.when(~is_delete(), F.col("price")).alias("price")
     )
-    ordering = commit_order(created.select("product_id").union(prices.select("product_id")), ["product_id"])
+    ordering = commit_order(stack([created, prices]), ["product_id"])
     list_price = F.col("listed.price")
     return with_last_change(lines, prices, ordering, "listed", ["price"]).select(
         F.col("id").alias("item_id"),

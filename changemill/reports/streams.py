@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changemill.functions.columns import quotient, sum_or_zero
-from changemill.functions.dates import MINUTE_MS
 from changemill.operators.ordered import Ordering, if_crowded, running_sum, with_running
 from changemill.operators.ranking import values_at
 
@@ -50,8 +49,7 @@ def slow_spells(progress: DataFrame, interval_ms: int = TRIGGER_INTERVAL_MS, min
     The slow batches of one spell have the same number of timely ones before them.
     """
     timed = progress.where(_is("query_progress") & F.isnotnull("trigger_ms"))
-    minute = quotient(F.unix_millis("logged_at"), MINUTE_MS)
-    in_time = Ordering(["query_id"], ["logged_at"], if_crowded(timed, ["query_id"], minute))
+    in_time = Ordering(["query_id"], ["logged_at"], if_crowded(timed, ["query_id"], "unix_micros(logged_at)"))
     attempts = in_time.gather(timed).groupBy("query_id", "logged_at").agg(F.max("trigger_ms").alias("trigger_ms"))
     overrun_ms = F.col("trigger_ms") - interval_ms
     return (

@@ -73,7 +73,8 @@ class StreamMonitor(StreamingQueryListener):
         with self._changed:
             if stream := self._running.get(run_id):
                 log_event(event, **stream, **figures)
-                self._unsaved.append({**stream, "logged_at": datetime.now(UTC).isoformat(), "log_event": event, **figures})
+                logged_at = datetime.now(UTC).isoformat()
+                self._unsaved.append({**stream, "logged_at": logged_at, "log_event": event, **figures})
                 if time.monotonic() - self._saved_at > _FLUSH_EVERY_S:
                     self._save()
 

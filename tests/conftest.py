@@ -1,17 +1,15 @@
 import os
-from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from changemill import Lake, build_session
-from changemill.sources.scratch import release_scratch
 
 pytest.register_assert_rewrite("tests.comparison")
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark() -> SparkSession:
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
@@ -21,8 +19,7 @@ def spark() -> Iterator[SparkSession]:
     }
     session = build_session("changemill tests", "local[*]", conf)
     session.sparkContext.setLogLevel("OFF")
-    yield session
-    release_scratch(session)
+    return session
 
 
 @pytest.fixture(scope="session")

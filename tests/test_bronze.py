@@ -41,7 +41,8 @@ def test_a_table_name_cannot_choose_a_path(spark, lake):
 
 
 def test_a_table_reads_only_its_own_folders_and_columns(fragmented):
-    scan = dict(line.split(": ", 1) for line in plan_of(changes_of(fragmented.read(), ORDERS)).split("\n") if ": " in line)
+    plan = plan_of(changes_of(fragmented.read(), ORDERS))
+    scan = dict(line.split(": ", 1) for line in plan.splitlines() if ": " in line)
     assert "= orders)" in scan["PartitionFilters"]
     assert "kafka_offset" not in scan["ReadSchema"]
 

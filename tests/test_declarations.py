@@ -28,8 +28,8 @@ def test_tables_that_disagree_cannot_be_stacked():
 
 
 def test_the_environment_overrides_settings():
-    settings = StreamSettings.from_environment({"CHANGEMILL_MAX_FILES_PER_TRIGGER": "7", "CHANGEMILL_TOPIC_PATTERN": "x"})
-    assert settings == StreamSettings(max_files_per_trigger=7, topic_pattern="x")
+    environment = {"CHANGEMILL_MAX_FILES_PER_TRIGGER": "7", "CHANGEMILL_TOPIC_PATTERN": "x"}
+    assert StreamSettings.from_environment(environment) == StreamSettings(max_files_per_trigger=7, topic_pattern="x")
 
 
 def test_the_broker_source_starts_early_limits_its_intake_and_tolerates_expiry():

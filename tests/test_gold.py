@@ -22,7 +22,8 @@ def odd_shop(spark, path, customers):
     orders = [order(key, status=rng.choice(["paid", "refunded", "cancelled"]), **x) for key, x in enumerate(spent)]
     data.add("silver_orders", orders)
     names = [None, *map(str, range(25))]
-    data.add("silver_products", [product(k, name=rng.choice(names), category=rng.choice(["a", None])) for k in range(40)])
+    products = [product(key, name=rng.choice(names), category=rng.choice(["a", None])) for key in range(40)]
+    data.add("silver_products", products)
     sold = [dict(product_id=rng.choice([None, *range(45)]), unit_price=rng.choice(amounts[2:])) for _ in range(60)]
     data.add("silver_order_items", [item(key, **fields) for key, fields in enumerate(sold)])
     return data.path

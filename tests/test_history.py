@@ -20,7 +20,8 @@ DIMENSION = {**CITIES.fields, **VERSION_FIELDS}
 
 def moves(spark, *steps):
     """Changes of one key from (op, time, city)."""
-    return frame(spark, CITIES.change_fields, [(op, at, lsn, 1, city, None) for lsn, (op, at, city) in enumerate(steps)])
+    changes = [(op, at, lsn, 1, city, None) for lsn, (op, at, city) in enumerate(steps)]
+    return frame(spark, CITIES.change_fields, changes)
 
 
 def versions(*spans):

@@ -43,8 +43,10 @@ def test_scattered_keys_are_all_found(spark):
 @pytest.mark.parametrize("crowded_from", [100, 10**6], ids=["sliced", "whole"])
 def test_the_as_of_join_finds_the_last_change_at_or_before_each_row(spark, crowded_from):
     given = city_changes(5)
-    asked = [(key, ts_ms, lsn) for _, ts_ms, lsn, key, _, _ in given[:50] + city_changes(6)] + [(None, 1, 1), (99, 1, 1)]
-    rows, changes = frame(spark, "id bigint, ts_ms bigint, lsn bigint", asked), frame(spark, CITIES.change_fields, given)
+    asked = [(key, ts_ms, lsn) for _, ts_ms, lsn, key, _, _ in given[:50] + city_changes(6)]
+    asked += [(None, 1, 1), (99, 1, 1)]
+    rows = frame(spark, "id bigint, ts_ms bigint, lsn bigint", asked)
+    changes = frame(spark, CITIES.change_fields, given)
     ordering = commit_order(stack([rows, changes]), ["id"], limit=crowded_from)
 
     def last(key, *at):
@@ -75,7 +77,11 @@ def test_the_point_in_time_join_copes_with_overlaps_and_gaps(spark, short_histor
 
 
 def test_time_travel_stops_just_before_midnight(spark):
-    given = [("c", DAY_MS - 1, 1, 1, "Oslo", None), ("u", DAY_MS, 2, 1, "Rome", None), ("d", 2 * DAY_MS, 3, 1, None, None)]
+    given = [
+        ("c", DAY_MS - 1, 1, 1, "Oslo", None),
+        ("u", DAY_MS, 2, 1, "Rome", None),
+        ("d", 2 * DAY_MS, 3, 1, None, None),
+    ]
     days = [date(1970, 1, day) for day in (1, 2, 3, 4)]
     states = state_as_of(frame(spark, CITIES.change_fields, given), CITIES, days)
     assert_same_rows(states.select("as_of", "city"), [(days[1], "Oslo"), (days[2], "Rome")])

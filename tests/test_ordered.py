@@ -1,5 +1,5 @@
 import random
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,15 +65,27 @@ def test_runs_continue_across_slices_and_ignore_repeats(rows, ordering):
 
 def test_only_crowded_keys_are_sliced(spark):
     even = spark.range(900_000).withColumn("key", quotient("id", 5))
-    assert if_crowded(even, ["key"], F.lit(1)) is None
+    assert if_crowded(even, ["key"], "id") is None
     skewed = even.withColumn("key", F.expr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN key END"))
-    sliced = skewed.where(if_crowded(skewed, ["key"], F.lit(1)).isNotNull())
+    sliced = skewed.where(if_crowded(skewed, ["key"], "id").isNotNull())
     assert_same_rows(sliced.select("key").distinct(), [(-1,), (None,)])
 
 
+def test_slices_follow_the_order_and_stay_small_even_in_a_burst(spark):
+    at = "CASE WHEN id = 0 THEN NULL WHEN id < 1000 THEN (id - 500) * 1000000000 ELSE id END AS at"
+    rows = spark.range(400_000).selectExpr("0 AS key", at)
+    sliced = rows.groupBy(if_crowded(rows, ["key"], "at", limit=2_000).alias("slice"))
+    slices = sliced.agg(F.count("*").alias("rows"), F.min("at").alias("low"), F.max("at").alias("high"))
+    in_order = slices.orderBy("slice").collect()
+    assert in_order[0].slice is not None
+    assert all(left.high is None or left.high < right.low for left, right in pairwise(in_order))
+    assert len(in_order) > 150
+    assert max(part.rows for part in in_order) < 20_000
+
+
 def test_with_too_many_crowded_keys_all_are_sliced(spark):
     rows = spark.range(5_000)
-    assert rows.where(if_crowded(rows, ["id"], F.lit(1), limit=1).isNull()).isEmpty()
+    assert rows.where(if_crowded(rows, ["id"], "id", limit=1).isNull()).isEmpty()
 
 
 def test_values_at_places_equal_those_of_a_full_sort(spark):

@@ -29,7 +29,10 @@ def test_every_broken_rule_is_named_in_declared_order(spark):
     assert_same_rows(valid.select("lsn"), [(1,)])
     assert_same_rows(
         rejected.select("lsn", "dq_failures"),
-        [(2, "amount_non_negative,status_known"), (3, "id_not_null,customer_fk_present,amount_non_negative,status_known")],
+        [
+            (2, "amount_non_negative,status_known"),
+            (3, "id_not_null,customer_fk_present,amount_non_negative,status_known"),
+        ],
     )
 
 
@@ -58,7 +61,8 @@ def test_the_gate_judges_the_worst_table_by_its_exact_share(spark):
         (5, "customers", 0, 1),
         (5, "orders", None, 9),
     ]
-    judged = verdicts(frame(spark, "run_id int, source_table string, events long, quarantined long", stats), SHOP_TABLES)
+    columns = "run_id int, source_table string, events long, quarantined long"
+    judged = verdicts(frame(spark, columns, stats), SHOP_TABLES)
     assert_same_rows(
         judged.drop("threshold_pct"),
         [

@@ -5,7 +5,7 @@ from pathlib import Path
 from changemill import Lake, TableSpec
 from changemill.functions.dates import DAY_MS
 from changemill.functions.text import tidy
-from changemill.plans.merge import backfill, merge_bronze, merge_changes, merge_report, replay_quarantine
+from changemill.plans.merge import backfill, merge_bronze, merge_changes, merge_report, replay_quarantine, version_diff
 from changemill.plans.rebuild import rebuild_silver, rebuild_table
 from changemill.plans.revenue import LiveRevenue
 from changemill.shop import ORDERS, PRODUCTS
@@ -42,10 +42,28 @@ def test_a_second_rebuild_doubles_nothing(spark, lake):
     assert not any(Path(lake.incoming).iterdir())
 
 
+def test_a_rebuild_counts_every_copy_and_quarantines_those_of_invalid_changes(spark, lake):
+    stats = rebuild_table(lake, ORDERS, bronze_frame(spark, *LOG * 5).repartition(2))
+    assert (stats.events, stats.quarantined, stats.silver_rows) == (20, 5, 2)
+    assert_same_rows(lake.quarantine(ORDERS).read().select("id", "dq_failures"), [(1, "status_known")] * 5)
+
+
+def test_a_diff_sees_values_that_moved_between_fields_or_rows(spark, lake):
+    same = [order(key) for key in range(10, 500)]
+    old = [order(1, created_at="x"), order(2, status="paid"), order(3), order(4)]
+    new = [order(1, created_at=None, updated_at="x"), order(2), order(3, status="paid"), order(5)]
+    for rows in (old, new):
+        lake.silver(ORDERS).load(frame(spark, ORDERS.fields, rows + same))
+    wanted = [(1, "u"), (2, "u"), (3, "u"), (4, "d"), (5, "c")]
+    assert_same_rows(version_diff(lake, ORDERS, 1).select("id", "op"), wanted)
+    assert version_diff(lake, ORDERS, 2).isEmpty()
+
+
 def test_a_replayed_batch_changes_nothing_and_untouched_tables_are_not_written(spark, lake):
     for _ in range(2):
         merges = merge_bronze(lake, bronze_frame(spark, *LOG), Mark("stream", 0))
-    assert [(merge.spec.name, merge.events, merge.quarantined) for merge in merges] == [("customers", 2, 0), ("orders", 4, 1)]
+    counts = [(merge.spec.name, merge.events, merge.quarantined) for merge in merges]
+    assert counts == [("customers", 2, 0), ("orders", 4, 1)]
     assert {name: rows.count() for name, rows in lake.read_silver().items()} == {"customers": 2, "orders": 2}
     assert (lake.quarantine(ORDERS).read().count(), lake.unsound.read().count()) == (1, 2)
 
@@ -94,8 +112,9 @@ def test_a_lake_can_hold_tables_of_any_declaration(spark, tmp_path):
     stock = TableSpec("stock", {"site": "string", "id": "int", "units": "int"}, ("site", "id"), {"held": "units >= 0"})
     tags = TableSpec("tags", {"id": "string", "shown": "boolean"}, tracked=("shown",))
     lake = Lake(spark, str(tmp_path), [stock, tags])
+    stocktakes = [(1, "a", 5), (2, "b", 6), (3, "a", -1)]
     log = [
-        *(("stock", "u", at, dict(site=site, id=1, units=units)) for at, site, units in [(1, "a", 5), (2, "b", 6), (3, "a", -1)]),
+        *(("stock", "u", at, dict(site=site, id=1, units=units)) for at, site, units in stocktakes),
         *(("tags", "u", at, dict(id="new", shown=shown)) for at, shown in [(4, True), (5, False)]),
     ]
     rebuild_silver(lake, bronze_frame(spark, *log))

@@ -30,7 +30,17 @@ from changemill.streaming.monitors import (
 from changemill.streaming.payments import start_payment_clocks, unpaid_alerts
 from changemill.streaming.revenue import start_daily_revenue
 from changemill.streaming.sessions import edit_sessions, start_edit_sessions
-from tests.builders import START_MS, DataFolder, bronze_frame, bronze_row, customer, envelope, moment, order, shop_changes
+from tests.builders import (
+    START_MS,
+    DataFolder,
+    bronze_frame,
+    bronze_row,
+    customer,
+    envelope,
+    moment,
+    order,
+    shop_changes,
+)
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 
@@ -113,7 +123,8 @@ def test_a_late_record_counts_in_the_rates_of_its_own_windows(lake, data):
     rows = [bronze_row("orders", op, at, None) for op, at in [("c", 0), ("u", 9 * DAY_MS), ("d", HOUR_MS // 4)]]
     run_in_thirds(lake, data, start_change_rates, {"bronze_log": rows})
     wanted = [(moment(START_MS + step * HOUR_MS // 4), int(step < 1), int(step > -3)) for step in range(-3, 2)]
-    assert_same_rows(change_rates(lake).read().where("updates = 0").select("window_start", "creates", "deletes"), wanted)
+    early_windows = change_rates(lake).read().where("updates = 0")
+    assert_same_rows(early_windows.select("window_start", "creates", "deletes"), wanted)
 
 
 def test_daily_revenue(lake, data):
