@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from changemill.functions.columns import all_present, first_match, is_delete, per_table
 from changemill.functions.dates import utc_date
-from changemill.operators.changes import image_json, is_from
+from changemill.operators.changes import is_from
 from changemill.operators.ordered import commit_order, with_previous
 from changemill.operators.payload import with_object
 from changemill.spec import CHANGE_HEADER, OPS, POSITION, TableSpec, ddl, stacked_fields
@@ -64,17 +64,18 @@ def dead_letters(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """The records that can never reach silver, once per address, with the first reason that applies."""
     needs = {
         "tombstone": F.isnotnull("msg_value"),
-        "not_json_object": F.col("_is_object"),
+        "not_json_object": F.isnotnull("_envelope"),
         "unknown_table": is_from(specs),
         "unknown_op": F.col("op").isin(*OPS),
         "no_position": all_present(POSITION),
         "no_key": per_table({spec.name: all_present(f"_key.{key}" for key in spec.keys) for spec in specs}),
     }
     reason = first_match((~need.eqNullSafe(True), name) for name, need in needs.items())
-    key_fields = stacked_fields(spec.only_keys() for spec in specs)
-    decoded = decode(records, keep=["msg_value", F.isnotnull("_envelope").alias("_is_object")])
+    key = f"struct<{ddl(stacked_fields(spec.only_keys() for spec in specs))}>"
     return (
-        with_object(decoded.withColumn("image_json", image_json()), "_key", "image_json", f"struct<{ddl(key_fields)}>")
+        with_envelope(records, f"{_HEADER}, before {key}, after {key}")
+        .select("*", *_header_columns())
+        .withColumn("_key", F.when(is_delete(), F.col("_envelope.before")).otherwise(F.col("_envelope.after")))
         .select(*ADDRESS, reason.alias("reason"), "msg_value")
         .where("reason IS NOT NULL")
         .distinct()

@@ -23,8 +23,6 @@ from changemill.sources.merged import KeyedTable
 from changemill.sources.versioned import Mark
 from changemill.spec import POSITION, TableSpec
 
-EFFECTS = ("inserted", "updated", "unchanged", "deleted", "missed_deletes")
-
 
 @dataclass(frozen=True)
 class Merge:
@@ -84,36 +82,37 @@ def backfill(lake: Lake, spec: TableSpec, first_day: date, last_day: date, bronz
 
 
 def merge_report(lake: Lake, merge: Merge) -> DataFrame:
-    """One row that counts a merge's keys by what happened to them, for a current-state table."""
+    """One row that counts a merge's keys by what happened to them, for a current-state table.
+
+    The batch is joined onto the table, so a small one shuffles none of it. Its keys that met no row are the rest.
+    """
     spec, table = merge.spec, _current_state(lake, merge.spec)
     changes = table.changes_between(merge.before, merge.after)
     if changes is None:
         raise ValueError(f"{spec.name} was rebuilt during the merge")
-    image, was_absent = F.struct(*spec.fields), F.isnull("_row")
+    last, image = latest_per_key(changes, spec.keys), F.struct(*spec.fields)
     stored = table.last_changes(merge.before).select(
         *spec.keys, F.when(~is_delete(), image).alias("_row"), position().alias("_at")
     )
-    effect = (
-        F.when(F.isnull("op"), "untouched")
-        .when(is_delete() & was_absent, "missed_deletes")
-        .when(position() <= F.col("_at"), "unchanged")
-        .when(is_delete(), "deleted")
-        .when(was_absent, "inserted")
-        .when(image == F.col("_row"), "unchanged")
-        .otherwise("updated")
+    is_live, is_newer = F.isnotnull("_row"), position() > F.col("_at")
+    met = lookup(stored, last, spec.keys).agg(
+        F.count_if(is_live).alias("earlier"),
+        F.count_if(is_live & is_newer & ~is_delete() & (image != F.col("_row"))).alias("updated"),
+        F.count_if(is_live & is_newer & is_delete()).alias("deleted"),
+        F.count_if((is_live | ~is_newer) & ~is_delete()).alias("met_upserts"),
+        F.count_if(is_live & is_delete()).alias("met_deletes"),
     )
-    return (
-        latest_per_key(changes, spec.keys)
-        .join(stored, list(spec.keys), "full")
-        .withColumn("effect", effect)
-        .agg(F.count("_row").alias("earlier"), *(F.count_if(F.col("effect") == name).alias(name) for name in EFFECTS))
-        .select(
-            F.lit(spec.name).alias("source_table"),
-            F.lit(merge.events).cast("bigint").alias("events"),
-            F.lit(merge.quarantined).cast("bigint").alias("quarantined"),
-            *EFFECTS,
-            F.expr("earlier + inserted - deleted").alias("silver_rows"),
-        )
+    batch = last.agg(F.struct(F.count_if(~is_delete()).alias("upserts"), F.count_if(is_delete()).alias("deletes")))
+    return met.withColumn("batch", batch.scalar()).selectExpr(
+        f"'{spec.name}' AS source_table",
+        f"{merge.events}L AS events",
+        f"{merge.quarantined}L AS quarantined",
+        "batch.upserts - met_upserts AS inserted",
+        "updated",
+        "met_upserts + met_deletes - updated - deleted AS unchanged",
+        "deleted",
+        "batch.deletes - met_deletes AS missed_deletes",
+        "earlier + inserted - deleted AS silver_rows",
     )
 
 

@@ -16,7 +16,7 @@ from changemill.queries.shared_sql import (
 STREAM_DEDUPE = f"WITH {checked_log()} SELECT DISTINCT source_table, id, ts_ms, lsn, op FROM sound WHERE id IS NOT NULL"
 
 STREAM_CHANGE_RATES = f"""
-SELECT source_table, {moment("(ts_ms // 900000 - back) * 900000")} AS window_start,
+SELECT source_table, {moment("(floor(ts_ms / 900000)::BIGINT - back) * 900000")} AS window_start,
   count(*) FILTER (op = 'c') AS creates, count(*) FILTER (op = 'u') AS updates,
   count(*) FILTER (op = 'd') AS deletes, count(*) FILTER (op = 'r') AS snapshot_reads, max(lsn) AS max_lsn
 FROM (SELECT *, unnest([0, 1, 2, 3]) AS back FROM {decoded("cdc_records")})
@@ -26,7 +26,7 @@ GROUP BY ALL
 
 STREAM_QUALITY_ALERTS = f"""
 WITH {checked_log()}
-SELECT source_table, {moment("ts_ms // 3600000 * 3600000")} AS hour_start, count(*) AS events,
+SELECT source_table, {moment("floor(ts_ms / 3600000)::BIGINT * 3600000")} AS hour_start, count(*) AS events,
   count(*) FILTER (len(broken) > 0) AS quarantined, {ratio("100 * quarantined", "events", 3)} AS quarantine_pct,
   IF(100 * quarantined <= 5 * events, 'PASS', 'FAIL') AS status
 FROM sound

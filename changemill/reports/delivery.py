@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from changemill.functions.columns import is_delete, position, quotient
+from changemill.functions.columns import is_delete, quotient
 from changemill.functions.dates import HOUR_MS, floor_ms, from_epoch_ms, utc_date
 from changemill.operators.changes import is_sound, keyed_changes
 from changemill.operators.envelope import ADDRESS
+from changemill.operators.images import ImageComparison
 from changemill.operators.ordered import Ordering, running_max, with_previous, with_running
 from changemill.operators.quality import stacked_is_valid
-from changemill.spec import POSITION, TableSpec, shared_keys, stacked_fields
+from changemill.spec import POSITION, TableSpec, shared_keys
 
 _PARTITION = ("topic", "kafka_partition")
 _SLICE_BITS = 15
@@ -100,17 +101,24 @@ def _delivered(bronze: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
 
 
 def arrival_order_drift(bronze: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
-    """The rows that a merge in order of arrival would revive, lose or leave outdated."""
-    row = ["source_table", *shared_keys(specs)]
-    outcome = F.struct(*POSITION, F.when(~is_delete(), F.struct(*stacked_fields(specs))).alias("image"))
-    committed, arrived = F.col("committed.image"), F.col("arrived.image")
-    drift = F.when(committed.isNull(), "revived").when(arrived.isNull(), "lost").otherwise("outdated")
-    positions = [F.col(side)[name].alias(f"{side}_{name}") for side in ("committed", "arrived") for name in POSITION]
-    return (
-        keyed_changes(bronze, specs, keep=[F.struct("kafka_ts", *ADDRESS).alias("arrival")])
+    """The rows that a merge in order of arrival would revive, lose or leave outdated.
+
+    Whole images are decoded only for the few rows whose two last changes differ as text.
+    """
+    row, comparison = ["source_table", *shared_keys(specs)], ImageComparison(specs)
+    left_behind = F.when(~is_delete(), F.col("after_json")).alias("image")
+    kept = [F.struct(*POSITION, left_behind).alias("outcome"), F.struct("kafka_ts", *ADDRESS).alias("arrival")]
+    suspects = (
+        keyed_changes(bronze, [spec.only_checked() for spec in specs], kept)
         .where(stacked_is_valid(specs))
         .groupBy(*row)
-        .agg(F.max_by(outcome, position()).alias("committed"), F.max_by(outcome, "arrival").alias("arrived"))
-        .where(~committed.eqNullSafe(arrived))
+        .agg(F.max("outcome").alias("committed"), F.max_by("outcome", "arrival").alias("arrived"))
+        .where("NOT committed.image <=> arrived.image")
+    )
+    drift = F.when(F.isnull("old"), "revived").when(F.isnull("new"), "lost").otherwise("outdated")
+    positions = [F.col(side)[name].alias(f"{side}_{name}") for side in ("committed", "arrived") for name in POSITION]
+    return (
+        comparison.with_images(suspects, old="committed.image", new="arrived.image")
+        .where(comparison.differing() != "")
         .select(*row, drift.alias("drift"), *positions)
     )

@@ -5,14 +5,15 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changemill.functions.columns import all_present, first_match, is_delete, per_table, sum_or_zero
+from changemill.functions.columns import all_present, first_match, per_table, sum_or_zero
 from changemill.functions.dates import utc_date
 from changemill.functions.money import money
 from changemill.operators.changes import change_keys, is_sound
+from changemill.operators.images import ImageComparison
 from changemill.operators.ordered import CROWDED_ROWS, commit_order, with_previous
-from changemill.operators.payload import typed_field, with_object
+from changemill.operators.payload import with_object
 from changemill.operators.state import earliest_per_key
-from changemill.spec import CHANGE_HEADER, POSITION, TableSpec, ddl, shared_keys, stacked_fields
+from changemill.spec import POSITION, TableSpec, shared_keys
 
 # Fields that the source touches on every write, and that therefore say nothing about a change.
 BOOKKEEPING = ("updated_at",)
@@ -62,32 +63,30 @@ def _last_entries(fields: Column) -> Column:
 
 def field_edits(bronze: DataFrame, specs: Sequence[TableSpec], ignore: Collection[str] = BOOKKEEPING) -> DataFrame:
     """An audit trail: one row per update and field that it changed, with the old and the new value as text."""
-    fields = _compared_fields(specs, ignore)
-    is_field = {name: F.col("field_name") == name for name in fields}
-
-    def as_text(image: str) -> Column:
-        values = {name: F.col(f"{image}.{name}") for name in fields}
-        return first_match(
-            (is_field[name], (money(value) if fields[name] == "double" else value).cast("string"))
-            for name, value in values.items()
-        )
+    comparison = ImageComparison(specs, ignore)
+
+    def as_text(image: str, name: str) -> Column:
+        value = F.col(f"{image}.{name}")
+        return (money(value) if comparison.fields[name] == "double" else value).cast("string").alias(f"{image}_value")
 
-    edited = F.array_remove(F.split(_differing("old", "new", specs, ignore), ","), "")
+    field_name = F.col("field_name")
+    values = first_match((field_name == x, F.struct(as_text("old", x), as_text("new", x))) for x in comparison.fields)
     return (
-        _comparable_updates(bronze, specs, ignore)
-        .withColumn("field_name", F.explode(edited))
-        .withColumns({"old_value": as_text("old"), "new_value": as_text("new")})
-        .select("source_table", *shared_keys(specs), *POSITION, "field_name", "old_value", "new_value")
+        _updates(bronze, comparison)
+        .withColumn("field_name", F.explode(F.array_remove(F.split(comparison.differing(), ","), "")))
+        .withColumn("values", values)
+        .select("source_table", *(f"new.{key}" for key in shared_keys(specs)), *POSITION, field_name, "values.*")
         .distinct()
     )
 
 
 def empty_updates(bronze: DataFrame, specs: Sequence[TableSpec], ignore: Collection[str] = BOOKKEEPING) -> DataFrame:
     """Per table and day, the updates that changed no declared field: load that the source could spare the lake."""
+    comparison = ImageComparison(specs, ignore)
     return (
-        _comparable_updates(bronze, specs, ignore)
+        _updates(bronze, comparison)
         .groupBy("source_table", utc_date("ts_ms").alias("change_date"))
-        .agg(F.count("*").alias("updates"), F.count_if(_differing("old", "new", specs, ignore) == "").alias("empty"))
+        .agg(F.count("*").alias("updates"), F.count_if(comparison.differing() == "").alias("empty"))
         .withColumn("empty_pct", 100 * F.col("empty") / F.col("updates"))
     )
 
@@ -95,48 +94,27 @@ def empty_updates(bronze: DataFrame, specs: Sequence[TableSpec], ignore: Collect
 def broken_chains(bronze: DataFrame, specs: Sequence[TableSpec], ignore: Collection[str] = BOOKKEEPING) -> DataFrame:
     """Updates and deletes whose before image isn't what the row's preceding change left: a change was lost.
 
-    A change that was sent again under a later time counts at its first.
+    A change that was sent again under a later time counts at its first. Nearly all before images repeat the
+    preceding text to the letter, and only the others are decoded.
     """
-    row = ["source_table", *shared_keys(specs)]
+    row, comparison = ["source_table", *shared_keys(specs)], ImageComparison(specs, ignore)
     probe = change_keys(bronze.sample(fraction=1 / _PROBE_STRIDE, seed=0), specs)
     ordering = commit_order(probe, row, limit=CROWDED_ROWS // _PROBE_STRIDE)
-    changes = earliest_per_key(ordering.gather(_both_images(bronze, specs, ignore)), [*row, "lsn"], ["ts_ms"])
-    differing = _differing("old", "left_behind", specs, ignore)
+    deliveries = change_keys(bronze, specs, keep=["before_json", "after_json"])
+    changes = earliest_per_key(ordering.gather(deliveries), [*row, "lsn"], ["ts_ms"])
+    suspects = with_previous(changes, ordering, previous_op="op", previous_lsn="lsn", left_behind="after_json").where(
+        "op IN ('u', 'd') AND previous_op <> 'd' AND NOT before_json <=> left_behind"
+    )
     return (
-        with_previous(changes, ordering, previous_op="op", previous_lsn="lsn", left_behind="new")
-        .where("op IN ('u', 'd') AND old IS NOT NULL AND previous_op <> 'd' AND NOT old <=> left_behind")
-        .select(*row, "lsn", "op", "ts_ms", "previous_lsn", differing.alias("differing"))
+        comparison.with_images(suspects, old="left_behind", new="before_json")
+        .where("new IS NOT NULL")
+        .select(*row, "lsn", "op", "ts_ms", "previous_lsn", comparison.differing().alias("differing"))
         .where("differing <> ''")
     )
 
 
-def _compared_fields(specs: Sequence[TableSpec], ignore: Collection[str]) -> dict[str, str]:
-    return {name: kind for name, kind in stacked_fields(specs).items() if name not in ignore}
-
-
-def _differing(left: str, right: str, specs: Sequence[TableSpec], ignore: Collection[str]) -> Column:
-    """The names of the fields of the row's table in which two images differ, joined by commas."""
-    names = {
-        name: F.when(F.expr(f"NOT {left}.{name} <=> {right}.{name}"), name) for name in _compared_fields(specs, ignore)
-    }
-    return per_table(
-        {spec.name: F.concat_ws(",", *(names[name] for name in spec.fields if name in names)) for spec in specs}
-    )
-
-
-def _comparable_updates(bronze: DataFrame, specs: Sequence[TableSpec], ignore: Collection[str]) -> DataFrame:
-    return _both_images(bronze.where("op = 'u'"), specs, ignore).where("old IS NOT NULL AND new IS NOT NULL")
-
-
-def _both_images(bronze: DataFrame, specs: Sequence[TableSpec], ignore: Collection[str]) -> DataFrame:
-    """Sound, keyed changes with their images as the structs ``old`` and ``new``; null without a JSON object."""
-    fields, keys = _compared_fields(specs, ignore), shared_keys(specs)
-    rows, images = bronze.where(is_sound(specs)), []
-    for image, text in (("old", "before_json"), ("new", "after_json")):
-        rows = with_object(rows, f"_{image}", text, f"struct<{ddl(fields)}>")
-        typed = F.struct(*(typed_field(f"_{image}", text, name, kind).alias(name) for name, kind in fields.items()))
-        images.append(F.when(F.isnotnull(f"_{image}"), typed).alias(image))
-    key = [F.when(is_delete(), F.col("_old")[name]).otherwise(F.col("_new")[name]).alias(name) for name in keys]
-    # As in `with_object`, the generator keeps later filters from building the images a second time.
-    both = F.inline(F.array(F.struct(*images)))
-    return rows.select("source_table", *key, *CHANGE_HEADER, both).where(all_present(keys))
+def _updates(bronze: DataFrame, comparison: ImageComparison) -> DataFrame:
+    """The sound updates that have a key and both images."""
+    updates = bronze.where(is_sound(comparison.specs)).where("op = 'u'")
+    needed = ["old", *(f"new.{key}" for key in shared_keys(comparison.specs))]
+    return comparison.with_images(updates, old="before_json", new="after_json").where(all_present(needed))
