@@ -54,10 +54,9 @@ def _header_columns() -> list[Column | str]:
 def _json_text(field: str) -> Column:
     """An envelope's field as JSON text. A string gets its quotes back, so that it cannot pass for a row image."""
     value, text = F.col(f"_envelope.{field}"), F.col("_text")
-    hides_object = text.contains('\\"') & text.contains('"{')
-    may_be_string = value.isNotNull() & (~value.startswith('{"') | hides_object)
     with_quotes = F.to_json(F.try_variant_get(F.try_parse_json(text), f"$.{field}", "variant"))
-    return F.coalesce(F.when(may_be_string, with_quotes), value)
+    is_object = value.startswith('{"') & ~text.contains('"{')
+    return F.when(value.isNull() | is_object, value).otherwise(F.coalesce(with_quotes, value))
 
 
 def dead_letters(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:

@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
 # `from_json` turns objects, arrays, booleans and numbers into strings. The three tests grow dearer and rarer:
-# the value ends like one of those, it looks like one, and decoding the text again confirms it.
+# the value ends like one of those, it looks like one, and decoding the text again confirms it. They must stay
+# separate branches: what several fields share under an AND, Spark computes in advance for every row.
 _ONLY_IF_STRING = r"""
-    IF(contains('}}]e0123456789', right({value}, 1))
-       AND {value} RLIKE r'\A([\[{{]|(true|false|-?\d[\d.]*(E-?\d+)?)\z)'
-       AND schema_of_variant(try_variant_get(try_parse_json({text}), '$.{field}')) <> 'STRING',
-       NULL, {value})
+    CASE
+      WHEN contains('}}]e0123456789', right({value}, 1)) IS NOT TRUE THEN {value}
+      WHEN {value} NOT RLIKE r'\A([\[{{]|(true|false|-?\d[\d.]*(E-?\d+)?)\z)' THEN {value}
+      WHEN schema_of_variant(try_variant_get(try_parse_json({text}), '$.{field}')) <> 'STRING' THEN NULL
+      ELSE {value}
+    END
 """
 
 

@@ -1,8 +1,9 @@
 -- Lifetime value and value decile per customer, under the customer's current version.
 --
 -- ntile() would sort all customers in one task. Their places are added up from three small sorts instead:
--- of bands of value, each 0.1% wide; of the cells in a band, which hold one value and a block of ids, so
--- that a value that very many customers share is split too; and of the customers in a cell.
+--   * of the bands of value. Each is 0.1% wide, so there are under 30,000 of them up to a trillion;
+--   * of the cells in a band. A cell holds one value and a block of ids, which splits a very common value too;
+--   * of the customers in a cell.
 WITH customers AS (
   SELECT
     *,

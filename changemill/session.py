@@ -17,10 +17,13 @@ PROFILE = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Accepted and rejected changes are then written side by side, without a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "2",
     "spark.sql.parquet.compression.codec": "snappy",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Progress bars would break up the JSON lines of the log.
+    "spark.ui.showConsoleProgress": "false",
 }
 
 KAFKA_CONNECTOR = {"spark.jars.packages": f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"}

@@ -11,6 +11,11 @@ class Folder:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path_class(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def scheme(self) -> str:
+        """The kind of file system, such as 'file' or 'hdfs'."""
+        return self._fs.getUri().getScheme()
+
     def create(self, name: str = "") -> None:
         """Make a subfolder, or by default the folder itself, unless it exists."""
         self._fs.mkdirs(self._at(name))

@@ -4,19 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from changemill.lake import Lake
-from changemill.plans.merge import merge_changes
+from changemill.operators.quality import applicable
 from changemill.plans.revenue import LiveRevenue
 from changemill.settings import StreamSettings
 from changemill.shop import ORDERS
-from changemill.streaming.runtime import batch_mark, launch
+from changemill.streaming.runtime import launch
 
 
 def start_daily_revenue(lake: Lake, order_changes: DataFrame, settings: StreamSettings) -> StreamingQuery:
-    """Merge each batch into the silver orders and let ``LiveRevenue`` take back and add what it changed."""
+    """Merge each batch into the silver orders and let ``LiveRevenue`` take back and add what it changed.
+
+    The quarantine is left to the silver stream, which may run beside this one.
+    """
     mart = LiveRevenue(lake)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        merge_changes(lake, ORDERS, batch, batch_mark(batch, batch_id))
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        mart.orders.merge(batch)
         mart.refresh()
 
-    return launch(order_changes.writeStream.foreachBatch(update), lake, "daily_revenue", settings)
+    return launch(applicable(order_changes, ORDERS).writeStream.foreachBatch(update), lake, "daily_revenue", settings)

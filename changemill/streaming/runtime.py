@@ -12,6 +12,7 @@ from changemill.lake import Lake
 from changemill.operators.joins import stack
 from changemill.session import is_local
 from changemill.settings import StreamSettings
+from changemill.sources.files import Folder
 from changemill.sources.merged import KeyedTable
 from changemill.sources.versioned import Mark
 
@@ -26,6 +27,13 @@ _STREAM_PROFILE = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
+# On a local disk a plain rename is atomic, and the default manager starts several processes for each.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 _STARTING = threading.Lock()
 _POLL_S = 0.05
 
@@ -39,7 +47,7 @@ def launch(writer: DataStreamWriter, lake: Lake, stream: str, settings: StreamSe
     """Start a stream, or resume it from its checkpoint in the lake."""
     interval = settings.trigger_interval
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _STARTING, _unless_configured(lake.spark, _stream_defaults(lake.spark)):
+    with _STARTING, _unless_configured(lake.spark, _stream_defaults(lake)):
         return writer.start(queryName=query_name(lake, stream), checkpointLocation=lake.checkpoint(stream))
 
 
@@ -80,11 +88,14 @@ class LiveTable(KeyedTable):
         return aggregates.writeStream.outputMode("update").foreachBatch(lambda batch, _: self.put(batch))
 
 
-def _stream_defaults(spark: SparkSession) -> dict[str, str]:
-    """Each shuffle partition has a state store of its own, so one machine gets no more than it has cores."""
-    if not is_local(spark):
-        return _STREAM_PROFILE
-    return {**_STREAM_PROFILE, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+def _stream_defaults(lake: Lake) -> dict[str, str]:
+    defaults = dict(_STREAM_PROFILE)
+    if Folder(lake.spark, lake.root).scheme == "file":
+        defaults |= _PLAIN_RENAMES
+    if is_local(lake.spark):
+        # Each shuffle partition has a state store of its own, so one machine gets no more than it has cores.
+        defaults["spark.sql.shuffle.partitions"] = str(lake.spark.sparkContext.defaultParallelism)
+    return defaults
 
 
 @contextmanager

@@ -15,7 +15,6 @@ def spark() -> SparkSession:
         "spark.driver.memory": "6g",
         # The tests are many short jobs, for which the quick compiler is the faster one.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("changemill tests", "local[*]", conf)
     session.sparkContext.setLogLevel("OFF")

@@ -1,3 +1,5 @@
+"""All records here, the broken ones too, are made up for the tests."""
+
 from datetime import date
 from pathlib import Path
 
