@@ -119,7 +119,7 @@ def _add_batch_jobs(command: AddCommand) -> None:
     command(_load)
     command(_rebuild)
     gate, gold, nightly, route = command(_gate), command(_gold), command(_nightly), command(_route)
-    gate.add_argument("--run-id", type=int, help="the rebuild to judge (default: the latest)")
+    gate.add_argument("--run-id", type=int, help="the rebuild to check (default: the latest)")
     nightly.add_argument("--retries", type=int, default=Retries.times, help="further attempts per stage")
     nightly.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS", help="default: %(default)s")
     for sub in (gate, nightly):
@@ -199,7 +199,7 @@ def _rebuild(lake: Lake, _options: argparse.Namespace) -> Outcome:
 
 
 def _gate(lake: Lake, options: argparse.Namespace) -> Outcome:
-    """Judge a rebuild's data quality; exit with 0 only on PASS."""
+    """Check a rebuild's data quality; exit with 0 only on PASS."""
     return asdict(check_run(lake, options.run_id, options.threshold))
 
 

@@ -51,7 +51,9 @@ class ItemNetwork:
     def __init__(self, members: DataFrame, tile: int = TILE) -> None:
         pairing = self._pairing = _Pairing(members, tile)
         met = pairing.meet(pairing.rows).where("item <> other")
-        self._links = materialize(met.groupBy("item", "other", "held.basket").count(), "links")
+        links = met.groupBy("item", "other", "held.basket").count()
+        # With an item's links stored together, every step can add them up before its shuffle.
+        self._links = materialize(links.hint("rebalance", "item").sortWithinPartitions("item"), "links")
 
         linked = pairing.with_presence(self._links.withColumnRenamed("other", "guest"))
         by_links = linked.selectExpr("item", "count AS strength", "bigint(NOT present) AS partners")

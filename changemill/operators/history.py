@@ -13,6 +13,7 @@ from changemill.functions.dates import from_epoch_ms
 from changemill.operators.joins import lookup, stack
 from changemill.operators.ordered import Ordering, commit_order, run_starts
 from changemill.operators.state import latest_per_key
+from changemill.sources.scratch import materialize
 from changemill.spec import POSITION, TableSpec
 
 VERSION_FIELDS = {"effective_from": "timestamp", "effective_to": "timestamp", "is_current": "boolean"}
@@ -88,7 +89,7 @@ def extend_dimension(dimension: DataFrame, changes: DataFrame, spec: TableSpec)
     last_moment = F.unix_millis(F.max(F.greatest("effective_from", "effective_to")))
     timed = lookup(changes, dimension.groupBy(*spec.keys).agg(last_moment.alias("_horizon_ms")), spec.keys)
     is_late = F.expr("(ts_ms <= _horizon_ms) IS TRUE")
-    runs = _runs(timed.where(~is_late), spec, commit_order(changes, spec.keys))
+    runs = materialize(_runs(timed.where(~is_late), spec, commit_order(changes, spec.keys)), "runs")
     return _continue_with(dimension, runs, spec), timed.where(is_late).select(*spec.change_fields).distinct()
 
 

@@ -62,7 +62,7 @@ def run_nightly(
     definitions: Path = SHOP_MARTS,
     retries: Retries = Retries(),
 ) -> Night:
-    """Rebuild silver, judge its quality, and refresh gold only if it passes. Silver is replaced either way."""
+    """Rebuild silver, check its quality, and refresh gold only if it passes. Silver is replaced either way."""
     rebuild = retries.run("rebuild", lambda: rebuild_silver(lake, bronze))
     verdict = retries.run("gate", lambda: check_run(lake, rebuild.run_id, threshold_pct))
     marts = retries.run("gold", lambda: build_marts(lake, definitions=definitions)) if verdict.passed else {}

@@ -70,7 +70,7 @@ def verdicts(stats: DataFrame, specs: Sequence[TableSpec], threshold_pct: float
 
 
 def check_run(lake: Lake, run_id: int | None = None, threshold_pct: float = THRESHOLD_PCT) -> Verdict:
-    """Judge one rebuild, by default the latest, from the lake's stored statistics."""
+    """The verdict on one rebuild, by default the latest, from the lake's stored statistics."""
     stats = lake.rebuild_stats.read()
     if run_id is not None:
         stats = stats.where(F.col("run_id") == run_id)

@@ -1,4 +1,4 @@
-"""The facts that ``queries.predictions`` report and are judged by, in DuckDB SQL."""
+"""The facts that ``queries.predictions`` report and are measured by, in DuckDB SQL."""
 
 from changemill.queries.shared_sql import ORDER_DATE, cents, in_units
 

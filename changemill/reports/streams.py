@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from changemill.functions.columns import quotient, sum_or_zero
 from changemill.operators.ordered import Ordering, if_crowded, running_sum, with_running
 from changemill.operators.ranking import values_at
+from changemill.sources.scratch import materialize
 
 TRIGGER_INTERVAL_MS = 10_000
 
@@ -27,12 +28,18 @@ def stream_totals(progress: DataFrame) -> DataFrame:
 
 def stream_health(progress: DataFrame, interval_ms: int = TRIGGER_INTERVAL_MS) -> DataFrame:
     """Per stream: starts, failures, volume, exact percentiles of batch time, and batches that overran."""
-    events = progress.distinct()
-    is_attempt = _is("query_progress") & F.isnotnull("batch_id")
+    is_attempt = F.col("is_attempt")
+    kinds = [
+        (_is("query_progress") & F.isnotnull("batch_id")).alias("is_attempt"),
+        _is("query_started").alias("is_start"),
+        (_is("query_terminated") & F.isnotnull("error_text")).alias("is_failure"),
+    ]
+    figures = ["query_id", "query_name", "batch_id", "input_rows", "trigger_ms"]
+    events = materialize(progress.distinct().select(*figures, *kinds), "stream-events")
     counts = events.groupBy("query_id").agg(
         F.min("query_name").alias("query_name"),
-        F.count_if(_is("query_started")).alias("starts"),
-        F.count_if(_is("query_terminated") & F.isnotnull("error_text")).alias("failures"),
+        F.count_if("is_start").alias("starts"),
+        F.count_if("is_failure").alias("failures"),
         F.count_if(is_attempt).alias("attempts"),
         F.count_distinct(F.when(is_attempt, F.col("batch_id"))).alias("batches"),
         sum_or_zero(F.when(is_attempt, F.col("input_rows"))).alias("input_rows"),

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import replace
 from itertools import accumulate
+from typing import TypeVar
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -22,6 +23,8 @@ from changemill.sources.parquet import JSON_IN_PARQUET, stream_parquet
 from changemill.sources.versioned import ConcurrentChange, Version, VersionedTable
 from changemill.spec import ddl
 
+Writer = TypeVar("Writer", DataFrameWriter, DataStreamWriter)
+
 BRONZE_FIELDS = {
     **RECORD_FIELDS,
     "op": "string",
@@ -181,7 +184,7 @@ def _filed(rows: DataFrame) -> DataFrame:
     return named.hint("rebalance", *PARTITION_COLUMNS)
 
 
-def _in_folders[Writer: (DataFrameWriter, DataStreamWriter)](writer: Writer) -> Writer:
+def _in_folders(writer: Writer) -> Writer:
     return writer.format("parquet").options(**JSON_IN_PARQUET).partitionBy(*PARTITION_COLUMNS)
 
 

@@ -54,8 +54,7 @@ class MergedTable(VersionedTable, ABC):
         """Apply a batch of changes: ``op``, the order columns and the table's fields."""
         layers = self._write(changes, self.change_fields)
         version = self._commit(lambda head: replace(head, pending=head.pending + layers, arrived=layers))
-        is_trifle = len(version.pending) <= MAX_LAYERS and total_size(version.pending) < SMALL_BYTES
-        if _has_much_pending(version) and not is_trifle:
+        if _is_worth_a_rewrite(version):
             self.settle()
         else:
             self._fold("pending", self.change_fields)
@@ -119,6 +118,12 @@ def _has_much_pending(version: Version) -> bool:
     return total_size(version.pending) >= REWRITE_SHARE * total_size(version.rows)
 
 
+def _is_worth_a_rewrite(version: Version) -> bool:
+    """A large batch is mostly the start of a catch-up, so the rewrite waits for the one after it."""
+    has_piled_up = len(version.pending) > MAX_LAYERS or total_size(version.pending[:-1]) >= SMALL_BYTES
+    return has_piled_up and _has_much_pending(version)
+
+
 class KeyedTable(MergedTable):
     """Current state. It stores each key's last change, also a delete, so a late one cannot revive a row."""
 

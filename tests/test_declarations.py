@@ -27,6 +27,11 @@ def test_tables_that_disagree_cannot_be_stacked():
         shared_keys([numbered, TableSpec("c", {"code": "string"}, keys=("code",))])
 
 
+def test_checking_needs_only_the_key_and_the_fields_that_rules_name():
+    spec = TableSpec("t", {"id": "int", "units": "int", "unit": "string"}, rules={"held": "abs(UNITS) < 9"})
+    assert spec.only_checked() == TableSpec("t", {"id": "int", "units": "int"}, rules=spec.rules)
+
+
 def test_the_environment_overrides_settings():
     environment = {"CHANGEMILL_MAX_FILES_PER_TRIGGER": "7", "CHANGEMILL_TOPIC_PATTERN": "x"}
     assert StreamSettings.from_environment(environment) == StreamSettings(max_files_per_trigger=7, topic_pattern="x")

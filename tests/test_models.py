@@ -1,4 +1,4 @@
-"""Models are judged on what happened after their cutoff, which they must not have seen."""
+"""Models are measured on what happened after their cutoff, which they must not have seen."""
 
 import numpy as np
 import pytest
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from changemill.models.cancellation import cancellation_risks
 from changemill.models.demand import demand_forecast
-from changemill.models.recommendations import MIN_SHARE, REACH, WHOLE, recommendations
+from changemill.models.recommendations import MIN_SHARE, REACH, SEQUENCE_LENGTH, WHOLE, recommendations
 from changemill.models.segments import segmented_customers
 from changemill.models.spending import predicted_spending
 from changemill.queries import predictions, predictions_sql
@@ -84,6 +84,16 @@ def test_recommendations_are_the_exact_best_and_beat_the_bestsellers(spark, larg
     assert sum((row.customer_id, row.product_id) in later for row in result) >= 1.2 * usual_hits
 
 
+def test_a_guest_account_that_bought_nearly_everything_gets_what_is_left(spark):
+    catalogue = range(2 * SEQUENCE_LENGTH + 3)
+    orders = [order(key, customer_id=key, created_at="2025-03-01") for key in (1, 2)]
+    lines = [item(key, order_id=1 if key >= 3 else 2, product_id=key) for key in catalogue]
+    tables = zip((ORDERS, ORDER_ITEMS, PRODUCTS), (orders, lines, map(product, catalogue)), strict=True)
+    offers = recommendations(*(frame(spark, spec.fields, rows) for spec, rows in tables), SECOND_QUARTER)
+    wanted = [(1, place, place - 1) for place in range(1, 4)] + [(2, place, place + 2) for place in range(1, 11)]
+    assert_same_rows(offers.drop("score"), wanted)
+
+
 def test_what_happens_after_the_cutoff_does_not_alter_predictions(spark, small_data):
     orders = read_table(spark, small_data, "silver_orders")
     is_later = F.col("created_at").between("2025-04", "2026")

@@ -62,9 +62,9 @@ def test_the_gate_judges_the_worst_table_by_its_exact_share(spark):
         (5, "orders", None, 9),
     ]
     columns = "run_id int, source_table string, events long, quarantined long"
-    judged = verdicts(frame(spark, columns, stats), SHOP_TABLES)
+    decided = verdicts(frame(spark, columns, stats), SHOP_TABLES)
     assert_same_rows(
-        judged.drop("threshold_pct"),
+        decided.drop("threshold_pct"),
         [
             (1, "orders", 5.0, "PASS"),
             (2, "orders", 5.0, "FAIL"),

@@ -106,6 +106,28 @@ def test_many_batches_are_settled_by_themselves(spark, merged):
     assert_same_rows(table.read(), wanted(given))
 
 
+def test_large_batches_are_settled_from_the_second_on(spark, merged, monkeypatch):
+    monkeypatch.setattr("changemill.sources.merged.SMALL_BYTES", 1)
+    table, wanted = merged
+    given = city_changes(10)
+    for half, pending in ((given[::2], 1), (given[1::2], 0)):
+        table.merge(frame(spark, CITIES.change_fields, half).coalesce(1))
+        assert len(table.head().pending) == pending
+    assert_same_rows(table.read(), wanted(given))
+
+
+def test_an_audit_sees_the_written_rows_and_can_keep_them_from_readers(spark, tmp_path):
+    def at_least_three(rows):
+        if rows.count() < 3:
+            raise ValueError("too few rows")
+
+    table = KeyedTable(spark, str(tmp_path), {"id": "bigint"}, ["id"])
+    table.load(spark.range(3), audit=at_least_three)
+    with pytest.raises(ValueError, match="too few"):
+        table.load(spark.range(2), audit=at_least_three)
+    assert ids(table.read()) == [0, 1, 2]
+
+
 def test_a_rebuild_keeps_what_was_merged_meanwhile_and_nothing_older(spark, merged):
     table, wanted = merged
     batch = partial(frame, spark, CITIES.change_fields)
