@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from changemill.operators.joins import lookup
 from changemill.spec import POSITION
 
 # A key with about this many rows is crowded.
@@ -192,7 +193,7 @@ def running_max(value: Column | str) -> Running:
 
 
 def with_running(rows: DataFrame, ordering: Ordering, **totals: Running) -> DataFrame:
-    """Add aggregates over the key's *earlier* rows. A sliced key that is null sees only its own slice."""
+    """Add aggregates over the key's *earlier* rows."""
 
     def earlier(window: WindowSpec) -> WindowSpec:
         return window.rowsBetween(Window.unboundedPreceding, -1)
@@ -214,6 +215,6 @@ def with_running(rows: DataFrame, ordering: Ordering, **totals: Running) -> Data
     )
     in_slice = earlier(ordering.one_slice)
     local = sliced.withColumns({name: x.aggregate(x.value).over(in_slice) for name, x in totals.items()})
-    return local.join(carried, part, "left").select(
+    return lookup(local, carried, part).select(
         *rows.columns, *(x.combine(F.col(name), F.col(f"_in_{name}")).alias(name) for name, x in totals.items())
     )
