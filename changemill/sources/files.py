@@ -16,6 +16,11 @@ class Folder:
         """The kind of file system, such as 'file' or 'hdfs'."""
         return self._fs.getUri().getScheme()
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with scheme and host."""
+        return self._fs.makeQualified(self._at("")).toUri().toASCIIString()
+
     def create(self, name: str = "") -> None:
         """Make a subfolder, or by default the folder itself, unless it exists."""
         self._fs.mkdirs(self._at(name))
