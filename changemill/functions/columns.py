@@ -57,3 +57,18 @@ def per_table(branches: Mapping[str, Column]) -> Column:
     """The expression that is filed under the row's ``source_table``, or null."""
     table = F.col("source_table")
     return first_match((table == name, value) for name, value in branches.items())
+
+
+def long_array(values: Iterable[float]) -> Column:
+    """A constant array of whole numbers, in one call to the JVM however many they are."""
+    return F.from_json(F.lit(str([min(int(value), 2**63 - 1) for value in values])), "array<bigint>")
+
+
+def count_at_most(ascending: Column, value: Column | str) -> Column:
+    """How many elements of a sorted array are at most the value, found by bisection; 0 for null."""
+
+    def advance(count: Column, bit: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ascending, further - 1) <= as_column(value), further).otherwise(count)
+
+    return F.aggregate(F.sequence(F.log2(F.size(ascending) + 1).cast("int"), F.lit(0)), F.lit(0), advance)

@@ -3,23 +3,27 @@
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changemill.functions.columns import sum_or_zero
 from changemill.reports.sales import dated_orders, sold_lines
 from changemill.sources.scratch import materialize
 
-_TREND_DAYS = 182
-_SHARE_DAYS = 91
 _BASELINE_DAYS = 28
 
+# Every earlier day counts, and half as much for each quarter that it lies back.
+_HALF_LIFE_DAYS = 91
+
+# As much evidence for a level trend as about a month of days holds, so that a short series gets no wild slope.
+_SLOPE_PENALTY = 2_000
+
 
 def demand_forecast(orders: DataFrame, items: DataFrame, products: DataFrame, cutoff: date, days: int) -> DataFrame:
     """Per category and day from the cutoff: actual units, the mean of the last four weeks, and the forecast.
 
     A single category's days are too noisy to show a trend or a weekly pattern, so both are fitted to the
-    daily totals of the whole shop, half a year of them.
+    daily totals of the whole shop. Only those totals, one row per day, are collected.
     """
     day = F.col("day")
     daily = materialize(
@@ -29,42 +33,42 @@ def demand_forecast(orders: DataFrame, items: DataFrame, products: DataFrame, cu
         .agg(F.sum("quantity").alias("units")),
         "demand",
     )
-    totals = np.zeros(_TREND_DAYS)
-    for days_back, units in daily.where(day.between(-_TREND_DAYS, -1)).groupBy("day").sum("units").collect():
-        totals[days_back] = units
-    per_recent_unit = _extrapolate(totals, days) / max(totals[-_SHARE_DAYS:].sum(), 1)
-
-    def units_of_last(span: int) -> Column:
-        return sum_or_zero(F.when(day.between(-span, -1), F.col("units")))
+    past, totals = np.array(daily.where(day < 0).groupBy("day").sum("units").collect() or [(-1, 0)]).T
+    series = np.bincount(past - past.min(), totals, -past.min())
+    weights = 0.5 ** (np.arange(len(series), 0, -1) / _HALF_LIFE_DAYS)
+    per_weighted_unit = _extrapolate(series, weights, days) / (series @ weights or 1)
 
+    weighted_units = sum_or_zero(F.when(day < 0, F.col("units") * F.pow(0.5, -day / _HALF_LIFE_DAYS)))
+    recent_units = sum_or_zero(F.when(day.between(-_BASELINE_DAYS, -1), F.col("units")))
     coming_days = F.collect_list(F.when(day.between(0, days - 1), F.struct("day", "units")))
     return (
         daily.groupBy("category")
         .agg(
             F.min(day).alias("first_day"),
-            units_of_last(_SHARE_DAYS).alias("recent_units"),
-            (units_of_last(_BASELINE_DAYS) / _BASELINE_DAYS).alias("baseline_units"),
+            weighted_units.alias("weighted_units"),
+            (recent_units / _BASELINE_DAYS).alias("baseline_units"),
             F.map_from_entries(coming_days).alias("actual"),
         )
         .where("first_day < 0")
-        .select("*", F.posexplode(F.lit(per_recent_unit)).alias("day", "factor"))
+        .select("*", F.posexplode(F.lit(per_weighted_unit)).alias("day", "factor"))
         .select(
             "category",
             F.date_add(F.lit(cutoff), day).alias("forecast_date"),
             F.zeroifnull(F.try_element_at("actual", day)).alias("actual_units"),
             "baseline_units",
-            F.greatest(F.col("recent_units") * F.col("factor"), F.lit(0)).alias("forecast_units"),
+            F.greatest(F.col("weighted_units") * F.col("factor"), F.lit(0)).alias("forecast_units"),
         )
     )
 
 
-def _extrapolate(totals: np.ndarray, days: int) -> np.ndarray:
-    """Continue a daily series by a straight line and a weekly pattern; a short one by its mean."""
-    series = np.trim_zeros(totals, "f")
-    if len(series) < _BASELINE_DAYS:
-        return np.full(days, series.sum() / max(len(series), 1))
+def _extrapolate(series: np.ndarray, weights: np.ndarray, days: int) -> np.ndarray:
+    """Continue a daily series by a straight line and a weekly pattern, both fitted with weights."""
     past, future = np.arange(-len(series), 0), np.arange(days)
-    line = np.polynomial.Polynomial.fit(past, series, deg=1)
-    expected = np.bincount(past % 7, weights=line(past).clip(min=0))
-    weekday = np.bincount(past % 7, weights=series) / np.maximum(expected, 1)
-    return line(future).clip(min=0) * weekday[future % 7]
+    centre, level = np.average(past, weights=weights), np.average(series, weights=weights)
+    slope = weights @ ((past - centre) * series) / (weights @ (past - centre) ** 2 + _SLOPE_PENALTY)
+
+    def line(when: np.ndarray) -> np.ndarray:
+        return (level + slope * (when - centre)).clip(min=0)
+
+    sold, expected = (np.bincount(past % 7, weights * units, 7) + 1 for units in (series, line(past)))
+    return line(future) * (sold / expected)[future % 7]

@@ -1,10 +1,12 @@
-"""Product recommendations from what other customers bought just before or after the same products.
+"""Product recommendations from the families of products that customers buy around the same time.
 
-Each customer's products form a sequence by the day on which they first bought them. Products that stand a
-few places apart are *companions*, like the words in a skip-gram window, so the work grows with the number of
-purchases and not with its square. A companion that makes up a set share of all of a product's companions is
-a *rule*, and a product's score for a customer is the sum of the shares of the rules that lead to it. Products
-that no rule leads to follow in order of popularity.
+Each customer's products form a sequence by the day on which they first bought them. Products that stand a few places
+apart are *companions*, like the words in a skip-gram window, so the work grows with the number of purchases and not
+with its square. Every product is tied to its most telling companion, and products that are tied together, however
+indirectly, form a *family* (Sarfraz et al., CVPR 2019).
+
+A product's score for a customer is how many purchases would fall on it if the customer's purchases in each family
+were dealt out again by popularity within it, and a few more by popularity in the whole shop.
 """
 
 from datetime import date
@@ -12,87 +14,94 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changemill.operators.joins import lookup, stack
-from changemill.operators.ordered import Ordering, running_sum, with_running
+from changemill.functions.columns import count_at_most, long_array
+from changemill.operators.graph import component_roots
+from changemill.operators.joins import lookup
+from changemill.operators.ordered import CROWDED_ROWS, Ordering, if_crowded, running_sum, with_running
 from changemill.reports.sales import dated_orders, sold_lines
 from changemill.sources.scratch import materialize
 
-# How many places apart two products can be and still be companions.
-REACH = 3
-
-# Shares are whole millionths, so their sums don't depend on the order of the rows. A rule needs 2%, which
-# leaves room for no more than 50 rules per product.
-WHOLE = 1_000_000
-MIN_SHARE = 20_000
+# How many places apart companions can be, and how many purchases are dealt out over the whole shop. Both were chosen
+# by predicting the last weeks before the cutoff from the time before them.
+REACH = 6
+PRIOR_PURCHASES = 10
 
-# An account with more products than this, such as a guest account, is dealt into several sequences.
-SEQUENCE_LENGTH = 4_096
+_ID_QUANTILES = [step / 1024 for step in range(1, 1024)]
 
 
 def recommendations(
-    orders: DataFrame, items: DataFrame, products: DataFrame, cutoff: date, wanted: int = 10
+    orders: DataFrame,
+    items: DataFrame,
+    products: DataFrame,
+    cutoff: date,
+    wanted: int = 10,
+    task_rows: int = CROWDED_ROWS,
 ) -> DataFrame:
-    """Per customer who bought before the cutoff, the best products that others had bought and they had not."""
+    """Per customer who bought before the cutoff, the best products that others had bought and they had not.
+
+    An account with about ``task_rows`` products or more is spread over tasks, which changes no result.
+    """
     pair = ["customer_id", "product_id"]
     lines = sold_lines(dated_orders(orders).where(F.col("order_date") < cutoff), items, products)
     purchases = materialize(lines.groupBy(*pair).agg(F.min("order_date").alias("first_day")), "purchases")
-    accounts = purchases.groupBy("customer_id").agg(F.count("*").alias("bought"))
-
-    by_rule = lookup(purchases, _rules(purchases, accounts), ["product_id"], "inner")
-    offers = stack(
-        [
-            by_rule.select("customer_id", F.inline("rules").alias("product_id", "share")),
-            _bestsellers(purchases, accounts, wanted),
-            purchases.select(*pair, F.lit(True).alias("owned")),
-        ]
-    )
-    score = F.coalesce(F.sum("share"), MIN_SHARE / (F.min("rank") + 2)) / WHOLE
+    popularity = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    families = component_roots(_ties(purchases, popularity, task_rows), "product_id", "other")
+
+    # A product lies on its family's shelf and on that of the whole shop, which is null.
+    shelved = lookup(popularity, families.withColumnRenamed("node", "product_id"), ["product_id"])
+    shelves = F.explode(F.array(F.coalesce("root", "product_id"), F.lit(None))).alias("shelf")
+    shelved = materialize(shelved.select("product_id", "buyers", shelves), "shelves")
+
+    offers = lookup(_wanted_ranks(purchases, shelved, wanted, task_rows), _ranked(shelved), ["shelf", "rank"], "inner")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
         offers.groupBy(*pair)
-        .agg(F.when(F.count("owned") == 0, score).alias("score"))
-        .where("score IS NOT NULL")
+        .agg(F.max(F.col("per_buyer") * F.col("buyers")).alias("score"))
+        .join(purchases, pair, "left_anti")
         .select("customer_id", F.row_number().over(best_first).alias("place"), "product_id", "score")
         .where(F.col("place") <= wanted)
     )
 
 
-def _rules(purchases: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per product, ``rules``: its frequent companions, each with its share."""
-    long_accounts = accounts.where(F.col("bought") > SEQUENCE_LENGTH)
-    part = F.pmod(F.hash("product_id"), F.ceil(F.col("bought") / SEQUENCE_LENGTH))
-    in_sequence = Window.partitionBy("customer_id", part).orderBy("first_day", "product_id")
-    following = F.array(*(F.lead("product_id", step).over(in_sequence) for step in range(1, REACH + 1)))
+def _ties(purchases: DataFrame, popularity: DataFrame, task_rows: int) -> DataFrame:
+    """Each product's ``other``: the companion with the highest cosine, so that bestsellers do not attract them all."""
+    slices = if_crowded(purchases, ["customer_id"], "unix_date(first_day)", task_rows)
+    in_sequence = Ordering(["customer_id"], ["first_day", "product_id"], slices)
+    placed = with_running(purchases, in_sequence, place=running_sum(F.lit(1)))
+    ahead = F.explode(F.sequence(F.col("place") + 1, F.col("place") + REACH)).alias("place")
     companions = (
-        lookup(purchases, long_accounts, ["customer_id"])
-        .select("product_id", following.alias("following"))
-        .select("product_id", F.explode("following").alias("other"))
-        .where("other IS NOT NULL")
+        placed.join(placed.select("customer_id", F.col("product_id").alias("other"), ahead), ["customer_id", "place"])
         .selectExpr("stack(2, product_id, other, other, product_id) AS (product_id, other)")
         .groupBy("product_id", "other")
         .count()
     )
-    totals = companions.groupBy("product_id").agg(F.sum("count").alias("total"))
     return (
-        lookup(companions, totals, ["product_id"], "inner")
-        .withColumn("share", F.expr(f"count * {WHOLE} div total"))
-        .where(F.col("share") >= MIN_SHARE)
+        lookup(companions, popularity.withColumnRenamed("product_id", "other"), ["other"], "inner")
         .groupBy("product_id")
-        .agg(F.collect_list(F.struct("other", "share")).alias("rules"))
+        .agg(F.min(F.struct(-F.pow("count", 2) / F.col("buyers"), "other"))["other"].alias("other"))
     )
 
 
-def _bestsellers(purchases: DataFrame, accounts: DataFrame, wanted: int) -> DataFrame:
-    """Per customer the most popular products with their ``rank``, enough of them to hold ``wanted`` new ones."""
-    popularity = purchases.groupBy("product_id").agg((-F.count("*")).alias("lead"), F.lit(0).alias("shop"))
-    best_first = Ordering(["shop"], ["lead", "product_id"], F.struct("lead", F.shiftright("product_id", 16)))
-    ranked = with_running(popularity, best_first, rank=running_sum(F.lit(1))).select("product_id", "rank")
+def _ranked(shelved: DataFrame) -> DataFrame:
+    """Each product's ``rank`` on its shelves from 0, most bought first."""
+    id_range = count_at_most(long_array(shelved.approxQuantile("product_id", _ID_QUANTILES, 1e-4)), "product_id")
+    fewer_buyers = -F.col("buyers")
+    best_first = Ordering(["shelf"], [fewer_buyers, "product_id"], F.struct(fewer_buyers, id_range))
+    return with_running(shelved, best_first, rank=running_sum(F.lit(1)))
+
 
-    # The ranks of a long account are spelled out by several tasks.
-    start, last = F.col("start"), F.col("bought") + wanted - 1
-    asked = (
-        accounts.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(SEQUENCE_LENGTH))))
-        .repartition("customer_id", "start")
-        .select("customer_id", F.explode(F.sequence(start, F.least(start + SEQUENCE_LENGTH - 1, last))).alias("rank"))
+def _wanted_ranks(purchases: DataFrame, shelved: DataFrame, wanted: int, task_rows: int) -> DataFrame:
+    """Per customer and shelf they bought from: the score ``per_buyer``, and enough ranks to hold ``wanted`` new ones."""
+    bought = lookup(purchases, shelved, ["product_id"], "inner").groupBy("customer_id", "shelf").count()
+    sold = shelved.groupBy("shelf").agg(F.sum("buyers").alias("sold"))
+    own_share = F.when(F.isnotnull("shelf"), F.col("count") / F.col("sold")).otherwise(0)
+    per_buyer = own_share + PRIOR_PURCHASES / max(purchases.count(), 1)
+
+    start, last = F.col("start"), F.col("count") + wanted - 1
+    return (
+        lookup(bought, sold, ["shelf"], "inner")
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(task_rows))))
+        .repartition("customer_id", "shelf", "start")
+        .withColumn("rank", F.explode(F.sequence(start, F.least(start + task_rows - 1, last))))
+        .select("customer_id", "shelf", "rank", per_buyer.alias("per_buyer"))
     )
-    return lookup(asked, ranked, ["rank"], "inner")

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 
 from changemill.models.cancellation import cancellation_risks
 from changemill.models.demand import demand_forecast
-from changemill.models.recommendations import MIN_SHARE, REACH, SEQUENCE_LENGTH, WHOLE, recommendations
+from changemill.models.recommendations import PRIOR_PURCHASES, REACH, recommendations
 from changemill.models.segments import segmented_customers
 from changemill.models.spending import predicted_spending
 from changemill.queries import predictions, predictions_sql
 from changemill.queries.predictions import SECOND_QUARTER
 from changemill.shop import ORDER_ITEMS, ORDERS, PRODUCTS
-from changemill.sources.datasets import read_table
+from changemill.sources.datasets import read_table, read_tables
 from tests.builders import frame, item, order, product
 from tests.comparison import assert_matches_sql, assert_same_rows, expected
 
@@ -71,10 +71,12 @@ def test_recommendations_are_the_exact_best_and_beat_the_bestsellers(spark, larg
         for step in range(1, REACH + 1):
             met[sequence[:-step], sequence[step:]] += 1
     met += met.T.copy()
-    shares = met * WHOLE // np.maximum(met.sum(axis=1), 1)[:, None]
-    by_rule = bought.to_numpy() @ np.where(shares >= MIN_SHARE, shares, 0)
-    rank = np.argsort(np.argsort(-buyers, kind="stable"))
-    scores = np.where(by_rule > 0, by_rule, MIN_SHARE / (rank + 2)) / WHOLE
+    family = np.arange(len(buyers))
+    for one, other in enumerate((met**2 / buyers).argmax(axis=1)):
+        if met[one].any():
+            family[family == family[one]] = family[other]
+    related = (family[:, None] == family).astype(float)
+    scores = (bought.to_numpy() @ related / (buyers @ related) + PRIOR_PURCHASES / buyers.sum()) * buyers
     best_scores = -np.sort(-np.where(bought, -1, scores))[:, :10]
     result = predictions.product_recommendations(spark, large_data).orderBy("customer_id", "place").collect()
     assert [row.score for row in result] == pytest.approx(best_scores.ravel().tolist())
@@ -85,15 +87,29 @@ def test_recommendations_are_the_exact_best_and_beat_the_bestsellers(spark, larg
 
 
 def test_a_guest_account_that_bought_nearly_everything_gets_what_is_left(spark):
-    catalogue = range(2 * SEQUENCE_LENGTH + 3)
+    catalogue = range(8195)
     orders = [order(key, customer_id=key, created_at="2025-03-01") for key in (1, 2)]
     lines = [item(key, order_id=1 if key >= 3 else 2, product_id=key) for key in catalogue]
     tables = zip((ORDERS, ORDER_ITEMS, PRODUCTS), (orders, lines, map(product, catalogue)), strict=True)
-    offers = recommendations(*(frame(spark, spec.fields, rows) for spec, rows in tables), SECOND_QUARTER)
+    offers = recommendations(*(frame(spark, spec.fields, rows) for spec, rows in tables), SECOND_QUARTER, task_rows=4096)
     wanted = [(1, place, place - 1) for place in range(1, 4)] + [(2, place, place + 2) for place in range(1, 11)]
     assert_same_rows(offers.drop("score"), wanted)
 
 
+def test_recommendations_are_the_same_however_accounts_are_spread_over_tasks(spark, small_data):
+    sales = read_tables(spark, small_data, "silver_orders", "silver_order_items", "silver_products")
+    assert_same_rows(recommendations(*sales, SECOND_QUARTER, task_rows=5), recommendations(*sales, SECOND_QUARTER))
+
+
+def test_the_forecast_learns_from_all_earlier_days(spark):
+    orders = [order(key, created_at=day) for key, day in enumerate(["2024-06-01", "2025-03-31"])]
+    lines = [item(0, order_id=0, product_id=0), item(1)]
+    products = [product(0, category="long ago"), product(1)]
+    tables = (frame(spark, x.fields, rows) for x, rows in ((ORDERS, orders), (ORDER_ITEMS, lines), (PRODUCTS, products)))
+    forecast = dict(demand_forecast(*tables, SECOND_QUARTER, 1).select("category", "forecast_units").collect())
+    assert 0 < forecast["long ago"] < forecast["home"]
+
+
 def test_what_happens_after_the_cutoff_does_not_alter_predictions(spark, small_data):
     orders = read_table(spark, small_data, "silver_orders")
     is_later = F.col("created_at").between("2025-04", "2026")

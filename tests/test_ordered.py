@@ -22,7 +22,7 @@ from tests.comparison import assert_same_rows
 _rng = random.Random(0)
 SERIES = {
     key: [(key, at, _rng.choice([1, 1, 1, 2, -7, None])) for at in sorted(_rng.sample(range(-100, 200), length))]
-    for key, length in enumerate([200, 60, 7, 2, 1])
+    for key, length in [*enumerate([200, 60, 7, 2, 1]), (None, 30)]
 }
 
 
