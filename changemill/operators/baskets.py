@@ -17,7 +17,7 @@ from changemill.sources.scratch import Relay, materialize
 # A basket with more items than this is big, and this is about how many of them a tile holds.
 TILE = 256
 
-_STEPS_PER_WRITE = 5
+_STEPS_PER_WRITE = 2
 
 
 def memberships(lines: DataFrame) -> DataFrame:
@@ -45,51 +45,39 @@ def frequent_pairs(members: DataFrame, tile: int = TILE) -> DataFrame:
     )
 
 
-class ItemNetwork:
-    """The graph of the items that have a partner; an edge's weight is the number of baskets that they share."""
-
-    def __init__(self, members: DataFrame, tile: int = TILE) -> None:
-        pairing = self._pairing = _Pairing(members, tile)
-        met = pairing.meet(pairing.rows).where("item <> other")
-        links = met.groupBy("item", "other", "held.basket").count()
-        # With an item's links stored together, every step can add them up before its shuffle.
-        self._links = materialize(links.hint("rebalance", "item").sortWithinPartitions("item"), "links")
-
-        linked = pairing.with_presence(self._links.withColumnRenamed("other", "guest"))
-        by_links = linked.selectExpr("item", "count AS strength", "bigint(NOT present) AS partners")
-        by_held = pairing.held.selectExpr("item", "held.size - 1 AS strength", "held.size - 1 AS partners", "held.*")
-        sums = [F.sum(name).alias(name) for name in ("strength", "partners")]
-        nodes = stack([by_links, by_held]).groupBy("item").agg(*sums, F.max("basket").alias("basket"))
-        self._nodes = materialize(nodes, "nodes")
-
-    def partner_counts(self) -> DataFrame:
-        """Per item, ``partners``: the number of other items with which it shares a basket."""
-        return self._nodes.select("item", "partners")
-
-    def pagerank(self, steps: int, damping: float) -> DataFrame:
-        """Per item, its weighted PageRank ``score`` after so many steps from an even start."""
-        even_score = 1 / max(self._nodes.count(), 1)
-        new_score = ((1 - damping) * even_score + damping * F.sum("received")).alias("score")
-        strengths = self._nodes.select("item", "strength")
-        scores, relay = strengths.withColumn("score", F.lit(even_score)), Relay(strengths.sparkSession, "pagerank")
-        # With held baskets a step reads the scores three times, so chaining steps would blow up the plan.
-        steps_per_write = 1 if self._pairing.has_big else _STEPS_PER_WRITE
-        for step in range(1, steps + 1):
-            received = self._received(scores.selectExpr("item", "score / strength AS share"))
-            scores = stack([received, strengths]).groupBy("item").agg(F.max("strength").alias("strength"), new_score)
-            if step % steps_per_write == 0:
-                scores = relay.advance(scores)
-        return scores.select("item", "score")
-
-    def _received(self, shares: DataFrame) -> DataFrame:
-        """What flows to each item along its links, and from the other items of its held basket."""
-        senders = shares.withColumnRenamed("item", "other")
-        by_links = lookup(self._links, senders, ["other"]).selectExpr("item", "count * share AS received")
-        if not self._pairing.has_big:
-            return by_links
-        pools = lookup(self._pairing.big_members, shares, ["item"]).groupBy("basket").agg(F.sum("share").alias("pool"))
-        holders = lookup(self._nodes.where("basket IS NOT NULL"), shares, ["item"])
-        return by_links.union(lookup(holders, pools, ["basket"]).selectExpr("item", "pool - share AS received"))
+def partner_counts(members: DataFrame, tile: int = TILE) -> DataFrame:
+    """Per item that has any, ``partners``: the number of other items with which it shares a basket."""
+    pairing = _Pairing(members, tile)
+    met = pairing.meet(pairing.rows).where("item <> other").selectExpr("item", "other AS guest", "held.basket")
+    elsewhere = pairing.with_presence(met.distinct()).selectExpr("item", "bigint(NOT present) AS partners")
+    in_held = pairing.held.selectExpr("item", "held.size - 1 AS partners")
+    return elsewhere.union(in_held).groupBy("item").agg(F.sum("partners").alias("partners"))
+
+
+def basket_pagerank(members: DataFrame, steps: int, damping: float) -> DataFrame:
+    """Per item with a partner, its PageRank ``score`` after so many steps, where each shared basket is an edge.
+
+    No pairs are formed. Every item pays its share into the pool of each of its baskets and receives those pools.
+    What it would thereby get back from itself is taken off through a pool of its own, with a negative weight.
+    """
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = lookup(members, sizes, ["basket"], "inner")
+    strength = F.sum(F.col("size") - 1).alias("strength")
+    items = materialize(shared.groupBy("item").agg(strength, (-F.count("*")).alias("weight")), "items")
+    pools = [shared.selectExpr("item", "basket", "1L AS weight"), items.selectExpr("*", "item AS owner")]
+    pools = materialize(stack(pools), "pools")
+
+    even_score = 1 / max(items.count(), 1)
+    new_score = ((1 - damping) * even_score + damping * F.sum(F.col("weight") * F.col("pool"))).alias("score")
+    scores, relay = items.withColumn("score", F.lit(even_score)), Relay(members.sparkSession, "pagerank")
+    for step in range(1, steps + 1):
+        paid = lookup(pools, scores.selectExpr("item", "score / strength AS share"), ["item"])
+        filled = paid.groupBy("basket", "owner").agg(F.sum("share").alias("pool"))
+        received = lookup(pools, filled, ["basket", "owner"])
+        scores = received.groupBy("item").agg(F.max("strength").alias("strength"), new_score)
+        if step % _STEPS_PER_WRITE == 0:
+            scores = relay.advance(scores)
+    return scores.select("item", "score")
 
 
 class _Pairing:
@@ -97,10 +85,9 @@ class _Pairing:
 
     def __init__(self, members: DataFrame, tile: int) -> None:
         big = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > tile)
-        self.has_big = not big.isEmpty()
         in_big = lookup(members, big, ["basket"], "inner")
         # Catalyst removes the joins with a side that it knows to be empty.
-        self.big_members = materialize(in_big, "big-baskets") if self.has_big else in_big.limit(0)
+        self.big_members = in_big.limit(0) if big.isEmpty() else materialize(in_big, "big-baskets")
         self.held = self.big_members.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("held"))
         is_open = F.expr("NOT basket <=> held.basket")
         tiles = (

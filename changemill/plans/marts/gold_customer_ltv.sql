@@ -5,10 +5,7 @@
 --   * of the cells in a band. A cell holds one value and a block of ids, which splits a very common value too;
 --   * of the customers in a cell.
 WITH customers AS (
-  SELECT
-    *,
-    int(signum(amount) * log1p(abs(amount)) * 1000) AS band,
-    shiftright(customer_id, 16) AS id_block
+  SELECT *, int(signum(amount) * log1p(abs(amount)) * 1000) AS band
   FROM staged
 ),
 bands AS (

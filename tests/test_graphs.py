@@ -3,7 +3,7 @@ from itertools import pairwise
 
 import pytest
 
-from changemill.operators.baskets import ItemNetwork, frequent_pairs, memberships
+from changemill.operators.baskets import basket_pagerank, frequent_pairs, memberships, partner_counts
 from changemill.operators.graph import component_roots
 from changemill.reports.customers import identity_groups
 from tests.builders import frame
@@ -24,19 +24,25 @@ def members(spark):
 def test_pairs_partners_and_pagerank_equal_those_over_all_pairs(members, tile):
     pairs = [(a, b, count) for (a, b), count in shared_baskets(MEMBERS).items() if a < b and count > 1]
     assert_same_rows(frequent_pairs(members, tile), pairs)
-    network, wanted = ItemNetwork(members, tile), pagerank(MEMBERS, steps=6)
-    assert_same_rows(network.partner_counts(), [(item, partners) for item, partners, _ in wanted])
-    assert_same_rows(network.pagerank(6, damping=0.85), [(item, score) for item, _, score in wanted], tolerance=1e-12)
+    ranked, wanted = basket_pagerank(members, 6, damping=0.85), pagerank(MEMBERS, steps=6)
+    assert_same_rows(partner_counts(members, tile), [(item, partners) for item, partners, _ in wanted])
+    assert_same_rows(ranked, [(item, score) for item, _, score in wanted], tolerance=1e-12)
 
 
 def test_a_giant_basket_is_never_paired_up(spark):
     giant = spark.range(200_000).selectExpr("0L AS basket", "id AS item")
     members = memberships(giant.union(frame(spark, "basket bigint, item bigint", [(1, 5), (1, 6), (1, -1)])))
     assert_same_rows(frequent_pairs(members), [(5, 6, 2)])
-    partners = ItemNetwork(members).partner_counts()
+    partners = partner_counts(members)
     assert_same_rows(partners.groupBy("partners").count(), [(199_999, 199_998), (200_000, 2), (2, 1)])
 
 
+def test_pagerank_over_two_giant_baskets_of_the_same_items_forms_no_pairs(spark):
+    members = spark.range(200_000).selectExpr("id % 2 AS basket", "id div 2 AS item")
+    scores = basket_pagerank(members, 1, damping=0.85).selectExpr("count(*)", "min(score)", "max(score)")
+    assert_same_rows(scores, [(100_000, 1e-5, 1e-5)], tolerance=1e-9)
+
+
 def test_a_long_chain_and_a_hub_each_become_one_component(spark):
     chain = random.Random(4).sample(range(100), 100)
     edges = [*pairwise(chain), *((300, spoke) for spoke in range(200, 300)), (500, 500)]
