@@ -9,7 +9,7 @@ from changemill.functions.columns import all_present, first_match, is_delete, pe
 from changemill.functions.dates import utc_date
 from changemill.operators.changes import is_from
 from changemill.operators.ordered import commit_order, with_previous
-from changemill.operators.payload import with_object
+from changemill.operators.payload import restore_numbers, shield_numbers, with_object
 from changemill.spec import CHANGE_HEADER, OPS, POSITION, TableSpec, ddl, stacked_fields
 
 ADDRESS = ("topic", "kafka_partition", "kafka_offset")
@@ -21,11 +21,12 @@ _HEADER = "op string, ts_ms bigint, source struct<table string, lsn bigint>"
 def decode(records: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
     """Turn records with an envelope in ``msg_value``, as text or bytes, into bronze rows.
 
-    Every record gives one row, with nulls where it cannot be decoded. Row images stay JSON text, so a
-    change of the source's schema never stops the ingest. The record's address and arrival time pass
-    through if it has them, and so do the columns in ``keep``.
+    Every record gives one row, with nulls where it cannot be decoded. Row images stay JSON text, with every
+    number's exact value, so a change of the source's schema never stops the ingest. The record's address and
+    arrival time pass through if it has them, and so do the columns in ``keep``.
     """
-    return with_envelope(records, f"{_HEADER}, before string, after string").select(
+    shielded = records.withColumn("_text", shield_numbers(F.col("msg_value").cast("string")))
+    return with_object(shielded, "_envelope", "_text", f"struct<{_HEADER}, before string, after string>").select(
         *(name for name in RECORD_FIELDS if name in records.columns),
         *_header_columns(),
         _json_text("before").alias("before_json"),
@@ -48,7 +49,8 @@ def with_envelope(records: DataFrame, fields: str) -> DataFrame:
 
 def _header_columns() -> list[Column | str]:
     source = F.col("_envelope.source")
-    return ["_envelope.op", "_envelope.ts_ms", source["table"].alias("source_table"), source["lsn"].alias("lsn")]
+    op, table = restore_numbers(F.col("_envelope.op")), restore_numbers(source["table"])
+    return [op.alias("op"), "_envelope.ts_ms", table.alias("source_table"), source["lsn"].alias("lsn")]
 
 
 def _json_text(field: str) -> Column:
@@ -56,7 +58,8 @@ def _json_text(field: str) -> Column:
     value, text = F.col(f"_envelope.{field}"), F.col("_text")
     with_quotes = F.to_json(F.try_variant_get(F.try_parse_json(text), f"$.{field}", "variant"))
     is_object = value.startswith('{"') & ~text.contains('"{')
-    return F.when(value.isNull() | is_object, value).otherwise(F.coalesce(with_quotes, value))
+    is_string = F.when(value.isNull() | is_object, False).otherwise(with_quotes.startswith('"'))
+    return F.when(is_string, with_quotes).otherwise(restore_numbers(value))
 
 
 def dead_letters(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:

@@ -1,10 +1,22 @@
 """Strict decoding of JSON objects that are held in a text column."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
+# A field name that no input can know.
+_SENTINEL = f"end_{secrets.token_hex(8)}"
+
+# A number that may not survive as a double has an exponent, or more than 15 digits around its point.
+_LONG_NUMBER = r"[.eE](?<=\d.)(?:(?<!\.)[-+]?\d|\d{6}|(?<=\d{11}\.))"
+_UP_TO_A_FRACTION = (
+    r'''(?s)\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)'''
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)"
+)
+
 # `from_json` turns objects, arrays, booleans and numbers into strings. The three tests grow dearer and rarer:
 # the value ends like one of those, it looks like one, and decoding the text again confirms it. They must stay
 # separate branches: what several fields share under an AND, Spark computes in advance for every row.
@@ -21,15 +33,34 @@ _ONLY_IF_STRING = r"""
 def with_object(rows: DataFrame, name: str, text: str, shape: str) -> DataFrame:
     """Add the column ``text`` decoded as ``shape``, a struct or map type; null unless it is one JSON object.
 
-    ``from_json`` ignores whatever follows the first value, so the text is decoded as the first element of
-    an array that has to end as expected. The result passes through a generator because Catalyst would
-    otherwise copy the decoding into every filter on one of its fields.
+    ``from_json`` ignores whatever follows the first value, so the text is decoded as the first element of an array
+    whose second has to be the sentinel. The result passes through a generator because Catalyst would otherwise
+    copy the decoding into every filter on one of its fields.
     """
-    values = F.from_json(F.expr(f"concat('[', {text}, ',null]')"), f"array<{shape}>", _STRICT_JSON)
-    only_value = F.expr(f"IF(size({name}) = 2 AND get({name}, 1) IS NULL, get({name}, 0), NULL)")
+    value, last = F.get(name, 0), F.get(name, 1)
+    if shape.startswith("struct<"):
+        shape, value = f"{shape.removesuffix('>')}, {_SENTINEL} boolean>", value.dropFields(_SENTINEL)
+    wrapped = F.concat(F.lit("["), F.expr(text), F.lit(f',{{"{_SENTINEL}":true}}]'))
+    values = F.from_json(wrapped, f"array<{shape}>", _STRICT_JSON)
+    only_value = F.when((F.size(name) == 2) & last[_SENTINEL].isNotNull(), value)
     return rows.withColumn(name, F.explode(F.array(values))).withColumn(name, only_value)
 
 
+def shield_numbers(json: Column) -> Column:
+    """JSON text that keeps the digits of its fractions through decoding, which would round them to doubles.
+
+    If any number is at risk, each fraction is put into an object of its own, as a string.
+    """
+    shielded = F.regexp_replace(json, _UP_TO_A_FRACTION, f'$1{{"{_SENTINEL}":"$2"}}')
+    return F.when(json.rlike(_LONG_NUMBER) & json.rlike(r"\A\s*\{"), shielded).otherwise(json)
+
+
+def restore_numbers(json: Column) -> Column:
+    """A decoded part of what ``shield_numbers`` returned, with the numbers as they were written."""
+    restored = F.regexp_replace(json, rf'\{{"{_SENTINEL}":"([^"]*)"\}}', "$1")
+    return F.when(json.contains(_SENTINEL), restored).otherwise(json)
+
+
 def typed_field(decoded: str, text: str, field: str, kind: str) -> Column:
     """A field of the column that ``with_object`` made of ``text``; null if the JSON value has another type."""
     value = f"{decoded}.{field}"

@@ -31,6 +31,7 @@ def test_spacing_escapes_and_field_order_do_not_matter(spark):
 def test_anything_but_one_whole_object_gives_a_row_of_nulls(spark):
     cut_off = [GOOD[:length] for length in range(len(GOOD))]
     broken = [*cut_off, None, "null", "12", f"[{GOOD}]", f"{GOOD} x", f"{GOOD},{GOOD}", GOOD.replace('"', "'")]
+    broken += [f"{GOOD},null] junk", f"{GOOD},{{}}]", "{1e5: 1}", '{"op": "c", "x": 01.1234567}', '{"x": 1e5.5}']
     assert_same_rows(decode(values(spark, *broken)), [(None,) * 7] * len(broken))
     assert_same_rows(decode_headers(values(spark, *broken)), [(None,) * 4] * len(broken))
 
@@ -40,6 +41,13 @@ def test_a_position_that_is_no_whole_number_is_null_and_spares_the_rest(spark):
     assert_same_rows(decode(records).select("ts_ms", "ingest_date", "op", "lsn").distinct(), [(None, None, "c", 7)])
 
 
+def test_numbers_keep_their_exact_value_and_texts_stay_texts(spark):
+    numbers = ("1234567890.123456789012", "1e400", "-0.10000000000000000001", "12345678901234567890.5", "1E-400")
+    images = [f'{{"id":1,"note":"a \\"1e5\\" 2.5","n":{number},"more":[{number},7]}}' for number in numbers]
+    bronze = decode(values(spark, *(GOOD.replace(json.dumps(order(1)), image) for image in (*images, "[1e400]"))))
+    assert_same_rows(bronze.select("op", "lsn", "after_json"), [("c", 7, image) for image in (*images, "[1e400]")])
+
+
 def test_a_string_cannot_pass_for_a_row_image(spark):
     bronze = decode(values(spark, altered(after=json.dumps(order(1)))))
     assert json.loads(bronze.first().after_json) == json.dumps(order(1))
@@ -57,6 +65,7 @@ def test_a_dead_letter_gets_the_first_reason_that_applies(spark):
     reasons = {
         None: "tombstone",
         GOOD[:-1]: "not_json_object",
+        f"{GOOD},null] junk": "not_json_object",
         envelope("Orders", "x", 1, None): "unknown_table",
         altered(op=None, ts_ms=None): "unknown_op",
         altered(ts_ms="n/a", after=None): "no_position",
