@@ -1,6 +1,16 @@
 """The expected results of ``queries.audits`` in DuckDB SQL."""
 
-from changemill.queries.shared_sql import ALL_FIELDS, FIELDS, IS_SOUND, MONEY, checked_log, is_last, json_object, typed
+from changemill.queries.shared_sql import (
+    ALL_FIELDS,
+    FIELDS,
+    IS_SOUND,
+    MONEY,
+    checked_log,
+    flattened,
+    is_last,
+    json_object,
+    typed,
+)
 
 _DECLARED = [f"{table}.{field}" for table, fields in FIELDS.items() for field in fields]
 _COMPARED = {table: [field for field in fields if field != "updated_at"] for table, fields in FIELDS.items()}
@@ -106,7 +116,10 @@ FROM (
   SELECT source_table,
     greatest(make_timestamp(epoch_us(kafka_ts))::DATE - epoch_ms(ts_ms)::DATE, 0)::INT AS days_late,
     count(*) AS changes
-  FROM bronze_log WHERE {IS_SOUND} GROUP BY ALL)
+  FROM (
+    SELECT source_table, id, ts_ms, lsn, min(kafka_ts) AS kafka_ts
+    FROM {flattened("bronze_log")} WHERE {IS_SOUND} GROUP BY ALL)
+  GROUP BY ALL)
 """
 
 SOURCE_FRESHNESS = f"""
@@ -115,7 +128,9 @@ WITH hours AS (
   FROM bronze_log WHERE {IS_SOUND} GROUP BY ALL)
 SELECT h.source_table, make_timestamptz(h.hour * 3600000000) AS hour_start, h.changes,
   (h.hour + 1) * 3600000 - max(o.newest_ms) FILTER (o.hour <= h.hour) AS staleness_ms,
-  min(o.hour) FILTER (o.hour > h.hour) - h.hour - 1 AS silent_hours
+  coalesce(min(o.hour) FILTER (o.hour > h.hour), (SELECT epoch_us(max(kafka_ts)) // 3600000000 + 1 FROM bronze_log))
+    - h.hour - 1 AS silent_hours,
+  max(o.hour) = h.hour AND h.hour < (SELECT epoch_us(max(kafka_ts)) // 3600000000 FROM bronze_log) AS still_silent
 FROM hours h JOIN hours o USING (source_table)
 GROUP BY h.source_table, h.hour, h.changes
 """

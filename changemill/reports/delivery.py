@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from changemill.functions.columns import is_delete, quotient
 from changemill.functions.dates import HOUR_MS, floor_ms, from_epoch_ms, utc_date
-from changemill.operators.changes import is_sound, keyed_changes
+from changemill.operators.changes import is_sound, keyed_changes, sound_changes
 from changemill.operators.envelope import ADDRESS
 from changemill.operators.images import ImageComparison
 from changemill.operators.ordered import Ordering, running_max, with_previous, with_running
@@ -65,13 +65,16 @@ def late_arrivals(bronze: DataFrame) -> DataFrame:
 def completeness_by_age(bronze: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """Per table, how many changes arrived how many days after their own, and the share that was in by then.
 
-    It tells how far back a backfill has to reach, and from when on a day's figures stop moving.
+    It tells how far back a backfill has to reach, and from when on a day's figures stop moving. A change counts
+    at its first arrival, since sending it again moves no figure.
     """
     days_late = F.greatest(F.datediff(utc_date(F.unix_millis("kafka_ts")), utc_date("ts_ms")), F.lit(0))
     table = Window.partitionBy("source_table")
     share = F.sum("changes").over(table.orderBy("days_late")) / F.sum("changes").over(table)
     return (
-        _delivered(bronze, specs)
+        sound_changes(_delivered(bronze, specs), [spec.only_keys() for spec in specs], keep=["kafka_ts"])
+        .groupBy("source_table", *shared_keys(specs), *POSITION)
+        .agg(F.min("kafka_ts").alias("kafka_ts"))
         .groupBy("source_table", days_late.alias("days_late"))
         .agg(F.count("*").alias("changes"))
         .withColumn("complete_pct", 100 * share)
@@ -79,19 +82,25 @@ def completeness_by_age(bronze: DataFrame, specs: Sequence[TableSpec]) -> DataFr
 
 
 def freshness(bronze: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
-    """Per table and hour with arrivals: the age of the newest known change at its end, and the silence after it."""
-    hour_ms = F.col("hour_ms")
+    """Per table and hour with arrivals: the age of the newest known change at its end, and the silence after it.
+
+    After a table's last arrival it is ``still_silent``, and the hours are counted up to the end of the whole log.
+    """
+    hour_ms, arrival_hour = F.col("hour_ms"), floor_ms(F.unix_millis("kafka_ts"), HOUR_MS)
     in_time = Window.partitionBy("source_table").orderBy(hour_ms)
+    resumed_ms, end_of_log = F.lead(hour_ms).over(in_time), bronze.agg(F.max(arrival_hour) + HOUR_MS).scalar()
+    silent_hours = quotient(F.coalesce(resumed_ms, end_of_log) - hour_ms, HOUR_MS) - 1
     return (
         _delivered(bronze, specs)
-        .groupBy("source_table", floor_ms(F.unix_millis("kafka_ts"), HOUR_MS).alias("hour_ms"))
+        .groupBy("source_table", arrival_hour.alias("hour_ms"))
         .agg(F.count("*").alias("changes"), F.max("ts_ms").alias("newest_ms"))
         .select(
             "source_table",
             from_epoch_ms(hour_ms).alias("hour_start"),
             "changes",
             (hour_ms + HOUR_MS - F.max("newest_ms").over(in_time)).alias("staleness_ms"),
-            (quotient(F.lead(hour_ms).over(in_time) - hour_ms, HOUR_MS) - 1).alias("silent_hours"),
+            silent_hours.alias("silent_hours"),
+            (resumed_ms.isNull() & (silent_hours > 0)).alias("still_silent"),
         )
     )
 
