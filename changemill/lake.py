@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changemill.shop import SHOP_TABLES
 from changemill.sources.bronze import BRONZE_FIELDS, BronzeLog
 from changemill.sources.files import Folder
+from changemill.sources.groups import TableGroup
 from changemill.sources.merged import HistoryTable, KeyedTable, MergedTable
 from changemill.sources.records import (
     REBUILD_STATS_FIELDS,
@@ -17,9 +19,10 @@ from changemill.sources.records import (
     STREAM_PROGRESS_FIELDS,
     RecordFolder,
 )
+from changemill.sources.rejected import RejectedTable
 from changemill.sources.scratch import scratch_folder
-from changemill.sources.versioned import PlainTable, VersionedTable
-from changemill.spec import TableSpec
+from changemill.sources.versioned import Mark, PlainTable, VersionedTable
+from changemill.spec import POSITION, TableSpec
 
 QUARANTINE_FIELDS = {"dq_failures": "string", "quarantined_at": "timestamp", "image_json": "string"}
 
@@ -64,23 +67,54 @@ class Lake:
             return HistoryTable(self.spark, path, spec)
         return KeyedTable(self.spark, path, spec.fields, spec.keys)
 
-    def read_silver(self, missing_as_empty: bool = False) -> dict[str, DataFrame]:
-        """The newest version of each silver table by name. One that was never written is left out, or empty."""
+    @cached_property
+    def silver_group(self) -> TableGroup:
+        """The silver tables as one, for jobs that write or read several of them."""
         tables = {spec.name: self.silver(spec) for spec in self.tables}
-        return {name: table.read() for name, table in tables.items() if missing_as_empty or table.exists()}
+        return TableGroup(self.spark, f"{self.root}/silver/_group", tables)
+
+    def writing_silver(self, mark: Mark | None) -> AbstractContextManager[None]:
+        """Make one batch's merges into several tables appear together."""
+        return self.silver_group.writing(mark.writer if mark else "batch")
+
+    def read_silver(self, missing_as_empty: bool = False, patience_s: float = 0) -> dict[str, DataFrame]:
+        """The silver tables by name, with each batch or rebuild in all of them or in none.
 
-    def quarantine(self, spec: TableSpec) -> PlainTable:
+        One that was never written is left out, or empty. While a job is writing, the view is from before it began,
+        unless it finishes within ``patience_s``.
+        """
+        versions = self.silver_group.versions(patience_s)
+        shown = [spec for spec in self.tables if missing_as_empty or versions[spec.name]]
+        return {spec.name: self.silver(spec).read(versions[spec.name]) for spec in shown}
+
+    def quarantine(self, spec: TableSpec) -> RejectedTable:
         """A table's rejected changes, with the rules that they broke and their row image as it came."""
-        return PlainTable(self.spark, f"{self.root}/quarantine/{spec.name}", spec.change_fields | QUARANTINE_FIELDS)
+        return RejectedTable(self.spark, f"{self.root}/quarantine/{spec.name}", spec.change_fields | QUARANTINE_FIELDS)
 
     @cached_property
-    def unsound(self) -> PlainTable:
+    def unsound(self) -> RejectedTable:
         """Bronze rows without a declared table, a known operation or a position."""
-        return PlainTable(self.spark, f"{self.root}/unsound", BRONZE_FIELDS)
+        return RejectedTable(self.spark, f"{self.root}/unsound", BRONZE_FIELDS)
+
+    @cached_property
+    def truncates(self) -> PlainTable:
+        """The positions at which source tables were emptied."""
+        fields = {"source_table": "string", **dict.fromkeys(POSITION, "bigint")}
+        return PlainTable(self.spark, self.live("truncates"), fields)
+
+    @property
+    def marts(self) -> str:
+        """The folder of all marts that are built in a batch."""
+        return f"{self.root}/gold"
+
+    @property
+    def exports(self) -> str:
+        """The folder of the plain copies of silver."""
+        return f"{self.root}/export"
 
     def gold(self, mart: str) -> str:
-        """The plain Parquet folder of a mart that is built in a batch."""
-        return f"{self.root}/gold/{mart}"
+        """The plain Parquet folder of a mart."""
+        return f"{self.marts}/{mart}"
 
     def live(self, name: str) -> str:
         """The folder of a table that is kept up to date batch by batch."""

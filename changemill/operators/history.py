@@ -27,7 +27,7 @@ def version_spans(changes: DataFrame, spec: TableSpec, ordering: Ordering | None
     an identical row that is created afterwards opens a new one. A caller that already has the changes'
     ``commit_order`` can pass it on.
     """
-    runs = _runs(changes, spec, ordering or commit_order(changes, spec.keys))
+    runs = _runs(changes, spec, ordering or _deletes_first(changes, spec))
     return runs.where("op <> 'd'").select(*spec.change_fields, F.col("_next_run").alias("_closed_at"))
 
 
@@ -62,7 +62,7 @@ def revise_spans(spans: DataFrame, journal: DataFrame, changes: DataFrame, spec:
     in_force = marked.where(~settled & is_earlier)
     recent = journal.where(F.col("ts_ms") >= changes.agg(F.min("ts_ms")).scalar())
     overtaken = lookup(recent, since, spec.keys, "inner").where(~is_earlier)
-    ordering = commit_order(stack([recent, changes]), spec.keys)
+    ordering = _deletes_first(stack([recent, changes]), spec)
     replayed = version_spans(stack([in_force, overtaken, changes]), spec, ordering)
     return marked.where(settled).drop("_since").unionByName(replayed)
 
@@ -93,6 +93,11 @@ def extend_dimension(dimension: DataFrame, changes: DataFrame, spec: TableSpec)
     return _continue_with(dimension, runs, spec), timed.where(is_late).select(*spec.change_fields).distinct()
 
 
+def _deletes_first(changes: DataFrame, spec: TableSpec) -> Ordering:
+    """Commit order. A delete that a truncate or a snapshot implies comes before a real change at its position."""
+    return commit_order(changes, spec.keys, [~is_delete()])
+
+
 def _tracked_state(spec: TableSpec) -> Column:
     return F.when(~is_delete(), F.struct(*spec.tracked))
 

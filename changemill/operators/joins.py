@@ -28,18 +28,17 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
 def rows_with_keys(stored: DataFrame, touched: DataFrame, key: str) -> DataFrame:
     """The rows of a large stored table whose ``key`` occurs in a small batch.
 
-    Ids from a sequence cluster in time, so a batch usually falls into a few ranges of them. Up to a hundred
-    such ranges are pushed into the scan, where Parquet statistics skip the rest of the table.
+    Ids from a sequence cluster in time, so a batch usually falls into a few ranges of them. These are pushed into
+    the scan, where Parquet statistics skip the rest; beyond a hundred, the oldest ids count as one range.
     """
-    keys = touched.select(key)
+    keys, column = touched.select(key), F.col(key)
     if isinstance(keys.schema[key].dataType, IntegralType):
-        blocks = keys.groupBy(F.shiftright(key, _KEY_BLOCK_BITS))
-        ranges = blocks.agg(F.min(key).alias("low"), F.max(key).alias("high")).take(_MAX_KEY_RANGES + 1)
-        if len(ranges) <= _MAX_KEY_RANGES:
-            column, in_range = F.col(key), F.lit(False)
-            for block in ranges:
-                in_range |= column.isNull() if block.low is None else column.between(block.low, block.high)
-            stored = stored.where(in_range)
+        blocks = keys.groupBy(F.shiftright(key, _KEY_BLOCK_BITS)).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+        ranges = blocks.orderBy(F.desc_nulls_first("high")).take(_MAX_KEY_RANGES + 1)
+        in_range = column <= ranges.pop().high if len(ranges) > _MAX_KEY_RANGES else F.lit(False)
+        for block in ranges:
+            in_range |= column.isNull() if block.low is None else column.between(block.low, block.high)
+        stored = stored.where(in_range)
     return lookup(stored, keys.distinct(), [key], "left_semi")
 
 

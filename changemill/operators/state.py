@@ -13,7 +13,7 @@ from changemill.spec import POSITION, TableSpec
 _CHECKSUM_BUCKETS = 1 << 16
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = POSITION) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = POSITION) -> DataFrame:
     """Each key's whole row that is greatest by ``order``, nulls lowest. A null is a key value like any other.
 
     It is an aggregation, so every task sends on one row per key however many it read.
@@ -27,7 +27,7 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 
 
 def _pick_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column, Column], Column]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], pick: Callable[[Column, Column], Column]
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     return (
@@ -50,9 +50,9 @@ def apply_changes(current: DataFrame | None, changes: DataFrame, spec: TableSpec
     return latest_per_key(log, spec.keys).where("op <> 'd'").select(*spec.fields)
 
 
-def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """``latest_per_key`` of both, for few changes to a large table: its untouched rows are not regrouped."""
-    touched = changes.select(*keys).distinct()
+def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """``latest_per_key`` of both, for changes that are known to be few enough to broadcast their keys."""
+    touched = F.broadcast(changes.select(*keys).distinct())
     contested = lookup(stored, touched, keys, "left_semi").unionByName(changes)
     return lookup(stored, touched, keys, "left_anti").unionByName(latest_per_key(contested, keys, order))
 

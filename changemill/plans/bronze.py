@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from changemill.functions.columns import all_present, is_delete, position
 from changemill.functions.dates import midnight_ms
+from changemill.functions.text import tidy
 from changemill.lake import Lake
-from changemill.operators.changes import change_keys, image_json, is_from, keyed_changes
+from changemill.operators.changes import change_keys, is_from, keyed_changes
 from changemill.operators.envelope import ADDRESS, dead_letters, decode
 from changemill.operators.joins import lookup, stack
 from changemill.operators.payload import with_object
 from changemill.operators.quality import stacked_is_valid
 from changemill.operators.state import latest_per_key
+from changemill.plans.rebuild import rebuild_silver
 from changemill.sources.bronze import BRONZE_FIELDS, BronzeLog
 from changemill.sources.files import Folder
 from changemill.sources.landing import read_landing
@@ -54,23 +56,34 @@ def erased(bronze: DataFrame, spec: TableSpec) -> DataFrame:
     """The bronze rows without the data of a table's deleted rows, as a request to be forgotten demands.
 
     Of a key whose last change is a delete only that delete stays, cut down to the key, so that a late change
-    cannot revive the row. Records in which neither image has a readable key cannot be attributed, and stay.
+    cannot revive the row. A record may be the table's by its topic or by a misspelt name, or if it has neither. Any
+    image there without a sound key is blanked: in broken text, no reading can prove whose data it is not.
     """
     last_changes = latest_per_key(change_keys(bronze, [spec]), spec.keys)
     deleted = last_changes.where(is_delete()).select(F.struct(*spec.keys).alias("_key"), position().alias("_gone_at"))
 
-    own, shape = bronze.where(is_from([spec])), f"struct<{ddl(spec.only_keys().fields)}>"
-    own = with_object(own.withColumn("image_json", image_json()), "_image", "image_json", shape)
-    own = with_object(own, "_before", "before_json", shape)
-    key = F.when(all_present(f"_image.{name}" for name in spec.keys), F.col("_image")).otherwise(F.col("_before"))
+    names = F.array_compact(F.array(tidy("source_table"), tidy(F.substring_index("topic", ".", -1))))
+    may_be_own = F.array_contains(names, spec.name.lower()) | (F.size(F.array_remove(names, "")) == 0)
+    own, keys = bronze.where(may_be_own), {}
+    for side in ("before", "after"):
+        own = with_object(own, f"_{side}", f"{side}_json", f"struct<{ddl(spec.only_keys().fields)}>")
+        keys[side] = F.when(all_present(f"_{side}.{name}" for name in spec.keys), F.col(f"_{side}"))
+    key = F.coalesce(F.when(~is_delete(), keys["after"]), keys["before"], keys["after"])
+
     lives = F.isnull("_gone_at")
+    images = {f"{side}_json": F.when(lives & (keys[side] == F.col("_key")), F.col(f"{side}_json")) for side in keys}
     kept = (
         lookup(own.withColumn("_key", key), deleted, ["_key"])
-        .where(lives | (is_delete() & (position() == F.col("_gone_at"))))
-        .withColumn("before_json", F.when(lives, F.col("before_json")).otherwise(F.to_json("_key")))
-        .withColumn("after_json", F.when(lives, F.col("after_json")))
+        .where(lives | (is_from([spec]) & is_delete() & (position() == F.col("_gone_at"))))
+        .withColumns(images | {"before_json": images["before_json"].when(~lives, F.to_json("_key"))})
     )
-    return stack([bronze.where(~is_from([spec]).eqNullSafe(True)), kept]).select(*BRONZE_FIELDS)
+    return stack([bronze.where(~may_be_own), kept]).select(*BRONZE_FIELDS)
+
+
+def write_erased_lake(bronze: DataFrame, spec: TableSpec, target: Lake) -> None:
+    """Fill a new lake from the ``erased`` log, so that its silver, history and quarantine have forgotten too."""
+    write_copy(erased(bronze, spec), target.bronze.path)
+    rebuild_silver(target)
 
 
 def write_copy(rows: DataFrame, path: str) -> BronzeLog:

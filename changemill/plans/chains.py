@@ -18,6 +18,9 @@ from changemill.plans.rebuild import Rebuild, rebuild_silver
 
 T = TypeVar("T")
 
+# A rebuild shows to readers once the stream's batch in progress is done. The marts wait this long for that.
+_BATCH_PATIENCE_S = 600
+
 
 @dataclass(frozen=True)
 class Retries:
@@ -65,8 +68,11 @@ def run_nightly(
     """Rebuild silver, check its quality, and refresh gold only if it passes. Silver is replaced either way."""
     rebuild = retries.run("rebuild", lambda: rebuild_silver(lake, bronze))
     verdict = retries.run("gate", lambda: check_run(lake, rebuild.run_id, threshold_pct))
-    marts = retries.run("gold", lambda: build_marts(lake, definitions=definitions)) if verdict.passed else {}
-    return Night(rebuild, verdict, marts)
+
+    def refresh_gold() -> dict[str, DataFrame]:
+        return build_marts(lake, lake.read_silver(patience_s=_BATCH_PATIENCE_S), definitions)
+
+    return Night(rebuild, verdict, retries.run("gold", refresh_gold) if verdict.passed else {})
 
 
 def run_batch_route(lake: Lake, definitions: Path = SHOP_MARTS) -> Route:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changemill.lake import Lake
 from changemill.logs import log_event
 from changemill.session import side_by_side
+from changemill.sources.published import publish_folders
 from changemill.sources.scratch import materialize
 
 SHOP_MARTS = Path(__file__).with_name("marts")
@@ -34,7 +35,7 @@ def build_marts(
     definitions: Path = SHOP_MARTS,
     only: Collection[str] | None = None,
 ) -> dict[str, DataFrame]:
-    """Overwrite each mart's gold folder, and return the stored marts in name order.
+    """Replace each mart's gold folder, and return the stored marts in name order.
 
     The lake's own silver tables are read unless others are given by table name. Nothing is written if a
     mart lacks one of its tables.
@@ -52,15 +53,15 @@ def build_marts(
 
 
 def store_mart(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
-    """Overwrite a gold folder and return what it holds."""
-    rows.write.mode("overwrite").parquet(lake.gold(name))
+    """Replace a gold folder and return what it holds. If the write fails, the earlier mart stays."""
+    publish_folders(lake.spark, lake.marts, {name: rows})
     log_event("mart_stored", mart=name, path=lake.gold(name))
     return lake.spark.read.schema(rows.schema).parquet(lake.gold(name))
 
 
-def row_counts(lake: Lake, marts: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The number of rows in each stored mart."""
-    return dict(zip(marts, side_by_side(lake.spark, [mart.count for mart in marts.values()])))
+def row_counts(lake: Lake, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The number of rows in each stored mart or table."""
+    return dict(zip(tables, side_by_side(lake.spark, [table.count for table in tables.values()])))
 
 
 def _staging_of(file: Path) -> Path:

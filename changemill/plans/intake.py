@@ -13,10 +13,13 @@ from changemill.lake import Lake
 from changemill.operators.changes import is_sound, sound_changes
 from changemill.operators.quality import is_valid, quarantine_columns, split_by_validity
 from changemill.sources.files import Folder
+from changemill.sources.rejected import trace_columns, with_origin
 from changemill.sources.schemas import conform, no_rows
 from changemill.sources.versioned import Mark, Written
 from changemill.spec import TableSpec
 
+_EVIDENCE = ("image_json", "_origin")
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -38,17 +41,19 @@ class Intake:
 
 
 def changes_of(bronze: DataFrame, spec: TableSpec) -> DataFrame:
-    """One table's sound changes, each with the text of its row image for the quarantine."""
-    return sound_changes(bronze, [spec], keep=["image_json"])
+    """One table's sound changes, each with its origin and the text of its row image for the quarantine."""
+    return sound_changes(with_origin(bronze), [spec], keep=_EVIDENCE)
 
 
-def unsound_rows(lake: Lake, bronze: DataFrame) -> DataFrame:
-    """The bronze rows that belong to none of the lake's tables."""
-    return bronze.where(~is_sound(lake.tables).eqNullSafe(True))
+def unsound_rows(lake: Lake, bronze: DataFrame, mark: Mark | None = None) -> DataFrame:
+    """The bronze rows that belong to none of the lake's tables, ready to be set aside."""
+    return with_origin(bronze).where(~is_sound(lake.tables).eqNullSafe(True)).withColumns(trace_columns(mark))
 
 
 @contextmanager
-def take_in(lake: Lake, spec: TableSpec, changes: DataFrame, last_only: bool = False) -> Iterator[Intake]:
+def take_in(
+    lake: Lake, spec: TableSpec, changes: DataFrame, mark: Mark | None = None, last_only: bool = False
+) -> Iterator[Intake]:
     """Write the accepted and the rejected changes and count them, all in one pass.
 
     Decoding JSON is the dearest step on the way to silver. Once its outcome is on shared storage, neither a
@@ -58,10 +63,11 @@ def take_in(lake: Lake, spec: TableSpec, changes: DataFrame, last_only: bool = F
     valid, counts = F.col("_valid"), Observation()
     is_accepted = valid & all_present(spec.keys)
     checked = (
-        _with_image(changes)
-        .select(*spec.change_fields, "image_json", is_valid(spec).alias("_valid"))
-        .withColumn("image_json", F.when(~valid, F.col("image_json")))
+        _with_evidence(changes)
+        .select(*spec.change_fields, *_EVIDENCE, is_valid(spec).alias("_valid"))
+        .withColumns({name: F.when(~valid, F.col(name)) for name in _EVIDENCE})
     )
+    notes = quarantine_columns(spec) | trace_columns(mark)
     parted = (
         (_without_superseded(checked, spec) if last_only else checked.withColumn("_events", F.lit(1)))
         .observe(
@@ -71,7 +77,7 @@ def take_in(lake: Lake, spec: TableSpec, changes: DataFrame, last_only: bool = F
             F.count_if(is_accepted & ~is_delete()).alias("upserts"),
         )
         .where(is_accepted | ~valid)
-        .withColumns({name: F.when(~valid, note) for name, note in quarantine_columns(spec).items()})
+        .withColumns({name: F.when(~valid, note) for name, note in notes.items()})
     )
     fields = lake.quarantine(spec).fields
     incoming, batch = Folder(lake.spark, lake.incoming), uuid.uuid4().hex
@@ -87,16 +93,16 @@ def take_in(lake: Lake, spec: TableSpec, changes: DataFrame, last_only: bool = F
 
 
 def quarantine_invalid(lake: Lake, spec: TableSpec, changes: DataFrame, mark: Mark | None = None) -> DataFrame:
-    """Add the invalid changes to the table's quarantine, once per ``mark``, and return the valid ones."""
-    valid, rejected = split_by_validity(changes, spec)
-    lake.quarantine(spec).append(_with_image(rejected), mark)
-    return valid
+    """Add the invalid changes to the table's quarantine, and return the valid ones."""
+    valid, rejected = split_by_validity(_with_evidence(changes), spec)
+    lake.quarantine(spec).append(rejected.withColumns(trace_columns(mark)), mark)
+    return valid.select(*changes.columns)
 
 
 def _without_superseded(checked: DataFrame, spec: TableSpec) -> DataFrame:
     """Each key's last valid change and every invalid one, with the number of ``_events`` that it stands for.
 
-    Copies of an invalid change travel as one row per task that read them, and are spelled out again afterwards.
+    Invalid changes that not even their origin tells apart travel as one row per task, and are spelled out again.
     """
     valid, copies = F.col("_valid"), F.col("_copies")
     change = F.struct(*(name for name in checked.columns if name not in spec.keys))
@@ -110,6 +116,6 @@ def _without_superseded(checked: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def _with_image(changes: DataFrame) -> DataFrame:
+def _with_evidence(changes: DataFrame) -> DataFrame:
     """Changes that were typed elsewhere have no image text."""
-    return changes if "image_json" in changes.columns else changes.withColumn("image_json", F.lit(None))
+    return with_origin(changes if "image_json" in changes.columns else changes.withColumn("image_json", F.lit(None)))

@@ -20,6 +20,7 @@ from changemill.operators.state import latest_per_key, net_changes, unequal_part
 from changemill.plans.intake import changes_of, take_in, unsound_rows
 from changemill.session import held, side_by_side
 from changemill.sources.merged import KeyedTable
+from changemill.sources.rejected import with_origin
 from changemill.sources.versioned import Mark
 from changemill.spec import POSITION, TableSpec
 
@@ -38,10 +39,11 @@ class Merge:
 def merge_changes(lake: Lake, spec: TableSpec, changes: DataFrame, mark: Mark | None = None) -> Merge:
     """Merge a table's valid typed changes into silver and quarantine the others.
 
-    Merging again never changes silver. With the same ``mark`` it doesn't add to the quarantine either.
+    Merging the same changes again alters neither. Changes that come from no file are the same if they are equal,
+    unless they come under different marks.
     """
     silver = lake.silver(spec)
-    with take_in(lake, spec, changes) as intake:
+    with take_in(lake, spec, changes, mark) as intake:
         if intake.quarantined:
             lake.quarantine(spec).append(intake.rejected, mark)
         before = silver.head().number
@@ -55,18 +57,23 @@ def merge_changes(lake: Lake, spec: TableSpec, changes: DataFrame, mark: Mark |
 
 
 def merge_bronze(lake: Lake, bronze: DataFrame, mark: Mark | None = None) -> list[Merge]:
-    """Merge a batch of bronze rows into the tables that it concerns, and set its unsound rows aside."""
-    sound = is_sound(lake.tables)
-    needed_before = F.when(sound & ~is_delete(), None).otherwise(F.col("before_json"))
-    with held(bronze.withColumn("before_json", needed_before)) as batch:
-        present = {name for (name,) in batch.select(F.when(sound, F.col("source_table"))).distinct().collect()}
+    """Merge a batch of bronze rows into the tables that it concerns, in one step, and set its unsound rows aside."""
+    needed_before = F.when(is_sound(lake.tables) & ~is_delete(), None).otherwise(F.col("before_json"))
+    with lake.writing_silver(mark), held(with_origin(bronze).withColumn("before_json", needed_before)) as batch:
+        return merge_tables(lake, batch, mark)
 
-        def merge(spec: TableSpec) -> Merge:
-            return merge_changes(lake, spec, changes_of(batch, spec), mark)
 
-        merges = [partial(merge, spec) for spec in lake.tables if spec.name in present]
-        set_aside = [partial(lake.unsound.append, unsound_rows(lake, batch), mark)] if None in present else []
-        return side_by_side(lake.spark, merges + set_aside)[: len(merges)]
+def merge_tables(lake: Lake, batch: DataFrame, mark: Mark | None) -> list[Merge]:
+    """The work of ``merge_bronze``, for a caller that has cached the batch and announced itself as a writer."""
+    table_name = F.when(is_sound(lake.tables), F.col("source_table"))
+    present = {name for (name,) in batch.select(table_name).distinct().collect()}
+
+    def merge(spec: TableSpec) -> Merge:
+        return merge_changes(lake, spec, changes_of(batch, spec), mark)
+
+    merges = [partial(merge, spec) for spec in lake.tables if spec.name in present]
+    set_aside = [partial(lake.unsound.append, unsound_rows(lake, batch, mark), mark)] if None in present else []
+    return side_by_side(lake.spark, merges + set_aside)[: len(merges)]
 
 
 def settle_silver(lake: Lake) -> None:
@@ -76,9 +83,9 @@ def settle_silver(lake: Lake) -> None:
 
 def backfill(lake: Lake, spec: TableSpec, first_day: date, last_day: date, bronze: DataFrame | None = None) -> Merge:
     """Merge the days that the stream missed. Only their folders are read, and newer data stays."""
-    bronze = lake.bronze.read() if bronze is None else bronze
+    bronze = lake.bronze.read(traced=True) if bronze is None else bronze
     days = bronze.where(F.col("ingest_date").between(first_day, last_day))
-    return merge_changes(lake, spec, changes_of(days, spec), Mark(f"backfill {first_day} {last_day}", 0))
+    return merge_changes(lake, spec, changes_of(days, spec))
 
 
 def merge_report(lake: Lake, merge: Merge) -> DataFrame:
@@ -135,7 +142,7 @@ def replay_quarantine(lake: Lake, spec: TableSpec, repairs: Mapping[str, Column]
     """
     quarantine, still_invalid = lake.quarantine(spec), ~is_valid(spec)
     seen = quarantine.head().number
-    as_stored = quarantine.read(seen).withColumn("_stored", F.struct(*quarantine.fields))
+    as_stored = quarantine.read_traced(seen).withColumn("_stored", F.struct(*quarantine.fields))
     repaired = as_stored.withColumns(dict(repairs))
     lake.silver(spec).merge(applicable(repaired, spec))
     quarantine.publish(repaired.where(still_invalid).select("_stored.*"), keep_after=seen)

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from changemill.lake import Lake
 from changemill.logs import log_event
 from changemill.plans.intake import changes_of, take_in, unsound_rows
+from changemill.plans.resync import apply_truncates
 from changemill.session import side_by_side
 from changemill.sources.merged import KeyedTable
+from changemill.sources.rejected import with_origin
 from changemill.spec import TableSpec
 
 
@@ -52,16 +54,19 @@ def rebuild_silver(lake: Lake, bronze: DataFrame | None = None) -> Rebuild:
     """Replace every silver table, its quarantine and the unsound rows, and store the run's statistics.
 
     It reads the lake's own bronze log unless other bronze rows are given. The silver stream may go on
-    meanwhile: the batches that it commits during the rebuild stay in effect.
+    meanwhile: the batches that it commits during the rebuild stay in effect, and so do the truncates that it saw.
     """
     started = datetime.now(UTC)
-    heads = [_Heads.of(lake, spec) for spec in lake.tables]
-    unsound_head = lake.unsound.head().number
-    bronze = lake.bronze.read() if bronze is None else bronze
+    if bronze is None:
+        lake.bronze.require()
+    with lake.silver_group.writing("rebuild", replaces_all=True):
+        heads = [_Heads.of(lake, spec) for spec in lake.tables]
+        unsound_head = lake.unsound.head().number
+        bronze = lake.bronze.read(traced=True) if bronze is None else with_origin(bronze)
 
-    jobs = [partial(_rebuild, lake, spec, bronze, seen) for spec, seen in zip(lake.tables, heads)]
-    set_aside = partial(lake.unsound.publish, unsound_rows(lake, bronze).hint("rebalance"), keep_after=unsound_head)
-    *stats, _ = side_by_side(lake.spark, [*jobs, set_aside])
+        jobs = [partial(_rebuild, lake, spec, bronze, seen) for spec, seen in zip(lake.tables, heads)]
+        set_aside = partial(lake.unsound.publish, unsound_rows(lake, bronze).hint("rebalance"), unsound_head)
+        *stats, _ = side_by_side(lake.spark, [*jobs, set_aside])
 
     run = Rebuild(
         run_id=int(started.timestamp() * 1_000_000),
@@ -82,7 +87,7 @@ def rebuild_table(lake: Lake, spec: TableSpec, bronze: DataFrame | None = None)
     they came, and readers with the earlier declaration go on seeing their columns.
     """
     seen = _Heads.of(lake, spec)
-    return _rebuild(lake, spec, lake.bronze.read() if bronze is None else bronze, seen)
+    return _rebuild(lake, spec, lake.bronze.read(traced=True) if bronze is None else bronze, seen)
 
 
 def _rebuild(lake: Lake, spec: TableSpec, bronze: DataFrame, seen: _Heads) -> TableStats:
@@ -96,6 +101,9 @@ def _rebuild(lake: Lake, spec: TableSpec, bronze: DataFrame, seen: _Heads) -> Ta
         else:
             rows = silver.rebuild(intake.accepted, keep_after=seen.silver)
         lake.quarantine(spec).publish(intake.rejected, keep_after=seen.quarantine)
+    if lake.truncates.exists():
+        apply_truncates(lake, spec)
+        rows = silver.read().count()
     stats = TableStats(intake.events, intake.quarantined, rows, round(time.monotonic() - began, 3))
     log_event("table_rebuilt", source_table=spec.name, **asdict(stats))
     return stats

@@ -46,8 +46,9 @@ class Inputs(NamedTuple):
         return [changes_of(bronze, spec) for spec in specs]
 
     def silver(self, *specs: TableSpec) -> list[DataFrame]:
-        """Each of the tables as silver holds it."""
-        return [self.lake.silver(spec).read() for spec in specs]
+        """Each of the tables as silver holds it, all at the same point."""
+        versions = self.lake.silver_group.versions()
+        return [self.lake.silver(spec).read(versions[spec.name]) for spec in specs]
 
 
 REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {

@@ -7,7 +7,7 @@ from changemill.functions.columns import is_delete, position, sum_or_zero
 from changemill.functions.dates import written_date
 from changemill.functions.money import money, rounded_ratio
 from changemill.lake import Lake
-from changemill.operators.joins import rows_with_keys, stack
+from changemill.operators.joins import stack
 from changemill.shop import ORDERS
 from changemill.sources.versioned import Mark, PlainTable
 
@@ -42,7 +42,8 @@ class LiveRevenue:
         if changes is None:
             parts = self.orders.read(newest).select(*_entry(), F.lit(1).alias("orders"))
         else:
-            parts = stack([self.table.read(head.number), _corrections(self.orders.last_changes(reflected), changes)])
+            stored = self.orders.last_changes_for(changes, reflected)
+            parts = stack([self.table.read(head.number), _corrections(stored, changes)])
         groups = parts.groupBy(*_GROUP).agg(F.sum("orders").alias("orders"), F.sum("amount").alias("amount"))
         return self.table.update(groups.where("orders > 0"), based_on=head.number, mark=Mark(_FOLLOWS, newest)).number
 
@@ -70,11 +71,11 @@ def _entry() -> list[Column]:
 def _corrections(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """For each order whose entry the changes alter, the old entry taken back and the new one added."""
     columns = ["id", position().alias("at"), F.when(~is_delete(), F.struct(*_entry())).alias("entry")]
-    known = rows_with_keys(stored, changes, "id").select(*columns).withColumn("was", F.col("entry"))
+    known = stored.select(*columns).withColumn("was", F.col("entry"))
     return (
         stack([known, changes.select(*columns)])
         .groupBy("id")
-        .agg(F.max("was").alias("was"), F.max_by("entry", "at").alias("now"))
+        .agg(F.max("was").alias("was"), F.max_by("entry", F.struct("at", F.isnotnull("entry"))).alias("now"))
         .where("NOT was <=> now")
         .selectExpr("stack(2, -1, was, 1, now) AS (orders, entry)")
         .where("entry IS NOT NULL")

@@ -3,7 +3,7 @@
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,14 +20,16 @@ from changemill.operators.state import apply_changes, compare_states
 from changemill.plans.chains import run_nightly
 from changemill.plans.gold import build_marts
 from changemill.plans.intake import changes_of
-from changemill.plans.merge import backfill, merge_bronze, merge_changes, version_diff
+from changemill.plans.merge import backfill, merge_changes, merge_tables, version_diff
 from changemill.plans.rebuild import rebuild_silver, rebuild_table
-from changemill.queries.summaries import all_silver_rows
+from changemill.queries.summaries import mart_totals
 from changemill.session import side_by_side
 from changemill.settings import RUN_TO_END
 from changemill.shop import CUSTOMERS, ORDERS
 from changemill.sources.bronze import PARTITION_COLUMNS, filed_table
 from changemill.sources.datasets import read_table, replay, stream_rows, stream_table
+from changemill.sources.rejected import with_origin
+from changemill.sources.scratch import materialize
 from changemill.sources.topics import stream_archive
 from changemill.spec import TableSpec
 from changemill.streaming.ingest import SILVER_UPSERT, start_bronze_ingest, start_silver_upsert
@@ -80,7 +82,7 @@ def nightly_gate_stop(
     rebuild_silver(lake, bronze.where(F.col("ingest_date") < first_night))
     schema = build_marts(lake)["gold_daily_revenue"].schema
     night = run_nightly(lake, bronze, threshold_pct)
-    silver_rows = F.lit(night.rebuild.tables["orders"].silver_rows).cast("bigint")
+    silver_rows = F.lit(lake.silver(ORDERS).read().count()).cast("bigint")
     mart = spark.read.schema(schema).parquet(lake.gold("gold_daily_revenue"))
     return mart.withColumns({"gate_status": F.lit(night.verdict.status), "silver_orders_rows": silver_rows})
 
@@ -161,22 +163,35 @@ def bronze_file_compaction(spark: SparkSession, data_dir: str, appends: int = 4)
 
 
 def concurrent_silver_writers(spark: SparkSession, data_dir: str, night: date = SECOND_WEEK) -> DataFrame:
-    """The silver tables after a rebuild, the stream and the marts all used them at once; as if each had been alone."""
-    lake, rows = Lake.temporary(spark), read_table(spark, data_dir, "bronze_log")
-    is_earlier = _arrived_before(midnight_ms(night))
-
-    def deliver_and_stream(arrivals: Column) -> None:
-        lake.bronze.append(rows.where(arrivals))
-        run_monitored(lake, start_silver_upsert, lake.bronze.stream(RUN_TO_END), RUN_TO_END)
+    """What readers see of silver and its marts while a rebuild runs in the middle of a streamed batch, and afterwards.
 
-    deliver_and_stream(is_earlier)
-    rivals = [
-        partial(deliver_and_stream, ~is_earlier),
-        partial(rebuild_silver, Lake(spark, lake.root)),
-        lambda: build_marts(lake, lake.read_silver(missing_as_empty=True)),
-    ]
-    side_by_side(spark, rivals)
-    return all_silver_rows(lake)
+    In the middle they must see nothing of either, and afterwards all of both.
+    """
+    lake, rows = Lake.temporary(spark), read_table(spark, data_dir, "bronze_log")
+    is_earlier, seen = _arrived_before(midnight_ms(night)), []
+
+    def look(moment: str) -> None:
+        silver = Lake(spark, lake.root).read_silver(missing_as_empty=True)
+        counts = (table.agg(F.lit(name), F.count("*"), F.lit(None)) for name, table in silver.items())
+        figures = reduce(DataFrame.union, counts, mart_totals(build_marts(lake, silver)))
+        named = figures.toDF("table_name", "row_count", "total").select(F.lit(moment).alias("moment"), "*")
+        seen.append(materialize(named, moment))
+
+    def interrupted_upsert(batch: DataFrame, batch_id: int) -> None:
+        mark, comes_first = batch_mark(batch, batch_id), is_sound(lake.tables[::2]).eqNullSafe(True)
+        with lake.writing_silver(mark):
+            merge_tables(lake, batch.where(comes_first), mark)
+            if not seen:
+                side_by_side(spark, [partial(rebuild_silver, Lake(spark, lake.root)), partial(look, "mid_batch")])
+            merge_tables(lake, batch.where(~comes_first), mark)
+
+    lake.bronze.append(rows.where(is_earlier))
+    arrivals = with_origin(lake.bronze.stream(RUN_TO_END))
+    run_monitored(lake, start_silver_upsert, arrivals, RUN_TO_END)
+    lake.bronze.append(rows.where(~is_earlier))
+    launch(arrivals.writeStream.foreachBatch(interrupted_upsert), lake, SILVER_UPSERT, RUN_TO_END).awaitTermination()
+    look("afterwards")
+    return stack(seen)
 
 
 def _arrived_before(ms: int) -> Column:
@@ -191,12 +206,13 @@ def _start_crashing_upsert(lake: Lake, bronze: DataFrame) -> StreamingQuery:
     """The silver stream, except that its second batch dies after writing every other table."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        survives = batch_id == 0
-        merge_bronze(lake, batch if survives else batch.where(is_sound(lake.tables[::2])), batch_mark(batch, batch_id))
-        if not survives:
-            raise StagedFailure(f"batch {batch_id} is half written")
+        survives, mark = batch_id == 0, batch_mark(batch, batch_id)
+        with lake.writing_silver(mark):
+            merge_tables(lake, batch if survives else batch.where(is_sound(lake.tables[::2])), mark)
+            if not survives:
+                raise StagedFailure(f"batch {batch_id} is half written")
 
-    return launch(bronze.writeStream.foreachBatch(upsert), lake, SILVER_UPSERT, RUN_TO_END)
+    return launch(with_origin(bronze).writeStream.foreachBatch(upsert), lake, SILVER_UPSERT, RUN_TO_END)
 
 
 def _stored_counts(lake: Lake, spec: TableSpec) -> DataFrame:

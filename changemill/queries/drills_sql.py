@@ -1,6 +1,6 @@
 """The results of ``queries.drills`` in DuckDB SQL: what an undisturbed run would leave."""
 
-from changemill.queries.gold_sql import GOLD_DAILY_REVENUE
+from changemill.queries.gold_sql import GOLD_BUILD, GOLD_DAILY_REVENUE
 from changemill.queries.shared_sql import (
     FIELDS,
     LINE_CENTS,
@@ -89,3 +89,19 @@ SELECT nullif(source_table, '') AS source_table, ingest_date, count(*) AS bronze
 FROM bronze_log
 GROUP BY ALL
 """
+
+
+def _silver_and_marts(moment: str, bronze: str) -> str:
+    return f"""(
+    WITH {rebuilt_silver(bronze)}
+    SELECT '{moment}' AS moment, mart AS table_name, mart_rows AS row_count, total FROM ({GOLD_BUILD})
+    UNION ALL
+    SELECT '{moment}', source_table, count(id), NULL FROM {TABLE_NAMES} LEFT JOIN silver USING (source_table)
+    GROUP BY source_table)"""
+
+
+UNTORN_VIEWS = f"""
+{_silver_and_marts("mid_batch", "(FROM bronze_log WHERE kafka_ts < TIMESTAMPTZ '2025-09-08 00:00:00+00')")}
+UNION ALL
+{_silver_and_marts("afterwards", "bronze_log")}
+"""

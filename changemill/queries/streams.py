@@ -30,7 +30,7 @@ from changemill.streaming.sessions import edit_sessions, start_edit_sessions
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change of the bronze log exactly once."""
     lake = Lake.temporary(spark)
-    run_monitored(lake, start_dedupe, stream_table(spark, data_dir, "bronze_log"), RUN_TO_END, ())
+    run_monitored(lake, start_dedupe, stream_table(spark, data_dir, "bronze_log"), RUN_TO_END)
     return distinct_changes(lake).select("source_table", "id", "ts_ms", "lsn", "op")
 
 
@@ -48,10 +48,10 @@ def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_verdicts(lake).read()
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """The live daily revenue mart, fed by the order changes alone."""
     lake = Lake.temporary(spark)
-    run_monitored(lake, start_daily_revenue, stream_table(spark, data_dir, "order_changes"), RUN_TO_END)
+    run_monitored(lake, start_daily_revenue, stream_table(spark, data_dir, "order_changes", batches), RUN_TO_END)
     return LiveRevenue(lake).read()
 
 
@@ -63,26 +63,26 @@ def stream_order_item_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_matches(lake).read()
 
 
-def stream_order_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_enrichment(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """New orders with the tier and city that their customer had at that moment."""
     lake = Lake.temporary(spark)
-    orders, customers = (stream_table(spark, data_dir, name) for name in ("order_changes", "customer_changes"))
+    orders, customers = (stream_table(spark, data_dir, x, batches) for x in ("order_changes", "customer_changes"))
     dimension = read_table(spark, data_dir, "silver_customers")
     run_monitored(lake, start_order_enrichment, orders, customers, dimension, RUN_TO_END)
     return stamped_orders(lake).read().drop("lsn")
 
 
-def stream_unpaid_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unpaid_alerts(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """The orders that were still only placed 24 hours after their creation."""
     lake = Lake.temporary(spark)
-    run_monitored(lake, start_payment_clocks, stream_table(spark, data_dir, "order_changes"), RUN_TO_END)
+    run_monitored(lake, start_payment_clocks, stream_table(spark, data_dir, "order_changes", batches), RUN_TO_END)
     return unpaid_alerts(lake)
 
 
-def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_edit_sessions(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Each customer's bursts of changes, which pauses of more than half an hour separate."""
     lake = Lake.temporary(spark)
-    run_monitored(lake, start_edit_sessions, stream_table(spark, data_dir, "customer_changes"), RUN_TO_END)
+    run_monitored(lake, start_edit_sessions, stream_table(spark, data_dir, "customer_changes", batches), RUN_TO_END)
     return edit_sessions(lake).read()
 
 

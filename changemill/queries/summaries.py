@@ -10,6 +10,7 @@ from changemill.functions.money import total
 from changemill.lake import Lake
 from changemill.operators.history import VERSION_FIELDS
 from changemill.operators.joins import stack
+from changemill.plans.gold import row_counts
 from changemill.plans.rebuild import Rebuild
 from changemill.shop import SHOP_TABLES
 from changemill.spec import stacked_fields
@@ -36,9 +37,14 @@ _LAYER_COUNTS = pa.schema(
 
 
 def all_silver_rows(lake: Lake) -> DataFrame:
-    """The rows of the shop's stored silver tables, stacked, with null in the other tables' fields."""
-    tables = (lake.silver(spec).read().withColumn("source_table", F.lit(spec.name)) for spec in lake.tables)
-    return stack(tables).select("source_table", *SHOP_COLUMNS, *VERSION_FIELDS)
+    """The rows of the shop's stored silver tables, stacked."""
+    return stacked_tables(lake.read_silver(missing_as_empty=True))
+
+
+def stacked_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of the shop's four tables, each with its table's name and null in the other tables' fields."""
+    named = (rows.withColumn("source_table", F.lit(name)) for name, rows in tables.items())
+    return stack(named).select("source_table", *SHOP_COLUMNS, *VERSION_FIELDS)
 
 
 def mart_totals(marts: Mapping[str, DataFrame]) -> DataFrame:
@@ -52,9 +58,10 @@ def mart_totals(marts: Mapping[str, DataFrame]) -> DataFrame:
 def layer_counts(
     lake: Lake, rebuild: Rebuild, marts: Mapping[str, DataFrame], bronze_rows: int | None = None
 ) -> DataFrame:
-    """One row per table and mart of a run. Marts that were not built have no figures."""
+    """One row per table and mart of a run, with the rows counted as stored. Marts that were not built have none."""
+    stored = row_counts(lake, lake.read_silver())
     known = [
-        dict(layer="silver", table_name=name, events=x.events, quarantined=x.quarantined, row_count=x.silver_rows)
+        dict(layer="silver", table_name=name, events=x.events, quarantined=x.quarantined, row_count=stored[name])
         for name, x in rebuild.tables.items()
     ]
     known += [dict(layer="gold", table_name=name) for name in MONEY_COLUMN if name not in marts]

@@ -1,14 +1,23 @@
-"""The bronze log: every record as it came, in Parquet folders by source table and day."""
+"""The bronze log: every record as it came, in Parquet folders by source table and day.
+
+Records arrive in small files. Compaction writes a new *generation* of each partition folder that got some, and
+switches the folder's pointer to it::
+
+    <log>/source_table=<name>/ingest_date=<day>/                                   arrivals
+    <log>/_compacted/layers/generation=<id>/source_table=<name>/ingest_date=<day>/   a generation
+
+Readers take each folder's current generation, and the arrivals that were written after the last one it took in. So a
+copy of the log has to keep the files' modification times.
+"""
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import replace
+from datetime import timedelta
 from itertools import accumulate
 from typing import TypeVar
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -16,11 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from changemill.operators.envelope import RECORD_FIELDS
-from changemill.operators.joins import lookup, stack
+from changemill.operators.joins import lookup
 from changemill.settings import StreamSettings
 from changemill.sources.files import Folder
 from changemill.sources.parquet import JSON_IN_PARQUET, stream_parquet
-from changemill.sources.versioned import ConcurrentChange, Version, VersionedTable
+from changemill.sources.rejected import origin_in
+from changemill.sources.versioned import ConcurrentChange, Mark, Version, VersionedTable
 from changemill.spec import ddl
 
 Writer = TypeVar("Writer", DataFrameWriter, DataStreamWriter)
@@ -35,15 +45,18 @@ BRONZE_FIELDS = {
     "after_json": "string",
     "ingest_date": "date",
 }
+TRACED_BRONZE_FIELDS = {**BRONZE_FIELDS, "_origin": "bigint"}
 PARTITION_COLUMNS = ("source_table", "ingest_date")
 TARGET_FILE_BYTES = 128 << 20
 
 _STORED_FIELDS = {
     **{name: kind for name, kind in BRONZE_FIELDS.items() if name not in PARTITION_COLUMNS},
     "unfiled_table": "string",
+    "_origin": "bigint",
     **{name: BRONZE_FIELDS[name] for name in PARTITION_COLUMNS},
 }
 _SAFE_IN_A_PATH = r"\A[A-Za-z0-9][\w.-]{0,63}\z"
+_ARRIVALS = "arrivals"
 
 
 def filed_table() -> Column:
@@ -77,100 +90,121 @@ class BronzeLog:
         """A writer that appends a stream of bronze rows. Readers see the files of committed batches only."""
         return _in_folders(_filed(rows).writeStream).option("path", self.path)
 
-    def read(self, verbatim: bool = False) -> DataFrame:
-        """The log. ``verbatim`` restores unsafe table names, at the price of pruning by table."""
-        rows = self._live(self._compactions.head())
+    def require(self) -> None:
+        """Raise unless the log exists."""
+        if not Folder(self.spark, self.path).exists():
+            raise FileNotFoundError(f"there is no bronze log at {self.path}")
+
+    def read(self, verbatim: bool = False, traced: bool = False) -> DataFrame:
+        """The log. ``verbatim`` restores unsafe table names, at the price of pruning by table.
+
+        ``traced`` adds each row's ``_origin``, which stays the same through compaction.
+        """
+        rows = self._live(self._generations.head())
         if verbatim:
             rows = rows.withColumn("source_table", F.coalesce("source_table", "unfiled_table"))
-        return rows.select(*BRONZE_FIELDS)
+        return rows.select(*(TRACED_BRONZE_FIELDS if traced else BRONZE_FIELDS))
 
     def stream(self, settings: StreamSettings) -> DataFrame:
-        """The log as it grows. It may be empty or missing at the start; compaction doesn't disturb it."""
+        """The arrivals as they come. They may be missing at the start; compaction doesn't disturb the stream."""
         Folder(self.spark, self.path).create()
         return stream_parquet(self.spark, ddl(_STORED_FIELDS), self.path, settings).select(*BRONZE_FIELDS)
 
     def files(self) -> DataFrame:
-        """The data files that ``read`` opens: ``file_path``, ``file_size`` and the partition columns."""
-        return _files_of(self._live(self._compactions.head()))
+        """The data files that hold the log: ``file_path``, ``file_size`` and the partition columns."""
+        return _files_of(self._live(self._generations.head())).drop("arrived_ms")
+
+    def compacted_folders(self) -> list[str]:
+        """The current generation of each partition folder that has one; these are plain Parquet folders."""
+        return self._generations.folders(self._generations.head())
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> int:
-        """Replace each folder's small files by a few of about the target size; return how many were replaced.
+        """Rewrite each folder that has new arrivals as files of about the target size; return the files replaced.
 
-        The new files take over for ``read`` in one commit, so a failure changes nothing and the ingest may
-        go on meanwhile. The small files stay on storage for streams that have yet to reach them.
+        Nothing happens unless that saves files. All pointers switch in one commit, so a failure changes nothing and
+        the ingest may go on meanwhile. Only one row per folder reaches this process.
         """
-        seen = self._compactions.head()
-        rows = self._live(seen).where(F.col("file_size") < int(0.75 * target_bytes))
+        seen = self._generations.head()
+        rows = self._live(seen)
         folders = (
             _files_of(rows)
             .groupBy(*PARTITION_COLUMNS)
-            .agg(F.ceil(F.sum("file_size") / target_bytes).alias("outputs"), F.collect_list("file_path").alias("paths"))
-            .where("size(paths) > outputs")
+            .agg(
+                F.ceil(F.sum("file_size") / target_bytes).alias("outputs"),
+                F.count("*").alias("inputs"),
+                F.count("arrived_ms").alias("arrivals"),
+                F.max("arrived_ms").alias("newest_ms"),
+            )
+            .where("arrivals > 0")
             .toArrow()
         )
-        small = {_file_id(path) for paths in folders["paths"].to_pylist() for path in paths}
-        if small:
-            self._compactions.add(_one_task_per_output(rows, folders.drop_columns("paths")), small, seen)
-        return len(small)
-
-    def replaced_files(self) -> list[str]:
-        """The files that compaction has made unnecessary for ``read``, for the storage's clean-up job."""
-        version = self._compactions.head()
-        replaced = self._compactions.replaced(version)
-        listed = (_paths(self._scan(root)) for root in self._roots(version)) if replaced else ()
-        return sorted(path for paths in listed for path in paths if _file_id(path) in replaced)
+        outputs, inputs, arrivals = (sum(folders[name].to_pylist()) for name in ("outputs", "inputs", "arrivals"))
+        if outputs >= inputs:
+            return 0
+        newest_ms = max(folders["newest_ms"].to_pylist())
+
+        def saw_all_arrivals() -> bool:
+            """A batch append shows its files one by one, so the listing may have caught only some of them."""
+            if Folder(self.spark, self.path).exists("_temporary"):
+                return False
+            return _files_of(self._live(seen)).where(F.col("arrived_ms") <= newest_ms).count() == arrivals
+
+        dealt = _one_task_per_output(rows, folders.select([*PARTITION_COLUMNS, "outputs"]))
+        self._generations.add(dealt, seen, Mark(_ARRIVALS, newest_ms), saw_all_arrivals)
+        return inputs
+
+    def superseded(self, retention: timedelta) -> dict[str, object]:
+        """What the storage's clean-up job may remove: old generations, and arrivals that every stream has passed."""
+        return {
+            "generations": self._generations.unused_layers(retention),
+            "arrivals_modified_until_ms": self._generations.head().marks.get(_ARRIVALS),
+        }
 
     @property
-    def _compactions(self) -> _Compactions:
-        return _Compactions(self.spark, f"{self.path}/_compacted")
-
-    def _roots(self, version: Version) -> list[str]:
-        return [self.path, *self._compactions.folders(version)]
+    def _generations(self) -> _Generations:
+        return _Generations(self.spark, f"{self.path}/_compacted")
 
     def _live(self, version: Version) -> DataFrame:
-        """The rows of the original and the compacted files, without the files that were replaced."""
-        if not Folder(self.spark, self.path).exists():
-            raise FileNotFoundError(f"there is no bronze log at {self.path}")
-        replaced = self._compactions.replaced(version)
-        if not replaced:
-            return self._scan(self.path)
-        parts = []
-        for root in self._roots(version):
-            whole = self._scan(root)
-            listed = _paths(whole)
-            if live := [path for path in listed if _file_id(path) not in replaced]:
-                parts.append(whole if live == listed else self._scan(root, live))
-        return stack(parts)
-
-    def _scan(self, root: str, only: Sequence[str] = ()) -> DataFrame:
-        """The rows under a root, or of only some of its files, each with its file and its place in it."""
-        reader = self.spark.read.schema(ddl(_STORED_FIELDS))
-        rows = reader.option("basePath", root).parquet(*only) if only else reader.parquet(root)
-        return rows.selectExpr("*", "_metadata.file_path", "_metadata.file_size", "_metadata.row_index")
-
-
-class _Compactions(VersionedTable):
-    """The compacted copies of a bronze folder. Each layer names the files that it stands in for."""
+        """The rows with their file, their place in it and, unless they are compacted, when it ``arrived_ms``."""
+        self.require()
+        modified = F.unix_millis("file_modification_time")
+        arrivals = self._scan(self.path, [self.path]).withColumn("arrived_ms", modified)
+        if not version.rows:
+            return arrivals
+        compacted = self._scan(self._generations.root, self._generations.folders(version))
+        # Spark applies a filter on a file's metadata to its listing, so the older arrivals are never opened.
+        return arrivals.where(modified > version.marks[_ARRIVALS]).unionByName(compacted, allowMissingColumns=True)
+
+    def _scan(self, root: str, folders: list[str]) -> DataFrame:
+        rows = self.spark.read.schema(ddl(_STORED_FIELDS)).option("basePath", root).parquet(*folders)
+        of_file = (f"_metadata.{name}" for name in ("file_path", "file_size", "file_modification_time", "row_index"))
+        traced = rows.withColumn("_origin", F.coalesce("_origin", origin_in(F.col("_metadata"))))
+        return traced.select(*_STORED_FIELDS, *of_file)
+
+
+class _Generations(VersionedTable):
+    """The compacted part of a log. A layer is one partition folder of one generation."""
+
+    @property
+    def root(self) -> str:
+        return self._layer_path("")
 
     def folders(self, version: Version) -> list[str]:
         return [self._layer_path(layer.name) for layer in version.rows]
 
-    def replaced(self, version: Version) -> set[str]:
-        lists = (self._folder.read_text(f"layers/{layer.name}/_replaces.json") for layer in version.rows)
-        return {file_id for text in lists for file_id in json.loads(text)}
-
-    def add(self, rows: DataFrame, replaces: set[str], based_on: Version) -> None:
-        name = uuid.uuid4().hex
-        _in_folders(rows.write).save(self._layer_path(name))
-        self._folder.write_text(f"layers/{name}/_replaces.json", json.dumps(sorted(replaces)))
-        layers = self._measured(name)
+    def add(self, rows: DataFrame, based_on: Version, mark: Mark, is_whole: Callable[[], bool]) -> None:
+        generation = f"generation=g{uuid.uuid4().hex}"
+        _in_folders(rows.write).save(self._layer_path(generation))
+        renewed = {"/".join(path.split("/")[-2:]) for path in self._folder.matches(f"layers/{generation}/*/*")}
+        layers = tuple(layer for name in sorted(renewed) for layer in self._measured(f"{generation}/{name}"))
 
-        def extend(head: Version) -> Version:
-            if head.number != based_on.number:
-                raise ConcurrentChange(f"another compaction of {self.path} finished first")
-            return replace(head, rows=head.rows + layers)
+        def switch(head: Version) -> Version:
+            if head.number != based_on.number or not is_whole():
+                raise ConcurrentChange(f"the log of {self.path} was loaded or compacted meanwhile; compact it again")
+            others = tuple(layer for layer in head.rows if layer.name.partition("/")[2] not in renewed)
+            return replace(head, rows=others + layers).marked(mark)
 
-        self._commit(extend)
+        self._commit(switch)
 
 
 def _filed(rows: DataFrame) -> DataFrame:
@@ -199,13 +233,4 @@ def _one_task_per_output(rows: DataFrame, folders: pa.Table) -> DataFrame:
 
 
 def _files_of(rows: DataFrame) -> DataFrame:
-    return rows.where("row_index = 0").select("file_path", "file_size", *PARTITION_COLUMNS)
-
-
-def _paths(rows: DataFrame) -> list[str]:
-    return [unquote(uri) for uri in rows.inputFiles()]
-
-
-def _file_id(path: str) -> str:
-    """A file's partition folders and name, which are unique and survive a move of the lake."""
-    return "/".join(path.split("/")[-3:])
+    return rows.where("row_index = 0").select("file_path", "file_size", "arrived_ms", *PARTITION_COLUMNS)

@@ -12,9 +12,10 @@ from changemill.sources.bronze import BRONZE_FIELDS
 from changemill.sources.files import Folder
 from changemill.sources.parquet import JSON_IN_PARQUET, stream_parquet
 from changemill.sources.records import REBUILD_STATS_FIELDS, STREAM_PROGRESS_FIELDS
+from changemill.sources.rejected import with_origin
 from changemill.sources.scratch import scratch_folder
 from changemill.sources.topics import TOPIC_RECORD_FIELDS
-from changemill.spec import ddl
+from changemill.spec import POSITION, ddl
 
 DATASETS = {
     "cdc_records": TOPIC_RECORD_FIELDS,
@@ -29,6 +30,13 @@ DATASETS = {
     "silver_order_items": ORDER_ITEMS.fields,
     "rebuild_stats": REBUILD_STATS_FIELDS,
     "stream_progress": STREAM_PROGRESS_FIELDS,
+    "resync_log": BRONZE_FIELDS,
+    "snapshot_chunks": {
+        "source_table": "string",
+        **dict.fromkeys(("first_id", "last_id", *POSITION, "row_count"), "bigint"),
+    },
+    "transaction_log": {**BRONZE_FIELDS, "tx_id": "bigint", "tx_seq": "bigint"},
+    "transaction_markers": {"tx_id": "bigint", "marker": "string", "event_count": "bigint"},
 }
 
 
@@ -57,12 +65,16 @@ def replay(spark: SparkSession, data_dir: str, name: str, min_batches: int = 1)
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, min_batches: int = 1) -> DataFrame:
     """A whole table of the folder as a stream."""
-    return stream_parquet(spark, ddl(DATASETS[name]), *replay(spark, data_dir, name, min_batches))
+    table = read_table(spark, data_dir, name)
+    if len(table.inputFiles()) < min_batches:
+        return stream_rows(table, min_batches)
+    return stream_parquet(spark, table.schema, *replay(spark, data_dir, name, min_batches))
 
 
 def stream_rows(rows: DataFrame, min_batches: int) -> DataFrame:
-    """Any rows as a stream of at least so many batches."""
-    return stream_parquet(rows.sparkSession, rows.schema, *_copy_for_replay(rows, min_batches))
+    """Any rows as a stream of at least so many batches. They are copied, so each brings its ``_origin`` along."""
+    traced = with_origin(rows)
+    return stream_parquet(rows.sparkSession, traced.schema, *_copy_for_replay(traced, min_batches))
 
 
 def _copy_for_replay(rows: DataFrame, min_batches: int) -> tuple[str, StreamSettings]:

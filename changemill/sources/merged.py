@@ -1,35 +1,44 @@
 """Tables that batches of changes are merged into.
 
 Rewriting a large table for every small batch would cost the table's size each time. So a batch is first
-committed as a *pending* layer, which readers apply on the fly, and the table is rewritten once the pending
-changes amount to a set share of it. Changes carry their position, so the result depends neither on the
-order of the batches nor on how often each comes, and writers never need to wait for each other.
+committed as a *pending* layer, which readers apply on the fly. Rows lie in ranges of their key: readers pass
+through the ranges that no pending change falls into, and the others are rewritten once the pending changes amount
+to a set share of them. Changes carry their position, so the result depends neither on the order of the batches
+nor on how often each comes, and writers never need to wait for each other.
 """
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from changemill.functions.columns import is_delete
 from changemill.operators.history import SPAN_FIELDS, as_dimension, revise_spans, version_spans
+from changemill.operators.joins import rows_with_keys
 from changemill.operators.state import as_changes, latest_per_key, overlay
-from changemill.sources.versioned import MAX_LAYERS, Layers, Version, VersionedTable, Written, total_size
+from changemill.sources.ranges import RANGE_BYTES, even_cuts, range_number, touched_ranges, wanted_parts
+from changemill.sources.schemas import conform
+from changemill.sources.versioned import MAX_LAYERS, Layer, Layers, Version, VersionedTable, Written, total_size
 from changemill.spec import POSITION, TableSpec, ddl
 
-# Pending changes are worth a rewrite from this share of the table on, unless they are both few and small.
+# Pending changes are worth a rewrite from this share of their ranges on, unless they are both few and small.
 REWRITE_SHARE = 0.25
 SMALL_BYTES = 64 << 20
 
+# Up to this size, the keys of the pending changes are broadcast and no stored row is shuffled but those they touch.
+BROADCAST_BYTES = 16 << 20
+
 
 class MergedTable(VersionedTable, ABC):
     """Merging, settling and rebuilding, for any way of applying changes."""
 
     keeps_journal = False
+    range_bytes = RANGE_BYTES
 
     def __init__(
         self,
@@ -50,21 +59,24 @@ class MergedTable(VersionedTable, ABC):
     def read(self, version: int | None = None) -> DataFrame:
         """The table as readers see it, by default in its newest version."""
 
-    def merge(self, changes: DataFrame | Written) -> None:
-        """Apply a batch of changes: ``op``, the order columns and the table's fields."""
+    def merge(self, changes: DataFrame | Written) -> DataFrame:
+        """Apply a batch of changes: ``op``, the order columns and the table's fields. Returns them as stored."""
         layers = self._write(changes, self.change_fields)
         version = self._commit(lambda head: replace(head, pending=head.pending + layers, arrived=layers))
-        if _is_worth_a_rewrite(version):
+        if _has_piled_up(version) and total_size(version.pending) >= REWRITE_SHARE * total_size(self._touched(version)):
             self.settle()
         else:
             self._fold("pending", self.change_fields)
+        return self._scan(layers, self.change_fields)
 
     def settle(self) -> None:
-        """Write the pending changes into the rows. Readers see no difference, but have less to do."""
+        """Write the pending changes into the ranges that they touch. Readers see no difference, but have less to do."""
         seen = self.head()
         if not seen.pending:
             return
-        rows = self._write(self._applied(seen), self._row_fields)
+        touched = self._touched(seen)
+        renewed = self._write_ranges(self._with_pending(replace(seen, rows=touched)), [x.low for x in touched])
+        rows = self._evened((*(layer for layer in seen.rows if layer not in touched), *renewed))
 
         def swap(head: Version) -> Version | None:
             if head.rows != seen.rows or not set(seen.pending) <= set(head.pending):
@@ -98,30 +110,76 @@ class MergedTable(VersionedTable, ABC):
             return None
         return self._scan(self._arrived(after, through), self.change_fields)
 
+    def kept_changes(self) -> DataFrame:
+        """All changes that the table still has, in no order and perhaps repeated."""
+        head = self.head()
+        return self._scan((head.journal if self.keeps_journal else head.rows) + head.pending, self.change_fields)
+
     def _replace(self, rows: Layers, journal: Layers = (), keep_after: int | None = None) -> Version:
+        ranges = self._evened(rows)
+
         def swap(head: Version) -> Version:
             newer = self._arrived(keep_after, head.number)
-            return replace(head, rows=rows, pending=newer, journal=journal, replaced_in=head.number + 1)
+            return replace(head, rows=ranges, pending=newer, journal=journal, replaced_in=head.number + 1)
 
         return self._commit(swap)
 
+    def _applied(self, version: Version) -> DataFrame:
+        """The stored rows with the pending changes applied. Untouched ranges are only scanned."""
+        if not version.pending:
+            return self._scan(version.rows, self._row_fields)
+        touched = self._touched(version)
+        revised = self._with_pending(replace(version, rows=touched))
+        untouched = tuple(layer for layer in version.rows if layer not in touched)
+        return revised.unionByName(self._scan(untouched, self._row_fields)) if untouched else revised
+
+    def _touched(self, version: Version) -> Layers:
+        return touched_ranges(version.rows, self._scan(version.pending, self.change_fields), self.keys[0])
+
+    def _evened(self, ranges: Layers) -> Layers:
+        """The ranges in order, with those that have grown too large cut up."""
+
+        def cut(layer: Layer) -> Layers:
+            if (parts := wanted_parts(layer.size, table_bytes, self.range_bytes)) < 2:
+                return (layer,)
+            rows = self._scan((layer,), self._row_fields)
+            cuts = even_cuts(rows, self.keys[0], parts)
+            return self._write_ranges(rows, [layer.low, *cuts]) if cuts else (layer,)
+
+        table_bytes, in_order = total_size(ranges), sorted(ranges, key=lambda x: (x.low is not None, x.low))
+        return tuple(part for layer in in_order for part in cut(layer))
+
+    def _write_ranges(self, rows: DataFrame, lows: Sequence[int | None]) -> Layers:
+        """Write rows, sorted by key, as the layers that begin at ``lows``."""
+        key, batch = self.keys[0], uuid.uuid4().hex
+        if len(lows) < 2:
+            (layer,) = self._write(rows.sortWithinPartitions(key), self._row_fields)
+            return (layer._replace(low=lows[0] if lows else None),)
+        numbered = conform(rows, self._row_fields).withColumn("_range", range_number(key, lows))
+        gathered = numbered.hint("rebalance", "_range").sortWithinPartitions("_range", key)
+        layers = []
+        try:
+            gathered.write.partitionBy("_range").parquet(self._layer_path(batch))
+            for number, low in enumerate(lows):
+                self._folder.create(f"layers/{batch}/_range={number}")
+                (layer,) = self._write(Written(self._layer_path(f"{batch}/_range={number}")), self._row_fields)
+                layers.append(layer._replace(low=low))
+        finally:
+            self._folder.discard(f"layers/{batch}")
+        return tuple(layers)
+
     @abstractmethod
     def _outcome(self, changes: DataFrame) -> DataFrame:
         """The rows to store for a full history of changes."""
 
     @abstractmethod
-    def _applied(self, version: Version) -> DataFrame:
-        """The stored rows with the pending changes applied."""
-
+    def _with_pending(self, version: Version) -> DataFrame:
+        """The rows to store for a version's rows and its pending changes, of which it has some."""
 
-def _has_much_pending(version: Version) -> bool:
-    return total_size(version.pending) >= REWRITE_SHARE * total_size(version.rows)
 
-
-def _is_worth_a_rewrite(version: Version) -> bool:
+def _has_piled_up(version: Version) -> bool:
     """A large batch is mostly the start of a catch-up, so the rewrite waits for the one after it."""
-    has_piled_up = len(version.pending) > MAX_LAYERS or total_size(version.pending[:-1]) >= SMALL_BYTES
-    return has_piled_up and _has_much_pending(version)
+    return len(version.pending) > MAX_LAYERS or total_size(version.pending[:-1]) >= SMALL_BYTES
 
 
 class KeyedTable(MergedTable):
@@ -135,6 +193,17 @@ class KeyedTable(MergedTable):
         """Each key's last change with its position, deletes included."""
         return self._applied(self.version(version))
 
+    def read_for(self, wanted: DataFrame) -> DataFrame:
+        """The live rows whose first key occurs in a small batch."""
+        return self.last_changes_for(wanted).where("op <> 'd'").select(*self.fields)
+
+    def last_changes_for(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The ``last_changes`` whose first key occurs in a small batch. Only the ranges of those keys are opened."""
+        stored, key = self.version(version), self.keys[0]
+        layers = touched_ranges(stored.rows, wanted, key) + stored.pending
+        rows = self._scan(layers, self.change_fields)
+        return self._outcome(rows_with_keys(rows, wanted, key)) if layers else rows
+
     def publish(self, last_changes: DataFrame | Written, keep_after: int | None = None) -> Version:
         """``rebuild`` from a history that is already reduced to each key's last change."""
         return self._replace(self._write(last_changes, self.change_fields), keep_after=keep_after)
@@ -149,16 +218,19 @@ class KeyedTable(MergedTable):
             audit(self._scan(layers, self.fields))
         return self._replace(layers)
 
+    @property
+    def _precedence(self) -> list[Column | str]:
+        """A truncate or a snapshot implies deletes at its own position, which a real change there outlives."""
+        return [*self.order, ~is_delete()]
+
     def _outcome(self, changes: DataFrame) -> DataFrame:
-        return latest_per_key(changes, self.keys, self.order)
+        return latest_per_key(changes, self.keys, self._precedence)
 
-    def _applied(self, version: Version) -> DataFrame:
-        if not version.pending:
-            return self._scan(version.rows, self.change_fields)
-        if _has_much_pending(version):
+    def _with_pending(self, version: Version) -> DataFrame:
+        if total_size(version.pending) > min(REWRITE_SHARE * total_size(version.rows), BROADCAST_BYTES):
             return self._outcome(self._scan(version.rows + version.pending, self.change_fields))
         rows, pending = (self._scan(layers, self.change_fields) for layers in (version.rows, version.pending))
-        return overlay(rows, pending, self.keys, self.order)
+        return overlay(rows, pending, self.keys, self._precedence)
 
 
 class HistoryTable(MergedTable):
@@ -178,10 +250,9 @@ class HistoryTable(MergedTable):
     def _outcome(self, changes: DataFrame) -> DataFrame:
         return version_spans(changes, self.spec)
 
-    def _applied(self, version: Version) -> DataFrame:
-        if not version.pending:
-            return self._scan(version.rows, self._row_fields)
-        if total_size(version.pending) >= REWRITE_SHARE * total_size(version.journal):
+    def _with_pending(self, version: Version) -> DataFrame:
+        is_whole = version.rows == self.version(version.number).rows
+        if is_whole and total_size(version.pending) >= REWRITE_SHARE * total_size(version.journal):
             return self._outcome(self._scan(version.journal + version.pending, self.change_fields))
         journal, pending = (self._scan(layers, self.change_fields) for layers in (version.journal, version.pending))
         return revise_spans(self._scan(version.rows, self._row_fields), journal, pending, self.spec)

@@ -6,6 +6,8 @@ Each application makes one folder of its own under ``spark.checkpoint.dir``, whi
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +30,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def temporarily(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``materialize`` for a step of a stream, which frees the space when the batch is done."""
+    parent, _, name = scratch_folder(rows.sparkSession, purpose).rpartition("/")
+    try:
+        yield _write_and_read(rows, f"{parent}/{name}")
+    finally:
+        Folder(rows.sparkSession, parent).discard(name)
+
+
 class Relay:
     """Materializes the steps of an iteration, each of which needs only the one before it."""
 

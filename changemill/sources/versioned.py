@@ -33,10 +33,11 @@ _LAYER_LISTS = ("rows", "pending", "journal", "arrived")
 
 
 class Layer(NamedTuple):
-    """A folder of Parquet files and its size in bytes."""
+    """A folder of Parquet files, its size in bytes and, if it holds a range of keys, where that begins."""
 
     name: str
     size: int
+    low: int | None = None
 
 
 Layers = tuple[Layer, ...]
@@ -147,7 +148,7 @@ class VersionedTable:
         needed: set[str] = set()
         for number in range(self.head().number, 0, -1):
             version = self.version(number)
-            needed.update(layer.name for role in _LAYER_LISTS for layer in getattr(version, role))
+            needed.update(x.name.partition("/")[0] for role in _LAYER_LISTS for x in getattr(version, role))
             if version.committed_ms < cutoff_ms:
                 break
         written = self._folder.entries("layers")
@@ -255,16 +256,10 @@ class PlainTable(VersionedTable):
 
     def append(self, rows: DataFrame | Written, mark: Mark | None = None) -> None:
         """Add rows, unless the write with this mark is already in the table."""
-        if not self.head().has(mark):
-            self._add(self._write(rows, self.fields), mark)
-
-    def append_and_read(self, rows: DataFrame, mark: Mark | None = None) -> DataFrame:
-        """``append``, and return the same rows from their files, which spares computing them again."""
+        if self.head().has(mark):
+            return
         layers = self._write(rows, self.fields)
-        self._add(layers, mark)
-        return self._scan(layers, self.fields)
 
-    def _add(self, layers: Layers, mark: Mark | None) -> None:
         def extend(head: Version) -> Version | None:
             return None if head.has(mark) else replace(head, rows=head.rows + layers, arrived=layers).marked(mark)
 

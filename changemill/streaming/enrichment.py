@@ -6,17 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changemill.functions.columns import position
 from changemill.lake import Lake
-from changemill.operators.joins import lookup, rows_with_keys, stack
-from changemill.operators.ordered import Ordering, commit_order
+from changemill.operators.joins import lookup, stack
+from changemill.operators.ordered import commit_order
 from changemill.operators.quality import applicable
 from changemill.operators.state import earliest_per_key, latest_per_key
 from changemill.operators.temporal import with_last_change
 from changemill.session import held
 from changemill.settings import StreamSettings
 from changemill.shop import CUSTOMERS, ORDERS
-from changemill.sources.versioned import PlainTable
-from changemill.spec import CHANGE_HEADER
-from changemill.streaming.runtime import LiveTable, batch_mark, launch
+from changemill.sources.scratch import temporarily
+from changemill.spec import CHANGE_HEADER, ddl
+from changemill.streaming.runtime import LiveTable, change_journal, launch
 
 _ORDER = {"ts_ms": "bigint", "lsn": "bigint", "customer_id": "bigint", "total_amount": "double"}
 _PROFILE = {"tier": "string", "city": "string"}
@@ -28,13 +28,15 @@ def stamped_orders(lake: Lake) -> LiveTable:
     return LiveTable(lake, "stamped_orders", {"id": "bigint"}, {**_ORDER, **_PROFILE, "found_in": "string"})
 
 
-def stamp(orders: DataFrame, profile_changes: DataFrame, dimension: DataFrame, ordering: Ordering) -> DataFrame:
-    """Stamp orders from the customer's last change before them, or without one from the stored dimension."""
-    stored = (
-        dimension.where("is_current")
-        .groupBy(F.col("id").alias("customer_id"))
-        .agg(F.max(F.struct("effective_from", *_PROFILE)).alias("stored"))
-    )
+def current_profiles(dimension: DataFrame) -> DataFrame:
+    """Each customer's newest current version, as ``stored``."""
+    customers = dimension.where("is_current").groupBy(F.col("id").alias("customer_id"))
+    return customers.agg(F.max(F.struct("effective_from", *_PROFILE)).dropFields("effective_from").alias("stored"))
+
+
+def stamp(orders: DataFrame, profile_changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Stamp orders from the customer's last change before them, or without one from ``current_profiles``."""
+    ordering = commit_order(stack([orders, profile_changes]), ["customer_id"])
     never_changed, was_deleted = F.isnull("changed"), F.col("changed.op") == "d"
     found_in = (
         F.when(was_deleted, "deleted")
@@ -56,21 +58,21 @@ def start_order_enrichment(
     """Keep ``stamped_orders`` up to date. ``dimension`` holds the customers as they were before the streams.
 
     A batch stamps its new orders, and stamps again the stored ones that follow one of its customer changes.
-    Both streams go into one journal, in which only orders have an ``id``.
+    The dimension is reduced once, and a batch looks up only its own customers in it and in their changes.
     """
     stamped = stamped_orders(lake)
-    journal = PlainTable(lake.spark, lake.live("enrichment_journal"), {"id": "bigint", **_ORDER, **_PROFILE_CHANGE})
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        is_first = not journal.exists()
-        news = journal.append_and_read(batch, batch_mark(batch, batch_id))
-        created, edits = news.where("id IS NOT NULL").select("id", *_ORDER), _edits(news)
-        if is_first:
-            stamped.put(stamp(earliest_per_key(created, ["id"]), edits, dimension, commit_order(news, ["customer_id"])))
-            return
-        with held(_orders_to_stamp(stamped.read().select(*created.columns), created, edits)) as due:
-            history = _relevant(_edits(journal.read()), due)
-            stamped.put(stamp(due, history, dimension, commit_order(stack([due, history]), ["customer_id"])))
+    journal = change_journal(lake, "profile_changes", "customer_id", {"customer_id": "bigint", **_PROFILE})
+    profiles = LiveTable(lake, "stored_profiles", {"customer_id": "bigint"}, {"stored": f"struct<{ddl(_PROFILE)}>"})
+    if not profiles.exists():
+        profiles.load(current_profiles(dimension))
+
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        with held(batch) as news:
+            # Of the two streams' rows, only orders have an id.
+            created = news.where("id IS NOT NULL").select("id", *_ORDER)
+            with temporarily(_orders_to_stamp(stamped, created, journal.merge(news.where("id IS NULL"))), "due") as due:
+                with temporarily(_relevant(journal.last_changes_for(due), due), "history") as history:
+                    stamped.put(stamp(due, history, profiles.read_for(due)))
 
     both = stack(
         [
@@ -81,19 +83,16 @@ def start_order_enrichment(
     return launch(both.writeStream.foreachBatch(update), lake, "order_enrichment", settings)
 
 
-def _edits(journal: DataFrame) -> DataFrame:
-    return journal.where("id IS NULL").select(*_PROFILE_CHANGE)
-
-
-def _orders_to_stamp(known: DataFrame, created: DataFrame, edits: DataFrame) -> DataFrame:
+def _orders_to_stamp(stamped: LiveTable, created: DataFrame, edits: DataFrame) -> DataFrame:
+    """Ids grow with time and rows lie by id, so the bound on ``ts_ms`` skips all but the newest stored orders."""
     since = edits.groupBy("customer_id").agg(F.min(position()).alias("since"))
-    recent = known.where(F.col("ts_ms") >= edits.agg(F.min("ts_ms")).scalar())
-    overtaken = lookup(recent, since, ["customer_id"], "inner").where(position() >= F.col("since")).drop("since")
-    return earliest_per_key(stack([created, rows_with_keys(known, created, "id"), overtaken]), ["id"])
+    recent = stamped.kept_changes().where(F.col("ts_ms") >= F.lit(edits.agg(F.min("ts_ms")).first()[0]))
+    overtaken = lookup(recent, since, ["customer_id"], "inner").where(position() >= F.col("since"))
+    known = stamped.read_for(created.select("id").union(overtaken.select("id")))
+    return earliest_per_key(created.union(known.select(*created.columns)), ["id"])
 
 
 def _relevant(edits: DataFrame, orders: DataFrame) -> DataFrame:
-    """The changes of the orders' customers; of those older than all the orders, only each one's last."""
+    """Of the changes that are older than all the orders, only each customer's last; and all the others."""
     is_recent = F.col("ts_ms") >= orders.agg(F.min("ts_ms")).scalar()
-    changes = rows_with_keys(edits, orders, "customer_id").withColumn("at", F.when(is_recent, position()))
-    return latest_per_key(changes, ["customer_id", "at"]).drop("at")
+    return latest_per_key(edits.withColumn("at", F.when(is_recent, position())), ["customer_id", "at"]).drop("at")

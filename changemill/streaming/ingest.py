@@ -1,5 +1,7 @@
 """The two streams that feed the lake: records into bronze, and bronze into silver."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,7 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from changemill.lake import Lake
 from changemill.operators.envelope import decode
 from changemill.plans.merge import merge_bronze
+from changemill.plans.resync import merge_with_truncates
 from changemill.settings import StreamSettings
+from changemill.sources.rejected import with_origin
+from changemill.sources.versioned import Mark
 from changemill.streaming.runtime import batch_mark, launch
 
 BRONZE_INGEST = "bronze_ingest"
@@ -30,8 +35,18 @@ def start_silver_upsert(lake: Lake, bronze: DataFrame, settings: StreamSettings)
     Silver ends up as a rebuild would leave it, whatever the order and the size of the batches, and a batch
     that is replayed after a crash changes nothing.
     """
+    return _start_upsert(lake, bronze, settings, merge_bronze)
+
+
+def start_truncating_upsert(lake: Lake, bronze: DataFrame, settings: StreamSettings) -> StreamingQuery:
+    """``start_silver_upsert`` for a source that also sends truncates, which the other sets aside as unsound."""
+    return _start_upsert(lake, bronze, settings, merge_with_truncates)
+
 
+def _start_upsert(
+    lake: Lake, bronze: DataFrame, settings: StreamSettings, merge: Callable[[Lake, DataFrame, Mark], object]
+) -> StreamingQuery:
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_bronze(lake, batch, batch_mark(batch, batch_id))
+        merge(lake, batch, batch_mark(batch, batch_id))
 
-    return launch(bronze.writeStream.foreachBatch(upsert), lake, SILVER_UPSERT, settings)
+    return launch(with_origin(bronze).writeStream.foreachBatch(upsert), lake, SILVER_UPSERT, settings)

@@ -1,7 +1,5 @@
 """Streams that watch the change log itself: its distinct changes, its volume and its quality."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,15 +18,13 @@ IMAGES = ("before_json", "after_json")
 _COUNTED_OPS = {"creates": "c", "updates": "u", "deletes": "d", "snapshot_reads": "r"}
 
 
-def start_dedupe(
-    lake: Lake, bronze: DataFrame, settings: StreamSettings, images: Sequence[str] = IMAGES
-) -> StreamingQuery:
-    """Append each change once, with the chosen row images, however often and however late it is repeated.
+def start_dedupe(lake: Lake, bronze: DataFrame, settings: StreamSettings) -> StreamingQuery:
+    """Append each change once, with both row images, however often and however late it is repeated.
 
     The state is partitioned by change and not by source row, so a busy row spreads over all tasks.
     """
     identity = ["source_table", *shared_keys(lake.tables), *POSITION]
-    once = change_keys(bronze, lake.tables, keep=images).select(*identity, "op", *images).dropDuplicates(identity)
+    once = change_keys(bronze, lake.tables, keep=IMAGES).select(*identity, "op", *IMAGES).dropDuplicates(identity)
     writer = once.writeStream.format("parquet").option("path", lake.live("distinct_changes"))
     return launch(writer, lake, "dedupe", settings)
 

@@ -7,16 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from changemill.functions.columns import is_delete, position
 from changemill.functions.dates import DAY_MS
 from changemill.lake import Lake
-from changemill.operators.joins import lookup, rows_with_keys
+from changemill.operators.joins import lookup
 from changemill.operators.quality import applicable
 from changemill.settings import StreamSettings
 from changemill.shop import ORDERS
-from changemill.sources.versioned import PlainTable
-from changemill.spec import CHANGE_HEADER
-from changemill.streaming.runtime import LiveTable, batch_mark, launch
+from changemill.streaming.runtime import LiveTable, change_journal, launch
 
 _ORDER = {"customer_id": "bigint", "total_amount": "double"}
-_STATUS_CHANGE = {"id": "bigint", **CHANGE_HEADER, "status": "string", **_ORDER}
+_STATUS = {"id": "bigint", "status": "string", **_ORDER}
 
 
 def payment_clocks(lake: Lake) -> LiveTable:
@@ -43,14 +41,12 @@ def start_payment_clocks(lake: Lake, order_changes: DataFrame, settings: StreamS
     withdraws the alert, and a create that arrives after the payment raises none.
     """
     clocks = payment_clocks(lake)
-    journal = PlainTable(lake.spark, lake.live("status_changes"), _STATUS_CHANGE)
+    journal = change_journal(lake, "status_changes", "id", _STATUS)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        is_first = not journal.exists()
-        news = journal.append_and_read(batch, batch_mark(batch, batch_id))
-        clocks.put(_clocks(news if is_first else rows_with_keys(journal.read(), news, "id")))
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        clocks.put(_clocks(journal.last_changes_for(journal.merge(batch))))
 
-    changes = applicable(order_changes, ORDERS).select(*_STATUS_CHANGE)
+    changes = applicable(order_changes, ORDERS).select(*journal.change_fields)
     return launch(changes.writeStream.foreachBatch(update), lake, "payment_clocks", settings)
 
 

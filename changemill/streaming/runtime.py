@@ -15,6 +15,7 @@ from changemill.settings import StreamSettings
 from changemill.sources.files import Folder
 from changemill.sources.merged import KeyedTable
 from changemill.sources.versioned import Mark
+from changemill.spec import POSITION
 
 _STREAM_PROFILE = {
     # State without a watermark grows with the data, so it belongs on disk and not on the executors' heap.
@@ -66,6 +67,11 @@ def batch_mark(batch: DataFrame, batch_id: int) -> Mark:
     return Mark(f"stream {stream_id}", batch_id)
 
 
+def change_journal(lake: Lake, name: str, key: str, fields: Mapping[str, str]) -> KeyedTable:
+    """Every distinct change that a stream has seen, stored so that those of a few values of ``key`` are found fast."""
+    return KeyedTable(lake.spark, lake.live(name), fields, (key, *POSITION))
+
+
 class LiveTable(KeyedTable):
     """A stream's result, in which each batch overwrites the rows that it has news about."""
 

@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from changemill.functions.columns import is_delete
 from changemill.functions.dates import MINUTE_MS, floor_ms
 from changemill.lake import Lake
-from changemill.operators.joins import lookup, rows_with_keys
+from changemill.operators.joins import lookup, stack
+from changemill.session import held
 from changemill.settings import StreamSettings
 from changemill.spec import POSITION
 from changemill.streaming.runtime import LiveTable, launch
@@ -29,8 +30,9 @@ def start_edit_sessions(
     """Keep ``edit_sessions`` up to date: a session ends with a pause of more than ``gap_ms``.
 
     Spark's session windows need a watermark and hold a key in one task. Here the stream sums up slots of
-    time as wide as the gap, whose changes surely share a session, and each batch strings the slots of its
-    customers together again. So a late change can join two sessions, and an endless one costs a row per slot.
+    time as wide as the gap, whose changes surely share a session, and each batch strings its customers' slots
+    together again, from the first session that it can reach. So a late change can join two sessions, and an endless
+    one costs a row per slot.
     """
     slot_keys = {"id": "bigint", "slot": "bigint", "email": "string"}
     slots = LiveTable(lake, "edit_slots", slot_keys, {"first_ts_ms": "bigint", "last_ts_ms": "bigint", **_COUNTS})
@@ -43,8 +45,10 @@ def start_edit_sessions(
         if touched is None:
             sessions.load(_strung_together(slots.read(), gap_ms))
         else:
-            renewed = _strung_together(rows_with_keys(slots.read(), touched, "id"), gap_ms)
-            sessions.put(renewed, remove=rows_with_keys(sessions.read(), touched, "id"))
+            reach = touched.groupBy("id").agg((F.min("first_ts_ms") - gap_ms).alias("since_ms"))
+            with held(_ending_since(sessions.read_for(touched), reach)) as reopened:
+                starts = stack([touched, reopened]).groupBy("id").agg(F.min("first_ts_ms").alias("since_ms"))
+                sessions.put(_strung_together(_ending_since(slots.read_for(touched), starts), gap_ms), reopened)
 
     changed_slots = (
         customer_changes.where("id IS NOT NULL")
@@ -61,6 +65,10 @@ def start_edit_sessions(
     return launch(changed_slots.writeStream.outputMode("update").foreachBatch(update), lake, "edit_sessions", settings)
 
 
+def _ending_since(rows: DataFrame, bounds: DataFrame) -> DataFrame:
+    return lookup(rows, bounds, ["id"], "inner").where("last_ts_ms >= since_ms").drop("since_ms")
+
+
 def _strung_together(slots: DataFrame, gap_ms: int) -> DataFrame:
     in_time = Window.partitionBy("id").orderBy("slot")
     continues = F.col("first") - F.lag("last").over(in_time) <= gap_ms

@@ -1,19 +1,23 @@
 """All records here, the broken ones too, are made up for the tests."""
 
-from datetime import date
+import json
+import os
+from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from changemill.functions.dates import DAY_MS
-from changemill.plans.bronze import erased, folded, load_landing, store_dead_letters, write_copy
+from changemill.plans.bronze import erased, folded, load_landing, store_dead_letters, write_copy, write_erased_lake
 from changemill.plans.intake import changes_of
 from changemill.shop import CUSTOMERS, ORDERS, SHOP_TABLES
+from changemill.sources.bronze import BRONZE_FIELDS
 from changemill.sources.files import Folder
 from changemill.sources.landing import write_landing
 from changemill.sources.topics import TOPIC_RECORD_FIELDS
-from tests.builders import bronze_frame, customer, envelope, frame, order
+from tests.builders import bronze_frame, bronze_row, customer, envelope, frame, order
 from tests.comparison import assert_same_rows, plan_of, rows_of
 
 
@@ -56,11 +60,24 @@ def test_compaction_leaves_one_file_per_folder_and_takes_in_later_files(spark, f
     fragmented.append(straggler)
     assert_same_rows(fragmented.read(), before + rows_of(straggler))
     assert fragmented.compact() == 2
-    assert fragmented.files().count() == 3
-    assert len(fragmented.replaced_files()) == 11
+    listed = [file for folder in fragmented.compacted_folders() for file in Path(folder).glob("*.parquet")]
+    assert len(listed) == len(fragmented.compacted_folders()) == fragmented.files().count() == 3
+
+    # Damage made up for the test: a reader that still opened one of the small files would fail.
+    covered_ms = fragmented.superseded(timedelta(0))["arrivals_modified_until_ms"]
+    for small in Path(fragmented.path).glob("source_table=*/*/*.parquet"):
+        small.write_bytes(b"gone")
+        os.utime(small, ns=(0, covered_ms * 1_000_000))
     assert_same_rows(fragmented.read(), before + rows_of(straggler))
 
 
+def test_rows_keep_their_origin_through_compaction(fragmented):
+    before = rows_of(fragmented.read(traced=True))
+    fragmented.compact()
+    assert_same_rows(fragmented.read(traced=True), before)
+    assert len(set(before)) == len(before)
+
+
 def test_a_failed_compaction_leaves_every_row_once(fragmented, monkeypatch):
     def refuse(*_arguments):
         raise OSError("storage is away")
@@ -92,12 +109,31 @@ def test_folding_keeps_history_recent_changes_and_the_last_older_one(spark, tmp_
 def test_erasure_leaves_only_the_key_of_a_deleted_row_and_all_of_the_others(spark):
     forgotten = [("customers", op, at, customer(1)) for at, op in enumerate(["c", "d", "c", "?", "d"])]
     returned = [("customers", "d", 1, customer(2)), ("customers", "c", 2, customer(2, email=None))]
-    others = [*returned, ("customers", "u", 3, "no json"), ("orders", "d", 4, order(1)), (None, None, 5, None)]
+    others = [*returned, ("orders", "u", 3, "no json"), ("orders", "d", 4, order(1)), (None, None, 5, None)]
     cut_off = bronze_frame(spark, ("customers", "d", 1, customer(1))).withColumn("op", F.lit("u"))
     remaining = erased(bronze_frame(spark, *forgotten, *others).union(cut_off), CUSTOMERS)
     assert_same_rows(remaining, bronze_frame(spark, ("customers", "d", 4, '{"id":1}'), *others))
 
 
+def test_no_text_of_an_erased_customer_is_left_anywhere_in_the_new_lake(spark, lake):
+    secret = customer(7, name="Secret Name", email="secret@example.org")
+    log = [
+        bronze_row("customers", "c", 1, secret),
+        bronze_row("customers", "u", 2, secret | {"email": "secret"}),
+        bronze_row("customers", "u", 3, json.dumps(secret)[:-9]),
+        bronze_row("customers", "u", 4, secret | {"id": "7"}),
+        bronze_row(None, "u", 5, secret) | {"topic": "shop.public.customers"},
+        bronze_row(None, None, 6, secret),
+        bronze_row("Customers ", "u", 7, secret),
+        bronze_row("customers", "u", 8, customer(8)) | {"before_json": json.dumps(secret)},
+        bronze_row("customers", "d", 9, secret),
+    ]
+    write_erased_lake(frame(spark, BRONZE_FIELDS, log), CUSTOMERS, lake)
+    everything = str([pq.ParquetFile(file).read().to_pylist() for file in Path(lake.root).rglob("*.parquet")])
+    assert "secret" not in everything.lower()
+    assert_same_rows(lake.silver(CUSTOMERS).read().select("id", "name"), [(8, "Kim")])
+
+
 def test_storing_dead_letters_again_doubles_nothing(spark, lake):
     records = frame(spark, TOPIC_RECORD_FIELDS, [dict(topic="t", kafka_partition=0, kafka_offset=1, msg_value="junk")])
     store_dead_letters(lake, records)

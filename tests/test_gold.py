@@ -2,9 +2,10 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from changemill.plans.chains import Retries
-from changemill.plans.gold import MissingSilverTable, build_marts
+from changemill.plans.gold import SHOP_MARTS, MissingSilverTable, build_marts
 from changemill.queries import gold, gold_sql
 from changemill.shop import ORDERS
 from tests.builders import DataFolder, customer, frame, item, moment, order, product
@@ -49,6 +50,25 @@ def test_each_sql_file_overwrites_its_own_mart(spark, lake, tmp_path):
     assert_same_rows(spark.read.parquet(lake.gold("b_ids")), [(3,)])
 
 
+def test_a_failed_build_leaves_the_published_mart(spark, lake, tmp_path):
+    (tmp_path / "ratio.sql").write_text("SELECT 6 div id AS ratio FROM silver_orders")
+    build_marts(lake, {"orders": spark.range(2, 3)}, tmp_path)
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        build_marts(lake, {"orders": spark.range(3)}, tmp_path)
+    assert_same_rows(spark.read.parquet(lake.gold("ratio")), [(3,)])
+    assert [path.name for path in Path(lake.marts).iterdir()] == ["ratio"]
+
+
+def test_customers_with_one_amount_and_scattered_ids_fall_into_even_cells(spark):
+    session = spark.newSession()
+    rows = session.range(20_000).selectExpr("xxhash64(id) AS id", "'' AS name", "'' AS city", "'' AS tier")
+    rows.selectExpr("*", "true AS is_current").createTempView("silver_customers")
+    rows.selectExpr("id AS customer_id", "'paid' AS status", "5 AS total_amount").createTempView("silver_orders")
+    staged = session.sql((SHOP_MARTS / "staging" / "gold_customer_ltv.sql").read_text())
+    cells, fullest = staged.groupBy("amount", "id_block").count().selectExpr("count(*)", "max(count)").first()
+    assert cells == 1000 and fullest < 40
+
+
 def test_a_missing_silver_table_is_named_before_anything_is_written(spark, lake):
     with pytest.raises(MissingSilverTable, match="gold_customer_ltv needs silver_customers"):
         build_marts(lake, {"orders": frame(spark, ORDERS.fields, [order(1)])})

@@ -7,6 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from changemill.functions.dates import DAY_MS, HOUR_MS
+from changemill.operators.changes import sound_changes
+from changemill.operators.quality import applicable
+from changemill.operators.state import apply_changes
 from changemill.plans.revenue import LiveRevenue
 from changemill.queries import silver_sql, streams_sql
 from changemill.queries.summaries import all_silver_rows
@@ -112,6 +115,9 @@ def test_a_crash_between_two_writes_is_recorded_and_leaves_no_trace(lake, data,
 def test_dedupe(lake, data, bronze_log):
     run_in_thirds(lake, data, start_dedupe, {"bronze_log": bronze_log + bronze_log[::-2]})
     assert_matches_sql(distinct_changes(lake).drop("before_json", "after_json"), data.path, streams_sql.STREAM_DEDUPE)
+    orders = apply_changes(None, applicable(sound_changes(distinct_changes(lake), [ORDERS]), ORDERS), ORDERS)
+    wanted = f"SELECT {', '.join(ORDERS.fields)} FROM ({silver_sql.SILVER_TABLES}) WHERE source_table = 'orders'"
+    assert_matches_sql(orders, data.path, wanted)
 
 
 def test_quality_alerts(lake, data, bronze_log):

@@ -9,7 +9,7 @@ from changemill.session import side_by_side
 from changemill.sources.merged import HistoryTable, KeyedTable
 from changemill.sources.versioned import MAX_LAYERS, ConcurrentChange, Mark, PlainTable
 from tests.builders import CITIES, city_changes, frame
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 from tests.plain import city_state, city_versions
 
 
@@ -97,6 +97,34 @@ def test_batches_in_any_order_give_the_same_table_settled_or_not(spark, merged):
     assert_same_rows(table.read(), wanted(given))
 
 
+def test_a_batch_costs_only_the_ranges_of_keys_that_it_touches(spark, merged):
+    table, wanted = merged
+    table.range_bytes = 4_000
+    given = city_changes(11, count=4000, keys=2000)
+    news = [("u", 10**7, key, key, "Lima", None) for key in (-5, 1999, 2**40)]
+    table.rebuild(frame(spark, CITIES.change_fields, given))
+    first, *middle, last = table.head().rows
+    table.merge(frame(spark, CITIES.change_fields, news).coalesce(1))
+
+    *_, passed_through = plan_of(table.read()).split("\n\n")[0].rpartition("\n   +- ")
+    assert len(middle) > 1 and "Scan parquet" in passed_through and "Exchange" not in passed_through
+    assert_same_rows(table.read(), wanted(given + news))
+    del table.range_bytes
+    table.settle()
+    assert list(table.head().rows[1:-1]) == middle and not {first, last} & set(table.head().rows)
+    assert_same_rows(table.read(), wanted(given + news))
+
+
+def test_a_lookup_opens_only_the_ranges_of_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), {"id": "bigint"}, ["id"])
+    table.range_bytes = 20_000
+    table.load(spark.range(20_000).selectExpr("IF(id > 0, xxhash64(id), NULL) AS id"))
+    wanted = [(None,), tuple(table.read().where(F.col("id") >= table.head().rows[3].low).agg(F.min("id")).first())]
+    found = table.read_for(frame(spark, "id bigint", wanted))
+    assert_same_rows(found, wanted)
+    assert {path.split("/")[-2] for path in found.inputFiles()} == {table.head().rows[x].name for x in (0, 3)}
+
+
 def test_many_batches_are_settled_by_themselves(spark, merged):
     table, wanted = merged
     given, batches = city_changes(8), MAX_LAYERS + 2
