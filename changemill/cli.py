@@ -14,28 +14,34 @@ from pyspark.sql import functions as F
 
 from changemill.lake import Lake
 from changemill.logs import LOGGER
-from changemill.plans.bronze import erased, folded, load_landing, store_dead_letters, write_copy
+from changemill.plans.bronze import folded, load_landing, store_dead_letters, write_copy, write_erased_lake
 from changemill.plans.chains import Retries, run_batch_route, run_nightly
+from changemill.plans.export import export_silver
 from changemill.plans.gate import THRESHOLD_PCT, check_run
 from changemill.plans.gold import SHOP_MARTS, MissingSilverTable, build_marts, row_counts, store_mart
 from changemill.plans.intake import changes_of
 from changemill.plans.merge import backfill, replay_quarantine, settle_silver, version_diff
 from changemill.plans.rebuild import rebuild_silver
 from changemill.plans.reporting import REPORTS, store_report
+from changemill.plans.resync import sweep_silver
 from changemill.session import KAFKA_CONNECTOR, build_session
 from changemill.settings import StreamSettings
 from changemill.shop import CUSTOMERS, ORDER_ITEMS, ORDERS
+from changemill.sources.datasets import DATASETS
 from changemill.sources.landing import stream_landing
+from changemill.sources.parquet import stream_parquet
+from changemill.sources.published import replaced_folders
 from changemill.sources.topics import read_archive, stream_archive, stream_kafka
-from changemill.spec import TableSpec
+from changemill.spec import TableSpec, ddl
 from changemill.streaming.enrichment import start_order_enrichment
-from changemill.streaming.ingest import start_bronze_ingest, start_silver_upsert
+from changemill.streaming.ingest import start_bronze_ingest, start_silver_upsert, start_truncating_upsert
 from changemill.streaming.matching import start_line_matching
 from changemill.streaming.metrics import run_monitored
 from changemill.streaming.monitors import start_change_rates, start_dedupe, start_quality_alerts
 from changemill.streaming.payments import start_payment_clocks
 from changemill.streaming.revenue import start_daily_revenue
 from changemill.streaming.sessions import start_edit_sessions
+from changemill.streaming.transactions import start_transaction_merge
 
 # The streams of the `watch` command, each with the tables whose typed changes it reads; none means bronze rows.
 WATCHERS = {
@@ -106,18 +112,22 @@ def parser() -> argparse.ArgumentParser:
 
 
 def _add_streams(command: AddCommand) -> None:
-    ingest, upsert, watch = command(_ingest), command(_upsert), command(_watch)
+    ingest, upsert, transactions, watch = map(command, (_ingest, _upsert, _transactions, _watch))
     source = ingest.add_mutually_exclusive_group()
     source.add_argument("--landing", action="store_true", help="read the lake's landing folder instead of Kafka")
     source.add_argument("--archive", metavar="FOLDER", help="read Parquet files of topic records instead of Kafka")
+    upsert.add_argument("--truncates", action="store_true", help="let op 't' empty its table")
+    transactions.add_argument("log", help="a folder of Parquet files of bronze rows with tx_id and tx_seq")
+    transactions.add_argument("markers", help="a folder of Parquet files of the transactions' markers")
     watch.add_argument("stream", choices=WATCHERS)
-    for sub in (ingest, upsert, watch):
+    for sub in (ingest, upsert, transactions, watch):
         sub.add_argument("--to-end", action="store_true", help="stop at the end of the present input")
 
 
 def _add_batch_jobs(command: AddCommand) -> None:
     command(_load)
     command(_rebuild)
+    command(_export)
     gate, gold, nightly, route = command(_gate), command(_gold), command(_nightly), command(_route)
     gate.add_argument("--run-id", type=int, help="the rebuild to check (default: the latest)")
     nightly.add_argument("--retries", type=int, default=Retries.times, help="further attempts per stage")
@@ -143,6 +153,7 @@ def _add_repairs(command: AddCommand) -> None:
     diff.add_argument("old", type=int)
     diff.add_argument("new", type=int, nargs="?", help="default: the newest version")
     rollback.add_argument("version", type=int)
+    command(_sweep).add_argument("chunks", help="Parquet files of the ranges in which the snapshot was read")
 
 
 def _add_upkeep(command: AddCommand) -> None:
@@ -173,10 +184,19 @@ def _ingest(lake: Lake, options: argparse.Namespace) -> Outcome:
 def _upsert(lake: Lake, options: argparse.Namespace) -> Outcome:
     """Stream bronze into the silver tables."""
     settings = _settings(options)
-    run_monitored(lake, start_silver_upsert, lake.bronze.stream(settings), settings)
+    start = start_truncating_upsert if options.truncates else start_silver_upsert
+    run_monitored(lake, start, lake.bronze.stream(settings), settings)
     return {"stopped": "silver_upsert"}
 
 
+def _transactions(lake: Lake, options: argparse.Namespace) -> Outcome:
+    """Stream changes into the silver tables by whole source transactions."""
+    settings, folders = _settings(options), {"transaction_log": options.log, "transaction_markers": options.markers}
+    streams = (stream_parquet(lake.spark, ddl(DATASETS[name]), path, settings) for name, path in folders.items())
+    run_monitored(lake, start_transaction_merge, *streams, settings)
+    return {"stopped": "transaction_merge"}
+
+
 def _watch(lake: Lake, options: argparse.Namespace) -> Outcome:
     """Keep one of the live tables up to date from bronze."""
     settings, (start, specs) = _settings(options), WATCHERS[options.stream]
@@ -198,6 +218,11 @@ def _rebuild(lake: Lake, _options: argparse.Namespace) -> Outcome:
     return asdict(rebuild_silver(lake))
 
 
+def _export(lake: Lake, _options: argparse.Namespace) -> Outcome:
+    """Write the silver tables as plain Parquet folders."""
+    return {"folders": export_silver(lake)}
+
+
 def _gate(lake: Lake, options: argparse.Namespace) -> Outcome:
     """Check a rebuild's data quality; exit with 0 only on PASS."""
     return asdict(check_run(lake, options.run_id, options.threshold))
@@ -259,6 +284,12 @@ def _rollback(lake: Lake, options: argparse.Namespace) -> Outcome:
     return {"version": lake.silver(_table(lake, options)).restore(options.version).number}
 
 
+def _sweep(lake: Lake, options: argparse.Namespace) -> Outcome:
+    """Remove the silver rows that a new snapshot of the source did not find."""
+    sweep_silver(lake, lake.spark.read.schema(ddl(DATASETS["snapshot_chunks"])).parquet(options.chunks))
+    return {"versions": lake.silver_group.versions()}
+
+
 def _compact(lake: Lake, _options: argparse.Namespace) -> Outcome:
     """Merge bronze's small files."""
     return {"replaced_files": lake.bronze.compact()}
@@ -283,15 +314,20 @@ def _fold(lake: Lake, options: argparse.Namespace) -> Outcome:
 
 
 def _erase(lake: Lake, options: argparse.Namespace) -> Outcome:
-    """Write a copy of bronze that holds nothing but the key of a table's deleted rows."""
-    copy = write_copy(erased(lake.bronze.read(verbatim=True), _table(lake, options)), options.target)
-    return {"bronze_rows": copy.read().count()}
+    """Write a new lake that holds nothing but the key of a table's deleted rows."""
+    copy = Lake(lake.spark, options.target, lake.tables)
+    write_erased_lake(lake.bronze.read(verbatim=True), _table(lake, options), copy)
+    return {"bronze_rows": copy.bronze.read().count()}
 
 
 def _unused(lake: Lake, options: argparse.Namespace) -> Outcome:
     """List the files and folders that are no longer needed. Nothing is removed."""
-    layers = [path for table in lake.versioned_tables() for path in table.unused_layers(timedelta(days=options.days))]
-    return {"layers": layers, "bronze_files": lake.bronze.replaced_files()}
+    retention = timedelta(days=options.days)
+    return {
+        "layers": [path for table in lake.versioned_tables() for path in table.unused_layers(retention)],
+        "folders": [path for parent in (lake.marts, lake.exports) for path in replaced_folders(lake.spark, parent)],
+        **lake.bronze.superseded(retention),
+    }
 
 
 def _settings(options: argparse.Namespace) -> StreamSettings:

@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from changemill.lake import Lake
 from changemill.operators.changes import change_keys, flatten
-from changemill.operators.envelope import decode, encode
+from changemill.operators.envelope import RECORD_FIELDS, decode, encode
 from changemill.operators.payload import with_object
-from changemill.plans.bronze import erased, folded, load_landing, store_dead_letters, write_copy
+from changemill.plans.bronze import folded, load_landing, store_dead_letters, write_copy, write_erased_lake
 from changemill.queries.summaries import SHOP_COLUMNS
+from changemill.settings import RUN_TO_END, StreamSettings
 from changemill.shop import CUSTOMERS, ORDERS, ORIGIN, SHOP_TABLES
 from changemill.sources.datasets import read_table, replay
-from changemill.sources.landing import read_landing, write_landing
+from changemill.sources.landing import read_landing, stream_landing, write_landing
 from changemill.sources.scratch import scratch_folder
 from changemill.sources.topics import stream_archive
 from changemill.spec import CHANGE_HEADER, ddl
 from changemill.streaming.ingest import start_bronze_ingest
-from changemill.streaming.metrics import run_monitored
+from changemill.streaming.metrics import StreamMonitor, run_monitored
 
 
 def ingest_records(lake: Lake, data_dir: str) -> None:
@@ -52,6 +53,26 @@ def bronze_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bronze_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze log of a landing folder that gets the values before its stream, during it, and while it is stopped."""
+    lake, records = Lake.temporary(spark), read_table(spark, data_dir, "cdc_records")
+    before, during, while_stopped = (records.where(F.pmod("kafka_offset", 3) == number) for number in range(3))
+    write_landing(before, lake.landing)
+    lines = stream_landing(spark, lake.landing, RUN_TO_END)
+    with StreamMonitor(lake):
+        running = start_bronze_ingest(lake, lines, StreamSettings(trigger_interval="200 milliseconds"))
+        try:
+            running.processAllAvailable()
+            write_landing(during, lake.landing)
+            running.processAllAvailable()
+        finally:
+            running.stop()
+    write_landing(while_stopped, lake.landing)
+    for _ in range(2):
+        run_monitored(lake, start_bronze_ingest, lines, RUN_TO_END)
+    return lake.bronze.read(verbatim=True).drop(*RECORD_FIELDS)
+
+
 def flatten_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bronze row of the shop's tables as a typed change, before any validation."""
     changes = flatten(read_table(spark, data_dir, "bronze_log"), SHOP_TABLES)
@@ -91,6 +112,7 @@ def bronze_history_fold(spark: SparkSession, data_dir: str, keep_from: date = da
 
 
 def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer changes in a copy of the log that has forgotten all about deleted customers but their ids."""
-    copy = write_copy(erased(read_table(spark, data_dir, "bronze_log"), CUSTOMERS), scratch_folder(spark, "erased"))
-    return flatten(copy.read(), [CUSTOMERS]).select(*CUSTOMERS.change_fields)
+    """The customer changes in a copy of the lake that has forgotten all about deleted customers but their ids."""
+    copy = Lake.temporary(spark)
+    write_erased_lake(read_table(spark, data_dir, "bronze_log"), CUSTOMERS, copy)
+    return flatten(copy.bronze.read(), [CUSTOMERS]).select(*CUSTOMERS.change_fields)

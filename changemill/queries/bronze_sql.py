@@ -22,6 +22,10 @@ SELECT topic, kafka_partition, kafka_offset, kafka_ts,
 FROM {decoded(SHOP_RECORDS)}
 """
 
+BRONZE_OF_LANDED_LINES = f"""
+SELECT op, ts_ms, source_table, lsn, before_json, after_json, ingest_date FROM {decoded(LANDED_LINES)}
+"""
+
 BRONZE_LOAD_FILES = f"""
 SELECT source_table, ingest_date, op, count(*) AS bronze_rows, count(before_json) AS with_before,
   count(after_json) AS with_after, min(lsn) AS min_lsn, max(lsn) AS max_lsn
@@ -72,7 +76,7 @@ WITH changes AS (
   SELECT *, {json_object("before_json")} AS earlier FROM {flattened("bronze_log")} WHERE source_table = 'customers'),
 gone AS (SELECT id, ts_ms, lsn FROM changes WHERE {IS_SOUND} AND id IS NOT NULL QUALIFY {is_last("id")} AND op = 'd')
 SELECT op, c.ts_ms, c.lsn, c.id,
-  {", ".join(f"CASE WHEN gone.id IS NULL THEN {field} END AS {field}" for field in FIELDS["customers"][1:])}
+  {", ".join(f"CASE WHEN gone.id IS NULL AND c.id NOTNULL THEN {x} END AS {x}" for x in FIELDS["customers"][1:])}
 FROM changes c LEFT JOIN gone ON gone.id = coalesce(c.id, {whole_number("earlier", "id")})
 WHERE gone.id IS NULL OR (op = 'd' AND c.ts_ms = gone.ts_ms AND c.lsn = gone.lsn)
 """

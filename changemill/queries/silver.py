@@ -12,12 +12,14 @@ from changemill.operators.joins import stack
 from changemill.operators.quality import applicable
 from changemill.operators.state import apply_changes, latest_per_key, net_changes
 from changemill.operators.temporal import state_as_of
+from changemill.plans.dimensions import ImportedDimension
+from changemill.plans.export import export_silver
 from changemill.plans.merge import merge_changes, merge_report
 from changemill.plans.rebuild import rebuild_silver, rebuild_table
-from changemill.queries.summaries import all_silver_rows
+from changemill.queries.summaries import all_silver_rows, stacked_tables
 from changemill.session import side_by_side
 from changemill.settings import RUN_TO_END
-from changemill.shop import ORDER_ITEMS, ORDERS, PRODUCTS
+from changemill.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from changemill.sources.datasets import read_table, read_tables, stream_table
 from changemill.spec import CHANGE_HEADER, POSITION, TableSpec
 from changemill.streaming.ingest import start_silver_upsert
@@ -25,6 +27,8 @@ from changemill.streaming.metrics import run_monitored
 
 AS_OF_DAYS = (date(2025, 9, 4), date(2025, 9, 8), date(2025, 9, 12))
 
+_STATE_BATCHES = ((PRODUCTS, "product_changes"), (ORDERS, "order_changes"), (ORDER_ITEMS, "order_item_changes"))
+
 
 def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four silver tables after a rebuild from the whole bronze log, stacked."""
@@ -63,8 +67,23 @@ def silver_merge_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         lake.silver(spec).load(read_table(spark, data_dir, f"silver_{spec.name}"))
         return merge_report(lake, merge_changes(lake, spec, read_table(spark, data_dir, changes)))
 
-    batches = ((PRODUCTS, "product_changes"), (ORDERS, "order_changes"), (ORDER_ITEMS, "order_item_changes"))
-    return stack(side_by_side(spark, [partial(merge, *batch) for batch in batches]))
+    return stack(side_by_side(spark, [partial(merge, *batch) for batch in _STATE_BATCHES]))
+
+
+def silver_plain_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export silver before and after merging the waiting changes, and read the second export as plain Parquet."""
+    lake, table = Lake.temporary(spark), partial(read_table, spark, data_dir)
+    customers = ImportedDimension(lake, CUSTOMERS)
+
+    def export() -> dict[str, str]:
+        return export_silver(lake, lake.read_silver() | {CUSTOMERS.name: customers.versions.read()})
+
+    loads = (partial(lake.silver(spec).load, table(f"silver_{spec.name}")) for spec, _ in _STATE_BATCHES)
+    side_by_side(spark, [partial(customers.versions.publish, table("silver_customers")), *loads])
+    export()
+    merges = (partial(merge_changes, lake, spec, table(changes)) for spec, changes in _STATE_BATCHES)
+    side_by_side(spark, [partial(customers.merge_last, table("customer_changes")), *merges])
+    return stacked_tables({name: spark.read.parquet(folder) for name, folder in export().items()})
 
 
 def net_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """The expected results of ``queries.silver`` in DuckDB SQL."""
 
+from changemill.queries.history_sql import CUSTOMERS_HISTORY_MERGE
 from changemill.queries.shared_sql import (
+    ALL_FIELDS,
     CHANGE_TABLES,
     FIELDS,
     broken_rules,
@@ -65,3 +67,11 @@ FROM sound
 WHERE source_table = 'orders' AND id IS NOT NULL AND len(broken) = 0
 QUALIFY {is_last("id")} AND op <> 'd'
 """
+
+_MERGED = {"customers": f"({CUSTOMERS_HISTORY_MERGE})", **{x: merged(x) for x in FIELDS if x != "customers"}}
+
+MERGED_SILVER_TABLES = f"""
+SELECT source_table, {ALL_FIELDS}, effective_from::TIMESTAMPTZ AS effective_from,
+  effective_to::TIMESTAMPTZ AS effective_to, is_current
+FROM ({" UNION ALL BY NAME ".join(f"SELECT '{name}' AS source_table, * FROM {sql}" for name, sql in _MERGED.items())})
+"""

@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from changemill import cli
@@ -58,7 +59,7 @@ def test_the_batch_route_and_a_night_that_fails_the_gate(lake, command):
     assert command("replay", "orders", "--set", "status", "'paid'") == (0, {"repaired": 1, "still_invalid": 0})
     assert command("settle")[0] == 0
     assert lake.silver(ORDERS).read().count() == 3
-    assert command("unused") == (0, {"layers": [], "bronze_files": []})
+    assert not any(command("unused")[1].values())
     assert command("unused", "--days", 0)[1]["layers"]
 
 
@@ -66,6 +67,7 @@ def test_the_live_route(lake, command, tmp_path):
     land_a_sale(lake)
     assert command("ingest", "--landing", "--to-end")[0] == 0
     assert command("upsert", "--to-end")[0] == 0
+    assert pq.read_table(command("export")[1]["folders"]["orders"]).column_names == list(ORDERS.fields)
     assert command("watch", "line-matching", "--to-end")[0] == 0
     assert command("gold") == (0, {"marts": {"gold_customer_ltv": 1, "gold_daily_revenue": 1, "gold_top_products": 1}})
     assert command("compact") == (0, {"replaced_files": 0})

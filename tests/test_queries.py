@@ -19,6 +19,8 @@ from changemill.queries import (
     history_sql,
     quality,
     quality_sql,
+    resync,
+    resync_sql,
     silver,
     silver_sql,
     streams,
@@ -41,6 +43,10 @@ EXACT = {
     silver.latest_per_composite_key: silver_sql.LATEST_PER_COMPOSITE_KEY,
     silver.orders_merge: silver_sql.ORDERS_MERGE,
     silver.silver_merge_batch: silver_sql.SILVER_MERGE_BATCH,
+    silver.silver_plain_export: silver_sql.MERGED_SILVER_TABLES,
+    resync.truncate_events: resync_sql.SILVER_AFTER_TRUNCATES,
+    resync.snapshot_sweep: resync_sql.SILVER_AFTER_SWEEP,
+    resync.transaction_consistent_merge: resync_sql.SILVER_OF_WHOLE_TRANSACTIONS,
     silver.net_change_feed: silver_sql.NET_CHANGE_FEED,
     silver.orders_as_of: silver_sql.ORDERS_AS_OF,
     silver.silver_schema_upgrade: silver_sql.SILVER_SCHEMA_UPGRADE,
@@ -97,7 +103,7 @@ EXACT = {
     drills.silver_version_diff: drills_sql.SILVER_VERSION_DIFF,
     drills.silver_stream_handover: drills_sql.SILVER_STREAM_HANDOVER,
     drills.silver_publish_rollback: drills_sql.SILVER_PUBLISH_ROLLBACK,
-    drills.concurrent_silver_writers: silver_sql.SILVER_TABLES,
+    drills.concurrent_silver_writers: drills_sql.UNTORN_VIEWS,
 }
 
 UNROUNDED = {
@@ -107,8 +113,12 @@ UNROUNDED = {
     trade.product_pairs: trade_sql.PRODUCT_PAIRS,
 }
 
+INGESTS = {
+    bronze.bronze_ingest_stream: bronze_sql.BRONZE_INGEST_STREAM,
+    bronze.bronze_landing_stream: bronze_sql.BRONZE_OF_LANDED_LINES,
+}
+
 OTHERS = (
-    bronze.bronze_ingest_stream,
     bronze.envelope_encode,
     quality.orders_quarantine,
     trade.order_outcome_odds,
@@ -120,7 +130,7 @@ OTHERS = (
 
 @pytest.fixture(scope="module")
 def result_of(spark, small_data):
-    with running(spark, small_data, [*EXACT, *UNROUNDED, *OTHERS]) as results:
+    with running(spark, small_data, [*EXACT, *UNROUNDED, *INGESTS, *OTHERS]) as results:
         yield lambda query: results[query].result()
 
 
@@ -134,15 +144,15 @@ def test_equals_its_sql_up_to_floating_point_error(result_of, small_data, query)
     assert_matches_sql(result_of(query), small_data, UNROUNDED[query], tolerance=1e-9)
 
 
-def test_ingest_stores_every_record_with_its_images(result_of, small_data):
+@pytest.mark.parametrize("query", INGESTS)
+def test_ingest_stores_every_record_with_its_images(result_of, small_data, query):
     def respelled(table):
         for row in table.to_pylist():
             for image in ("before_json", "after_json"):
                 row[image] = json.dumps(json.loads(row[image] or "null"), sort_keys=True)
             yield tuple(row.values())
 
-    wanted = expected(small_data, bronze_sql.BRONZE_INGEST_STREAM)
-    assert_same_rows(respelled(result_of(bronze.bronze_ingest_stream)), respelled(wanted))
+    assert_same_rows(respelled(result_of(query)), respelled(expected(small_data, INGESTS[query])))
 
 
 def test_exported_envelopes_read_back_as_the_changes(result_of, small_data):

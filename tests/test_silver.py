@@ -4,15 +4,30 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import PySparkException
+
 from changemill import Lake, TableSpec
 from changemill.functions.dates import DAY_MS
 from changemill.functions.text import tidy
-from changemill.plans.merge import backfill, merge_bronze, merge_changes, merge_report, replay_quarantine, version_diff
+from changemill.plans.export import export_silver
+from changemill.plans.merge import (
+    backfill,
+    merge_bronze,
+    merge_changes,
+    merge_report,
+    merge_tables,
+    replay_quarantine,
+    version_diff,
+)
 from changemill.plans.rebuild import rebuild_silver, rebuild_table
 from changemill.plans.revenue import LiveRevenue
+from changemill.settings import RUN_TO_END
 from changemill.shop import ORDERS, PRODUCTS
 from changemill.sources.versioned import Mark
-from tests.builders import bronze_frame, change, customer, frame, order
+from changemill.streaming.ingest import start_silver_upsert
+from tests.builders import bronze_frame, change, customer, frame, item, order
 from tests.comparison import assert_same_rows
 
 LOG = [
@@ -96,6 +111,73 @@ def test_a_backfill_neither_overwrites_nor_revives(spark, lake):
     assert_same_rows(statuses(lake), [(1, "paid"), (3, "placed")])
 
 
+def rejected_counts(lake):
+    return lake.quarantine(ORDERS).read().count(), lake.unsound.read().count()
+
+
+def test_the_quarantine_holds_each_row_once_whichever_jobs_read_it(spark, lake):
+    def deliver():
+        invalid = [("orders", "u", day * DAY_MS, order(1, status="?")) for day in (0, 1, 1, 2)]
+        lake.bronze.append(bronze_frame(spark, *invalid, ("orders", "x", 1, None)))
+
+    def stream():
+        start_silver_upsert(lake, lake.bronze.stream(RUN_TO_END), RUN_TO_END).awaitTermination()
+
+    deliver()
+    rebuild_silver(Lake(spark, lake.root, [ORDERS]))
+    stream()
+    assert rejected_counts(lake) == (4, 1)
+
+    deliver()
+    lake.bronze.compact()
+    for first_day, wanted in ((3, 5), (2, 7), (2, 7)):
+        backfill(lake, ORDERS, date(2025, 9, first_day), date(2025, 9, 3))
+        assert rejected_counts(lake) == (wanted, 1)
+    stream()
+    assert rejected_counts(lake) == (8, 2)
+
+
+def test_merging_the_same_changes_again_leaves_the_quarantine_alone(spark, lake):
+    for _ in range(2):
+        merge_changes(lake, ORDERS, frame(spark, ORDERS.change_fields, [change("c", 1, order(None))] * 3))
+    assert rejected_counts(lake) == (3, 0)
+
+
+def test_readers_see_a_batch_in_all_tables_or_in_none(spark, lake):
+    def seen():
+        return {name: rows.count() for name, rows in Lake(spark, lake.root).read_silver().items()}
+
+    def sale(key):
+        return bronze_frame(spark, ("orders", "c", key, order(key)), ("order_items", "c", key, item(key)))
+
+    merge_bronze(lake, sale(1), Mark("stream", 0))
+    with pytest.raises(InterruptedError), lake.writing_silver(Mark("stream", 1)):
+        merge_tables(lake, sale(2).where("source_table = 'orders'"), Mark("stream", 1))
+        assert seen() == {"orders": 1, "order_items": 1}
+        raise InterruptedError
+    assert seen() == {"orders": 1, "order_items": 1}
+    merge_bronze(lake, sale(2), Mark("stream", 1))
+    assert seen() == {"orders": 2, "order_items": 2}
+
+
+def test_a_rebuild_ends_the_wait_for_a_writer_that_failed_before_it(spark, lake):
+    with pytest.raises(InterruptedError), lake.writing_silver(None):
+        raise InterruptedError
+    with lake.silver_group.writing("rebuild", replaces_all=True):
+        lake.silver(ORDERS).load(frame(spark, ORDERS.fields, [order(1)]))
+        assert lake.read_silver(patience_s=0.1) == {}
+    assert list(lake.read_silver()) == ["orders"]
+
+
+def test_an_export_is_plain_parquet_and_outlives_a_failed_one(spark, lake):
+    merge_bronze(lake, bronze_frame(spark, *LOG[2:5], ("orders", "d", 9, order(2))))
+    folders = export_silver(lake)
+    with pytest.raises(PySparkException):
+        export_silver(lake, {"orders": spark.range(5), "products": spark.range(5).selectExpr("1 div id AS id")})
+    assert pq.read_table(folders["orders"]).to_pylist() == [order(1, updated_at=None)]
+    assert pq.read_table(folders["products"]).to_pydict() == dict.fromkeys(PRODUCTS.fields, [])
+
+
 def test_repaired_changes_leave_the_quarantine_and_take_effect(spark, lake):
     rebuild_table(lake, ORDERS, bronze_frame(spark, *LOG, ("orders", "u", 9, order(2, status="LOST"))))
     replay_quarantine(lake, ORDERS, {"status": tidy("status")})
