@@ -4,12 +4,12 @@ from itertools import product
 
 import numpy as np
 import pytest
-import xxhash
 
 from changemill.llm.hamming import close_links, spanning_forest
 from changemill.llm.pigeonhole import SearchPlan, bit_products, field_counts, group_bits, partition_count
 from changemill.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.llm.corpus import ODD_ROWS, documents, edited, keeps_other_columns, plain_words, prose, records
+from tests.llm.corpus import ODD_ROWS, documents, edited, keeps_other_columns, prose, records
+from tests.llm.plain import all_close_pairs, components, plain_fingerprint
 
 ORIGINAL = prose(0, 900)
 ROWS = [
@@ -25,26 +25,6 @@ ROWS = [
 ]
 
 
-def plain_fingerprint(text):
-    words = [word.encode().lower() for word in plain_words(text)]
-    shingles = [b" ".join(words[start : start + 3]) for start in range(max(len(words) - 2, min(len(words), 1)))]
-    hashes = np.array([xxhash.xxh64(shingle, seed=42).intdigest() for shingle in shingles], np.uint64)
-    return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
-
-
-def components(nodes, links):
-    """Each node's component, as a set."""
-    of = {node: {node} for node in nodes}
-    for one, other in links:
-        if of[one] is not of[other]:
-            of |= dict.fromkeys(joined := of[one] | of[other], joined)
-    return of
-
-
-def all_close_pairs(values, distance):
-    return [(one, other) for one, other in product(values, values) if ((one ^ other) % 2**64).bit_count() <= distance]
-
-
 def plain_groups():
     prints = [plain_fingerprint(text) for _, text in ROWS]
     of = components(prints, all_close_pairs(set(prints), 3))

@@ -15,6 +15,7 @@ from changemill.llm.suffixes.induction import SEPARATOR, sorted_suffixes
 from changemill.llm.suffixes.queues import BucketQueue, Store
 from tests.comparison import plan_of
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, records
+from tests.llm.plain import plain_remainders
 
 PASSAGE, FOOTER = prose(1, 80), prose(2, 14)
 ROWS = [
@@ -34,21 +35,6 @@ ROWS = [
 ]
 
 
-def plain_remainders(rows, length):
-    texts = [(float("inf") if doc_id is None else doc_id, (text or "").encode()) for doc_id, text in rows]
-    first = {}
-    for order, data in sorted(texts):
-        for start in range(len(data) - length + 1):
-            first.setdefault(data[start : start + length], order)
-    for (doc_id, _), (order, data) in zip(rows, texts):
-        gone = np.zeros(len(data), bool)
-        for start in range(len(data) - length + 1):
-            if first[data[start : start + length]] < order:
-                gone[start : start + length] = True
-        spans = np.flatnonzero(np.diff(gone, prepend=False, append=False)).tolist()
-        yield doc_id, len(data), tuple(spans), np.frombuffer(data, np.uint8)[~gone].tobytes()
-
-
 def remainders(result):
     for row in records(result):
         assert row["text"] == row["kept"].decode(errors="replace")
