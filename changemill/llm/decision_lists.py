@@ -119,7 +119,8 @@ def _prune(examples: DataFrame, rule: Rule, stored: Mapping[str, str], min_suppo
 
     def counts(among: str) -> Column:
         conditions = [f"{among} AND {_condition(beginning, stored)}" for beginning in beginnings]
-        return F.array(*(F.expr(f"array(count_if({x} AND flagged), count_if({x} AND NOT flagged))") for x in conditions))
+        pairs = (f"array(count_if({holds} AND flagged), count_if({holds} AND NOT flagged))" for holds in conditions)
+        return F.array(*map(F.expr, pairs))
 
     counted = examples.agg(counts("prunes"), counts("true")).first()
     unseen, overall = ([Coverage(*pair) for pair in pairs] for pairs in counted)

@@ -60,7 +60,8 @@ WITH wanted AS (
   FROM {_shingles("benchmark", "item_id", "[least(len(words), 5)]")}),
 found AS (
   SELECT doc_id, item_id, count(*) / size AS share
-  FROM wanted JOIN {_shingles("documents", "doc_id", "(SELECT list(DISTINCT len(shingle)) FROM wanted)")} USING (shingle)
+  FROM wanted
+  JOIN {_shingles("documents", "doc_id", "(SELECT list(DISTINCT len(shingle)) FROM wanted)")} USING (shingle)
   GROUP BY doc_id, item_id, size
   HAVING 5 * count(*) >= 4 * size)
 SELECT doc_id, count(share) > 0 AS contaminated,

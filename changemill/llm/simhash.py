@@ -6,7 +6,7 @@ fingerprints are searched, so a group of copies may be of any size.
 """
 
 from collections.abc import Iterator
-from itertools import islice, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa

@@ -61,14 +61,14 @@ def test_the_output_reads_back_as_the_input_and_forges_no_turn(formatted):
 
 
 def test_null_turns_ties_and_repeated_rows_have_a_fixed_order(spark):
-    rows = [(1, None, "user", "z"), (1, 0, "assistant", "y"), (1, 0, "user", "a"), (1, 0, "user", "b"), (1, 0, "user", "b")]
+    rows = [(1, None, "user", "z"), (1, 0, "assistant", "y"), (1, 0, "user", "a"), *[(1, 0, "user", "b")] * 2]
     found = format_turns(turns(spark, rows[::-1])).select("position", F.col("segments")[1]["text"])
     assert_same_rows(found, enumerate("zyabb"))
 
 
 def test_a_conversation_that_is_spread_over_tasks_is_formatted_alike(spark):
-    chance = random.Random(1)
-    rows = [(chance.choice([1, None]), x // 2, chance.choice(["user", "assistant", "tool"]), "same") for x in range(600)]
+    chance, roles = random.Random(1), ["user", "assistant", "tool"]
+    rows = [(chance.choice([1, None]), x // 2, chance.choice(roles), "same") for x in range(600)]
     assert_same_rows(format_turns(turns(spark, rows), crowded_rows=20), format_turns(turns(spark, rows)))
 
 
@@ -79,7 +79,9 @@ def test_another_template_can_train_on_the_footer(spark):
     assert row.segments == [("[assistant]: ", False), ("a⟦1⟧", True), ("</s>", True)]
 
 
-@pytest.mark.parametrize("change", [{"opening": ("nobody",)}, {"header": "{role}"}, {"footer": "\n"}, {"loss": {"user": "x"}}])
+@pytest.mark.parametrize(
+    "change", [{"opening": ("nobody",)}, {"header": "{role}"}, {"footer": "\n"}, {"loss": {"user": ("title",)}}]
+)
 def test_a_template_that_cannot_work_is_refused(change):
     with pytest.raises(ValueError):
         replace(CHATML, **change)

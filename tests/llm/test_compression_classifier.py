@@ -13,7 +13,8 @@ ROWS = [(x, KINDS[x % 5](prose(x, 40 + 7 * x % 600))) for x in range(400)]
 
 @pytest.fixture(scope="module")
 def classifier(spark):
-    labels = [(x, int(x % 5 < 3)) for x in range(300)] + [(0, 1), (None, 0), (301, None), (302, 7), (9001, 0), (9002, 0)]
+    labels = [(x, int(x % 5 < 3)) for x in range(300)]
+    labels += [(0, 1), (None, 0), (301, None), (302, 7), (9001, 0), (9002, 0)]
     return train_classifier(documents(spark, ROWS + ODD_ROWS), spark.createDataFrame(labels, LABELS), max_examples=280)
 
 

@@ -50,7 +50,8 @@ def test_no_document_is_repeated_before_all_were_used(planned):
 
 
 def test_every_shard_is_the_same_mix(planned):
-    taken = total_by_source(((row["source"], x["shard"]), x["stop"] - x["start"]) for row in planned for x in row["pieces"])
+    pieces = [(row["source"], *piece.values()) for row in planned for piece in row["pieces"]]
+    taken = total_by_source(((source, shard), stop - start) for source, shard, start, stop in pieces)
     targets = {row["source"]: row["target"] for row in planned}
     assert all(abs(taken[source, shard] - target / 4) <= 2 for source, target in targets.items() for shard in range(4))
 
@@ -88,7 +89,8 @@ def test_apportionment_equals_dealing_seat_by_seat():
 
 
 def test_quotas_fill_equal_shards():
-    assert running_quotas([Fraction(70), Fraction(20), Fraction(30)], 10, 3) == [[0, 2, 5, 7], [0, 1, 1, 2], [0, 1, 2, 3]]
+    quotas = running_quotas([Fraction(70), Fraction(20), Fraction(30)], block=10, shards=3)
+    assert quotas == [[0, 2, 5, 7], [0, 1, 1, 2], [0, 1, 2, 3]]
 
 
 def test_excess_is_shared_again_until_no_target_is_above_its_cap():

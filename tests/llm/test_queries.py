@@ -85,7 +85,8 @@ def test_what_is_left_of_each_text(result_of, texts):
 
 def test_every_page_comes_back_from_the_archives(result_of, small_data):
     pages = rows_of(pq.read_table(f"{small_data}/pages.parquet", columns=["page_id", "html"]))
-    wanted = [(x, len(html.encode()), base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()) for x, html in pages]
+    payloads = [(page_id, html.encode()) for page_id, html in pages]
+    wanted = [(x, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode()) for x, data in payloads]
     assert_same_rows(result_of(queries.archived_pages).select(["page_id", "payload_bytes", "payload_digest"]), wanted)
 
 

@@ -30,7 +30,7 @@ def plain_groups():
     of = components(prints, all_close_pairs(set(prints), 3))
     members = [[doc_id for (doc_id, _), other in zip(ROWS, prints) if other in of[own]] for own in prints]
     names = [min((doc_id for doc_id in group if doc_id is not None), default=None) for group in members]
-    return [(row[0], own, name, len(group), min(of[own])) for row, own, name, group in zip(ROWS, prints, names, members)]
+    return [(x[0], own, name, len(ids), min(of[own])) for x, own, name, ids in zip(ROWS, prints, names, members)]
 
 
 def crowded_fingerprints():

@@ -113,6 +113,6 @@ def test_strings_that_touch_boilerplate_do_not_crowd_one_anchor():
     texts = [f"{prose(x, 20)} {FOOTER} {prose(x + 5000, 20)}".encode() for x in range(10, 1010)]
     data, offsets = b"".join(texts), np.cumsum([0, *map(len, texts)])
     starts, stops, _, anchors = Anchoring.from_sample(50, texts[:500]).runs(data, offsets)
-    distinct = sorted({(anchor, data[start : stop + 49]) for anchor, start, stop in zip(anchors.tolist(), starts, stops)})
+    distinct = sorted({(x, data[start : stop + 49]) for x, start, stop in zip(anchors.tolist(), starts, stops)})
     assert (anchors >= COMMON).any()
     assert max(len(list(passages)) for _, passages in groupby(distinct, lambda pair: pair[0])) < 100

@@ -48,7 +48,8 @@ def test_pages_come_back_once_each_from_small_files_and_splits(spark, tmp_path):
     write_warc(pages(spark, PAGES), str(folder), file_bytes=8000)
     found = read_warc(spark, str(folder), split_bytes=3001)
     columns = ("record_type", "payload", "payload_bytes", "payload_digest")
-    assert_same_rows(found.select(page_id_of("record_id"), page_id_of("refers_to"), *columns), [record(*x) for x in PAGES])
+    ids = map(page_id_of, ("record_id", "refers_to"))
+    assert_same_rows(found.select(*ids, *columns), [record(*page) for page in PAGES])
     assert found.where(page_id_of("record_id") == 61).first().target_uri.endswith("/%C3%BC%20%0D%0AWARC-Type:%20forged")
     assert len(list(folder.iterdir())) > 3
     assert all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in folder.iterdir())
@@ -56,7 +57,8 @@ def test_pages_come_back_once_each_from_small_files_and_splits(spark, tmp_path):
 
 def test_small_payloads_need_not_be_revisited(spark, tmp_path):
     write_warc(pages(spark, [(x, None, "ab"[: x % 2 + 1]) for x in range(4)]), str(tmp_path), min_revisit_bytes=2)
-    assert_same_rows(read_warc(spark, str(tmp_path)).where("record_type = 'revisit'").select(page_id_of("record_id")), [(3,)])
+    revisits = read_warc(spark, str(tmp_path)).where("record_type = 'revisit'")
+    assert_same_rows(revisits.select(page_id_of("record_id")), [(3,)])
 
 
 def test_no_pages_give_no_records(spark, tmp_path):
