@@ -91,7 +91,7 @@ def _ranked(shelved: DataFrame) -> DataFrame:
 
 
 def _wanted_ranks(purchases: DataFrame, shelved: DataFrame, wanted: int, task_rows: int) -> DataFrame:
-    """Per customer and shelf they bought from: the score ``per_buyer``, and enough ranks to hold ``wanted`` new ones."""
+    """Per customer and shelf of theirs: the score ``per_buyer``, and enough ranks to hold ``wanted`` new ones."""
     bought = lookup(purchases, shelved, ["product_id"], "inner").groupBy("customer_id", "shelf").count()
     sold = shelved.groupBy("shelf").agg(F.sum("buyers").alias("sold"))
     own_share = F.when(F.isnotnull("shelf"), F.col("count") / F.col("sold")).otherwise(0)

@@ -17,6 +17,10 @@ from tests.builders import frame, item, order, product
 from tests.comparison import assert_matches_sql, assert_same_rows, expected
 
 
+def shop(spark, *tables):
+    return [frame(spark, spec.fields, rows) for spec, rows in zip((ORDERS, ORDER_ITEMS, PRODUCTS), tables, strict=True)]
+
+
 def test_cancellation_risk_ranks_and_is_calibrated(spark, large_data):
     result = predictions.cancellation_risk(spark, large_data).toArrow()
     assert_matches_sql(result.drop_columns("risk"), large_data, predictions_sql.CANCELLATIONS)
@@ -90,8 +94,7 @@ def test_a_guest_account_that_bought_nearly_everything_gets_what_is_left(spark):
     catalogue = range(8195)
     orders = [order(key, customer_id=key, created_at="2025-03-01") for key in (1, 2)]
     lines = [item(key, order_id=1 if key >= 3 else 2, product_id=key) for key in catalogue]
-    tables = zip((ORDERS, ORDER_ITEMS, PRODUCTS), (orders, lines, map(product, catalogue)), strict=True)
-    offers = recommendations(*(frame(spark, spec.fields, rows) for spec, rows in tables), SECOND_QUARTER, task_rows=4096)
+    offers = recommendations(*shop(spark, orders, lines, map(product, catalogue)), SECOND_QUARTER, task_rows=4096)
     wanted = [(1, place, place - 1) for place in range(1, 4)] + [(2, place, place + 2) for place in range(1, 11)]
     assert_same_rows(offers.drop("score"), wanted)
 
@@ -105,7 +108,7 @@ def test_the_forecast_learns_from_all_earlier_days(spark):
     orders = [order(key, created_at=day) for key, day in enumerate(["2024-06-01", "2025-03-31"])]
     lines = [item(0, order_id=0, product_id=0), item(1)]
     products = [product(0, category="long ago"), product(1)]
-    tables = (frame(spark, x.fields, rows) for x, rows in ((ORDERS, orders), (ORDER_ITEMS, lines), (PRODUCTS, products)))
+    tables = shop(spark, orders, lines, products)
     forecast = dict(demand_forecast(*tables, SECOND_QUARTER, 1).select("category", "forecast_units").collect())
     assert 0 < forecast["long ago"] < forecast["home"]
 

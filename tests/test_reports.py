@@ -58,7 +58,8 @@ def test_a_before_image_that_no_change_left_reveals_a_lost_one(report):
 
 def test_a_key_is_stale_or_missing_if_its_last_change_was_rejected(report):
     prices = {1: [5, 0, -1], 2: [0], 3: [0, 5]}
-    rows = [bronze_row("products", "u", at, product(key, price=x)) for key in prices for at, x in enumerate(prices[key])]
+    images = [(at, product(key, price=price)) for key in prices for at, price in enumerate(prices[key])]
+    rows = [bronze_row("products", "u", *image) for image in images]
     assert_same_rows(
         report(quality.stale_silver_keys, "bronze_log", rows * 2),
         [

@@ -33,7 +33,8 @@ def test_a_late_truncate_spares_newer_rows_and_a_late_change_revives_none(spark,
 
 def test_each_truncate_closes_the_versions_then_open(spark, lake):
     unchanged = [("customers", "u", at, customer(1)) for at in (1, 4, 8)]
-    for batch in ([*unchanged, ("customers", "t", 8, None)], [("customers", "t", 3, None), ("customers", "T", 9, None)]):
+    late = [("customers", "t", 3, None), ("customers", "T", 9, None)]
+    for batch in ([*unchanged, ("customers", "t", 8, None)], late):
         merge_with_truncates(lake, bronze_frame(spark, *batch))
     assert_same_rows(spans(lake), [(1, 1, 3), (1, 4, 8), (1, 8, None)])
     assert lake.unsound.read().count() == 1
@@ -71,8 +72,9 @@ def test_a_transaction_shows_only_when_whole_also_over_a_restart(spark, lake, tm
         start_transaction_merge(lake, *streams, RUN_TO_END).awaitTermination()
 
     data, creation = DataFolder(spark, tmp_path), part(1, 1, "orders", "c", 1, order(1))
-    payment, outside = part(2, 1, "orders", "u", 9, order(1, status="paid")), part(None, None, "orders", "r", 0, order(5))
-    deliver([creation, creation, part(1, 2, "order_items", "c", 2, item(1)), payment, outside], [(1, "END", 3), (2, "END", 1)])
+    line, payment = part(1, 2, "order_items", "c", 2, item(1)), part(2, 1, "orders", "u", 9, order(1, status="paid"))
+    outside = part(None, None, "orders", "r", 0, order(5))
+    deliver([creation, creation, line, payment, outside], [(1, "END", 3), (2, "END", 1)])
     assert (ids(lake, ORDERS), ids(lake, ORDER_ITEMS)) == ([5], [])
 
     deliver([part(1, 3, "order_items", "c", 3, item(2, quantity=0))], [(3, "BEGIN", None)])
