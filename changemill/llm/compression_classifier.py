@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changemill.llm.frames import restore_row, sample_at_most, whole_row
+from changemill.llm.frames import in_small_batches, restore_row, sample_at_most, whole_row
 from changemill.llm.text import pieces, utf8
 from changemill.sources.scratch import materialize
 
@@ -72,12 +72,12 @@ class CompressionClassifier:
 
         Null and empty texts get the score of a text that neither dictionary favours. Nothing is shuffled.
         """
-        scored, score = docs.select(whole_row(), self.score("text").alias("score")), F.col("score")
+        scored, score = in_small_batches(docs).select(whole_row(), self.score("text").alias("score")), F.col("score")
         return restore_row(scored, {"score": score, "predicted": (score >= accept_from).cast("int")})
 
     def accepted(self, docs: DataFrame, accept_from: float = ACCEPT_FROM) -> DataFrame:
         """The rows that ``classify`` predicts as good, unchanged."""
-        return docs.where(self.score("text") >= accept_from)
+        return in_small_batches(docs).where(self.score("text") >= accept_from)
 
 
 def train_classifier(
@@ -92,7 +92,7 @@ def train_classifier(
     Other labels, null ids and null texts are ignored, and repeated rows count once. Without any bad example there is
     nothing to reject, and every text scores 1.
     """
-    texts = docs.select("doc_id", "text").where(F.isnotnull("text"))
+    texts = in_small_batches(docs).select("doc_id", "text").where(F.isnotnull("text"))
     usable = labels.select("doc_id", "label").where(F.col("label").isin(0, 1)).distinct()
     usable = usable.join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("draw", F.xxhash64("doc_id"))
     chosen = F.broadcast(sample_at_most(usable, max_examples).drop("draw"))

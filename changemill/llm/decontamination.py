@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changemill.llm.arrays import ranges
-from changemill.llm.frames import restore_row, whole_row
+from changemill.llm.frames import in_small_batches, restore_row, whole_row
 from changemill.llm.text import document_key, utf8
 from changemill.operators.joins import lookup, stack
 from changemill.sources.scratch import materialize
@@ -57,7 +57,7 @@ def find_items(
     """
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1")
-    texts = docs.select(document_key().alias("document"), utf8("text").alias("text"))
+    texts = in_small_batches(docs).select(document_key().alias("document"), utf8("text").alias("text"))
     items = benchmark.select(F.col("item_id").cast("long"), utf8("text").alias("text")).distinct()
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_bytes + 1
     schema = f"document {texts.schema['document'].dataType.simpleString()}, item_id long, containment double"

@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 from changemill.sources.scratch import materialize
 
 _DRAW_RANGE = 1 << 40
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The same rows, for a step that hands their texts to Python; sets the session's batch size unless that is set.
+
+    A task holds several copies of a batch outside the heap, and by default a batch of documents has tens of megabytes.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    return docs
 
 
 def whole_row() -> Column:

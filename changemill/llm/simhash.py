@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changemill.llm.frames import restore_row, whole_row
+from changemill.llm.frames import in_small_batches, restore_row, whole_row
 from changemill.llm.hamming import close_links
 from changemill.llm.text import document_key, utf8
 from changemill.operators.graph import component_roots
@@ -76,7 +76,7 @@ def drop_near_duplicates(
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Every ``document`` with its ``fingerprint`` and ``root``, the least fingerprint of its group."""
     hashed = docs.select(document_key().alias("document"), fingerprint("text", shingle_words).alias("fingerprint"))
-    hashed = materialize(hashed, "fingerprints")
+    hashed = materialize(in_small_batches(hashed), "fingerprints")
     distinct = materialize(hashed.select("fingerprint").distinct(), "fingerprints")
     roots = component_roots(close_links(distinct, max_distance), "one", "other")
     rooted = lookup(hashed, roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from changemill.llm.arrays import batches_of, rows_of
+from changemill.llm.frames import in_small_batches
 from changemill.llm.text import utf8
 from changemill.llm.warc_format import DamagedArchive, Record, digest, encode_record, message, records_in, split_message
 from changemill.sources.files import Folder
@@ -68,7 +69,7 @@ def write_warc(
     originals = copies.agg(F.min("page_id").alias("original"), F.count("*").alias("copies")).where("copies > 1")
     revisits = F.when(~F.col("original").eqNullSafe(F.col("page_id")), F.col("original")).alias("revisits")
     rows = rows.join(materialize(originals, "originals"), "content", "left")
-    rows = rows.select("page_id", "url", "payload", revisits)
+    rows = in_small_batches(rows).select("page_id", "url", "payload", revisits)
 
     folder, aside = Folder(spark, path), f"_writing-{uuid.uuid4().hex}"
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
