@@ -69,7 +69,9 @@ def drop_near_duplicates(
     groups = _members(docs, shingle_words, max_distance).groupBy("root")
     keepers = groups.agg(F.min(preference)["document"].alias("document"))
     repeat_number = F.row_number().over(Window.partitionBy("document").orderBy("document"))
-    rows = docs.select(whole_row(), document_key().alias("document")).withColumn("repeat", repeat_number)
+    # With exactly the keepers' type, the join needs no cast and reuses the window's shuffle.
+    document = document_key().cast(keepers.schema["document"].dataType).alias("document")
+    rows = docs.select(whole_row(), document).withColumn("repeat", repeat_number)
     return restore_row(rows.where("repeat = 1").join(keepers, "document", "left_semi"))
 
 
