@@ -37,7 +37,7 @@ def remove_repeats(
     docs: DataFrame,
     min_bytes: int = MIN_BYTES,
     block_bytes: int = 4 << 20,
-    shard_bytes: int = 1 << 20,
+    shard_bytes: int = 3 << 19,
     memory_bytes: int = 96 << 20,
     sample_bytes: int = 4 << 20,
 ) -> DataFrame:

@@ -198,16 +198,9 @@ class _Scan:
         suffixes, kind, successor = self._join(waves), np.concatenate(kinds), np.concatenate(successors)
         symbols = (suffixes["context"][:, 0].astype(np.int64) - low) * self._direction
         known = np.where(kind == _UNFOLDED, 0, suffixes["rank"])
-        order, ranks = _dense_ranks((3 * symbols + kind) * (np.ptp(known) + 1) + known)
-        # Unfolded suffixes with equal symbols follow their successors; each step looks twice as far along the chain.
-        for _ in range((len(waves) - 2).bit_length()):
-            if ranks[order[-1]] == done:
-                break
-            order, ranks = _dense_ranks(ranks * (done + 1) + ranks[successor])
-            successor = successor[successor]
-
+        order, ranks = _chain_order((3 * symbols + kind) * (np.ptp(known) + 1) + known, successor, len(waves) - 1)
         suffixes, induced = suffixes.take(order), kind[order] != _SEED
-        self._rank(suffixes, ranks[order])
+        self._rank(suffixes, ranks + 1)
         self._push(suffixes, self._induces(suffixes, induced) & ~stays(suffixes))
         yield suffixes, induced
 
@@ -280,12 +273,25 @@ def _preceding(values: np.ndarray, before_first: int) -> np.ndarray:
     return shifted
 
 
-def _dense_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the keys, and each key's rank from 1 among the distinct ones."""
+def _chain_order(keys: np.ndarray, successors: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sort by the keys along each item's chain of successors. Returns the order, and for each place its first equal.
+
+    Only the items that are still tied are sorted again, and each time they look twice as far.
+    """
     order, ranks = keys.argsort(), np.empty_like(keys)
-    ascending = keys[order]
-    ranks[order] = np.cumsum(ascending != _preceding(ascending, ascending[0] - 1))
-    return order, ranks
+    places, ascending = np.arange(len(keys)), keys[order]
+    for steps_left in range((longest - 1).bit_length(), -1, -1):
+        firsts = run_starts(ascending)
+        sizes = np.diff(firsts, append=len(places))
+        ranks[order[places]] = np.repeat(places[firsts], sizes)
+        places = places[np.repeat(sizes > 1, sizes)]
+        if not steps_left or not len(places):
+            break
+        tied = order[places]
+        refined = ranks[tied] * len(keys) + ranks[successors[tied]]
+        moves = refined.argsort()
+        order[places], ascending, successors = tied[moves], refined[moves], successors[successors]
+    return order, ranks[order]
 
 
 def _matching(heads: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -18,6 +18,9 @@ from changemill.llm.arrays import run_starts
 
 # A record that is being worked on takes about this much memory, with all its copies and indexes.
 _WORKING_BYTES = 512
+
+# The arrays of larger blocks fall out of the processor's cache, and get fresh pages from the system each time.
+_MAX_BLOCK = 50_000
 _RECORDS_PER_READ = 1 << 16
 
 
@@ -25,7 +28,7 @@ class Store:
     """One task's working space. Its tapes hold ``memory_bytes`` between them; the rest goes to files under ``uri``."""
 
     def __init__(self, uri: str, memory_bytes: int) -> None:
-        self.block = max(memory_bytes // _WORKING_BYTES, 2)
+        self.block = min(max(memory_bytes // _WORKING_BYTES, 2), _MAX_BLOCK)
         self.spilled_bytes = 0
         self._uri, self._budget, self._held_at_most = uri, memory_bytes, 0
         self._tapes: weakref.WeakSet[Tape] = weakref.WeakSet()

@@ -2,7 +2,7 @@
 
 import struct
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -55,17 +55,13 @@ class _Shard:
         self._origins, self._copies = BucketQueue(store, _ORIGIN), store.tape(_SPAN)
 
     def add_route(self, passages: Iterable[Passage]) -> None:
-        """Append a route's passages. One that an earlier document just sent byte for byte need not be sorted again."""
-        senders: dict[bytes, int] = {}
-        for precedence, of_document in groupby(passages, lambda passage: passage.precedence):
+        """Append a route's passages, unless all that need sorting are of one document and so cannot lose a byte."""
+        documents = (list(own) for _, own in groupby(self._unseen(passages), lambda passage: passage.precedence))
+        first, second = next(documents, None), next(documents, None)
+        for of_document in chain([first, second], documents) if second else ():
             document_offset = len(self.text)
             for passage in of_document:
-                if len(senders) > _REMEMBERED_PASSAGES:
-                    senders.clear()
-                if passage.text is None or senders.setdefault(passage.text, precedence) < precedence:
-                    self._copies.append(struct.pack("3q", passage.block, passage.start, passage.stop))
-                else:
-                    self._append(passage, document_offset)
+                self._append(passage, document_offset)
 
     def repeats(self) -> Iterator[pa.RecordBatch]:
         """The spans of all strings whose first occurrence is in another document."""
@@ -80,6 +76,17 @@ class _Shard:
             shifts = (origins["start"] - origins["offset"])[passages]
             yield pa.record_batch([origins["block"][passages], starts + shifts, stops + shifts], schema=SPAN)
 
+    def _unseen(self, passages: Iterable[Passage]) -> Iterator[Passage]:
+        """Note as copies the passages that an earlier document just sent byte for byte, and yield the others."""
+        senders: dict[bytes, int] = {}
+        for passage in passages:
+            if len(senders) > _REMEMBERED_PASSAGES:
+                senders.clear()
+            if passage.text is None or senders.setdefault(passage.text, passage.precedence) < passage.precedence:
+                self._copies.append(struct.pack("3q", passage.block, passage.start, passage.stop))
+            else:
+                yield passage
+
     def _append(self, passage: Passage, document_offset: int) -> None:
         offset = len(self.text)
         self.text.append(passage.text + bytes([SEPARATOR]))
