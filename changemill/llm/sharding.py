@@ -2,7 +2,7 @@
 
 Equal texts form a group. Groups are placed largest first, each in the shard whose residual capacity has the highest
 dot product with the group's demand. That rule is sequential, so it is applied twice. The *heavy* groups, of which
-there can only be a few thousand, are placed by the application itself. All others are dealt to *lanes*, and a task
+there can only be 768 per shard, are placed by the application itself. All others are dealt to *lanes*, and a task
 packs each lane into its share of the capacity that the heavy groups left.
 """
 
@@ -24,7 +24,8 @@ DIMENSIONS = ("bytes", "tokens", "rows")
 # How much each dimension counts. Where a few large texts keep all three from coming out even, bytes win.
 IMPORTANCE = (1.0, 0.2, 0.005)
 
-LANE_GROUPS = 8192
+# A lane has about this many groups for each shard.
+LANE_DEPTH = 512
 
 # A group is heavy if it fills more than this part of a shard in any dimension.
 _HEAVY = 1 / 256
@@ -46,7 +47,7 @@ def assign_shards(
     shards: int,
     tokens: Column | None = None,
     importance: Sequence[float] = IMPORTANCE,
-    lane_groups: int = LANE_GROUPS,
+    lane_depth: int = LANE_DEPTH,
     seed: int = 0,
 ) -> DataFrame:
     """Every row with its ``shard`` and its ``slot`` there, which replace columns of those names.
@@ -72,7 +73,7 @@ def assign_shards(
 
     part = _part_of_group(demands.groupBy("digest").agg(*sums), capacity)
     groups = materialize(demands.groupBy("digest", part.alias("part")).agg(*sums), "groups")
-    placement = _place_groups(groups, shards, capacity, np.asarray(importance, float), lane_groups)
+    placement = _place_groups(groups, shards, capacity, np.asarray(importance, float), lane_depth)
     placed = lookup(rows.select("row", "draw", "digest", part.alias("part")), placement, _GROUP, "inner")
     slotted = ShuffledOrder(placed, "shard", F.lit(1)).with_offsets()
     return restore_row(slotted, {"shard": F.col("shard"), "slot": F.col("offset")})
@@ -108,7 +109,7 @@ def _part_of_group(groups: DataFrame, capacity: np.ndarray) -> Column:
 
 
 def _place_groups(
-    groups: DataFrame, shards: int, capacity: np.ndarray, importance: np.ndarray, lane_groups: int
+    groups: DataFrame, shards: int, capacity: np.ndarray, importance: np.ndarray, lane_depth: int
 ) -> DataFrame:
     def demands_of(table: pa.Table) -> np.ndarray:
         return np.column_stack([table[name].to_numpy() for name in DIMENSIONS]) / capacity
@@ -133,7 +134,7 @@ def _place_groups(
     # as many times rarer, and get fewer lanes of their own.
     rows_per_shard = float(capacity[-1])
     tier = F.floor(F.log(256.0, F.greatest(fill * rows_per_shard, F.lit(1.0))))
-    lanes = F.ceil(shards * rows_per_shard / lane_groups / F.pow(F.lit(256), tier))
+    lanes = F.ceil(rows_per_shard / lane_depth / F.pow(F.lit(256), tier))
     light = groups.where(fill <= _HEAVY).withColumns({"tier": tier, "lane": F.pmod(F.xxhash64(*_GROUP), lanes)})
     light = light.groupBy("tier", "lane").applyInArrow(pack_lane, _PLACEMENT)
     return materialize(light.union(groups.sparkSession.createDataFrame(heavy, _PLACEMENT)), "placement")

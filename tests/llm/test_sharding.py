@@ -37,7 +37,7 @@ def shards_of(placed, text):
 
 @pytest.fixture(scope="module")
 def placed(spark):
-    return records(assign_shards(documents(spark, ROWS), 4, lane_groups=1000))
+    return records(assign_shards(documents(spark, ROWS), 4, lane_depth=250))
 
 
 def test_every_row_has_a_slot_of_its_own_without_gaps(placed):
@@ -55,7 +55,7 @@ def test_equal_texts_share_a_shard(placed):
 
 
 def test_the_order_of_the_input_does_not_matter(spark, placed):
-    again = records(assign_shards(documents(spark, ROWS[::-1]).repartition(3), 4, lane_groups=1000))
+    again = records(assign_shards(documents(spark, ROWS[::-1]).repartition(3), 4, lane_depth=250))
     assert Counter(tuple(row.values()) for row in again) == Counter(tuple(row.values()) for row in placed)
 
 
