@@ -322,10 +322,10 @@ def _erase(lake: Lake, options: argparse.Namespace) -> Outcome:
 
 def _unused(lake: Lake, options: argparse.Namespace) -> Outcome:
     """List the files and folders that are no longer needed. Nothing is removed."""
-    retention = timedelta(days=options.days)
+    retention, parents = timedelta(days=options.days), (lake.root, lake.marts, lake.exports)
     return {
         "layers": [path for table in lake.versioned_tables() for path in table.unused_layers(retention)],
-        "folders": [path for parent in (lake.marts, lake.exports) for path in replaced_folders(lake.spark, parent)],
+        "folders": [path for parent in parents for path in replaced_folders(lake.spark, parent)],
         **lake.bronze.superseded(retention),
     }
 

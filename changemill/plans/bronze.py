@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from posixpath import basename
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from changemill.plans.rebuild import rebuild_silver
 from changemill.sources.bronze import BRONZE_FIELDS, BronzeLog
 from changemill.sources.files import Folder
 from changemill.sources.landing import read_landing
+from changemill.sources.published import publish_folders
 from changemill.spec import POSITION, TableSpec, ddl, shared_keys
 
 
@@ -31,8 +33,7 @@ def load_landing(lake: Lake) -> None:
 def store_dead_letters(lake: Lake, records: DataFrame) -> DataFrame:
     """Replace the lake's dead letters, one folder per reason, by those among the records; return them."""
     letters = dead_letters(records, lake.tables)
-    writer = letters.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("reason").parquet(lake.dead_letters)
+    publish_folders(lake.spark, lake.root, {basename(lake.dead_letters): letters.write.partitionBy("reason").parquet})
     return lake.spark.read.schema(letters.schema).parquet(lake.dead_letters).select(*letters.columns)
 
 

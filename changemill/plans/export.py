@@ -16,6 +16,6 @@ def export_silver(lake: Lake, silver: Mapping[str, DataFrame] | None = None) ->
     was never written is exported with its schema. Other tables can be given by name.
     """
     silver = lake.read_silver(missing_as_empty=True) if silver is None else silver
-    publish_folders(lake.spark, lake.exports, silver)
+    publish_folders(lake.spark, lake.exports, {name: rows.write.parquet for name, rows in silver.items()})
     log_event("silver_exported", path=lake.exports, tables=list(silver))
     return {name: f"{lake.exports}/{name}" for name in silver}

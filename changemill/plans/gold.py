@@ -54,7 +54,7 @@ def build_marts(
 
 def store_mart(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
     """Replace a gold folder and return what it holds. If the write fails, the earlier mart stays."""
-    publish_folders(lake.spark, lake.marts, {name: rows})
+    publish_folders(lake.spark, lake.marts, {name: rows.write.parquet})
     log_event("mart_stored", mart=name, path=lake.gold(name))
     return lake.spark.read.schema(rows.schema).parquet(lake.gold(name))
 

@@ -29,6 +29,7 @@ from changemill.operators.joins import lookup
 from changemill.settings import StreamSettings
 from changemill.sources.files import Folder
 from changemill.sources.parquet import JSON_IN_PARQUET, stream_parquet
+from changemill.sources.published import publish_folders
 from changemill.sources.rejected import origin_in
 from changemill.sources.versioned import ConcurrentChange, Mark, Version, VersionedTable
 from changemill.spec import ddl
@@ -77,8 +78,9 @@ class BronzeLog:
         self.path = path
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the log by bronze rows."""
-        _in_folders(_filed(rows).write).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
+        """Replace the log by bronze rows. If the write fails, the earlier log stays."""
+        parent, _, name = self.path.rstrip("/").rpartition("/")
+        publish_folders(self.spark, parent, {name: _in_folders(_filed(rows).write).save})
 
     def append(self, rows: DataFrame) -> None:
         """Add bronze rows in a batch."""

@@ -76,7 +76,7 @@ class MergedTable(VersionedTable, ABC):
             return
         touched = self._touched(seen)
         renewed = self._write_ranges(self._with_pending(replace(seen, rows=touched)), [x.low for x in touched])
-        rows = self._evened((*(layer for layer in seen.rows if layer not in touched), *renewed))
+        rows = self._evened(renewed, tuple(layer for layer in seen.rows if layer not in touched))
 
         def swap(head: Version) -> Version | None:
             if head.rows != seen.rows or not set(seen.pending) <= set(head.pending):
@@ -136,18 +136,22 @@ class MergedTable(VersionedTable, ABC):
     def _touched(self, version: Version) -> Layers:
         return touched_ranges(version.rows, self._scan(version.pending, self.change_fields), self.keys[0])
 
-    def _evened(self, ranges: Layers) -> Layers:
-        """The ranges in order, with those that have grown too large cut up."""
+    def _evened(self, new: Layers, kept: Layers = ()) -> Layers:
+        """All ranges in order. One that was just written, and that no version lists yet, is cut up if it is large."""
 
         def cut(layer: Layer) -> Layers:
             if (parts := wanted_parts(layer.size, table_bytes, self.range_bytes)) < 2:
                 return (layer,)
             rows = self._scan((layer,), self._row_fields)
-            cuts = even_cuts(rows, self.keys[0], parts)
-            return self._write_ranges(rows, [layer.low, *cuts]) if cuts else (layer,)
+            if not (cuts := even_cuts(rows, self.keys[0], parts)):
+                return (layer,)
+            ranges = self._write_ranges(rows, [layer.low, *cuts])
+            self._folder.discard(f"layers/{layer.name}")
+            return ranges
 
-        table_bytes, in_order = total_size(ranges), sorted(ranges, key=lambda x: (x.low is not None, x.low))
-        return tuple(part for layer in in_order for part in cut(layer))
+        table_bytes = total_size(new + kept)
+        ranges = [*kept, *(part for layer in new for part in cut(layer))]
+        return tuple(sorted(ranges, key=lambda layer: (layer.low is not None, layer.low)))
 
     def _write_ranges(self, rows: DataFrame, lows: Sequence[int | None]) -> Layers:
         """Write rows, sorted by key, as the layers that begin at ``lows``."""

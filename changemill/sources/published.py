@@ -1,10 +1,10 @@
-"""Plain Parquet folders for readers that know nothing of the lake: marts, reports and exports."""
+"""Replacing plain folders, such as marts and exports, without ever leaving one half written."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from changemill.session import side_by_side
 from changemill.sources.files import Folder
@@ -12,16 +12,16 @@ from changemill.sources.files import Folder
 _REPLACED = "_replaced"
 
 
-def publish_folders(spark: SparkSession, parent: str, tables: Mapping[str, DataFrame]) -> None:
-    """Give each table the folder of its name. All are written aside first, so a failed write changes none.
+def publish_folders(spark: SparkSession, parent: str, writers: Mapping[str, Callable[[str], None]]) -> None:
+    """Replace each named folder by what its writer puts at a path. All write aside first, so a failure changes none.
 
     The earlier contents are not deleted but set aside, where ``replaced_folders`` finds them.
     """
     folder, run = Folder(spark, parent), uuid.uuid4().hex
     aside = f"_writing-{run}"
     try:
-        side_by_side(spark, [partial(x.write.parquet, f"{folder.path}/{aside}/{name}") for name, x in tables.items()])
-        for name in tables:
+        side_by_side(spark, [partial(write, f"{folder.path}/{aside}/{name}") for name, write in writers.items()])
+        for name in writers:
             _switch(folder, name, f"{aside}/{name}", f"{_REPLACED}/{name}-{run}")
     finally:
         folder.discard(aside)

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from changemill.functions.dates import DAY_MS
@@ -39,6 +40,14 @@ def test_every_landed_line_becomes_one_row_however_often_it_is_loaded(spark, lak
     assert_same_rows(lake.bronze.read().select("lsn"), [(1,), (1,), (None,), (None,)])
 
 
+def test_a_failed_load_leaves_the_earlier_log(spark, lake):
+    rows = bronze_frame(spark, ("orders", "c", 1, order(1)))
+    lake.bronze.overwrite(rows)
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        lake.bronze.overwrite(lake.bronze.read().withColumn("lsn", F.expr("1 div (lsn - 1)")))
+    assert_same_rows(lake.bronze.read(), rows)
+
+
 def test_a_table_name_cannot_choose_a_path(spark, lake):
     names = ["orders", "../../up", "", "x" * 500, "007", "__HIVE_DEFAULT_PARTITION__", None]
     lake.bronze.overwrite(bronze_frame(spark, *((name, "c", 1, None) for name in names)))

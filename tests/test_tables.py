@@ -97,7 +97,8 @@ def test_batches_in_any_order_give_the_same_table_settled_or_not(spark, merged):
     assert_same_rows(table.read(), wanted(given))
 
 
-def test_a_batch_costs_only_the_ranges_of_keys_that_it_touches(spark, merged):
+def test_a_batch_costs_only_the_ranges_of_keys_that_it_touches(spark, merged, monkeypatch):
+    monkeypatch.setattr("changemill.sources.merged.BROADCAST_BYTES", 0)
     table, wanted = merged
     table.range_bytes = 4_000
     given = city_changes(11, count=4000, keys=2000)
