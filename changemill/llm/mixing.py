@@ -122,8 +122,10 @@ def _planned(docs: DataFrame, recipe: Recipe, tokens: Column | None) -> DataFram
     )
     rings = ShuffledOrder(rows, "source", F.col("size"))
     planned = rings.with_offsets().join(F.broadcast(_source_plan(rings.totals(), recipe)), "source")
-    taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda total, piece: total + piece["stop"] - piece["start"])
-    return planned.withColumn("pieces", _pieces(recipe)).withColumn("taken", taken)
+    # In one projection, or the columns that a caller does not select could not be pruned before the shuffle.
+    pieces = _pieces(recipe)
+    taken = F.aggregate(pieces, F.lit(0).cast("long"), lambda total, piece: total + piece["stop"] - piece["start"])
+    return planned.withColumns({"pieces": pieces, "taken": taken})
 
 
 def _source_plan(totals: DataFrame, recipe: Recipe) -> DataFrame:

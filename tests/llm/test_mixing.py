@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 
@@ -6,6 +7,7 @@ import pytest
 
 from changemill.llm.mixing import Recipe, capped_targets, mix_sources, plan_mix, running_quotas, sainte_lague
 from changemill.llm.queries import rotating_weights
+from tests.comparison import plan_of
 from tests.llm.corpus import ODD_ROWS, documents, keeps_other_columns, plain_words, prose, records
 
 RECIPE = Recipe(rotating_weights, shards=4)
@@ -65,6 +67,12 @@ def test_the_seed_decides_and_the_input_order_does_not(spark, planned):
     assert outcome(records(plan_mix(shuffled, Recipe(rotating_weights, shards=4, seed=1)))) != outcome(planned)
 
 
+def test_a_plan_without_texts_does_not_shuffle_them(spark):
+    plan = plan_of(plan_mix(documents(spark, ROWS[:5]), RECIPE).select("doc_id", "taken", "pieces"))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert shuffled and not any(re.search(r"\b(row|text)#", columns) for columns in shuffled)
+
+
 def test_the_mix_repeats_whole_rows_and_leaves_out_sources_without_weight(spark):
     mixed = records(mix_sources(documents(spark, ROWS), Recipe({"books": 1, "état": 5}, volume=0.2)))
     total = sum(len(plain_words(row[1])) for row in ROWS)
