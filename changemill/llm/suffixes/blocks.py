@@ -27,7 +27,9 @@ REMAINDER = pa.schema(
 # A mark is the section of the block that first has the anchor, times two, plus one if several documents have it.
 _SIGHTING = np.dtype([("tag", "u4"), ("mark", "u2")])
 _ROUTING = np.dtype([("tag", "u4"), ("route", "u4")])
-_SECTION_BYTES = 2048
+
+# Passages end where the first holder's section does. Short sections make most passages of a near copy identical.
+_SECTION_BYTES = 256
 _PASSAGE_STRINGS = 1024
 
 

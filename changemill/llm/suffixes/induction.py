@@ -86,16 +86,20 @@ class _Level:
             falls = np.append(falls[-1:], symbols[changes] < symbols[changes - 1])
             yield places[:-1][falls[:-1] & ~falls[1:]]
 
-    def _induce(self, valleys: Iterable[np.ndarray], depth: int = 0) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Run the rising scan, and return the falling one. Within a bucket, induced suffixes come before seeds."""
+    def _induce(self, valleys: Iterable[np.ndarray], depth: int = 0, complete: bool = True) -> _Scan:
+        """Run the rising scan, and return the falling one. Within a bucket, induced suffixes come before seeds.
+
+        Unless it has to be ``complete``, the falling scan gets only the seeds that induce something.
+        """
         rising, falling = BucketQueue(self.store, self.dtype), BucketQueue(self.store, self.dtype)
         last = self._tuples(np.array([len(self.text) - 1]))
         rising.push(2 * self.bucket_of(last), last)
         for seeds in valleys:
             rising.push(2 * self.bucket_of(seeds) + 1, seeds)
         for bucket, suffixes, induced in _Scan(self, rising, 1, depth):
-            falling.at(-2 * bucket + 1).append(suffixes.compress(induced).tobytes())
-        return iter(_Scan(self, falling, -1, depth))
+            wanted = induced if complete else induced & (suffixes["context"][:, 1] < suffixes["context"][:, 0])
+            falling.at(-2 * bucket + 1).append(suffixes.compress(wanted).tobytes())
+        return _Scan(self, falling, -1, depth)
 
     def _valley_ranks(self) -> Tape:
         """Each valley's rank among the valleys, in text order."""
@@ -114,7 +118,7 @@ class _Level:
         """The stretches between valleys as their ranks among the distinct ones, and bounds for these ranks."""
         named, landmarks = Permutation(self.store, from_top=np.int64), []
         seen, distinct, last_rank = 0, 0, -1
-        for _, suffixes, induced in self._induce(map(self._tuples, self._valleys())):
+        for _, suffixes, induced in self._induce(map(self._tuples, self._valleys()), complete=False):
             context = suffixes["context"]
             valleys = np.flatnonzero(induced & (context[:, 1] > context[:, 0]))
             if len(valleys):
