@@ -34,15 +34,14 @@ def with_object(rows: DataFrame, name: str, text: str, shape: str) -> DataFrame:
     """Add the column ``text`` decoded as ``shape``, a struct or map type; null unless it is one JSON object.
 
     ``from_json`` ignores whatever follows the first value, so the text is decoded as the first element of an array
-    whose second has to be the sentinel. The result passes through a generator because Catalyst would otherwise
-    copy the decoding into every filter on one of its fields.
+    whose second has to be the sentinel; a struct gets one more field for that. The result passes through a generator
+    because Catalyst would otherwise copy the decoding into every filter on one of its fields.
     """
-    value, last = F.get(name, 0), F.get(name, 1)
     if shape.startswith("struct<"):
-        shape, value = f"{shape.removesuffix('>')}, {_SENTINEL} boolean>", value.dropFields(_SENTINEL)
-    wrapped = F.concat(F.lit("["), F.expr(text), F.lit(f',{{"{_SENTINEL}":true}}]'))
+        shape = f"{shape.removesuffix('>')}, {_SENTINEL} boolean>"
+    wrapped = F.expr(f"""concat('[', {text}, ',{{"{_SENTINEL}":true}}]')""")
     values = F.from_json(wrapped, f"array<{shape}>", _STRICT_JSON)
-    only_value = F.when((F.size(name) == 2) & last[_SENTINEL].isNotNull(), value)
+    only_value = F.expr(f"IF(size({name}) = 2 AND get({name}, 1).{_SENTINEL} IS NOT NULL, get({name}, 0), NULL)")
     return rows.withColumn(name, F.explode(F.array(values))).withColumn(name, only_value)
 
 

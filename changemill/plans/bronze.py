@@ -68,7 +68,8 @@ def erased(bronze: DataFrame, spec: TableSpec) -> DataFrame:
     own, keys = bronze.where(may_be_own), {}
     for side in ("before", "after"):
         own = with_object(own, f"_{side}", f"{side}_json", f"struct<{ddl(spec.only_keys().fields)}>")
-        keys[side] = F.when(all_present(f"_{side}.{name}" for name in spec.keys), F.col(f"_{side}"))
+        parts = [f"_{side}.{name}" for name in spec.keys]
+        keys[side] = F.when(all_present(parts), F.struct(*parts))
     key = F.coalesce(F.when(~is_delete(), keys["after"]), keys["before"], keys["after"])
 
     lives = F.isnull("_gone_at")
