@@ -325,7 +325,7 @@ def _unused(lake: Lake, options: argparse.Namespace) -> Outcome:
     retention, parents = timedelta(days=options.days), (lake.root, lake.marts, lake.exports)
     return {
         "layers": [path for table in lake.versioned_tables() for path in table.unused_layers(retention)],
-        "folders": [path for parent in parents for path in replaced_folders(lake.spark, parent)],
+        "folders": [path for parent in parents for path in replaced_folders(lake.spark, parent, retention)],
         **lake.bronze.superseded(retention),
     }
 

@@ -1,7 +1,9 @@
 """Replacing plain folders, such as marts and exports, without ever leaving one half written."""
 
+import time
 import uuid
 from collections.abc import Callable, Mapping
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -22,14 +24,15 @@ def publish_folders(spark: SparkSession, parent: str, writers: Mapping[str, Call
     try:
         side_by_side(spark, [partial(write, f"{folder.path}/{aside}/{name}") for name, write in writers.items()])
         for name in writers:
-            _switch(folder, name, f"{aside}/{name}", f"{_REPLACED}/{name}-{run}")
+            _switch(folder, name, f"{aside}/{name}", f"{_REPLACED}/{name}-{run}-{int(time.time())}")
     finally:
         folder.discard(aside)
 
 
-def replaced_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The contents that later ones have replaced, for the storage's clean-up job."""
-    return Folder(spark, parent).matches(f"{_REPLACED}/*")
+def replaced_folders(spark: SparkSession, parent: str, retention: timedelta) -> list[str]:
+    """The contents that were replaced before the retention period, for the storage's clean-up job."""
+    set_aside, cutoff_s = Folder(spark, parent).matches(f"{_REPLACED}/*"), time.time() - retention.total_seconds()
+    return [path for path in set_aside if int(path.rpartition("-")[2]) <= cutoff_s]
 
 
 def _switch(folder: Folder, name: str, new: str, old: str) -> None:

@@ -60,7 +60,8 @@ def test_the_batch_route_and_a_night_that_fails_the_gate(lake, command):
     assert command("settle")[0] == 0
     assert lake.silver(ORDERS).read().count() == 3
     assert not any(command("unused")[1].values())
-    assert command("unused", "--days", 0)[1]["layers"]
+    _, unused = command("unused", "--days", 0)
+    assert unused["layers"] and len(unused["folders"]) == 1
 
 
 def test_the_live_route(lake, command, tmp_path):
