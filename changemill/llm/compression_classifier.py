@@ -2,7 +2,8 @@
 
 One dictionary is trained on good texts and one on bad ones. A text's *advantage* is its size under the bad
 dictionary minus its size under the good one, per byte of text. A logistic curve turns that into the probability that
-the text is good (Platt, 1999).
+the text is good (Platt, 1999). In a text of a few words, one byte more or less would decide, so every text is measured
+as if some bytes of the usual advantage were added to it; how many is fitted along with the curve.
 
 Texts are compressed whole, but piece by piece: over a long stretch a compressor learns from the text itself and the
 dictionary stops mattering, so a score would otherwise depend on length.
@@ -11,7 +12,7 @@ dictionary stops mattering, so a score would otherwise depend on length.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changemill.llm.frames import in_small_batches, restore_row, sample_at_most, whole_row
-from changemill.llm.text import pieces, utf8
+from changemill.llm.text import WORD, or_empty, pieces, utf8
 from changemill.sources.scratch import materialize
 
 ACCEPT_FROM = 0.7
@@ -30,6 +31,7 @@ _DICTIONARY_BYTES = 110 * 1024
 _LEVEL = 3
 _FOLDS = (0, 1)
 _CERTAIN = 40.0
+_PRIOR_BYTES = (0, 16, 32, 64, 128, 256, 512)
 
 
 @dataclass(frozen=True)
@@ -39,38 +41,70 @@ class Dictionaries:
     good: bytes = b""
     bad: bytes = b""
 
-    def advantage(self, text: Column | str) -> Column:
-        """The bytes that the good dictionary saves over the bad one, per byte of text; 0 for a null or empty text."""
+    def saving(self, text: Column | str) -> Column:
+        """The bytes that the good dictionary saves over the bad one; 0 for a null or empty text."""
 
         def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             good, bad = _compressor(self.good), _compressor(self.bad)
 
-            def saved(data: bytes) -> float:
+            def saved(data: bytes) -> int:
                 cut = (data[start : start + _PIECE_BYTES] for start in range(0, len(data), _PIECE_BYTES))
-                return sum(len(bad.compress(piece)) - len(good.compress(piece)) for piece in cut) / max(len(data), 1)
+                return sum(len(bad.compress(piece)) - len(good.compress(piece)) for piece in cut)
 
             for texts in batches:
-                yield pa.array([saved(data.as_py()) for data in texts], pa.float64())
+                yield pa.array([saved(data.as_py()) for data in texts], pa.int64())
 
-        return F.arrow_udf(measure, "double")(utf8(text))
+        return F.arrow_udf(measure, "long")(utf8(text))
+
+
+@dataclass(frozen=True)
+class Calibration:
+    """The logistic curve over the advantage, which ``prior_bytes`` draw towards the ``usual`` one."""
+
+    slope: float = 0.0
+    intercept: float = 0.0
+    usual: float = 0.0
+    prior_bytes: int = 0
+
+    @classmethod
+    def fit(cls, savings: np.ndarray, sizes: np.ndarray, is_good: np.ndarray) -> Calibration:
+        """The likeliest curve for texts that are not empty, with the prior that gives the least squared error."""
+
+        def with_prior(prior_bytes: int) -> Calibration:
+            flat = cls(usual=float(np.mean(savings / sizes)), prior_bytes=prior_bytes)
+            slope, intercept = fit_curve(flat.advantage(savings, sizes), is_good)
+            return replace(flat, slope=slope, intercept=intercept)
+
+        def error(candidate: Calibration) -> float:
+            return np.square(_logistic(candidate.log_odds(savings, sizes)) - is_good).sum()
+
+        return min(map(with_prior, _PRIOR_BYTES), key=error)
+
+    def advantage[T: (Column, np.ndarray)](self, saving: T, size: T) -> T:
+        """The saving per byte, the prior's bytes included."""
+        return (saving + self.usual * self.prior_bytes) / (size + self.prior_bytes)
+
+    def log_odds[T: (Column, np.ndarray)](self, saving: T, size: T) -> T:
+        """The logarithm of the odds that a text is good."""
+        return self.slope * self.advantage(saving, size) + self.intercept
 
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """Two dictionaries and the logistic curve over their advantage."""
+    """Two dictionaries and the calibration of their difference."""
 
     dictionaries: Dictionaries
-    slope: float
-    intercept: float
+    calibration: Calibration
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a text is good, from the text alone."""
-        return 1 / (1 + F.exp(-self.slope * self.dictionaries.advantage(text) - self.intercept))
+        """The probability that a text is good, from the text alone; 0 if it is null or has no word."""
+        log_odds = self.calibration.log_odds(self.dictionaries.saving(text), F.octet_length(text))
+        return F.when(or_empty(text).rlike(WORD), 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
 
     def classify(self, docs: DataFrame, accept_from: float = ACCEPT_FROM) -> DataFrame:
         """Every row with its ``score`` and ``predicted`` (1 or 0), which replace columns of those names.
 
-        Null and empty texts get the score of a text that neither dictionary favours. Nothing is shuffled.
+        Null, empty and blank texts score 0, and repeated rows stay repeated. Nothing is shuffled.
         """
         scored, score = in_small_batches(docs).select(whole_row(), self.score("text").alias("score")), F.col("score")
         return restore_row(scored, {"score": score, "predicted": (score >= accept_from).cast("int")})
@@ -89,10 +123,10 @@ def train_classifier(
     these two bound what reaches the application's own process. The curve is fitted on two folds, each measured with
     the other's dictionaries, since a dictionary flatters the texts that it was made from.
 
-    Other labels, null ids and null texts are ignored, and repeated rows count once. Without any bad example there is
-    nothing to reject, and every text scores 1.
+    Other labels, null ids and texts without a word are ignored, and repeated rows count once. Without any bad example
+    there is nothing to reject, and every text with a word scores 1. With bad examples alone, all texts are rejected.
     """
-    texts = in_small_batches(docs).select("doc_id", "text").where(F.isnotnull("text"))
+    texts = in_small_batches(docs).select("doc_id", "text").where(F.col("text").rlike(WORD))
     usable = labels.select("doc_id", "label").where(F.col("label").isin(0, 1)).distinct()
     usable = usable.join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("draw", F.xxhash64("doc_id"))
     chosen = F.broadcast(sample_at_most(usable, max_examples).drop("draw"))
@@ -100,7 +134,7 @@ def train_classifier(
     fold = F.pmod(F.xxhash64("text"), F.lit(len(_FOLDS)))
     examples = materialize(texts.join(chosen, "doc_id").distinct().withColumn("fold", fold), "examples")
     if examples.where("label = 0").isEmpty():
-        return CompressionClassifier(Dictionaries(), 0.0, _CERTAIN)
+        return CompressionClassifier(Dictionaries(), Calibration(intercept=_CERTAIN))
 
     good, bad = (
         sample_at_most(pieces(examples.where(F.col("label") == label), _PIECE_BYTES, "fold"), max_pieces).collect()
@@ -110,11 +144,13 @@ def train_classifier(
     def dictionaries(without_fold: int | None = None) -> Dictionaries:
         return Dictionaries(*(_dictionary([x.piece for x in kind if x.fold != without_fold]) for kind in (good, bad)))
 
-    first, second = (
-        examples.where(F.col("fold") == fold).select(dictionaries(fold).advantage("text"), "label") for fold in _FOLDS
-    )
-    advantages, outcomes = np.array(sorted(first.union(second).take(max_examples))).T
-    return CompressionClassifier(dictionaries(), *fit_curve(advantages, outcomes == 1))
+    def measured(fold: int) -> DataFrame:
+        own = examples.where(F.col("fold") == fold)
+        return own.select(dictionaries(fold).saving("text"), F.octet_length("text"), "label")
+
+    first, second = map(measured, _FOLDS)
+    savings, sizes, outcomes = np.array(sorted(first.union(second).take(max_examples))).T
+    return CompressionClassifier(dictionaries(), Calibration.fit(savings, sizes, outcomes == 1))
 
 
 def fit_curve(values: np.ndarray, is_good: np.ndarray) -> tuple[float, float]:
@@ -127,7 +163,7 @@ def fit_curve(values: np.ndarray, is_good: np.ndarray) -> tuple[float, float]:
 
     weights = np.zeros(2)
     for _ in range(100):
-        predicted = (1 + np.tanh(design @ weights / 2)) / 2
+        predicted = _logistic(design @ weights)
         curvature = design.T * (predicted * (1 - predicted)) @ design
         step = np.linalg.lstsq(curvature, design.T @ (targets - predicted))[0]
         while loss(weights + step) > loss(weights):
@@ -138,6 +174,10 @@ def fit_curve(values: np.ndarray, is_good: np.ndarray) -> tuple[float, float]:
     return float(weights[0]), float(weights[1])
 
 
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
 def _dictionary(samples: Sequence[bytes]) -> bytes:
     """Samples that would about fit are their own dictionary; from more, the trainer picks the commonest stretches."""
     samples = [bytes(sample) for sample in samples]

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from changemill.llm.compression_classifier import fit_curve, train_classifier
+from changemill.llm.compression_classifier import Calibration, fit_curve, train_classifier
 from tests.llm.corpus import ODD_ROWS, documents, keeps_other_columns, prose, records
 
 LABELS = "doc_id long, label int"
@@ -33,7 +33,7 @@ def test_every_odd_row_gets_a_score(spark, classifier):
     scored = records(classifier.classify(documents(spark, ODD_ROWS).selectExpr("*", "'old' AS score")))
     assert len(scored) == len(ODD_ROWS) and keeps_other_columns(scored)
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.7) for row in scored)
-    assert len({row["score"] for row in scored if not row["text"]}) == 1
+    assert [row["score"] for row in scored if row["doc_id"] in (9001, 9002, 9003)] == [0, 0, 0]
 
 
 @pytest.mark.parametrize(("labels", "accepted"), [([], 5), ([(0, 1)], 5), ([(3, 0)], 0)])
@@ -47,3 +47,12 @@ def test_the_curve_recovers_true_probabilities():
     values = chance.normal(0, 0.05, 20_000)
     is_good = chance.random(len(values)) < 1 / (1 + np.exp(-40 * values - 1))
     assert fit_curve(values, is_good) == pytest.approx((40, 1), rel=0.06)
+
+
+def test_the_chance_bytes_of_a_short_text_do_not_condemn_it():
+    chance = np.random.default_rng(0)
+    sizes, is_good = np.exp(chance.uniform(2, 8, 5000)).round(), chance.random(5000) < 0.9
+    savings = np.where(is_good, 0.05, -0.1) * sizes + chance.normal(0, 3, 5000)
+    calibration = Calibration.fit(savings, sizes, is_good)
+    short, long = calibration.log_odds(np.array([-1, -100]), np.array([10, 1000]))
+    assert calibration.prior_bytes > 0 and short > 1 and long < -3
