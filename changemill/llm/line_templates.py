@@ -3,7 +3,8 @@
 A token with a digit is a variable from the start. A line then descends the tree by its number of tokens and by its
 leading tokens. In the leaf that it reaches, a token is *fixed* if many of the leaf's different lines have it in that
 place. If enough of a line is fixed, its other tokens become wildcards; otherwise the line is its own template. Every
-line whose template occurs in many documents is dropped.
+line whose template occurs in many documents is dropped. Copies of a text count once, or a document would be emptied
+only for having been copied.
 
 The tree is a grouping key and a leaf is summarised by counts, where a log parser would compare line after line. So
 templates do not depend on the order of the lines, and no leaf has to pass through one task.
@@ -34,7 +35,7 @@ class TemplateTree:
 
     A token is fixed if at least two, and at least ``min_token_share``, of its leaf's different lines agree on it. A
     line is generalised if ``min_similarity`` of its tokens are fixed, one of them beyond the ``leading_tokens``. A
-    template recurs if it is in ``min_documents`` documents.
+    template recurs if it is in ``min_documents`` documents with different texts.
     """
 
     leading_tokens: int = 2
@@ -55,7 +56,7 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     templates = _templates(materialize(lines.select("leaf", "form").distinct(), "forms"), tree)
     templates = materialize(templates.where("template <> form"), "templates")
     lines = lines.join(templates, "form", "left").withColumn("template", F.coalesce("template", "form"))
-    spread = lines.groupBy("template").agg(F.count_distinct("document").alias("n_documents"))
+    spread = lines.groupBy("template").agg(F.count_distinct("document.text_hash").alias("n_documents"))
     recurring = spread.where(F.col("n_documents") >= tree.min_documents)
     return lookup(lines, recurring, ["template"], "inner").select("document", "line_no", "template", "n_documents")
 
@@ -64,8 +65,8 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     """Every row with its cleaned ``text``, ``n_lines`` and ``n_dropped``, which replace columns of those names.
 
     Lines end at a line feed. Blank lines always stay, and a line of nothing but numbers matches only itself. A null
-    text stays null, with no lines. Repeated rows count as one document, and rows with null or repeated ids are told
-    apart by their text. Copies under different ids do count, so remove duplicate documents first.
+    text stays null, with no lines. Equal texts count as one document, and rows with null or repeated ids are told
+    apart by their text. Near copies do count, so remove near duplicates first.
     """
     dropped = recurring_lines(docs, tree).groupBy("document").agg(F.collect_set("line_no").alias("dropped"))
     rows = lookup(docs.select(whole_row(), document_key().alias("document")), dropped, ["document"])

@@ -24,8 +24,8 @@ WITH lines AS (
     IF(list_bool_and(numeric), raw, [IF(regexp_matches(x, '[0-9]'), '<*>', x) FOR x IN raw]) AS tokens,
     array_to_string(tokens, ' ') AS form, (len(tokens), tokens[:2]) AS leaf
   FROM (
-    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
-    FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents))),
+    SELECT doc_id, content, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
+    FROM (SELECT doc_id, md5(text) AS content, string_split(text, chr(10)) AS parts FROM documents))),
 forms AS (
   SELECT *, count(*) OVER (PARTITION BY leaf) AS n_forms FROM (SELECT DISTINCT leaf, form, tokens FROM lines)),
 placed AS (
@@ -36,7 +36,7 @@ templates AS (
     string_agg(IF(is_fixed, token, '<*>'), ' ' ORDER BY place), form) AS template
   FROM placed GROUP BY form),
 judged AS (
-  SELECT *, template NOTNULL AND count(DISTINCT doc_id) OVER (PARTITION BY template) >= 10 AS goes
+  SELECT *, template NOTNULL AND count(DISTINCT content) OVER (PARTITION BY template) >= 10 AS goes
   FROM lines LEFT JOIN templates USING (form))
 SELECT doc_id, count(line) AS n_lines, count(*) FILTER (goes) AS n_dropped,
   IF(n_lines > 0, coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT goes), ''), NULL) AS text

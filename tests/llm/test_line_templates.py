@@ -44,3 +44,9 @@ def test_variable_fields_become_wildcards(docs):
 
 def test_no_documents_give_none(spark):
     assert drop_recurring_lines(documents(spark, [])).isEmpty()
+
+
+def test_a_much_copied_document_loses_only_what_other_texts_share(spark):
+    bodies = [prose(0, 30)] * 20 + [prose(x, 30) for x in (1, 2, 3)]
+    docs = documents(spark, [(x, f"{body}\nAll rights reserved.") for x, body in enumerate(bodies)])
+    assert dict(drop_recurring_lines(docs, TREE).select("doc_id", "text").collect()) == dict(enumerate(bodies))
