@@ -1,12 +1,13 @@
 """Array steps that the operators' tasks share."""
 
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
 _ROWS_AT_ONCE = 256
+_BYTES_AT_ONCE = 4 << 20
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -17,8 +18,15 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The reverse of ``rows_of``."""
-    for some in batched(rows, _ROWS_AT_ONCE):
+    """The reverse of ``rows_of``. A batch ends early once its binary values amount to a few megabytes."""
+    rows = iter(rows)
+    for first in rows:
+        some, size = [], 0
+        for row in chain([first], rows):
+            some.append(row)
+            size += sum(len(value) for value in row if isinstance(value, bytes))
+            if len(some) == _ROWS_AT_ONCE or size >= _BYTES_AT_ONCE:
+                break
         yield pa.record_batch([list(column) for column in zip(*some, strict=True)], schema=schema)
 
 

@@ -83,14 +83,15 @@ def write_warc(
 
 
 def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """Every record of the ``*.warc.gz`` files under a path, with the columns of ``RECORD``.
+    """Every record of the ``*.warc.gz`` files at any depth under a path, with the columns of ``RECORD``.
 
     A task scans its ``split_bytes`` of a file for the gzip magic, proves a find by decoding records from there, and
     owns the records that begin in its range. ``payload`` is the block without its HTTP head, if it has one. Its size
     and digest are measured; for a revisit, which stores no payload, they are those declared for the full one. A
     damaged file fails the job with its name and the offset.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path).where("length > 0")
+    listed = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    files = listed.where("length > 0")
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
     splits = files.select("path", "length", F.explode(starts).alias("start"))
     size = files.agg(F.sum("length")).first()[0] or 0

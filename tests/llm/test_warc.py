@@ -6,9 +6,11 @@ import hashlib
 import io
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from changemill.llm.arrays import batches_of
 from changemill.llm.warc import page_id_of, read_warc, write_warc
 from changemill.llm.warc_format import DamagedArchive, encode_record, records_in
 from tests.comparison import assert_same_rows
@@ -61,6 +63,17 @@ def test_small_payloads_need_not_be_revisited(spark, tmp_path):
     assert_same_rows(revisits.select(page_id_of("record_id")), [(3,)])
 
 
+def test_archives_in_subfolders_are_read_but_not_those_being_written(spark, tmp_path):
+    for page_id, folder in enumerate([".", "segments/1/warc", "segments/2/warc", "_writing-aside"]):
+        write_warc(pages(spark, [(page_id, None, "text")]), str(tmp_path / folder))
+    assert_same_rows(read_warc(spark, str(tmp_path)).select(page_id_of("record_id")), [(0,), (1,), (2,)])
+
+
+def test_large_payloads_leave_a_task_a_few_at_a_time():
+    rows = [(bytes(3 << 20),)] * 4 + [(b"small",), (None,)] * 150
+    assert [len(batch) for batch in batches_of(rows, pa.schema({"payload": pa.binary()}))] == [2, 2, 256, 44]
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_warc(pages(spark, []), str(tmp_path / "new"))
     assert read_warc(spark, str(tmp_path / "new")).isEmpty()
