@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changemill.llm.chat import CHATML, audit_formatting, format_turns
+from changemill.llm.chat_examples import training_examples
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import records
 
@@ -89,3 +90,26 @@ def test_a_template_that_cannot_work_is_refused(change):
 
 def test_no_turns_give_no_conversations(spark):
     assert audit_formatting(format_turns(turns(spark, []))).isEmpty()
+
+
+def under_loss(example):
+    return [example["text"][span["start"] : span["stop"]] for span in example["loss_spans"]]
+
+
+def test_sound_conversations_become_texts_with_loss_spans(formatted):
+    examples = {row["conv_id"]: row for row in records(training_examples(formatted))}
+    assert examples.keys() == {1, 2, None}
+    assert examples[None]["text"] == "<|im_start|>user\nno id<|im_end|>\n" and not under_loss(examples[None])
+    assert under_loss(examples[1]) == ["hällo 😀", "a\\b\n"]
+    assert training_examples(formatted.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("crowded_rows", [10, 10**6], ids=["sliced", "whole"])
+def test_a_long_conversation_is_cut_between_turns_and_loses_nothing(spark, crowded_rows):
+    said = [(7, at, ("user", "assistant")[at % 2], "ü" * (at % 41)) for at in range(300)]
+    examples = training_examples(format_turns(turns(spark, said)), 500, crowded_rows)
+    rows = records(examples.orderBy("offset"))
+    whole = "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for *_, role, text in said)
+    assert "".join(row["text"] for row in rows) == whole
+    assert all(whole.startswith(row["text"], row["offset"]) and len(row["text"]) < 580 for row in rows)
+    assert [text for row in rows for text in under_loss(row)] == [text for *_, text in said[1::2] if text]
