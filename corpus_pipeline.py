@@ -2,19 +2,31 @@
 
 A stage is a function of ``(spark, docs, sf_dir)``; the folder holds the tables ``documents``, ``labels`` and
 ``benchmark``. Each works on all that the one before it kept, and all but the last return the columns that they got.
-Null or empty texts are scored like any other, and at most one of them outlives near-deduplication, as does one of any
-repeated rows. Without rows, every stage returns none.
+The classifier rejects null and blank texts, and one of any repeated rows outlives near-deduplication. Without rows,
+every stage returns none.
 """
 
+import argparse
+import json
+import uuid
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from changemill.llm.compression_classifier import train_classifier
 from changemill.llm.decontamination import decontaminate
 from changemill.llm.mixing import mix_sources
 from changemill.llm.queries import RECIPE, SHARDS, read_corpus_table, training_labels
-from changemill.llm.sharding import assign_shards
+from changemill.llm.sharding import assign_shards, write_shards
 from changemill.llm.simhash import drop_near_duplicates
-from changemill.sources.scratch import materialize
+from changemill.session import build_session
+from changemill.sources.files import Folder
+from changemill.sources.published import publish_folders
+from changemill.sources.scratch import Relay
+
+# In a stage's folder: the corpus that it came from, and a line with a unique name for each write on the way.
+_ORIGIN = "_origin"
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +64,50 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages. Each result is stored, so a lost executor costs one stage."""
+    """Take the folder's documents through all stages.
+
+    Each result is stored as Parquet, so a lost executor costs one stage, and is freed once the next one is stored.
+    """
+    docs, relay = read_corpus_table(spark, sf_dir, "documents"), Relay(spark, "pipeline")
+    for _, stage in STAGES:
+        docs = relay.advance(stage(spark, docs, sf_dir))
+    return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> dict[str, DataFrame]:
+    """Every stage's result by name, kept in a folder of that name, so that a later call goes on where this one failed.
+
+    A stage is skipped only if its folder was made from its predecessor's present one. The corpus is known by its
+    path alone: after changing its tables, take another ``work_dir``.
+    """
+    work, origin, results = Folder(spark, work_dir), sf_dir, {}
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+        stamp = f"{name}/{_ORIGIN}"
+        if not work.exists(stamp) or work.read_text(stamp).rpartition("\n")[0] != origin:
+            publish_folders(spark, work_dir, {name: partial(_store, stage(spark, docs, sf_dir), origin)})
+        docs = results[name] = spark.read.parquet(f"{work.path}/{name}")
+        origin = work.read_text(stamp)
+    return results
+
+
+def _store(docs: DataFrame, origin: str, path: str) -> None:
+    docs.write.parquet(path)
+    Folder(docs.sparkSession, path).write_text(_ORIGIN, f"{origin}\n{uuid.uuid4().hex}")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the training shards of a corpus, and print as JSON how many rows each stage returned."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
+    parser.add_argument("work_dir", help="the folder for each stage's result and the shards; repeat it to resume")
+    args = parser.parse_args(argv)
+    spark = build_session("corpus pipeline")
+    results = run_resumably(spark, args.corpus, args.work_dir)
+    *_, sharded = results.values()
+    publish_folders(spark, args.work_dir, {"shards": partial(write_shards, sharded)})
+    print(json.dumps({name: rows.count() for name, rows in results.items()}))
+
+
+if __name__ == "__main__":
+    main()

@@ -1,7 +1,9 @@
+import json
 from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from changemill.sources.scratch import materialize
@@ -46,3 +48,40 @@ def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     write_tables(tmp_path, {}, [])
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_failed_run_goes_on_from_its_last_stage_and_never_from_a_stale_one(spark, tmp_path, monkeypatch):
+    ran, broken = [], {2}
+
+    def without(doc_id):
+        def stage(spark, docs, sf_dir):
+            ran.append(doc_id)
+            if doc_id in broken:
+                raise OSError("made-up outage")
+            return docs.where(docs.doc_id != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    def left_after(*doc_ids):
+        ran.clear()
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(without, doc_ids)))
+        *_, last = corpus_pipeline.run_resumably(spark, str(tmp_path), str(tmp_path / "work")).values()
+        return sorted(row["doc_id"] for row in records(last))
+
+    documents(spark, CLEAN[:5]).write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(OSError, match="outage"):
+        left_after(1, 2, 3)
+    broken.clear()
+    assert (left_after(1, 2, 3), ran) == ([0, 4], [2, 3])
+    assert (left_after(1, 2, 3), ran) == ([0, 4], [])
+    assert (left_after(1, 4, 3), ran) == ([0, 2], [4, 3])
+
+
+def test_the_command_writes_the_shards_of_a_plain_run(spark, small_data, tmp_path, capsys):
+    def places(rows):
+        return sorted(rows.select("shard", "slot", "doc_id").collect())
+
+    corpus_pipeline.main([small_data, str(tmp_path)])
+    written = places(spark.read.parquet(str(tmp_path / "shards")))
+    assert len(written) == json.loads(capsys.readouterr().out)["sharding"] > 0
+    assert written == places(corpus_pipeline.run(spark, small_data))
