@@ -1,7 +1,7 @@
 """Continuing a type 2 dimension that was taken over without the changes that made it.
 
 A silver table keeps its changes and can place a late one exactly. An imported dimension has only its
-versions, so it can only grow at its end.
+versions, so it can only grow at its end. A batch reads and rewrites only the ranges of keys that it touches.
 """
 
 from functools import partial
@@ -13,6 +13,7 @@ from changemill.operators.history import VERSION_FIELDS, extend_dimension, merge
 from changemill.operators.quality import applicable
 from changemill.plans.intake import quarantine_invalid
 from changemill.session import side_by_side
+from changemill.sources.ranges import RevisedTable
 from changemill.sources.versioned import Mark, PlainTable
 from changemill.spec import TableSpec
 
@@ -27,23 +28,26 @@ class ImportedDimension:
         self.lake = lake
         self.spec = spec
         folder = f"{lake.root}/dimensions/{spec.name}"
-        self.versions = PlainTable(lake.spark, f"{folder}/table", {**spec.fields, **VERSION_FIELDS})
+        self.versions = RevisedTable(lake.spark, f"{folder}/table", {**spec.fields, **VERSION_FIELDS}, spec.keys)
         self.late_changes = PlainTable(lake.spark, f"{folder}/late", spec.change_fields)
 
     def merge_last(self, changes: DataFrame, mark: Mark | None = None) -> None:
         """Apply each key's last valid change, and quarantine the invalid ones."""
-        seen = self.versions.head().number
         quarantine_invalid(self.lake, self.spec, changes, mark)
-        merged = merge_last_changes(self.versions.read(seen), applicable(changes, self.spec), self.spec)
-        self.versions.update(merged, based_on=seen)
+        valid = applicable(changes, self.spec)
+        self.versions.revise(valid, lambda stored: merge_last_changes(stored, valid, self.spec))
 
     def extend(self, changes: DataFrame, mark: Mark | None = None) -> None:
         """Apply every valid change that is newer than its key's versions, and set the others aside."""
-        seen = self.versions.head().number
-        extended, late = extend_dimension(self.versions.read(seen), applicable(changes, self.spec), self.spec)
-        set_aside = [
-            partial(quarantine_invalid, self.lake, self.spec, changes, mark),
-            partial(self.late_changes.append, late, mark),
-        ]
-        side_by_side(self.lake.spark, set_aside)
-        self.versions.update(extended, based_on=seen)
+        valid = applicable(changes, self.spec)
+
+        def extended(stored: DataFrame) -> DataFrame:
+            versions, late = extend_dimension(stored, valid, self.spec)
+            set_aside = [
+                partial(quarantine_invalid, self.lake, self.spec, changes, mark),
+                partial(self.late_changes.append, late, mark),
+            ]
+            side_by_side(self.lake.spark, set_aside)
+            return versions
+
+        self.versions.revise(valid, extended)

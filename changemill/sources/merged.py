@@ -9,7 +9,6 @@ nor on how often each comes, and writers never need to wait for each other.
 
 from __future__ import annotations
 
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
@@ -21,9 +20,8 @@ from changemill.functions.columns import is_delete
 from changemill.operators.history import SPAN_FIELDS, as_dimension, revise_spans, version_spans
 from changemill.operators.joins import rows_with_keys
 from changemill.operators.state import as_changes, latest_per_key, overlay
-from changemill.sources.ranges import RANGE_BYTES, even_cuts, range_number, touched_ranges, wanted_parts
-from changemill.sources.schemas import conform
-from changemill.sources.versioned import MAX_LAYERS, Layer, Layers, Version, VersionedTable, Written, total_size
+from changemill.sources.ranges import RangedTable, touched_ranges
+from changemill.sources.versioned import MAX_LAYERS, Layers, Version, Written, total_size
 from changemill.spec import POSITION, TableSpec, ddl
 
 # Pending changes are worth a rewrite from this share of their ranges on, unless they are both few and small.
@@ -34,11 +32,10 @@ SMALL_BYTES = 64 << 20
 BROADCAST_BYTES = 16 << 20
 
 
-class MergedTable(VersionedTable, ABC):
+class MergedTable(RangedTable, ABC):
     """Merging, settling and rebuilding, for any way of applying changes."""
 
     keeps_journal = False
-    range_bytes = RANGE_BYTES
 
     def __init__(
         self,
@@ -48,9 +45,7 @@ class MergedTable(VersionedTable, ABC):
         keys: Sequence[str],
         order: Sequence[str] = POSITION,
     ) -> None:
-        super().__init__(spark, path)
-        self.fields = fields
-        self.keys = keys
+        super().__init__(spark, path, fields, keys)
         self.order = order
         self.change_fields = {"op": "string", **dict.fromkeys(order, "bigint"), **fields}
         self._row_fields = self.change_fields
@@ -75,8 +70,7 @@ class MergedTable(VersionedTable, ABC):
         if not seen.pending:
             return
         touched = self._touched(seen)
-        renewed = self._write_ranges(self._with_pending(replace(seen, rows=touched)), [x.low for x in touched])
-        rows = self._evened(renewed, tuple(layer for layer in seen.rows if layer not in touched))
+        rows = self._rewritten(seen.rows, touched, self._with_pending(replace(seen, rows=touched)))
 
         def swap(head: Version) -> Version | None:
             if head.rows != seen.rows or not set(seen.pending) <= set(head.pending):
@@ -136,42 +130,6 @@ class MergedTable(VersionedTable, ABC):
     def _touched(self, version: Version) -> Layers:
         return touched_ranges(version.rows, self._scan(version.pending, self.change_fields), self.keys[0])
 
-    def _evened(self, new: Layers, kept: Layers = ()) -> Layers:
-        """All ranges in order. One that was just written, and that no version lists yet, is cut up if it is large."""
-
-        def cut(layer: Layer) -> Layers:
-            if (parts := wanted_parts(layer.size, table_bytes, self.range_bytes)) < 2:
-                return (layer,)
-            rows = self._scan((layer,), self._row_fields)
-            if not (cuts := even_cuts(rows, self.keys[0], parts)):
-                return (layer,)
-            ranges = self._write_ranges(rows, [layer.low, *cuts])
-            self._folder.discard(f"layers/{layer.name}")
-            return ranges
-
-        table_bytes = total_size(new + kept)
-        ranges = [*kept, *(part for layer in new for part in cut(layer))]
-        return tuple(sorted(ranges, key=lambda layer: (layer.low is not None, layer.low)))
-
-    def _write_ranges(self, rows: DataFrame, lows: Sequence[int | None]) -> Layers:
-        """Write rows, sorted by key, as the layers that begin at ``lows``."""
-        key, batch = self.keys[0], uuid.uuid4().hex
-        if len(lows) < 2:
-            (layer,) = self._write(rows.sortWithinPartitions(key), self._row_fields)
-            return (layer._replace(low=lows[0] if lows else None),)
-        numbered = conform(rows, self._row_fields).withColumn("_range", range_number(key, lows))
-        gathered = numbered.hint("rebalance", "_range").sortWithinPartitions("_range", key)
-        layers = []
-        try:
-            gathered.write.partitionBy("_range").parquet(self._layer_path(batch))
-            for number, low in enumerate(lows):
-                self._folder.create(f"layers/{batch}/_range={number}")
-                (layer,) = self._write(Written(self._layer_path(f"{batch}/_range={number}")), self._row_fields)
-                layers.append(layer._replace(low=low))
-        finally:
-            self._folder.discard(f"layers/{batch}")
-        return tuple(layers)
-
     @abstractmethod
     def _outcome(self, changes: DataFrame) -> DataFrame:
         """The rows to store for a full history of changes."""

@@ -4,14 +4,17 @@ A range is a layer. It holds the keys from its ``low`` up to the next layer's; t
 null. A key that is no whole number leaves the table in one range.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from changemill.functions.columns import count_at_most, long_array
-from changemill.sources.versioned import Layers
+from changemill.sources.schemas import conform
+from changemill.sources.versioned import Layer, Layers, Version, VersionedTable, Written, total_size
 
 # Ranges have this size, or that share of a larger table, which keeps their number in the thousands.
 RANGE_BYTES = 128 << 20
@@ -44,3 +47,78 @@ def even_cuts(rows: DataFrame, key: str, parts: int) -> list[int]:
     least, greatest, cuts = rows.agg(F.min(key), F.max(key), quantiles).first()
     # Quantiles pass through doubles, which may round a large key out of the rows' own range.
     return sorted({cut for cut in cuts or [] if least < cut <= greatest})
+
+
+class RangedTable(VersionedTable):
+    """A versioned table whose rows lie in ranges of the first of its ``keys``."""
+
+    range_bytes = RANGE_BYTES
+
+    def __init__(self, spark: SparkSession, path: str, fields: Mapping[str, str], keys: Sequence[str]) -> None:
+        super().__init__(spark, path)
+        self.fields = fields
+        self.keys = keys
+        self._row_fields = fields
+
+    def _rewritten(self, ranges: Layers, touched: Layers, rows: DataFrame) -> Layers:
+        """All ranges, with ``rows`` in place of what the touched ones held."""
+        if ranges and not touched:
+            return ranges
+        renewed = self._write_ranges(rows, [layer.low for layer in touched])
+        return self._evened(renewed, tuple(layer for layer in ranges if layer not in touched))
+
+    def _evened(self, new: Layers, kept: Layers = ()) -> Layers:
+        """All ranges in order. One that was just written, and that no version lists yet, is cut up if it is large."""
+
+        def cut(layer: Layer) -> Layers:
+            if (parts := wanted_parts(layer.size, table_bytes, self.range_bytes)) < 2:
+                return (layer,)
+            rows = self._scan((layer,), self._row_fields)
+            if not (cuts := even_cuts(rows, self.keys[0], parts)):
+                return (layer,)
+            ranges = self._write_ranges(rows, [layer.low, *cuts])
+            self._folder.discard(f"layers/{layer.name}")
+            return ranges
+
+        table_bytes = total_size(new + kept)
+        ranges = [*kept, *(part for layer in new for part in cut(layer))]
+        return tuple(sorted(ranges, key=lambda layer: (layer.low is not None, layer.low)))
+
+    def _write_ranges(self, rows: DataFrame, lows: Sequence[int | None]) -> Layers:
+        """Write rows, sorted by key, as the layers that begin at ``lows``."""
+        key, batch = self.keys[0], uuid.uuid4().hex
+        if len(lows) < 2:
+            (layer,) = self._write(rows.sortWithinPartitions(key), self._row_fields)
+            return (layer._replace(low=lows[0] if lows else None),)
+        numbered = conform(rows, self._row_fields).withColumn("_range", range_number(key, lows))
+        gathered = numbered.hint("rebalance", "_range").sortWithinPartitions("_range", key)
+        layers = []
+        try:
+            gathered.write.partitionBy("_range").parquet(self._layer_path(batch))
+            for number, low in enumerate(lows):
+                self._folder.create(f"layers/{batch}/_range={number}")
+                (layer,) = self._write(Written(self._layer_path(f"{batch}/_range={number}")), self._row_fields)
+                layers.append(layer._replace(low=low))
+        finally:
+            self._folder.discard(f"layers/{batch}")
+        return tuple(layers)
+
+
+class RevisedTable(RangedTable):
+    """A table that one writer at a time rewrites, range by range. One that was never written reads as empty."""
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of a version, by default the newest."""
+        return self._scan(self.version(version).rows, self.fields)
+
+    def publish(self, rows: DataFrame) -> Version:
+        """Replace the contents."""
+        ranges = self._evened(self._write(rows, self.fields))
+        return self._commit(lambda head: replace(head, rows=ranges, replaced_in=head.number + 1))
+
+    def revise(self, batch: DataFrame, revision: Callable[[DataFrame], DataFrame]) -> Version:
+        """Replace the ranges that a batch's keys fall into by a function of their rows, which adds no other keys."""
+        seen = self.head()
+        touched = touched_ranges(seen.rows, batch, self.keys[0])
+        ranges = self._rewritten(seen.rows, touched, revision(self._scan(touched, self.fields)))
+        return self._succeed(seen.number, ranges)

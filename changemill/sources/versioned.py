@@ -190,6 +190,16 @@ class VersionedTable:
                 self._last_seen = revised
                 return revised
 
+    def _succeed(self, based_on: int, rows: Layers, mark: Mark | None = None) -> Version:
+        """Commit new contents, unless another writer has followed version ``based_on`` first."""
+
+        def swap(head: Version) -> Version:
+            if head.number != based_on:
+                raise ConcurrentChange(f"{self.path} went from version {based_on} to {head.number}")
+            return replace(head, rows=rows, replaced_in=head.number + 1).marked(mark)
+
+        return self._commit(swap)
+
     def _claim(self, version: Version) -> bool:
         """Of several folders that are renamed to one name, only the first gets it; the contents tell which."""
         draft, target = f"draft-{uuid.uuid4().hex}", f"versions/{version.number}"
@@ -245,14 +255,7 @@ class PlainTable(VersionedTable):
 
     def update(self, rows: DataFrame, based_on: int, mark: Mark | None = None) -> Version:
         """Replace the contents by rows computed from version ``based_on``, which must still be the newest."""
-        layers = self._write(rows, self.fields)
-
-        def swap(head: Version) -> Version:
-            if head.number != based_on:
-                raise ConcurrentChange(f"{self.path} went from version {based_on} to {head.number}")
-            return replace(head, rows=layers, replaced_in=head.number + 1).marked(mark)
-
-        return self._commit(swap)
+        return self._succeed(based_on, self._write(rows, self.fields), mark)
 
     def append(self, rows: DataFrame | Written, mark: Mark | None = None) -> None:
         """Add rows, unless the write with this mark is already in the table."""

@@ -1,5 +1,6 @@
 import pytest
 
+from changemill import Lake
 from changemill.operators.history import (
     VERSION_FIELDS,
     as_dimension,
@@ -10,6 +11,7 @@ from changemill.operators.history import (
     version_spans,
 )
 from changemill.operators.ordered import commit_order
+from changemill.plans.dimensions import ImportedDimension
 from changemill.reports.integrity import history_faults
 from tests.builders import CITIES, city_changes, frame, moment
 from tests.comparison import assert_same_rows, rows_of
@@ -83,6 +85,20 @@ def test_extending_in_order_equals_a_rebuild_and_sets_late_changes_aside(spark):
     assert_same_rows(late, [straggler])
 
 
+@pytest.mark.parametrize("apply", [ImportedDimension.merge_last, ImportedDimension.extend])
+def test_a_batch_rewrites_only_its_ranges_of_an_imported_dimension(spark, tmp_path, apply):
+    stored = [(key, "Oslo", None, moment(1), None, True) for key in range(20_000)]
+    dimension = ImportedDimension(Lake(spark, str(tmp_path), [CITIES]), CITIES)
+    dimension.versions.range_bytes = 15_000
+    _, *middle, _ = dimension.versions.publish(frame(spark, DIMENSION, stored)).rows
+
+    for batch in ([], [("u", 5, 1, 0, "Rome", None), ("c", 6, 2, 10**9, "Lima", None)]):
+        apply(dimension, frame(spark, CITIES.change_fields, batch))
+    assert middle and list(dimension.versions.head().rows[1:-1]) == middle
+    moved = [(0, *version[1:]) for version in versions(("Oslo", 1, 5), ("Rome", 5, None))]
+    assert_same_rows(dimension.versions.read(), [*moved, *stored[1:], (10**9, "Lima", None, moment(6), None, True)])
+
+
 @pytest.mark.parametrize("crowded_rows", [1, 10**6], ids=["sliced", "whole"])
 def test_the_audit_counts_overlaps_but_not_touches_or_empty_versions(spark, crowded_rows):
     minutes = [(0, 10), (1, 2), (5, 6), (10, 11), (3, 3), (9, 4), (20, None), (20, None)]

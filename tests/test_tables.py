@@ -126,6 +126,15 @@ def test_a_lookup_opens_only_the_ranges_of_its_keys(spark, tmp_path):
     assert {path.split("/")[-2] for path in found.inputFiles()} == {table.head().rows[x].name for x in (0, 3)}
 
 
+def test_settling_an_empty_batch_leaves_the_ranges_as_they_are(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), {"id": "bigint"}, ["id"])
+    table.range_bytes = 20_000
+    ranges = table.load(spark.range(20_000).selectExpr("xxhash64(id) AS id")).rows
+    table.merge(frame(spark, table.change_fields, []))
+    table.settle()
+    assert len(ranges) > 2 and (table.head().rows, table.head().pending) == (ranges, ())
+
+
 def test_many_batches_are_settled_by_themselves(spark, merged):
     table, wanted = merged
     given, batches = city_changes(8), MAX_LAYERS + 2
