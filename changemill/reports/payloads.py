@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changemill.functions.columns import all_present, first_match, per_table, sum_or_zero
@@ -13,6 +13,7 @@ from changemill.operators.images import ImageComparison
 from changemill.operators.ordered import CROWDED_ROWS, commit_order, with_previous
 from changemill.operators.payload import with_object
 from changemill.operators.state import earliest_per_key
+from changemill.sources.scratch import materialize
 from changemill.spec import POSITION, TableSpec, shared_keys
 
 # Fields that the source touches on every write, and that therefore say nothing about a change.
@@ -35,8 +36,7 @@ def schema_drift(bronze: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     declared = per_table({spec.name: F.col("field_name").isin(*spec.fields) for spec in specs})
     # An entry without a name stands for the row itself, so the same pass counts each table's rows.
     entries = F.array_append(_last_entries(F.col("fields")), F.lit(None))
-    all_rows = F.max(present).over(Window.partitionBy("source_table"))
-    return (
+    counted = (
         with_object(bronze.where(is_sound(specs)), "fields", "after_json", "map<string, variant>")
         .select("source_table", "ts_ms", F.inline(entries).alias("field_name", "value"))
         .groupBy(*field, F.substring_index(F.schema_of_variant("value"), "<", 1).alias("kind"))
@@ -48,8 +48,14 @@ def schema_drift(bronze: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
             F.min("first_ts_ms").alias("first_ts_ms"),
             F.max("last_ts_ms").alias("last_ts_ms"),
         )
-        .withColumns({"declared": declared, "absent": all_rows - present})
-        .where("field_name IS NOT NULL")
+    )
+    # A source that generates its field names may have any number of them; the totals are a row per declared table.
+    counted = materialize(counted, "fields")
+    totals = counted.where("field_name IS NULL").select("source_table", present.alias("all_rows"))
+    return (
+        counted.where("field_name IS NOT NULL")
+        .join(F.broadcast(totals), "source_table")
+        .withColumns({"declared": declared, "absent": F.col("all_rows") - present})
         .select(*field, "declared", "present", "absent", *kinds, "first_ts_ms", "last_ts_ms")
     )
 

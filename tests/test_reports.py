@@ -101,3 +101,15 @@ def test_sending_changes_again_does_not_move_the_horizon(report):
     again = [row | {"kafka_ts": moment(START_MS + 20 * DAY_MS)} for row in rows]
     found = report(audits.restatement_horizon, "bronze_log", rows + again)
     assert_same_rows(found, [("orders", 0, 3, 75.0), ("orders", 2, 1, 100.0)])
+
+
+def test_drift_counts_each_field_against_the_objects_of_its_own_table(report):
+    images = ['{"id":1,"coupon":"A"}', '{"id":"2","coupon":[],"coupon":null}', "{}", "made-up junk"]
+    rows = [bronze_row("orders", "c", at, image) for at, image in enumerate(images)]
+    found = report(audits.schema_drift_report, "bronze_log", [*rows, bronze_row("products", "c", 9, '{"id":true}')])
+    wanted = [
+        ("orders", "id", True, 2, 1, 0, 1, 1, 0),
+        ("orders", "coupon", False, 2, 1, 1, 0, 1, 0),
+        ("products", "id", True, 1, 0, 0, 0, 0, 1),
+    ]
+    assert_same_rows(found.drop("first_ts_ms", "last_ts_ms"), wanted)
