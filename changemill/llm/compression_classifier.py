@@ -11,8 +11,10 @@ dictionary stops mattering, so a score would otherwise depend on length.
 
 from __future__ import annotations
 
+import base64
+import json
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +98,18 @@ class CompressionClassifier:
     dictionaries: Dictionaries
     calibration: Calibration
 
+    def to_json(self) -> str:
+        """The model as text, to score later deliveries with. Its dictionaries hold stretches of the examples."""
+        dictionaries = {kind: base64.b64encode(data).decode() for kind, data in asdict(self.dictionaries).items()}
+        return json.dumps({"calibration": asdict(self.calibration), "dictionaries": dictionaries})
+
+    @classmethod
+    def from_json(cls, text: str) -> CompressionClassifier:
+        """The model that ``to_json`` wrote."""
+        stored = json.loads(text)
+        dictionaries = {kind: base64.b64decode(data) for kind, data in stored["dictionaries"].items()}
+        return cls(Dictionaries(**dictionaries), Calibration(**stored["calibration"]))
+
     def score(self, text: Column | str) -> Column:
         """The probability that a text is good, from the text alone; 0 if it is null or has no word."""
         log_odds = self.calibration.log_odds(self.dictionaries.saving(text), F.octet_length(text))

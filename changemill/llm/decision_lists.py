@@ -7,6 +7,7 @@ step is one aggregation over all examples that are left; only counts per band of
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -53,6 +54,17 @@ class DecisionList:
     features: Mapping[str, str]
     rules: Sequence[Rule]
 
+    def to_json(self) -> str:
+        """The features and rules as text, to be reviewed, edited and applied later."""
+        rules = [[test._asdict() for test in rule] for rule in self.rules]
+        return json.dumps({"features": dict(self.features), "rules": rules}, indent=2)
+
+    @classmethod
+    def from_json(cls, text: str) -> DecisionList:
+        """The list that ``to_json`` wrote. It is run as SQL, so the text has to be trusted like code."""
+        stored = json.loads(text)
+        return cls(stored["features"], [tuple(Threshold(**test) for test in rule) for rule in stored["rules"]])
+
     def sql(self) -> str:
         """A conditional expression for the description of the first rule that holds, or null if none does."""
         branches = [f"WHEN {_condition(rule, self.features)} THEN '{describe(rule)}'" for rule in self.rules]

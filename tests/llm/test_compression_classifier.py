@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from changemill.llm.compression_classifier import Calibration, fit_curve, train_classifier
+from changemill.llm.compression_classifier import Calibration, CompressionClassifier, fit_curve, train_classifier
 from tests.llm.corpus import ODD_ROWS, documents, keeps_other_columns, prose, records
 
 LABELS = "doc_id long, label int"
@@ -24,6 +24,10 @@ def test_unlabelled_documents_are_told_apart(spark, classifier):
     assert keeps_other_columns(accepted)
 
 
+def test_a_stored_classifier_comes_back_the_same(classifier):
+    assert CompressionClassifier.from_json(classifier.to_json()) == classifier
+
+
 def test_the_whole_text_is_scored(spark, classifier):
     rows = [(1, prose(1, 60_000)), (2, prose(1, 2000) + KINDS[3](prose(2, 60_000)))]
     assert dict(classifier.classify(documents(spark, rows)).select("doc_id", "predicted").collect()) == {1: 1, 2: 0}

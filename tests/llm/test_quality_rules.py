@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from changemill.llm.decision_lists import DecisionList, learn_decision_list
+from changemill.llm.decision_lists import DecisionList, Threshold, learn_decision_list
 from changemill.llm.quality_rules import FEATURES, apply_rules, judge_documents
 from tests.comparison import plan_of
 from tests.llm.corpus import ODD_ROWS, documents, keeps_other_columns, plain_words, prose, records
@@ -69,3 +69,9 @@ def test_without_labels_only_the_fixed_rules_apply(spark, rows):
     rules, judged = judge_documents(documents(spark, rows), spark.createDataFrame([], LABELS))
     assert not rules.rules
     assert dict(judged.select("doc_id", "kept").collect()) == {doc_id: text is not None for doc_id, text in rows}
+
+
+def test_stored_rules_come_back_in_their_order():
+    shouting = (Threshold("capital_share", ">", 0.3), Threshold("words", "<=", 120.0))
+    rules = DecisionList(FEATURES, [shouting, (Threshold("digit_share", ">", 0.1 + 0.2),)])
+    assert DecisionList.from_json(rules.to_json()) == rules
