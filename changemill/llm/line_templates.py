@@ -1,23 +1,26 @@
 """Dropping boilerplate lines by their template, found with a parse tree of fixed depth (He et al., ICWS 2017).
 
 A token with a digit is a variable from the start. A line then descends the tree by its number of tokens and by its
-leading tokens. In the leaf that it reaches, a token is *fixed* if many of the leaf's different lines have it in that
-place. If enough of a line is fixed, its other tokens become wildcards; otherwise the line is its own template. Every
-line whose template occurs in many documents is dropped. Copies of a text count once, or a document would be emptied
-only for having been copied.
+leading tokens. In the leaf that it reaches, a token is *common* if enough lines have it in that place, however many
+other lines the leaf holds. A line's *signatures* are its commonest tokens, as many as a template must fix, with any one
+of them passed over in turn; and as many of its rarest, since names that many templates share can be commoner than their
+own words. Lines with a signature in common have one template, and are dropped if they are in many documents. What is
+left of the leaf is then ranked anew, until nothing more goes. Copies of a text count once, or a document would be
+emptied only for having been copied.
 
 The tree is a grouping key and a leaf is summarised by counts, where a log parser would compare line after line. So
 templates do not depend on the order of the lines, and no leaf has to pass through one task.
 """
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changemill.llm.frames import restore_row, whole_row
 from changemill.llm.text import WORD, document_key, or_empty, words
-from changemill.operators.joins import lookup
+from changemill.operators.joins import lookup, stack
 from changemill.sources.scratch import materialize
 
 WILDCARD = "<*>"
@@ -25,40 +28,36 @@ WILDCARD = "<*>"
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
 _TOKEN_WITHOUT_DIGIT = r"(?<!\S)[^\s\d]++(?!\S)"
 
-# A leaf is one long, so this many make a hash table of some tens of megabytes.
-_MAX_BROADCAST_LEAVES = 1_000_000
+# A key and its count are two longs, so this many make a hash table of some tens of megabytes.
+_MAX_BROADCAST_KEYS = 1_000_000
+
+_FORM_KEY = ("leaf", "form_hash")
 
 
 @dataclass(frozen=True)
 class TemplateTree:
     """How lines are parsed, and when a template is boilerplate.
 
-    A token is fixed if at least two, and at least ``min_token_share``, of its leaf's different lines agree on it. A
-    line is generalised if ``min_similarity`` of its tokens are fixed, one of them beyond the ``leading_tokens``. A
-    template recurs if it is in ``min_documents`` documents with different texts.
+    A template fixes ``min_similarity`` of a line's tokens, one of them beyond the ``leading_tokens``. It recurs if it
+    is in ``min_documents`` documents with different texts, and a token is common if it is in that many lines.
     """
 
     leading_tokens: int = 2
-    min_token_share: float = 0.2
     min_similarity: float = 0.6
     min_documents: int = 10
 
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """The boilerplate: ``document`` (id and text hash), ``line_no`` from 0, ``template`` and its ``n_documents``."""
-    lines = _parsed_lines(docs, tree.leading_tokens)
-    # No template can recur in a leaf with too few lines, which is where nearly all prose ends up.
-    busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf")
-    busy = materialize(busy, "leaves")
-    busy = F.broadcast(busy) if busy.count() <= _MAX_BROADCAST_LEAVES else busy
-    lines = materialize(lines.join(busy, "leaf"), "lines")
+    """The boilerplate: ``document`` (id and text hash), ``line_no`` from 0, ``template`` and its ``n_documents``.
 
-    templates = _templates(materialize(lines.select("leaf", "form").distinct(), "forms"), tree)
-    templates = materialize(templates.where("template <> form"), "templates")
-    lines = lines.join(templates, "form", "left").withColumn("template", F.coalesce("template", "form"))
-    spread = lines.groupBy("template").agg(F.count_distinct("document.text_hash").alias("n_documents"))
-    recurring = spread.where(F.col("n_documents") >= tree.min_documents)
-    return lookup(lines, recurring, ["template"], "inner").select("document", "line_no", "template", "n_documents")
+    A line that fits several recurring templates comes once, with the most widespread of them.
+    """
+    lines, forms, recurring = _parse(docs, tree)
+    by_form = _with_spread(recurring, lines).groupBy(*_FORM_KEY)
+    widest = by_form.agg(F.max(F.struct("n_documents", "signature")).alias("widest")).select(*_FORM_KEY, "widest.*")
+    members = lookup(recurring, widest.select("signature").distinct(), ["signature"], "left_semi")
+    named = lookup(widest, _templates(members.join(forms, list(_FORM_KEY))), ["signature"], "inner")
+    return lookup(lines, named, _FORM_KEY, "inner").select("document", "line_no", "template", "n_documents")
 
 
 def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -68,7 +67,9 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     text stays null, with no lines. Equal texts count as one document, and rows with null or repeated ids are told
     apart by their text. Near copies do count, so remove near duplicates first.
     """
-    dropped = recurring_lines(docs, tree).groupBy("document").agg(F.collect_set("line_no").alias("dropped"))
+    parsed, _, recurring = _parse(docs, tree)
+    boilerplate = lookup(parsed, recurring.select(*_FORM_KEY).distinct(), _FORM_KEY, "left_semi")
+    dropped = boilerplate.groupBy("document").agg(F.collect_set("line_no").alias("dropped"))
     rows = lookup(docs.select(whole_row(), document_key().alias("document")), dropped, ["document"])
     lines = F.col("lines")
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
@@ -80,6 +81,41 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     return restore_row(rows.withColumn("lines", F.split("row.text", "\n")), results)
 
 
+def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The lines that might recur, their distinct forms, and each recurring ``signature`` of each form."""
+    lines = _parsed_lines(docs, tree.leading_tokens)
+    # No template can recur in a leaf with too few lines, which is where nearly all prose ends up.
+    busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf")
+    lines = lines.join(_stored_keys(busy, "leaves"), "leaf").withColumn("form_hash", F.xxhash64("form"))
+    lines = materialize(lines, "lines")
+    forms = materialize(lines.groupBy(*_FORM_KEY, "form").agg(F.count("*").alias("n_lines")), "forms")
+
+    found, left = [], forms
+    while not found or not left.isEmpty():
+        signatures = materialize(_signatures(left, tree), "signatures")
+        recurring = _with_spread(signatures, lines).where(F.col("n_documents") >= tree.min_documents)
+        recurring = materialize(recurring.drop("n_documents"), "recurring")
+        found.append(recurring)
+        # A form without a signature has too few common tokens for any template.
+        undecided = signatures.select(*_FORM_KEY).subtract(recurring.select(*_FORM_KEY))
+        undecided = lookup(undecided, recurring.select("leaf").distinct(), ["leaf"], "left_semi")
+        left = materialize(lookup(left, undecided, _FORM_KEY, "left_semi"), "forms")
+    return lines, forms, stack(found)
+
+
+def _with_spread(signatures: DataFrame, lines: DataFrame) -> DataFrame:
+    """The forms' signatures, each with the ``n_documents`` that have it."""
+    signed = lookup(lines, signatures, _FORM_KEY, "inner")
+    spread = signed.groupBy("signature").agg(F.count_distinct("document.text_hash").alias("n_documents"))
+    return lookup(signatures, spread, ["signature"], "inner")
+
+
+def _stored_keys(keys: DataFrame, purpose: str) -> DataFrame:
+    """The keys as the side of a join, which is sent to every task if they are few."""
+    keys = materialize(keys, purpose)
+    return F.broadcast(keys) if keys.count() <= _MAX_BROADCAST_KEYS else keys
+
+
 def _parsed_lines(docs: DataFrame, leading_tokens: int) -> DataFrame:
     """Every line with a word: its ``form`` (masked tokens, joined by spaces) and the hash of its path, ``leaf``."""
     texts = docs.select(document_key().alias("document"), or_empty("text").alias("text"))
@@ -92,35 +128,45 @@ def _parsed_lines(docs: DataFrame, leading_tokens: int) -> DataFrame:
     return tokenized.select("document", "line_no", leaf.alias("leaf"), F.concat_ws(" ", "tokens").alias("form"))
 
 
-def _templates(forms: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each distinct ``form``."""
-    tokens = F.split("form", " ")
-    sizes = forms.groupBy("leaf").agg(F.count("*").alias("n_forms"))
-    agreeing = forms.select("leaf", F.posexplode(tokens).alias("place", "token")).groupBy("leaf", "place", "token")
-    common = lookup(agreeing.count().where("count > 1"), sizes, ["leaf"], "inner")
-    # The share bounds what is collected: a place has at most 1 / share fixed tokens.
-    fixed = (
-        common.where(F.col("count") / F.col("n_forms") >= tree.min_token_share)
-        .groupBy("leaf")
-        .agg(F.collect_list(_placed(F.col("token"), F.col("place"))).alias("fixed"))
-    )
-
-    placed = lookup(forms, fixed, ["leaf"], "inner").withColumn("placed", F.transform(tokens, _placed))
-    parted = placed.select(
-        "form", F.array_intersect("placed", "fixed").alias("constant"), F.array_except("placed", "fixed").alias("free")
-    )
-    constant = F.transform("constant", lambda entry: _unplaced(entry, F.substring_index(entry, " ", -1)))
-    free = F.transform("free", lambda entry: _unplaced(entry, F.lit(WILDCARD)))
-    general = F.concat_ws(" ", F.sort_array(F.concat(constant, free))["token"])
-    matches = F.size("constant")
-    similar = (matches > tree.leading_tokens) & (matches / (matches + F.size("free")) >= tree.min_similarity)
-    return parted.select("form", F.when(similar, general).otherwise(F.col("form")).alias("template"))
-
-
-def _placed(token: Column, place: Column) -> Column:
-    """A token and its place as one string, since set operations on arrays hash strings but search structs."""
-    return F.concat_ws(" ", place, token)
-
-
-def _unplaced(entry: Column, token: Column) -> Column:
-    return F.struct(F.substring_index(entry, " ", 1).cast("int").alias("place"), token.alias("token"))
+def _signatures(forms: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each ``signature`` of each form, as the XOR of its tokens' hashes, so that passing over one takes one step."""
+    split = forms.withColumn("tokens", F.split("form", " ")).withColumn("size", F.size("tokens"))
+    placed = split.select(*_FORM_KEY, "n_lines", "size", F.posexplode("tokens").alias("place", "token"))
+    placed = placed.withColumn("token", F.xxhash64("leaf", "place", "token"))
+    counts = placed.groupBy("token").agg(F.count("*").alias("n_forms"), F.sum("n_lines").alias("support"))
+    common = _stored_keys(counts.where(F.col("support") >= tree.min_documents).drop("support"), "tokens")
+
+    # Tokens rank by different lines, or the name in one much repeated line would pass for a template's own word.
+    entry = F.struct((-F.col("n_forms")).alias("rarity"), "place", "token")
+    by_form = lookup(placed, common, ["token"], "inner").groupBy(*_FORM_KEY, "size")
+    ranked = by_form.agg(F.sort_array(F.collect_list(entry))["token"].alias("ranked"))
+    needed, leading, n_common = _fixed_count(F.col("size"), tree), tree.leading_tokens, F.size("ranked")
+    rarest = F.concat(F.slice("ranked", 1, leading), F.slice("ranked", leading - needed, needed - leading))
+    spare = F.slice("ranked", leading + 1, F.when(n_common > needed, needed + 1 - leading).otherwise(0))
+    similar = ranked.where(n_common >= needed).withColumn("commonest", _xor(F.slice("ranked", 1, needed + 1)))
+    # Given as differences from the commonest tokens, whose XOR is then computed once for the form.
+    differences = F.array_union(spare, F.array(_xor(rarest).bitwiseXOR(F.col("commonest"))))
+    varied = similar.select(*_FORM_KEY, "commonest", F.explode_outer(differences).alias("difference"))
+    general = varied.select(*_FORM_KEY, F.col("commonest").bitwiseXOR(F.col("difference")).alias("signature"))
+
+    too_short = split.where((F.col("n_lines") >= tree.min_documents) & (F.col("size") < needed))
+    return general.unionByName(too_short.select(*_FORM_KEY, F.col("form_hash").alias("signature")))
+
+
+def _xor(hashes: Column) -> Column:
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, value: total.bitwiseXOR(value))
+
+
+def _fixed_count(size: Column, tree: TemplateTree) -> Column:
+    """How many tokens a template must fix. The share is a decimal, since a float's error could add one."""
+    share = F.lit(Decimal(str(tree.min_similarity)))
+    return F.greatest(F.ceil(size * share), F.lit(tree.leading_tokens + 1)).cast("int")
+
+
+def _templates(members: DataFrame) -> DataFrame:
+    """The ``template`` of each ``signature``: the tokens on which all of its forms agree, and wildcards elsewhere."""
+    placed = members.select("signature", F.posexplode(F.split("form", " ")).alias("place", "token"))
+    agreed = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(WILDCARD)
+    places = placed.groupBy("signature", "place").agg(agreed.alias("token"))
+    tokens = F.sort_array(F.collect_list(F.struct("place", "token")))["token"]
+    return places.groupBy("signature").agg(F.concat_ws(" ", tokens).alias("template"))

@@ -19,7 +19,7 @@ FROM split LEFT JOIN covered USING (doc_id)
 """
 
 TEXTS_WITHOUT_BOILERPLATE = f"""
-WITH lines AS (
+WITH RECURSIVE lines AS (
   SELECT *, regexp_extract_all(line, {_WORD}) AS raw, [regexp_matches(x, '[0-9]') FOR x IN raw] AS numeric,
     IF(list_bool_and(numeric), raw, [IF(regexp_matches(x, '[0-9]'), '<*>', x) FOR x IN raw]) AS tokens,
     array_to_string(tokens, ' ') AS form, (len(tokens), tokens[:2]) AS leaf
@@ -27,17 +27,31 @@ WITH lines AS (
     SELECT doc_id, content, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
     FROM (SELECT doc_id, md5(text) AS content, string_split(text, chr(10)) AS parts FROM documents))),
 forms AS (
-  SELECT *, count(*) OVER (PARTITION BY leaf) AS n_forms FROM (SELECT DISTINCT leaf, form, tokens FROM lines)),
-placed AS (
-  SELECT *, count(*) OVER (PARTITION BY leaf, place, token) >= greatest(2, n_forms / 5) AS is_fixed
-  FROM (SELECT leaf, form, n_forms, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place FROM forms)),
-templates AS (
-  SELECT form, IF(count_if(is_fixed) > 2 AND 5 * count_if(is_fixed) >= 3 * count(*),
-    string_agg(IF(is_fixed, token, '<*>'), ' ' ORDER BY place), form) AS template
-  FROM placed GROUP BY form),
-judged AS (
-  SELECT *, template NOTNULL AND count(DISTINCT content) OVER (PARTITION BY template) >= 10 AS goes
-  FROM lines LEFT JOIN templates USING (form))
+  SELECT leaf, form, tokens, greatest(3, (3 * len(tokens) + 4) // 5) AS needed, count(*) AS n_lines
+  FROM lines WHERE len(tokens) > 0 GROUP BY ALL),
+passes(form, goes, again) AS (
+  SELECT form, false, true FROM forms
+  UNION ALL (
+    WITH remaining AS (FROM forms WHERE form IN (SELECT form FROM passes WHERE again AND NOT goes)),
+    placed AS (
+      SELECT *, count(*) OVER same AS n_forms, sum(n_lines) OVER same AS support
+      FROM (SELECT * EXCLUDE (tokens), unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place FROM remaining)
+      WINDOW same AS (PARTITION BY leaf, place, token)),
+    ranked AS (
+      SELECT leaf, form, needed, list(place || ' ' || token ORDER BY n_forms DESC, place) AS common
+      FROM placed WHERE support >= 10 GROUP BY ALL HAVING count(*) >= needed),
+    signatures AS (
+      SELECT leaf, form, common[:passed - 1] || common[passed + 1:needed + 1] AS signature
+      FROM (SELECT *, unnest(range(3, needed + 2)) AS passed FROM ranked)
+      WHERE len(signature) = needed
+      UNION ALL SELECT leaf, form, common[:2] || common[len(common) - needed + 3:] FROM ranked
+      UNION ALL SELECT leaf, form, tokens FROM remaining WHERE len(tokens) < needed),
+    spread AS (
+      SELECT leaf, signature, count(DISTINCT content) >= 10 AS recurs
+      FROM lines JOIN signatures USING (leaf, form) GROUP BY ALL)
+    SELECT form, bool_or(recurs), bool_or(bool_or(recurs)) OVER (PARTITION BY leaf)
+    FROM signatures JOIN spread USING (leaf, signature) GROUP BY leaf, form)),
+judged AS (SELECT *, coalesce(form IN (SELECT form FROM passes WHERE goes), false) AS goes FROM lines)
 SELECT doc_id, count(line) AS n_lines, count(*) FILTER (goes) AS n_dropped,
   IF(n_lines > 0, coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT goes), ''), NULL) AS text
 FROM (SELECT doc_id FROM documents) LEFT JOIN judged USING (doc_id)

@@ -1,8 +1,11 @@
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from changemill.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_lines
+from changemill.llm.queries_sql import TEXTS_WITHOUT_BOILERPLATE
+from tests.comparison import assert_matches_sql
 from tests.llm.corpus import ODD_ROWS, documents, keeps_other_columns, prose, records
 
 TREE = TemplateTree(min_documents=4)
@@ -50,3 +53,39 @@ def test_a_much_copied_document_loses_only_what_other_texts_share(spark):
     bodies = [prose(0, 30)] * 20 + [prose(x, 30) for x in (1, 2, 3)]
     docs = documents(spark, [(x, f"{body}\nAll rights reserved.") for x, body in enumerate(bodies)])
     assert dict(drop_recurring_lines(docs, TREE).select("doc_id", "text").collect()) == dict(enumerate(bodies))
+
+
+def word(number):
+    """A made-up word for each number, without digits."""
+    return "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+# Made-up bylines, which all reach one leaf.
+CROWDED_LEAVES = {
+    "a hot template": [
+        *(f"Posted by {word(x)} in the forum" for x in range(500)),
+        *(f"Posted by {word(x)} on our blog" for x in range(10)),
+    ],
+    "six templates": [f"Posted by {word(x)} {word(x % 6)} {word(x % 6)} {word(x % 6)}" for x in range(60)],
+    "more templates than names": [
+        f"Posted by {word(x)} {word(y)} {word(y)} {word(y)}" for x in range(10) for y in range(30)
+    ],
+    "two fields shared with a hot template": [
+        *(f"Posted by {word(x)} {word(y)} in the forum" for x in range(30) for y in range(30)),
+        *(f"Posted by {word(x)} {word(x)} in our blog" for x in range(10)),
+    ],
+    "two fields shared by many templates": [
+        f"Posted by {word(x % 4)} {word(x // 4)} {word(y)} {word(y)} {word(y)}" for x in range(16) for y in range(30)
+    ],
+    "two common fields": [f"Posted by {word(x)} from {word(y)} today" for x in range(12) for y in range(12)],
+}
+
+
+@pytest.mark.parametrize("leaf", CROWDED_LEAVES)
+def test_every_template_of_a_crowded_leaf_goes(spark, tmp_path, leaf):
+    staying = ["Posted by mistake and never read", *(f"Posted by {word(x)} just nine times" for x in range(9))]
+    docs = documents(spark, list(enumerate(staying + CROWDED_LEAVES[leaf])))
+    cleaned = drop_recurring_lines(docs).select("doc_id", "n_lines", "n_dropped", "text").toArrow()
+    assert cleaned.sort_by("doc_id")["text"].to_pylist() == staying + [""] * len(CROWDED_LEAVES[leaf])
+    pq.write_table(docs.toArrow(), tmp_path / "documents.parquet")
+    assert_matches_sql(cleaned, str(tmp_path), TEXTS_WITHOUT_BOILERPLATE)
