@@ -19,7 +19,7 @@ from dataclasses import asdict, dataclass, replace
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from changemill.llm.frames import in_small_batches, restore_row, sample_at_most, whole_row
@@ -154,17 +154,15 @@ def train_classifier(
         sample_at_most(pieces(examples.where(F.col("label") == label), _PIECE_BYTES, "fold"), max_pieces).collect()
         for label in (1, 0)
     )
-
-    def dictionaries(without_fold: int | None = None) -> Dictionaries:
-        return Dictionaries(*(_dictionary([x.piece for x in kind if x.fold != without_fold]) for kind in (good, bad)))
+    final, *without_fold = map(Dictionaries, _dictionaries(good), _dictionaries(bad))
 
     def measured(fold: int) -> DataFrame:
         own = examples.where(F.col("fold") == fold)
-        return own.select(dictionaries(fold).saving("text"), F.octet_length("text"), "label")
+        return own.select(without_fold[fold].saving("text"), F.octet_length("text"), "label")
 
     first, second = map(measured, _FOLDS)
     savings, sizes, outcomes = np.array(sorted(first.union(second).take(max_examples))).T
-    return CompressionClassifier(dictionaries(), Calibration.fit(savings, sizes, outcomes == 1))
+    return CompressionClassifier(final, Calibration.fit(savings, sizes, outcomes == 1))
 
 
 def fit_curve(values: np.ndarray, is_good: np.ndarray) -> tuple[float, float]:
@@ -192,12 +190,22 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-def _dictionary(samples: Sequence[bytes]) -> bytes:
-    """Samples that would about fit are their own dictionary; from more, the trainer picks the commonest stretches."""
-    samples = [bytes(sample) for sample in samples]
-    if sum(map(len, samples)) <= 2 * _DICTIONARY_BYTES:
-        return b"".join(samples)[:_DICTIONARY_BYTES]
-    return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=256, d=8, level=_LEVEL).as_bytes()
+def _dictionaries(sampled: Sequence[Row]) -> list[bytes]:
+    """A class's dictionary from all of its pieces, followed by one without each fold.
+
+    The trainer picks the commonest stretches, but refuses a mere handful of pieces. Then the uncut pieces are their
+    own dictionary, in all of these alike, so that the curve is applied to the kind that it was fitted on.
+    """
+    subsets = [[bytes(x.piece) for x in sampled if x.fold != left_out] for left_out in (None, *_FOLDS)]
+    try:
+        return [_trained(samples) if samples else b"" for samples in subsets]
+    except zstandard.ZstdError:
+        return [b"".join(samples) for samples in subsets]
+
+
+def _trained(samples: list[bytes]) -> bytes:
+    # By default the trainer sets a quarter of the samples aside to compare settings, and there is only one here.
+    return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=256, d=8, split_point=1.0, level=_LEVEL).as_bytes()
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+import zstandard
 
 from changemill.llm.compression_classifier import Calibration, CompressionClassifier, fit_curve, train_classifier
 from tests.llm.corpus import ODD_ROWS, documents, keeps_other_columns, prose, records
@@ -46,6 +47,21 @@ def test_labels_of_one_kind_or_none(spark, labels, accepted):
     assert train_classifier(docs, spark.createDataFrame(labels, LABELS)).accepted(docs).count() == accepted
 
 
+def test_small_classes_get_trained_dictionaries_too(spark):
+    rows = [(x, prose(x, 60)) for x in range(400)] + [(x, KINDS[3](prose(x, 40))) for x in range(400, 450)]
+    labels = spark.createDataFrame([(x, int(x < 400)) for x, _ in rows], LABELS)
+    learned = train_classifier(documents(spark, rows), labels).dictionaries
+    # Raw content has no id.
+    assert all(zstandard.ZstdCompressionDict(data).dict_id() for data in (learned.good, learned.bad))
+
+
+def test_a_class_too_small_to_train_on_is_kept_whole(spark):
+    rows = [(x, prose(x, 60)) for x in range(50)] + [(x, KINDS[3](prose(x, 30))) for x in (50, 51)]
+    labels = spark.createDataFrame([(x, int(x < 50)) for x, _ in rows], LABELS)
+    learned = train_classifier(documents(spark, rows), labels).dictionaries
+    assert all(text.encode() in learned.bad for _, text in rows[50:])
+
+
 def test_the_curve_recovers_true_probabilities():
     chance = np.random.default_rng(0)
     values = chance.normal(0, 0.05, 20_000)
