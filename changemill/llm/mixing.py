@@ -8,22 +8,30 @@ must, so no token is used twice before all were used once.
 
 import heapq
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
+from typing import NamedTuple
 
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changemill.functions.columns import quotient
 from changemill.llm.frames import ShuffledOrder, restore_row, whole_row
 from changemill.llm.text import word_count
+from changemill.operators.joins import lookup
+from changemill.sources.scratch import materialize
 
 Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
 
-# The plan holds a number per source and shard, and is sent to every task.
+# The plan holds a number per source and shard. Up to this many are worked out in one process and sent to every task;
+# for more, the cluster works out the same plan and joins it.
 MAX_QUOTAS = 2_000_000
 
+_PLAN_SCHEMA = "source struct<name: string>, source_size long, target double, cuts array<long>"
+
 # Blocks shrink until the smallest target has this many, so that rounding costs it about a thousandth.
 _MIN_BLOCKS = 500
 
@@ -35,6 +43,9 @@ class Recipe:
     ``weights`` maps a source to its weight, and sources that it lacks are left out; or it is a function from all
     sources, sorted by code point with null last, to their weights. The mix has ``volume`` times the corpus' tokens,
     and uses no source more than ``max_epochs`` times. ``block_tokens`` is the greatest length of a block.
+
+    There may be any number of sources. A function runs in the application's own process, which must hold the weights
+    that it returns, and the names if it reads them.
     """
 
     weights: Weights
@@ -121,7 +132,7 @@ def _planned(docs: DataFrame, recipe: Recipe, tokens: Column | None) -> DataFram
         F.xxhash64(F.lit(recipe.seed), "doc_id", "text").alias("draw"),
     )
     rings = ShuffledOrder(rows, "source", F.col("size"))
-    planned = rings.with_offsets().join(F.broadcast(_source_plan(rings.totals(), recipe)), "source")
+    planned = lookup(rings.with_offsets(), _source_plan(rings.totals(), recipe), ["source"], "inner")
     # In one projection, or the columns that a caller does not select could not be pruned before the shuffle.
     pieces = _pieces(recipe)
     taken = F.aggregate(pieces, F.lit(0).cast("long"), lambda total, piece: total + piece["stop"] - piece["start"])
@@ -133,8 +144,8 @@ def _source_plan(totals: DataFrame, recipe: Recipe) -> DataFrame:
     max_sources = MAX_QUOTAS // recipe.shards
     size_of = {source.name: total for source, total in totals.take(max_sources + 1)}
     if len(size_of) > max_sources:
-        raise ValueError(f"a mix in {recipe.shards} shards can have at most {max_sources} sources")
-    names = sorted(size_of, key=lambda name: (name is None, name))
+        return _distributed_plan(totals, recipe)
+    names = sorted(size_of, key=_null_last)
     caps = [recipe.max_epochs * size_of[name] for name in names]
     targets = capped_targets(recipe.weigh(names), caps, Fraction(recipe.volume) * sum(size_of.values()))
     block = max(min([recipe.block_tokens, *(target // _MIN_BLOCKS for target in targets if target)]), 1)
@@ -144,9 +155,127 @@ def _source_plan(totals: DataFrame, recipe: Recipe) -> DataFrame:
         ((name,), size_of[name], float(target), [min(blocks * block, cap) for blocks in running])
         for name, target, cap, running in zip(names, targets, caps, quotas, strict=True)
     ]
-    schema = "source struct<name: string>, source_size long, target double, cuts array<long>"
-    entry_block = F.pmod(F.xxhash64(F.lit(recipe.seed), "source"), quotient("source_size", block) + 1)
-    return totals.sparkSession.createDataFrame(plan, schema).withColumn("entry", entry_block * block)
+    return F.broadcast(_with_entry(totals.sparkSession.createDataFrame(plan, _PLAN_SCHEMA), block, recipe.seed))
+
+
+def _null_last(name: str | None) -> tuple[bool, str | None]:
+    return name is None, name
+
+
+def _with_entry(plan: DataFrame, block: int, seed: int) -> DataFrame:
+    entry_block = F.pmod(F.xxhash64(F.lit(seed), "source"), quotient("source_size", block) + 1)
+    return plan.withColumn("entry", entry_block * block)
+
+
+class _Source(NamedTuple):
+    name: str | None
+    size: int
+    place: int
+    weight: Fraction
+    target: Fraction = Fraction(0)
+
+
+class _LazyNames(Sequence):
+    """The sources' names, which are fetched only if more than their number is asked for."""
+
+    def __init__(self, names: RDD) -> None:
+        self._names, self._count = names, names.count()
+
+    def __len__(self) -> int:
+        return self._count
+
+    def __getitem__(self, place: int) -> str | None:
+        return self._fetched[place]
+
+    @cached_property
+    def _fetched(self) -> list[str | None]:
+        return self._names.collect()
+
+
+def _distributed_plan(totals: DataFrame, recipe: Recipe) -> DataFrame:
+    """``_source_plan`` with the sources left on the cluster, in an RDD since columns cannot hold exact fractions."""
+    epochs, sources = recipe.max_epochs, _weighted_sources(totals, recipe)
+    level = _cap_level(sources, epochs, Fraction(recipe.volume) * totals.agg(F.sum("total")).first()[0])
+    sources = sources.map(lambda x: x._replace(target=min(Fraction(epochs * x.size), level * x.weight))).cache()
+    try:
+        parties = sources.filter(lambda x: x.target)
+        targets = parties.map(lambda x: x.target)
+        total = targets.sum()
+        block = max(min(recipe.block_tokens, targets.min() // _MIN_BLOCKS) if total else recipe.block_tokens, 1)
+        blocks = round(Fraction(total, block))
+        houses = [blocks * filled // recipe.shards for filled in range(recipe.shards + 1)]
+        last = _last_seats(parties, total, sorted(set(houses) - {0})) if blocks else {}
+
+        def planned(source: _Source) -> tuple:
+            running = (_seats_up_to(source, *last[seats]) if seats else 0 for seats in houses)
+            cuts = [min(won * block, epochs * source.size) for won in running]
+            return (source.name,), source.size, float(source.target), cuts
+
+        plan = totals.sparkSession.createDataFrame(sources.map(planned), _PLAN_SCHEMA)
+        return materialize(_with_entry(plan, block, recipe.seed), "quotas")
+    finally:
+        sources.unpersist()
+
+
+def _weighted_sources(totals: DataFrame, recipe: Recipe) -> RDD:
+    ordered = totals.select("source.name", "total").rdd.map(tuple).sortBy(lambda pair: _null_last(pair[0]))
+    weights = ordered.context.broadcast(recipe.weigh(_LazyNames(ordered.keys())))
+    return ordered.zipWithIndex().map(lambda pair: _Source(*pair[0], pair[1], Fraction(weights.value[pair[1]])))
+
+
+def _cap_level(sources: RDD, epochs: int, total: Fraction) -> Fraction:
+    """The tokens per unit of weight in ``capped_targets``. It is raised until no further source reaches its cap."""
+
+    def raised(level: Fraction) -> Fraction:
+        parts = sources.map(lambda x: (epochs * x.size, 0) if epochs * x.size <= level * x.weight else (0, x.weight))
+        capped, open_weight = parts.reduce(_added)
+        return (total - capped) / open_weight if open_weight else level
+
+    level = Fraction(0)
+    while (higher := raised(level)) > level:
+        level = higher
+    return level
+
+
+def _last_seats(parties: RDD, total: Fraction, houses: Sequence[int]) -> dict[int, tuple[Fraction, int]]:
+    """For each of the ascending numbers of seats, the quotient and the place of the party that wins the last one.
+
+    Rounding moves a party by at most half a seat, so only about as many seats as parties are in doubt and get sorted.
+    """
+    count = parties.count()
+    # Unequal fractions differ by at least one over the product of their denominators, so this keeps their order.
+    scale = parties.map(lambda x: x.target.numerator).max() ** 2
+
+    def in_doubt(party: _Source) -> list[range]:
+        share, whole = (party.target / total).as_integer_ratio()
+        bounds = ((max(2 * seats - count, 0), 2 * seats + count) for seats in houses)
+        return [range(*((halves * share + whole - 1) // (2 * whole) for halves in pair)) for pair in bounds]
+
+    def claims(party: _Source) -> Iterator[tuple[int, ...]]:
+        votes, unit = party.target.as_integer_ratio()
+        for seats, doubtful in zip(houses, in_doubt(party), strict=True):
+            for won in doubtful:
+                divisor = (2 * won + 1) * unit
+                yield seats, divisor * scale // votes, party.place, votes, divisor
+
+    sums = parties.map(lambda x: [n for seats in in_doubt(x) for n in (seats.start, len(seats))]).reduce(_added)
+    ranks, earlier = set(), 0
+    for seats, sure, doubtful in zip(houses, sums[::2], sums[1::2], strict=True):
+        ranks.add(earlier + seats - sure - 1)
+        earlier += doubtful
+    ranked = parties.flatMap(claims).sortBy(lambda claim: claim[:3]).zipWithIndex()
+    last = ranked.filter(lambda pair: pair[1] in ranks).keys().collect()
+    return {seats: (Fraction(votes, divisor), place) for seats, _, place, votes, divisor in last}
+
+
+def _seats_up_to(party: _Source, last_quotient: Fraction, last_place: int) -> int:
+    """How many of a party's quotients win a seat; one that equals the last does unless the party comes later."""
+    divisor, rest = divmod(party.target, last_quotient)
+    return (divisor + 1) // 2 if rest or party.place <= last_place else divisor // 2
+
+
+def _added(left: Sequence, right: Sequence) -> list:
+    return [x + y for x, y in zip(left, right, strict=True)]
 
 
 def _pieces(recipe: Recipe) -> Column:

@@ -85,6 +85,21 @@ def test_nothing_is_taken_from_a_corpus_without_words(spark, rows):
     assert [row["taken"] for row in records(plan_mix(documents(spark, rows), RECIPE))] == [0] * len(rows)
 
 
+@pytest.mark.parametrize(
+    "recipe",
+    [RECIPE, Recipe({"books": 0.1, "état": 0.7, "host3": 0.3}, volume=5.0, shards=3), Recipe({}, shards=2)],
+    ids=["ties", "all capped", "no weights"],
+)
+def test_more_sources_than_one_process_plans_get_the_same_mix(spark, monkeypatch, recipe):
+    def outcome():
+        return Counter(map(str, plan_mix(docs, recipe).select("doc_id", "source_size", "target", "pieces").collect()))
+
+    docs = documents(spark, ROWS + [(1000 + x, prose(x, 1 + x % 4 * 300), f"host{x}") for x in range(60)])
+    in_one_process = outcome()
+    monkeypatch.setattr("changemill.llm.mixing.MAX_QUOTAS", 8)
+    assert outcome() == in_one_process
+
+
 def test_apportionment_equals_dealing_seat_by_seat():
     chance = random.Random(4)
     assert sainte_lague([53, 24, 23], 7) == [3, 2, 2]
